@@ -1,0 +1,32 @@
+"""Helpers for writing column expressions as Spark SQL."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for `select` or `agg`, one per keyword: `named(total="sum(amount)")`."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_list(values: Iterable[str]) -> str:
+    """Comma-separated string literals, for `IN (...)` and `array(...)`."""
+    return ", ".join(map(text, values))
+
+
+def holds(condition: str) -> str:
+    """The condition as a flag that is false, not null, when a value it needs is missing."""
+    return f"coalesce({condition}, false)"
+
+
+def names_where(**conditions: str) -> str:
+    """An array of the keywords whose condition is true, in the order given."""
+    slots = ", ".join(f"IF({condition}, {text(name)}, NULL)" for name, condition in conditions.items())
+    return f"array_except(array({slots}), array(string(NULL)))"
