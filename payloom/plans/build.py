@@ -7,9 +7,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from payloom.functions.expressions import named, text
-from payloom.models.enriched import enrich, store_enriched
+from payloom.models.enriched import ENRICHED_TABLE, enrich, store_enriched
 from payloom.models.marts import MARTS, Mart
-from payloom.models.staging import STAGING_VIEWS, define_views
+from payloom.models.staging import STAGING_VIEWS, as_view, define_views
+from payloom.plans.load import staging_tables
 from payloom.schemas import DATASETS
 from payloom.session import run_together
 from payloom.sources.tables import read_table
@@ -28,7 +29,8 @@ def build_all(
     """Define the staging views, store the fact table, then store both marts from it.
 
     `loaded` holds the three datasets by name, and `on_stored` hears of each finished table. A failure
-    is raised before any model that depends on the failed one is touched. Returns the models by name.
+    is raised before any model that depends on the failed one is touched. Returns the models by the
+    names under which SQL can read them.
     """
     views = define_views(loaded)
     facts = enrich(views["stg_transactions"], views["stg_employees"], views["stg_pay_periods"])
@@ -41,7 +43,15 @@ def build_all(
         return mart.name, stored
 
     marts = run_together(warehouse.spark, *(partial(store, mart) for mart in MARTS))
-    return {**views, "int_payroll_enriched": enriched, **dict(marts)}
+    stored = {"int_payroll_enriched": enriched, **dict(marts)}
+    return {**views, **{name: as_view(name, rows) for name, rows in stored.items()}}
+
+
+def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Make the six models of an earlier build available to SQL in this session, and return them."""
+    tables = {"int_payroll_enriched": ENRICHED_TABLE, **{mart.name: mart.table for mart in MARTS}}
+    stored = {name: as_view(name, warehouse.read(table)) for name, table in tables.items()}
+    return {**define_views(staging_tables(warehouse)), **stored}
 
 
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:

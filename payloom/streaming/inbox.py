@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from payloom.incremental.load_job import load_spans
-from payloom.schemas import TRANSACTIONS, Dataset
+from payloom.operators.joins import lookup
+from payloom.schemas import LOADED_AT, TRANSACTIONS, Dataset
 from payloom.session import settings
 from payloom.sources.filesystem import Location
 from payloom.sources.job_state import JobState
+from payloom.sources.scratch import materialize
 
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
@@ -76,9 +78,13 @@ class InboxJob(ABC):
                 query.stop()
 
     def backfill(self, loads: DataFrame, instalments: int = 2) -> DataFrame:
-        """Give a new job an archive of loads, a stretch of time per run, and return its result."""
+        """Feed the job the archived loads that its inbox lacks, a stretch of time per run.
+
+        Returns the job's result.
+        """
         if Location(self.spark, self.inbox).usage().files:
-            raise FileExistsError(f"{self.inbox} already has files, which a backfill would repeat")
+            delivered = self.spark.read.schema(loads.schema).parquet(self.inbox).select(LOADED_AT)
+            loads = lookup(loads, materialize(delivered.distinct()), [LOADED_AT], "left_anti")
         for span in load_spans(loads, instalments) or ["true"]:
             loads.where(span).write.mode("append").parquet(self.inbox)
             self.run()
