@@ -1,9 +1,9 @@
 """Treasury's view: what has to be funded, what is still pending, and what went out late."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.codes import IS_PENDING, STATUSES
-from payloom.functions.expressions import named, text, text_list
+from payloom.functions.codes import PENDING, STATUSES, has_status
 from payloom.functions.money import total_or_zero
 from payloom.functions.times import days_between
 from payloom.incremental.upsert import current_transactions
@@ -11,65 +11,62 @@ from payloom.models.enriched import with_attributes
 from payloom.models.staging import StagedTables, successful
 from payloom.schemas import LOADED_AT
 
-_AGE_BAND = """CASE
-    WHEN age IS NULL THEN 'unknown'
-    WHEN age <= 30 THEN '0-30'
-    WHEN age <= 60 THEN '31-60'
-    WHEN age <= 90 THEN '61-90'
-    ELSE '91+'
-END"""
-
 
 def funding_needs(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
     """Per pay date and payout currency: the fact table's rows and net pay, with a column per status."""
-    has_status = {status.lower(): f"status = {text(status)}" for status in STATUSES}
+    statuses = {status.lower(): has_status(status) for status in STATUSES}
+    counts = [F.count_if(test).alias(f"{name}_count") for name, test in statuses.items()]
+    sums = [total_or_zero("net_pay_usd", test).alias(f"{name}_net_usd") for name, test in statuses.items()]
     return (
         with_attributes(transactions, employees, periods, ["pay_date"])
         .groupBy("pay_date", "currency_code")
         .agg(
-            *named(
-                transaction_count="count(*)",
-                **{f"{name}_count": f"count_if({test})" for name, test in has_status.items()},
-                other_count=f"count(*) - count_if(status IN ({text_list(STATUSES)}))",
-                **{f"{name}_net_usd": total_or_zero("net_pay_usd", test) for name, test in has_status.items()},
-            )
+            F.count("*").alias("transaction_count"),
+            *counts,
+            (F.count("*") - F.count_if(has_status(*STATUSES))).alias("other_count"),
+            *sums,
         )
-        .select("*", *named(success_rate="processed_count / transaction_count"))
+        .withColumn("success_rate", F.col("processed_count") / F.col("transaction_count"))
     )
 
 
 def age_pending(current: DataFrame, report_date: Column) -> DataFrame:
     """The pending payments among the current transactions, by currency and age on the report date."""
+    age = F.col("age")
+    age_band = (
+        F.when(age.isNull(), "unknown")
+        .when(age <= 30, "0-30")
+        .when(age <= 60, "31-60")
+        .when(age <= 90, "61-90")
+        .otherwise("91+")
+    )
     return (
-        current.where(IS_PENDING)
-        .withColumn("report_date", report_date)
-        .select("*", *named(age=days_between("processed_at", "report_date")))
-        .groupBy("currency_code", *named(age_band=_AGE_BAND))
+        current.where(has_status(PENDING))
+        .withColumn("age", days_between("processed_at", report_date))
+        .groupBy("currency_code", age_band.alias("age_band"))
         .agg(
-            *named(
-                transaction_count="count(*)",
-                employee_count="count(DISTINCT employee_id)",
-                pending_net_usd=total_or_zero("net_pay_usd"),
-            )
+            F.count("*").alias("transaction_count"),
+            F.count_distinct("employee_id").alias("employee_count"),
+            total_or_zero("net_pay_usd").alias("pending_net_usd"),
         )
     )
 
 
 def measure_timeliness(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
     """Per country and pay date: how many successful payments were processed after it, and by how much."""
+    delay = F.col("delay")
+    is_late = delay > 0
     return (
         with_attributes(successful(transactions), employees, periods, ["country_code", "pay_date"])
-        .select("*", *named(delay=days_between("pay_date", "processed_at")))
+        .withColumn("delay", days_between("pay_date", "processed_at"))
         .groupBy("country_code", "pay_date")
         .agg(
-            *named(
-                transaction_count="count(delay)",
-                late_count="count_if(delay > 0)",
-                late_employees="count(DISTINCT IF(delay > 0, employee_id, NULL))",
-                on_time_rate="avg(int(delay <= 0))",
-                avg_days_late="avg(IF(delay > 0, delay, NULL))",
-                max_days_late="max(IF(delay > 0, delay, NULL))",
-            )
+            F.count(delay).alias("transaction_count"),
+            F.count_if(is_late).alias("late_count"),
+            F.count_distinct(F.when(is_late, F.col("employee_id"))).alias("late_employees"),
+            F.avg((~is_late).cast("int")).alias("on_time_rate"),
+            F.avg(F.when(is_late, delay)).alias("avg_days_late"),
+            F.max(F.when(is_late, delay)).alias("max_days_late"),
         )
         .where("transaction_count > 0")
     )
@@ -86,7 +83,7 @@ def pending_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = StagedTables(spark, data_dir)
     loaded = staged.raw("pay_transactions").unionByName(staged.raw("transaction_loads"))
     current = current_transactions(staged.transactions, staged.transaction_loads)
-    return age_pending(current, loaded.selectExpr(f"date(max({LOADED_AT}))").scalar())
+    return age_pending(current, loaded.select(F.to_date(F.max(LOADED_AT))).scalar())
 
 
 def payment_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:

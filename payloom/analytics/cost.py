@@ -1,8 +1,9 @@
 """What payroll costs: at every level of detail, from period to period, and by calendar month."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
+from payloom.functions.columns import aliased
 from payloom.functions.money import TOTAL, prorate, total, total_or_zero
 from payloom.models.enriched import with_attributes
 from payloom.models.staging import StagedTables, successful
@@ -20,85 +21,91 @@ def cube_totals(transactions: DataFrame, employees: DataFrame, periods: DataFram
     totals from groups of real nulls. The cube is taken over per-employee subtotals, not payments.
     """
     measures = {
-        "headcount": "count(DISTINCT employee_id)",
-        "transaction_count": "sum(payments)",
+        "headcount": F.count_distinct("employee_id"),
+        "transaction_count": F.sum("payments"),
         "total_gross_usd": total("gross"),
         "total_net_usd": total("net"),
     }
     return (
         paid_subtotals(transactions, employees, periods, _CUBE_KEYS)
         .cube(*_CUBE_KEYS)
-        .agg(*named(rollup_level="int(grouping_id())", **measures))
+        .agg(F.grouping_id().cast("int").alias("rollup_level"), *aliased(measures))
         .select("rollup_level", *_CUBE_KEYS, *measures)
     )
 
 
 def bridge_periods(transactions: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per period: how joiners, leavers, rises and falls lead from the previous gross total to its own."""
-    payments = successful(transactions).dropna(subset=["employee_id", "gross_pay_usd"])
+    """Per period: how joiners, leavers, rises and falls lead from the previous gross total to its own.
+
+    An employee's total for a period enters twice: as `later` there, and as `earlier` one period on.
+    """
+    payments = successful(transactions).where("employee_id IS NOT NULL")
+    gross, days_on, later, earlier = map(F.col, ("gross", "days_on", "later", "earlier"))
     side_by_side = (
         with_period_start(payments, periods)
         .groupBy("employee_id", "period_start")
-        .agg(*named(gross="sum(gross_pay_usd)"))
+        .agg(F.sum("gross_pay_usd").alias("gross"))
+        .where(gross.isNotNull())
         .repartition("employee_id")
-        .selectExpr(
-            "employee_id",
-            f"""stack(2,
-                period_start, gross, NULL,
-                date_add(period_start, {PERIOD_DAYS}), NULL, gross
-            ) AS (period_start, later, earlier)""",
+        .withColumn("days_on", F.explode(F.lit([0, PERIOD_DAYS])))
+        .groupBy("employee_id", F.date_add("period_start", days_on).alias("period_start"))
+        .agg(
+            F.max(F.when(days_on == 0, gross)).alias("later"),
+            F.max(F.when(days_on > 0, gross)).alias("earlier"),
         )
-        .groupBy("employee_id", "period_start")
-        .agg(*named(later="max(later)", earlier="max(earlier)"))
     )
     return (
         side_by_side.groupBy("period_start")
         .agg(
-            *named(
-                previous_gross_usd=total("earlier"),
-                gross_usd=total("later"),
-                joiner_count="count_if(earlier IS NULL)",
-                leaver_count="count_if(later IS NULL)",
-                joiner_usd=total_or_zero("later", "earlier IS NULL"),
-                leaver_usd=total_or_zero("earlier", "later IS NULL"),
-                increase_usd=total_or_zero("later - earlier", "later > earlier"),
-                decrease_usd=total_or_zero("earlier - later", "later < earlier"),
-            )
+            total(earlier).alias("previous_gross_usd"),
+            total(later).alias("gross_usd"),
+            F.count_if(earlier.isNull()).alias("joiner_count"),
+            F.count_if(later.isNull()).alias("leaver_count"),
+            total_or_zero(later, where=earlier.isNull()).alias("joiner_usd"),
+            total_or_zero(earlier, where=later.isNull()).alias("leaver_usd"),
+            total_or_zero(later - earlier, where=later > earlier).alias("increase_usd"),
+            total_or_zero(earlier - later, where=later < earlier).alias("decrease_usd"),
         )
         .dropna(subset=["previous_gross_usd", "gross_usd"])
     )
 
 
-def accrue_by_month(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each period's gross pay per country and department, spread by days over its calendar months.
-
-    A month gets what has accrued by its end less what had before, so the cents always add up.
-    """
-    groups = ["period_id", "country_code", "department"]
-    months = (
+def _months_of_periods(periods: DataFrame) -> DataFrame:
+    """Each period with every calendar month it touches, and its days before and through that month."""
+    first_days = F.sequence(F.trunc("period_start", "month"), "period_end", F.expr("INTERVAL 1 MONTH"))
+    last_day = F.least(F.last_day("month_start"), "period_end")
+    return (
         period_spans(periods)
         .where("period_start <= period_end")
-        .selectExpr("*", "explode(sequence(trunc(period_start, 'month'), period_end, INTERVAL 1 MONTH)) AS month_start")
+        .withColumn("month_start", F.explode(first_days))
         .select(
             "period_id",
             "month_start",
-            *named(
-                days_before="greatest(datediff(month_start, period_start), 0)",
-                days_through="datediff(least(last_day(month_start), period_end), period_start) + 1",
-                period_days="datediff(period_end, period_start) + 1",
-            ),
+            F.greatest(F.datediff("month_start", "period_start"), F.lit(0)).alias("days_before"),
+            (F.datediff(last_day, "period_start") + 1).alias("days_through"),
+            (F.datediff("period_end", "period_start") + 1).alias("period_days"),
         )
     )
+
+
+def accrue_by_month(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each period's gross pay per country and department, spread by days over its calendar months.
+
+    A month gets what has accrued by its end less what had before, so the cents always add up.
+    """
+    teams = ["country_code", "department"]
     through, before = (prorate("gross", days, "period_days") for days in ("days_through", "days_before"))
     return (
-        with_attributes(successful(transactions), employees, periods, groups[1:])
-        .groupBy(*groups)
-        .agg(*named(gross=total_or_zero("gross_pay_usd")))
-        .join(broadcast_if_small(months), "period_id")
+        with_attributes(successful(transactions), employees, periods, teams)
+        .groupBy("period_id", *teams)
+        .agg(total_or_zero("gross_pay_usd").alias("gross"))
+        .join(broadcast_if_small(_months_of_periods(periods)), "period_id")
         .select(
-            *groups,
+            "period_id",
+            *teams,
             "month_start",
-            *named(day_count="days_through - days_before", accrued_gross_usd=f"CAST({through} - {before} AS {TOTAL})"),
+            (F.col("days_through") - F.col("days_before")).alias("day_count"),
+            (through - before).cast(TOTAL).alias("accrued_gross_usd"),
         )
     )
 

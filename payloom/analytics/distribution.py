@@ -1,8 +1,9 @@
 """How pay is spread over people. Ranks and percentiles are exact, and no country is sorted in one task."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
+from payloom.functions.columns import whole_quotient
 from payloom.functions.money import TOTAL, ratio, total
 from payloom.models.enriched import with_attributes
 from payloom.models.staging import StagedTables, successful
@@ -10,6 +11,7 @@ from payloom.models.subtotals import paid_subtotals
 from payloom.operators.joins import lookup
 from payloom.operators.ordered import amount_distribution, exact_percentiles, percentile_of
 from payloom.session import shuffle_partitions
+from payloom.sources.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90)
 
@@ -25,32 +27,30 @@ def rank_top_earners(
     Each country is ranked in shards first. Only the leaders of a shard, which carry its total along,
     meet for the final ranking.
     """
-    group, best_first = ", ".join(_COUNTRY_YEAR), "ORDER BY net DESC, employee_id"
-    shards = shuffle_partitions(transactions.sparkSession)
-    payments = transactions.dropna(subset=["employee_id", "net_pay_usd"])
-    return (
-        paid_subtotals(payments, employees, periods, _COUNTRY_YEAR)
-        .select("*", *named(shard=f"pmod(xxhash64(employee_id), {shards})"))
-        .select(
-            "*",
-            *named(
-                shard_place=f"row_number() OVER (PARTITION BY {group}, shard {best_first})",
-                shard_net=f"sum(net) OVER (PARTITION BY {group}, shard)",
-            ),
-        )
-        .where(f"shard_place <= {places}")
-        .select(
-            *_COUNTRY_YEAR,
-            *named(place=f"row_number() OVER (PARTITION BY {group} {best_first})"),
-            "employee_id",
-            *named(
-                total_net_usd=f"CAST(net AS {TOTAL})",
-                transaction_count="payments",
-                share_of_net=ratio("net", f"sum(IF(shard_place = 1, shard_net, 0)) OVER (PARTITION BY {group})"),
-            ),
+    shards = F.lit(shuffle_partitions(transactions.sparkSession))
+    best_first = (F.desc("net"), "employee_id")
+    in_shard, in_country = Window.partitionBy(*_COUNTRY_YEAR, "shard"), Window.partitionBy(*_COUNTRY_YEAR)
+    leaders = (
+        paid_subtotals(transactions, employees, periods, _COUNTRY_YEAR)
+        .dropna(subset=["employee_id", "net"])
+        .withColumn("shard", F.pmod(F.xxhash64("employee_id"), shards))
+        .withColumns(
+            {
+                "shard_place": F.row_number().over(in_shard.orderBy(*best_first)),
+                "shard_net": F.sum("net").over(in_shard),
+            }
         )
-        .where(f"place <= {places}")
+        .where(F.col("shard_place") <= places)
     )
+    country_net = F.sum(F.when(F.col("shard_place") == 1, F.col("shard_net"))).over(in_country)
+    return leaders.select(
+        *_COUNTRY_YEAR,
+        F.row_number().over(in_country.orderBy(*best_first)).alias("place"),
+        "employee_id",
+        F.col("net").cast(TOTAL).alias("total_net_usd"),
+        F.col("payments_with_net").alias("transaction_count"),
+        ratio("net", country_net).alias("share_of_net"),
+    ).where(F.col("place") <= places)
 
 
 def percentiles_of_net_pay(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
@@ -58,25 +58,27 @@ def percentiles_of_net_pay(transactions: DataFrame, employees: DataFrame, period
     keys = ["period_year", *_PEERS]
     percents = {f"p{percent}_usd": percent for percent in PERCENTILES}
     payments = with_attributes(successful(transactions), employees, periods, keys)
-    return exact_percentiles(payments, keys, "net_pay_usd", percents).select(
-        *keys, *named(transaction_count="row_count", **{name: f"double({name})" for name in percents})
+    return (
+        exact_percentiles(payments, keys, "net_pay_usd", percents)
+        .withColumnRenamed("row_count", "transaction_count")
+        .withColumns({name: F.col(name).cast("double") for name in percents})
     )
 
 
 def position_salaries(employees: DataFrame) -> DataFrame:
     """Each active employee's salary among those of the same country and department. Ties share a rank."""
-    staff = employees.where("is_active AND salary_usd > 0").select("employee_id", *_PEERS, "salary_usd").distinct()
-    ladder = amount_distribution(staff, _PEERS, "salary_usd")
-    medians = ladder.groupBy(*_PEERS).agg(*named(median=percentile_of("salary_usd", 50)))
-    rungs = lookup(ladder, medians, _PEERS, null_safe=True, keyed_like=employees)
-    return lookup(staff, rungs, [*_PEERS, "salary_usd"], null_safe=True, keyed_like=employees).select(
+    salaried = employees.where("is_active AND salary_usd > 0")
+    staff = salaried.select("employee_id", *_PEERS, "salary_usd").distinct()
+    ladder = materialize(amount_distribution(staff, _PEERS, "salary_usd"))
+    medians = ladder.groupBy(*_PEERS).agg(percentile_of("salary_usd", 50).alias("median"))
+    rungs = lookup(staff, ladder, [*_PEERS, "salary_usd"], null_safe=True, keyed_like=salaried)
+    peers, at_or_below = F.col("group_total"), F.col("running")
+    return lookup(rungs, medians, _PEERS, null_safe=True, keyed_like=salaried).select(
         *staff.columns,
-        *named(
-            peer_count="group_total",
-            salary_rank="group_total - running + 1",
-            share_at_or_below="running / group_total",
-            ratio_to_median=ratio("salary_usd", "median"),
-        ),
+        peers.alias("peer_count"),
+        (peers - at_or_below + 1).alias("salary_rank"),
+        (at_or_below / peers).alias("share_at_or_below"),
+        ratio("salary_usd", "median").alias("ratio_to_median"),
     )
 
 
@@ -86,23 +88,24 @@ def measure_inequality(transactions: DataFrame, employees: DataFrame, periods: D
     The differences over all pairs are summed from ranks: a total is added once for each total below it
     and subtracted once for each above it.
     """
+    gross, copies, running, everyone = map(F.col, ("gross", "copies", "running", "group_total"))
     totals = (
         paid_subtotals(transactions, employees, periods, _COUNTRY_YEAR)
         .where("employee_id IS NOT NULL AND gross > 0")
-        .select(*_COUNTRY_YEAR, *named(gross=f"CAST(gross AS {TOTAL})"))
+        .withColumn("gross", gross.cast(TOTAL))
     )
-    below, above = "(running - copies)", "(group_total - running)"
-    in_top_tenth = f"greatest(0, least(copies, (group_total + 9) div 10 - {above}))"
+    below, above = running - copies, everyone - running
+    top_tenth = whole_quotient(everyone + 9, 10)
+    in_top_tenth = F.greatest(F.lit(0), F.least(copies, top_tenth - above))
+    payroll, pair_differences = total(gross * copies), F.sum(gross * copies * (below - above))
     return (
         amount_distribution(totals, _COUNTRY_YEAR, "gross")
         .groupBy(*_COUNTRY_YEAR)
         .agg(
-            *named(
-                employee_count="sum(copies)",
-                total_gross_usd=total("gross * copies"),
-                gini=ratio(f"sum(gross * copies * ({below} - {above}))", "sum(gross * copies) * sum(copies)"),
-                top_tenth_share=ratio(f"sum(gross * {in_top_tenth})", "sum(gross * copies)"),
-            )
+            F.sum(copies).alias("employee_count"),
+            payroll.alias("total_gross_usd"),
+            ratio(pair_differences, payroll * F.sum(copies)).alias("gini"),
+            ratio(F.sum(gross * in_top_tenth), payroll).alias("top_tenth_share"),
         )
     )
 

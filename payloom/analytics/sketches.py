@@ -1,10 +1,9 @@
 """Answers from summaries of bounded size, so that the payments themselves need not be shuffled."""
 
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from payloom.functions.expressions import named, text
+from payloom.functions.columns import aliased, choose
 from payloom.models.enriched import with_attributes
 from payloom.models.staging import StagedTables, successful
 from payloom.operators.joins import lookup
@@ -24,53 +23,49 @@ _QUANTILE_ACCURACY = 2000
 _COUNTERS_PER_PAYEE = 10
 
 _MONTH = ["country_code", "period_year", "period_month"]
-_GRAINS = {"month": _MONTH, "year": _MONTH[:2], "country": _MONTH[:1], "all": []}
+
+# The grains by their grouping id, in which a bit is set for each of those keys that is summed over.
+_GRAINS = {0b000: "month", 0b001: "year", 0b011: "country", 0b111: "all"}
 
 
 def headcount_sketches(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
     """Per country and month: the number of successful payments, and a mergeable sketch of who got them."""
     payments = successful(transactions).where("employee_id IS NOT NULL")
-    sketch = f"hll_sketch_agg(xxhash64(employee_id), {_HLL_REGISTER_BITS})"
+    # The sketch would pass over an id that is empty text, but not over its hash.
+    sketch = F.hll_sketch_agg(F.xxhash64("employee_id"), _HLL_REGISTER_BITS)
     return (
         with_attributes(payments, employees, periods, _MONTH)
         .groupBy(*_MONTH)
-        .agg(*named(transaction_count="count(*)", sketch=sketch))
+        .agg(F.count("*").alias("transaction_count"), sketch.alias("sketch"))
     )
 
 
 def roll_up_headcount(sketches: DataFrame) -> DataFrame:
     """Estimated distinct headcount by month, year, country and overall, from monthly sketches alone."""
     measures = {
-        "transaction_count": "sum(transaction_count)",
-        "approx_headcount": "hll_sketch_estimate(hll_union_agg(sketch))",
+        "transaction_count": F.sum("transaction_count"),
+        "approx_headcount": F.hll_sketch_estimate(F.hll_union_agg("sketch")),
     }
-    grains = (
-        sketches.select(*named(grain=text(grain)), *keys, "transaction_count", "sketch")
-        for grain, keys in _GRAINS.items()
+    return (
+        sketches.rollup(*_MONTH)
+        .agg(F.grouping_id().alias("level"), *aliased(measures))
+        .select(choose("level", _GRAINS).alias("grain"), *_MONTH, *measures)
     )
-    stacked = reduce(lambda finer, coarser: finer.unionByName(coarser, allowMissingColumns=True), grains)
-    return stacked.groupBy("grain", *_MONTH).agg(*named(**measures))
 
 
 def estimate_pay_quantiles(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
     """Percentiles of net pay per country, each an amount really paid whose rank is within 0.05%."""
-    fractions = ", ".join(f"{percent / 100}D" for percent in ESTIMATED_PERCENTILES)
+    fractions = [percent / 100 for percent in ESTIMATED_PERCENTILES]
+    by_percentile = F.map_from_arrays(F.lit(list(ESTIMATED_PERCENTILES)), "amounts")
     return (
         with_attributes(successful(transactions), employees, periods, ["country_code"])
         .groupBy("country_code")
         .agg(
-            *named(
-                transaction_count="count(net_pay_usd)",
-                amounts=f"percentile_approx(net_pay_usd, array({fractions}), {_QUANTILE_ACCURACY})",
-            )
-        )
-        .selectExpr("*", "posexplode(amounts) AS (place, net_pay_usd)")
-        .selectExpr(
-            "country_code",
-            f"array({', '.join(map(str, ESTIMATED_PERCENTILES))})[place] AS percentile",
-            "transaction_count",
-            "net_pay_usd",
+            F.count("net_pay_usd").alias("transaction_count"),
+            F.percentile_approx("net_pay_usd", fractions, _QUANTILE_ACCURACY).alias("amounts"),
         )
+        .select("*", F.explode(by_percentile).alias("percentile", "net_pay_usd"))
+        .select("country_code", "percentile", "transaction_count", "net_pay_usd")
     )
 
 
@@ -81,22 +76,22 @@ def find_frequent_payees(transactions: DataFrame, one_in: int = 100) -> DataFram
     must be above the share too, so the second pass counts only the few payees on such counters. That
     leaves no error in `approx_rows`.
     """
-    payments = (
-        transactions.select("period_id", "employee_id")
-        .dropna()
-        .select("*", *named(counter=f"pmod(xxhash64(employee_id), {one_in * _COUNTERS_PER_PAYEE})"))
-    )
+    counter = F.pmod(F.xxhash64("employee_id"), F.lit(one_in * _COUNTERS_PER_PAYEE))
+    payments = transactions.select("period_id", "employee_id").dropna().withColumn("counter", counter)
+    is_above_share = F.col("count") * one_in > F.col("period_rows")
     busy_counters = materialize(
         payments.groupBy("period_id", "counter")
         .count()
-        .select("*", *named(period_rows="sum(count) OVER (PARTITION BY period_id)"))
-        .where(f"count * {one_in} > period_rows")
+        .withColumn("period_rows", F.sum("count").over(Window.partitionBy("period_id")))
+        .where(is_above_share)
+        .drop("count")
     )
     return (
         lookup(payments, busy_counters, ["period_id", "counter"], "inner")
         .groupBy("period_id", "employee_id", "period_rows")
-        .agg(*named(approx_rows="count(*)"))
-        .where(f"approx_rows * {one_in} > period_rows")
+        .count()
+        .where(is_above_share)
+        .withColumnRenamed("count", "approx_rows")
     )
 
 

@@ -1,9 +1,10 @@
 """Who is on the payroll, and for how long. Every window here sees one row per period or month."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from payloom.functions.codes import IS_REGULAR_PERIOD
-from payloom.functions.expressions import named
+from payloom.functions.codes import is_regular_period
+from payloom.functions.columns import aliased
 from payloom.functions.money import total_or_zero
 from payloom.models.staging import StagedTables, successful
 from payloom.models.subtotals import paid_subtotals
@@ -20,73 +21,75 @@ def trailing_headcounts(transactions: DataFrame, employees: DataFrame, periods:
     in any span, and the counts can be summed without going back to the ids.
     """
     keys, longest = ["country_code", "period_year", "period_month"], max(_TRAILING_MONTHS.values())
-    next_paid = "lead(month_no) OVER (PARTITION BY employee_id, country_code ORDER BY month_no)"
+    month_no, months_on = F.col("month_no"), F.col("months_on")
+    next_paid = F.lead(month_no).over(Window.partitionBy("employee_id", "country_code").orderBy(month_no))
     standing = (
         paid_subtotals(transactions, employees, periods, keys)
         .dropna(subset=["employee_id", "period_year", "period_month"])
-        .select("*", *named(month_no="12L * period_year + period_month"))
-        .select("*", *named(stands_for=f"least({next_paid} - month_no, {longest})"))
-        .groupBy(*keys, "month_no", "stands_for")
-        .agg(*named(people="count(*)"))
+        .withColumn("month_no", F.col("period_year").cast("bigint") * 12 + F.col("period_month"))
+        .withColumn("stands_for", F.least(next_paid - month_no, F.lit(longest)))
+        .groupBy(*keys, month_no, "stands_for")
+        .agg(F.count("*").alias("people"))
     )
     headcounts = {
-        name: f"sum(IF(months_on < least(stands_for, {span}), people, 0))"
+        name: F.sum(F.when(months_on < F.least("stands_for", F.lit(span)), F.col("people")))
         for name, span in _TRAILING_MONTHS.items()
     }
+    # Empty for a month without payments, which so gets no row.
+    labels = F.collect_set(F.when(months_on == 0, F.struct("period_year", "period_month")))
     return (
-        standing.selectExpr("*", f"explode(sequence(0, {longest - 1})) AS months_on")
-        .groupBy("country_code", *named(reached="month_no + months_on"))
-        .agg(*named(labels="collect_set(IF(months_on = 0, struct(period_year, period_month), NULL))", **headcounts))
-        .selectExpr("country_code", "inline(labels)", *headcounts)
+        standing.withColumn("months_on", F.explode(F.sequence(F.lit(0), F.lit(longest - 1))))
+        .groupBy("country_code", month_no + months_on)
+        .agg(labels.alias("labels"), *aliased(headcounts))
+        .select("country_code", F.inline("labels"), *headcounts)
     )
 
 
 def cohort_retention(transactions: DataFrame, employees: DataFrame) -> DataFrame:
     """Per quarter of hire and later quarter: the share of the cohort with a successful payment."""
     members = (
-        employees.where("hire_date IS NOT NULL")
-        .groupBy("employee_id")
-        .agg(*named(hire_quarter="trunc(min(hire_date), 'quarter')"))
+        employees.groupBy("employee_id")
+        .agg(F.trunc(F.min("hire_date"), "quarter").alias("hire_quarter"))
+        .where("hire_quarter IS NOT NULL")
     )
-    sizes = members.groupBy("hire_quarter").agg(*named(cohort_size="count(*)"))
+    sizes = members.groupBy("hire_quarter").agg(F.count("*").alias("cohort_size"))
     return (
         successful(transactions)
-        .select("employee_id", *named(paid_quarter="trunc(date(processed_at), 'quarter')"))
+        .select("employee_id", F.trunc(F.to_date("processed_at"), "quarter").alias("paid_quarter"))
         .distinct()
         .join(broadcast_if_small(members), "employee_id")
         .where("paid_quarter >= hire_quarter")
         .groupBy("hire_quarter", "paid_quarter")
-        .agg(*named(paid_employees="count(*)"))
+        .agg(F.count("*").alias("paid_employees"))
         .join(sizes, "hire_quarter")
         .select(
             "hire_quarter",
             "paid_quarter",
-            *named(quarters_since_hire="int(months_between(paid_quarter, hire_quarter) / 3)"),
+            (F.months_between("paid_quarter", "hire_quarter") / 3).cast("int").alias("quarters_since_hire"),
             "cohort_size",
             "paid_employees",
-            *named(retention="paid_employees / cohort_size"),
+            (F.col("paid_employees") / F.col("cohort_size")).alias("retention"),
         )
     )
 
 
 def find_pay_spells(transactions: DataFrame, periods: DataFrame) -> DataFrame:
     """Each employee's unbroken runs of paid regular periods, numbered in time order."""
-    payments = successful(transactions).where(f"employee_id IS NOT NULL AND {IS_REGULAR_PERIOD}")
-    in_order = "OVER (PARTITION BY employee_id ORDER BY period_start)"
+    payments = successful(transactions).where(F.isnotnull("employee_id") & is_regular_period())
+    in_order = Window.partitionBy("employee_id").orderBy("period_start")
+    days_since_last = F.datediff("period_start", F.lag("period_start").over(in_order))
     return (
         with_period_start(payments, periods)
         .groupBy("employee_id", "period_start")
-        .agg(*named(net="sum(net_pay_usd)"))
-        .select("*", *named(after_break=f"datediff(period_start, lag(period_start) {in_order}) > {PERIOD_DAYS}"))
-        .select("*", *named(spell_no=f"int(1 + count_if(after_break) {in_order})"))
+        .agg(F.sum("net_pay_usd").alias("net"))
+        .withColumn("after_break", days_since_last > PERIOD_DAYS)
+        .withColumn("spell_no", (F.count_if("after_break").over(in_order) + 1).cast("int"))
         .groupBy("employee_id", "spell_no")
         .agg(
-            *named(
-                first_start="min(period_start)",
-                last_start="max(period_start)",
-                period_count="count(*)",
-                total_net_usd=total_or_zero("net"),
-            )
+            F.min("period_start").alias("first_start"),
+            F.max("period_start").alias("last_start"),
+            F.count("*").alias("period_count"),
+            total_or_zero("net").alias("total_net_usd"),
         )
     )
 

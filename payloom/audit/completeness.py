@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.codes import IS_FAILED, IS_PENDING, IS_PROCESSED, IS_REGULAR_PERIOD
-from payloom.functions.expressions import named
+from payloom.functions.codes import FAILED, PENDING, PROCESSED, has_status, is_regular_period
 from payloom.functions.money import TOTAL
-from payloom.functions.times import elapsed
+from payloom.functions.times import seconds_between
 from payloom.models.staging import StagedTables, successful
-from payloom.operators.asof import next_event
-from payloom.operators.joins import lookup
-from payloom.payroll.calendar import IS_PAST_PAY_DATE
+from payloom.operators.asof import with_next_event
+from payloom.operators.joins import union_all
+from payloom.payroll.calendar import is_past_pay_date
+from payloom.session import shuffle_partitions
 
 _PAY_SLOT = ["employee_id", "period_id"]
 
@@ -23,31 +23,34 @@ def find_duplicate_payments(transactions: DataFrame) -> DataFrame:
         .where("net_pay_usd > 0")
         .groupBy(*_PAY_SLOT, "net_pay_usd")
         .agg(
-            *named(
-                payment_count="count(DISTINCT transaction_id)",
-                first_processed_at="min(processed_at)",
-                last_processed_at="max(processed_at)",
-            )
+            F.count_distinct("transaction_id").alias("payment_count"),
+            F.min("processed_at").alias("first_processed_at"),
+            F.max("processed_at").alias("last_processed_at"),
         )
         .where("payment_count > 1")
-        .select("*", *named(excess_usd=f"CAST(net_pay_usd * (payment_count - 1) AS {TOTAL})"))
+        .withColumn("excess_usd", (F.col("net_pay_usd") * (F.col("payment_count") - 1)).cast(TOTAL))
     )
 
 
 def owed_periods(employees: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each active employee with every regular period, from their hire on, whose pay date has passed."""
-    due = (
-        periods.where(f"{IS_REGULAR_PERIOD} AND {IS_PAST_PAY_DATE}")
+    """Each active employee with every regular period, from their hire on, whose pay date has passed.
+
+    The calendar gains about a dozen periods a year, so its due part is handed to each employee as one list.
+    """
+    due_calendar = (
+        periods.where(is_regular_period() & is_past_pay_date())
         .groupBy("period_id")
-        .agg(*named(period_end="max(period_end)"))
-        .agg(F.expr("collect_list(struct(period_id, period_end))"))
+        .agg(F.max("period_end").alias("period_end"))
+        .agg(F.collect_list(F.struct("period_id", "period_end")))
     )
     return (
         employees.where("is_active")
         .groupBy("employee_id")
-        .agg(*named(hire_date="min(hire_date)"))
-        .withColumn("due_calendar", due.scalar())
-        .selectExpr("employee_id", "hire_date", "inline(due_calendar)")
+        .agg(F.min("hire_date").alias("hire_date"))
+        # Spark would size these tasks by the employees, not by the many rows that each turns into.
+        .repartition(shuffle_partitions(employees.sparkSession))
+        .withColumn("due_calendar", due_calendar.scalar())
+        .select("employee_id", "hire_date", F.inline("due_calendar"))
         .where("hire_date <= period_end")
         .select(*_PAY_SLOT)
     )
@@ -55,40 +58,40 @@ def owed_periods(employees: DataFrame, periods: DataFrame) -> DataFrame:
 
 def find_missed_payments(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
     """The owed periods without a successful payment, with the attempts that are pending or failed."""
-    owed = owed_periods(employees, periods).select("*", *named(owed="true"))
+    owed = owed_periods(employees, periods).withColumn("owed", F.lit(True))
     return (
-        transactions.select(*_PAY_SLOT, "status")
-        .unionByName(owed, allowMissingColumns=True)
+        union_all([transactions.select(*_PAY_SLOT, "status"), owed])
         .groupBy(*_PAY_SLOT)
         .agg(
-            *named(
-                missed=f"bool_or(owed) AND count_if({IS_PROCESSED}) = 0",
-                pending_rows=f"count_if({IS_PENDING})",
-                failed_rows=f"count_if({IS_FAILED})",
-            )
+            F.bool_or("owed").alias("owed"),
+            F.count_if(has_status(PROCESSED)).alias("paid_rows"),
+            F.count_if(has_status(PENDING)).alias("pending_rows"),
+            F.count_if(has_status(FAILED)).alias("failed_rows"),
         )
-        .where("missed")
-        .drop("missed")
+        .where("owed AND paid_rows = 0")
+        .drop("owed", "paid_rows")
     )
 
 
 def match_recoveries(transactions: DataFrame) -> DataFrame:
     """Each failed payment with the next successful one for the same employee and period, if any."""
-    moment = [*_PAY_SLOT, "processed_at"]
-    timed = transactions.dropna(subset=moment)
-    failures = timed.where(IS_FAILED).select("transaction_id", *moment).distinct()
-    retries = lookup(successful(timed), failures.select(*_PAY_SLOT).distinct(), _PAY_SLOT, "left_semi")
-    recoveries = next_event(failures, retries, _PAY_SLOT, "processed_at", ["transaction_id"])
-    return lookup(failures, recoveries, moment).select(
+    attempts = transactions.select("transaction_id", *_PAY_SLOT, "processed_at", "status").dropna()
+    failures = with_next_event(
+        attempts,
+        _PAY_SLOT,
+        "processed_at",
+        asks=has_status(FAILED),
+        is_event=has_status(PROCESSED),
+        details=["transaction_id"],
+    )
+    return failures.select(
         "transaction_id",
         *_PAY_SLOT,
-        *named(
-            failed_at="processed_at",
-            recovery_id="next.transaction_id",
-            recovered_at="next.processed_at",
-            wait_seconds=elapsed("SECOND", "processed_at", "next.processed_at"),
-        ),
-    )
+        F.col("processed_at").alias("failed_at"),
+        F.col("next.transaction_id").alias("recovery_id"),
+        F.col("next.processed_at").alias("recovered_at"),
+        seconds_between("processed_at", "next.processed_at").alias("wait_seconds"),
+    ).distinct()
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Employee ids that may belong to one person, who could then be paid more than once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
 from payloom.models.staging import StagedTables
 from payloom.operators.components import connected_components
-from payloom.operators.joins import lookup
+from payloom.operators.joins import lookup, union_all
 from payloom.operators.similarity import similar_texts
+from payloom.sources.scratch import materialize
 
 MAX_NAME_EDITS = 2
 
@@ -18,59 +19,55 @@ def find_similar_employees(employees: DataFrame, max_edits: int = MAX_NAME_EDITS
 
     Names are matched first and turned into ids afterwards, so copies of a name cost nothing to match.
     """
-    people = employees.selectExpr(*_SAME_HIRING, "lower(full_name) AS name", "employee_id").dropna().distinct()
+    named = employees.select(*_SAME_HIRING, F.lower("full_name").alias("name"), "employee_id")
+    people = materialize(named.dropna().distinct())
     shared_names = (
-        people.groupBy(*_SAME_HIRING, "name")
+        people.groupBy(*_SAME_HIRING, F.col("name").alias("text_a"))
         .count()
         .where("count > 1")
-        .select(*_SAME_HIRING, *named(text_a="name", text_b="name", distance="0"))
+        .drop("count")
+        .withColumns({"text_b": F.col("text_a"), "distance": F.lit(0)})
     )
     return (
         similar_texts(people, _SAME_HIRING, "name", max_edits)
         .unionByName(shared_names)
         .join(people.toDF(*_SAME_HIRING, "text_a", "one"), [*_SAME_HIRING, "text_a"])
         .join(people.toDF(*_SAME_HIRING, "text_b", "other"), [*_SAME_HIRING, "text_b"])
-        .where("IF(distance = 0, one < other, one != other)")
-        .groupBy(*named(employee_id_a="least(one, other)", employee_id_b="greatest(one, other)"))
-        .agg(*named(distance="min(distance)"))
+        .where("one < other OR (one > other AND distance > 0)")
+        .withColumns({"employee_id_a": F.least("one", "other"), "employee_id_b": F.greatest("one", "other")})
+        .groupBy("employee_id_a", "employee_id_b")
+        .agg(F.min("distance").alias("distance"))
     )
 
 
-def group_identities(employees: DataFrame) -> DataFrame:
-    """Every id with the least id, and the size, of the group that shared values chain it to.
+def _identity_links(employees: DataFrame) -> DataFrame:
+    """Ties between ids with the same email address, or the same name and hire date.
 
-    An email address links ids, and so does a name together with a hire date. Each id is linked only to
-    the least id that shares the value, so a shared mailbox adds one edge per id and not one per pair.
+    An id is tied only to the least id with that value: a shared mailbox adds one link per id, not per pair.
     """
-    clue = ["label", "hire_date"]
-    clues = (
-        employees.selectExpr(
-            "employee_id",
-            """stack(2,
-                IF(contains(email, '@'), email, NULL), date(NULL),
-                IF(hire_date IS NOT NULL, lower(full_name), NULL), hire_date
-            ) AS (label, hire_date)""",
-        )
-        .where("label IS NOT NULL")
-    )
+    emails = employees.where("contains(email, '@')").select("employee_id", F.col("email").alias("label"))
+    names = employees.select("employee_id", F.lower("full_name").alias("label"), "hire_date").dropna()
+    clues, clue = union_all([emails, names]), ["label", "hire_date"]
     shared = (
         clues.groupBy(*clue)
-        .agg(*named(first_id="min(employee_id)", last_id="max(employee_id)"))
+        .agg(F.min("employee_id").alias("first_id"), F.max("employee_id").alias("last_id"))
         .where("first_id != last_id")
         .drop("last_id")
     )
-    links = lookup(clues, shared, clue, "inner", null_safe=True).select("employee_id", "first_id")
-    roots = connected_components(links).toDF("employee_id", "group_id")
-    sizes = roots.groupBy("group_id").agg(*named(others="count(*)"))
+    return lookup(clues, shared, clue, "inner", null_safe=True).select("employee_id", "first_id")
+
+
+def group_identities(employees: DataFrame) -> DataFrame:
+    """Every id with the least id, and the size, of the group that shared values chain it to."""
+    roots = connected_components(_identity_links(employees)).toDF("employee_id", "group_id")
+    sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     members = (
         employees.select("employee_id")
         .distinct()
         .join(roots, "employee_id", "left")
-        .select("employee_id", *named(group_id="coalesce(group_id, employee_id)"))
-    )
-    return lookup(members, sizes, ["group_id"], keyed_like=roots).select(
-        "employee_id", "group_id", *named(group_size="1 + coalesce(others, 0)")
+        .withColumn("group_id", F.coalesce("group_id", "employee_id"))
     )
+    return lookup(members, sizes, ["group_id"], keyed_like=roots).fillna(1, ["group_size"])
 
 
 def similar_employee_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Payments far from what the same employee usually gets, by median and median absolute deviation."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
+from payloom.functions.money import CENT, in_cents
 from payloom.models.staging import StagedTables, successful
 from payloom.operators.joins import lookup
 from payloom.operators.ordered import exact_percentiles
-from payloom.operators.skew import hot_key_condition
+from payloom.operators.skew import split_hot_keys
 from payloom.sources.scratch import materialize
 
 MIN_PAYMENTS = 5
@@ -14,20 +15,23 @@ DEVIATIONS = 5
 
 _MEDIAN_TYPE = "decimal(13,3)"
 _DEVIATION_TYPE = "decimal(15,4)"
-_DISTANCE = "abs(net_pay_usd - median_net_usd)"
 
 
 def find_pay_outliers(transactions: DataFrame) -> DataFrame:
     """The successful payments more than five median deviations from their employee's median net pay."""
-    payments = successful(transactions).select("transaction_id", "employee_id", "net_pay_usd").dropna()
-    if is_hot := hot_key_condition(payments, ["employee_id"]):
-        measured = _measure_by_window(payments.where(f"NOT {is_hot}")).unionByName(
-            _measure_in_slices(payments.where(is_hot))
-        )
-    else:
-        measured = _measure_by_window(payments)
-    is_outlier = f"row_count >= {MIN_PAYMENTS} AND {_DISTANCE} > {DEVIATIONS} * median_deviation_usd"
-    return measured.where(is_outlier).drop("row_count")
+    payments = successful(transactions).select("transaction_id", "employee_id", "net_pay_usd")
+    measured = split_hot_keys(
+        payments.where("employee_id IS NOT NULL"),
+        ["employee_id"],
+        ordinary=_measure_by_window,
+        hot=_measure_in_slices,
+    )
+    is_far = _distance() > F.col("median_deviation_usd") * DEVIATIONS
+    return measured.where((F.col("row_count") >= MIN_PAYMENTS) & is_far).drop("row_count")
+
+
+def _distance() -> Column:
+    return F.abs(F.col("net_pay_usd") - F.col("median_net_usd"))
 
 
 def _measure_by_window(payments: DataFrame) -> DataFrame:
@@ -35,34 +39,35 @@ def _measure_by_window(payments: DataFrame) -> DataFrame:
 
     Spark's median is a double. Taken over cents it is still exact, as halves and quarters are.
     """
-    own = "OVER (PARTITION BY employee_id)"
+
+    def in_usd(cents: str) -> Column:
+        return (F.col(cents) * 4).cast("bigint") * (CENT / 4)
+
+    own = Window.partitionBy("employee_id")
     return (
-        payments.select("*", *named(cents="bigint(net_pay_usd * 100)"))
-        .select("*", *named(row_count=f"count(*) {own}", middle=f"median(cents) {own}"))
-        .select("*", *named(spread=f"median(abs(cents - middle)) {own}"))
+        payments.withColumn("cents", in_cents("net_pay_usd"))
+        .withColumns({"row_count": F.count("cents").over(own), "middle": F.median("cents").over(own)})
+        .withColumn("spread", F.median(F.abs(F.col("cents") - F.col("middle"))).over(own))
         .select(
             *payments.columns,
             "row_count",
-            *named(
-                median_net_usd=f"CAST(bigint(middle * 2) * 0.005 AS {_MEDIAN_TYPE})",
-                median_deviation_usd=f"CAST(bigint(spread * 4) * 0.0025 AS {_DEVIATION_TYPE})",
-            ),
+            in_usd("middle").cast(_MEDIAN_TYPE).alias("median_net_usd"),
+            in_usd("spread").cast(_DEVIATION_TYPE).alias("median_deviation_usd"),
         )
     )
 
 
 def _measure_in_slices(payments: DataFrame) -> DataFrame:
     """The same figures for pooled accounts, whose payments must not meet in one task."""
+    payments = materialize(payments)
 
-    def with_median(rows: DataFrame, of: str, name: str, data_type: str) -> DataFrame:
-        values = rows.select("employee_id", *named(amount=of))
-        medians = exact_percentiles(values, ["employee_id"], "amount", {"middle": 50}).select(
-            "employee_id", "row_count", *named(**{name: f"CAST(middle AS {data_type})"})
-        )
-        return lookup(rows.drop("row_count"), materialize(medians), ["employee_id"], keyed_like=payments)
+    def with_median(rows: DataFrame, amount: Column, name: str, data_type: str) -> DataFrame:
+        medians = exact_percentiles(rows.withColumn("amount", amount), ["employee_id"], "amount", {name: 50})
+        medians = materialize(medians.withColumn(name, F.col(name).cast(data_type)))
+        return lookup(rows.drop("row_count"), medians, ["employee_id"], keyed_like=payments)
 
-    centred = with_median(payments, "net_pay_usd", "median_net_usd", _MEDIAN_TYPE)
-    return with_median(centred, _DISTANCE, "median_deviation_usd", _DEVIATION_TYPE)
+    centred = with_median(payments, F.col("net_pay_usd"), "median_net_usd", _MEDIAN_TYPE)
+    return with_median(centred, _distance(), "median_deviation_usd", _DEVIATION_TYPE)
 
 
 def pay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

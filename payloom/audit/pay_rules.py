@@ -1,44 +1,44 @@
 """Payments that break a rule: wrongly calculated, not due, or booked to another period."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payloom.functions.codes import payout_currency
-from payloom.functions.expressions import holds, named
-from payloom.functions.money import IS_UNBALANCED, total
+from payloom.functions.columns import any_of, holds
+from payloom.functions.money import CENT, is_unbalanced, total
 from payloom.functions.times import days_between
 from payloom.models.enriched import with_attributes
 from payloom.models.staging import StagedTables, successful
 from payloom.operators.joins import lookup
-from payloom.payroll.calculation import PAYMENTS_PER_YEAR
+from payloom.payroll.calculation import HIGHEST_DEDUCTION_RATE, LOWEST_DEDUCTION_RATE, PAYMENTS_PER_YEAR
 from payloom.payroll.calendar import covered_days, period_spans
 from payloom.schemas import LOADED_AT
 
-# The share of gross pay that deductions should lie within, and the slack for cents, as SQL decimals.
-LOWEST_DEDUCTION_RATE = "0.15"
-HIGHEST_DEDUCTION_RATE = "0.30"
-TOLERANCE_USD = "0.01"
-
+TOLERANCE_USD = CENT
 RECENT_DAYS = 30
 
 
-def _flagged(payments: DataFrame, amount: str, **rules: str) -> DataFrame:
+def _flagged(payments: DataFrame, amount: str, **rules: Column) -> DataFrame:
     """The payments that break a rule, with a flag per rule. A rule that lacks a value is not broken."""
-    flags = named(**{name: holds(rule) for name, rule in rules.items()})
-    return payments.select("transaction_id", "employee_id", "period_id", amount, *flags).where(" OR ".join(rules))
+    flags = (holds(is_broken).alias(rule) for rule, is_broken in rules.items())
+    return payments.select("transaction_id", "employee_id", "period_id", amount, *flags).where(any_of(rules))
 
 
 def find_rule_breaches(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
     """The fact table's rows with a wrong gross, deduction rate, balance or payout currency."""
-    yearly_gap = f"abs(gross_pay_usd * {PAYMENTS_PER_YEAR} - annual_salary_usd)"
+    gross, deductions = F.col("gross_pay_usd"), F.col("deductions_usd")
+    # Compared as yearly amounts, because a twelfth of a salary is rarely a finite decimal.
+    yearly_gap = F.abs(gross * PAYMENTS_PER_YEAR - F.col("annual_salary_usd"))
+    least = gross * LOWEST_DEDUCTION_RATE - TOLERANCE_USD
+    most = gross * HIGHEST_DEDUCTION_RATE + TOLERANCE_USD
+    is_foreign = F.col("currency_code") != payout_currency("country_code")
     return _flagged(
         with_attributes(transactions, employees, periods, ["annual_salary_usd", "country_code"]),
         "gross_pay_usd",
-        wrong_gross=f"{yearly_gap} > {TOLERANCE_USD} * {PAYMENTS_PER_YEAR}",
-        wrong_rate=f"""gross_pay_usd > 0 AND (
-            deductions_usd < gross_pay_usd * {LOWEST_DEDUCTION_RATE} - {TOLERANCE_USD}
-            OR deductions_usd > gross_pay_usd * {HIGHEST_DEDUCTION_RATE} + {TOLERANCE_USD})""",
-        unbalanced=IS_UNBALANCED,
-        wrong_currency=f"country_code IS NOT NULL AND currency_code != {payout_currency('country_code')}",
+        wrong_gross=yearly_gap > TOLERANCE_USD * PAYMENTS_PER_YEAR,
+        wrong_rate=(gross > 0) & ~deductions.between(least, most),
+        unbalanced=is_unbalanced(),
+        wrong_currency=F.isnotnull("country_code") & is_foreign,
     )
 
 
@@ -48,14 +48,14 @@ def find_ineligible_payments(transactions: DataFrame, employees: DataFrame, peri
     Where an employee's records disagree, the payment gets the benefit of the doubt.
     """
     standing = employees.groupBy("employee_id").agg(
-        *named(hire_date="min(hire_date)", inactive="every(is_active <=> false)")
+        F.min("hire_date").alias("hire_date"), F.every(F.col("is_active").eqNullSafe(False)).alias("inactive")
     )
     payments = lookup(successful(transactions), standing, ["employee_id"], "inner")
     return _flagged(
         lookup(payments, period_spans(periods), ["period_id"], keyed_like=transactions),
         "net_pay_usd",
-        before_hire="period_end < hire_date",
-        recent_inactive=f"inactive AND {days_between('processed_at', LOADED_AT)} <= {RECENT_DAYS}",
+        before_hire=F.col("period_end") < F.col("hire_date"),
+        recent_inactive=F.col("inactive") & (days_between("processed_at", LOADED_AT) <= RECENT_DAYS),
     )
 
 
@@ -65,18 +65,19 @@ def compare_booking_periods(transactions: DataFrame, periods: DataFrame) -> Data
     Each calendar day is given to one period beforehand, the latest to start, which turns a range join
     into an equi-join that overlapping periods cannot multiply.
     """
+    latest_start_first = F.struct(-F.unix_date("period_start"), "period_id")
     owners = (
         covered_days(periods)
         .groupBy("day")
-        .agg(*named(processed_period_id="min(struct(-unix_date(period_start), period_id)).period_id"))
+        .agg(F.min_by("period_id", latest_start_first).alias("processed_period_id"))
     )
     return (
         successful(transactions)
-        .groupBy(*named(booked_period_id="period_id", day="date(processed_at)"))
-        .agg(*named(payments="count(*)", net="sum(net_pay_usd)"))
+        .groupBy(F.col("period_id").alias("booked_period_id"), F.to_date("processed_at").alias("day"))
+        .agg(F.count("*").alias("payments"), F.sum("net_pay_usd").alias("net"))
         .join(owners, "day", "left")
         .groupBy("booked_period_id", "processed_period_id")
-        .agg(*named(transaction_count="sum(payments)", total_net_usd=total("net")))
+        .agg(F.sum("payments").alias("transaction_count"), total("net").alias("total_net_usd"))
     )
 
 

@@ -1,10 +1,11 @@
 """Explaining why totals differ: between the two marts, and between transactions and the fact table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.codes import IS_PROCESSED
-from payloom.functions.expressions import named
-from payloom.functions.money import IS_UNBALANCED, total, total_or_zero
+from payloom.functions.codes import PROCESSED, has_status
+from payloom.functions.columns import any_of
+from payloom.functions.money import is_unbalanced, total, total_or_zero
 from payloom.models.marts import COUNTRY_TOTALS, PAYROLL_SUMMARY
 from payloom.models.staging import StagedTables
 from payloom.models.subtotals import paid_subtotals
@@ -18,25 +19,24 @@ def reconcile_marts(transactions: DataFrame, employees: DataFrame, periods: Data
 
     Both marts' own measures are taken over the same subtotals, so the payments are read once.
     """
-    monthly, yearly = PAYROLL_SUMMARY.measures, COUNTRY_TOTALS.measures
+    monthly, yearly = PAYROLL_SUMMARY.measures(), COUNTRY_TOTALS.measures()
+    as_sent, derived = monthly["total_deductions_usd"], yearly["total_deductions_usd"]
     subtotals = paid_subtotals(
         transactions,
         employees,
         periods,
         PAYROLL_SUMMARY.keys,
-        incomplete=f"count_if({' OR '.join(f'{amount} IS NULL' for amount in AMOUNT_COLUMNS)})",
-        unbalanced=f"count_if({IS_UNBALANCED})",
+        incomplete=F.count_if(any_of(map(F.isnull, AMOUNT_COLUMNS))),
+        unbalanced=F.count_if(is_unbalanced()),
     )
     return subtotals.groupBy(*COUNTRY_TOTALS.keys).agg(
-        *named(
-            summary_deductions_usd=monthly["total_deductions_usd"],
-            derived_deductions_usd=yearly["total_deductions_usd"],
-            gap_usd=f"({yearly['total_deductions_usd']}) - {monthly['total_deductions_usd']}",
-            summed_headcount=monthly["headcount"],
-            total_employees="count(DISTINCT employee_id)",
-            incomplete_rows="sum(incomplete)",
-            unbalanced_rows="sum(unbalanced)",
-        )
+        as_sent.alias("summary_deductions_usd"),
+        derived.alias("derived_deductions_usd"),
+        (derived - as_sent).alias("gap_usd"),
+        monthly["headcount"].alias("summed_headcount"),
+        F.count_distinct("employee_id").alias("total_employees"),
+        F.sum("incomplete").alias("incomplete_rows"),
+        F.sum("unbalanced").alias("unbalanced_rows"),
     )
 
 
@@ -45,22 +45,23 @@ def measure_fanout(transactions: DataFrame, employees: DataFrame, periods: DataF
 
     Matches are counted and multiplied; the fanned-out rows are never made.
     """
-    per_period = periods.groupBy("period_id").agg(*named(period_matches="count(*)"))
-    per_employee = employees.groupBy("employee_id").agg(*named(employee_matches="count(*)"))
-    factor = "(greatest(employee_matches, 1) * greatest(period_matches, 1))"
+    per_period = periods.groupBy("period_id").agg(F.count("*").alias("period_matches"))
+    per_employee = employees.groupBy("employee_id").agg(F.count("*").alias("employee_matches"))
+    factor = F.greatest("employee_matches", F.lit(1)) * F.greatest("period_matches", F.lit(1))
     return (
         lookup(transactions, per_period, ["period_id"])
         .groupBy("employee_id", "period_matches")
-        .agg(*named(payments="count(*)", paid_gross=total_or_zero("gross_pay_usd", IS_PROCESSED)))
+        .agg(
+            F.count("*").alias("payments"),
+            total_or_zero("gross_pay_usd", has_status(PROCESSED)).alias("paid_gross"),
+        )
         .join(broadcast_if_small(per_employee), "employee_id", "left")
         .fillna(0, ["employee_matches", "period_matches"])
         .groupBy("employee_matches", "period_matches")
         .agg(
-            *named(
-                transaction_rows="sum(payments)",
-                enriched_rows=f"sum(payments * {factor})",
-                overstated_gross_usd=total(f"paid_gross * ({factor} - 1)"),
-            )
+            F.sum("payments").alias("transaction_rows"),
+            F.sum(F.col("payments") * factor).alias("enriched_rows"),
+            total(F.col("paid_gross") * (factor - 1)).alias("overstated_gross_usd"),
         )
     )
 

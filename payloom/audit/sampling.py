@@ -1,8 +1,9 @@
 """Monetary-unit sampling: every dollar paid has the same chance of being audited."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
+from payloom.functions.columns import whole_quotient
 from payloom.functions.money import TOTAL, total
 from payloom.models.staging import StagedTables, successful
 from payloom.operators.ordered import running_total, text_slices
@@ -19,19 +20,14 @@ def draw_audit_sample(transactions: DataFrame, interval_usd: int = DEFAULT_INTER
         successful(transactions)
         .where("net_pay_usd > 0")
         .groupBy("transaction_id")
-        .agg(*named(amount_usd=total("net_pay_usd")))
+        .agg(total("net_pay_usd").alias("amount_usd"))
     )
+    after, before = F.col("running"), F.col("running") - F.col("amount_usd")
+    hits = whole_quotient(after, interval_usd) - whole_quotient(before, interval_usd)
     slices = text_slices(transactions, "transaction_id")
     return (
         running_total(amounts, [], "transaction_id", slices, "amount_usd")
-        .select(
-            "transaction_id",
-            "amount_usd",
-            *named(
-                running_usd=f"CAST(running AS {TOTAL})",
-                hits=f"running div {interval_usd} - (running - amount_usd) div {interval_usd}",
-            ),
-        )
+        .select("transaction_id", "amount_usd", after.cast(TOTAL).alias("running_usd"), hits.alias("hits"))
         .where("hits > 0")
     )
 

@@ -1 +1 @@
-"""Row-level building blocks, given as Spark SQL expressions so that they run in generated code."""
+"""Row-level building blocks, made of Spark's built-in functions so that they run in generated code."""

@@ -1,6 +1,9 @@
 """Conversions that fail on a bad value instead of losing it, whatever the session's ANSI mode."""
 
-from payloom.functions.expressions import text, text_list
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from payloom.functions.columns import ColumnOrName, as_column
 
 # Spellings of true and false in delivered files, compared in lower case.
 TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
@@ -10,39 +13,36 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 
 
-def or_fail(converted: str, source: str, label: str) -> str:
+def or_fail(converted: Column, source: ColumnOrName, label: str) -> Column:
     """`converted`, unless it is null for a non-null `source`: then the job fails, naming the value."""
-    message = f"concat({text(f'Cannot read {label}: ')}, {source})"
-    return f"coalesce({converted}, IF({source} IS NULL, NULL, raise_error({message})))"
+    complaint = F.concat(F.lit(f"Cannot read {label}: "), source)
+    return F.coalesce(converted, F.when(F.isnotnull(source), F.raise_error(complaint)))
 
 
-def try_cast(source: str, data_type: str) -> str:
-    """The value in the given type, or null. Booleans may have any of the delivered spellings."""
-    if data_type != "boolean":
-        return f"try_cast({source} AS {data_type})"
-    word = f"lower(trim({source}))"
-    return (
-        f"CASE WHEN {word} IN ({text_list(TRUE_WORDS)}) THEN true "
-        f"WHEN {word} IN ({text_list(FALSE_WORDS)}) THEN false END"
-    )
+def try_boolean(source: ColumnOrName) -> Column:
+    """True or false for any of the delivered spellings, else null."""
+    word = F.lower(F.trim(source))
+    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
-def strict_cast(column: str, data_type: str) -> str:
-    """The column in the given type. A value that does not fit fails the job."""
-    return or_fail(try_cast(column, data_type), column, f"{column} as {data_type}")
+def strict_cast(name: str, data_type: str) -> Column:
+    """The named column in the given type. A value that does not fit fails the job."""
+    source = F.col(name)
+    converted = try_boolean(source) if data_type == "boolean" else source.try_cast(data_type)
+    return or_fail(converted, source, f"{name} as {data_type}")
 
 
-def try_cast_matching(source: str, pattern: str, data_type: str) -> str:
+def try_cast_matching(source: ColumnOrName, pattern: str, data_type: str) -> Column:
     """The text in the given type if all of it matches the pattern and it fits, else null."""
-    whole = text(rf"\A(?:{pattern})\z")
-    return f"IF({source} RLIKE {whole}, {try_cast(source, data_type)}, NULL)"
+    source = as_column(source)
+    return F.when(source.rlike(rf"\A(?:{pattern})\z"), source.try_cast(data_type))
 
 
-def try_iso_date(source: str) -> str:
+def try_iso_date(source: ColumnOrName) -> Column:
     """A real YYYY-MM-DD as a date, else null. Spark's own cast would also take '2024' or '2024-5'."""
     return try_cast_matching(source, _DATE, "date")
 
 
-def try_iso_time(source: str) -> str:
+def try_iso_time(source: ColumnOrName) -> Column:
     """A real date, 'T' or a space, and HH:MM:SS with up to six decimals as a time, else null."""
     return try_cast_matching(source, f"{_DATE}[T ]{_TIME}", "timestamp_ntz")

@@ -1,6 +1,11 @@
 """Country, currency and status codes, and the format of ids."""
 
-from payloom.functions.expressions import text
+from itertools import chain
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from payloom.functions.columns import ColumnOrName, as_column
 
 # The countries on the payroll, each with the currency in which its employees are paid out.
 PAYOUT_CURRENCIES = {
@@ -19,24 +24,31 @@ DEFAULT_CURRENCY = "USD"
 COUNTRY_CODES = tuple(PAYOUT_CURRENCIES)
 
 # The states that a payment can be in.
-STATUSES = ("PROCESSED", "PENDING", "FAILED")
-
-IS_PROCESSED = "status = 'PROCESSED'"
-IS_PENDING = "status = 'PENDING'"
-IS_FAILED = "status = 'FAILED'"
+PROCESSED = "PROCESSED"
+PENDING = "PENDING"
+FAILED = "FAILED"
+STATUSES = (PROCESSED, PENDING, FAILED)
 
 # Regular pay periods have ids with this prefix; all others are off-cycle.
 REGULAR_PERIOD_PREFIX = "PP"
-IS_REGULAR_PERIOD = f"startswith(period_id, {text(REGULAR_PERIOD_PREFIX)})"
 
 
-def payout_currency(country: str) -> str:
+def has_status(*statuses: str) -> Column:
+    """Whether a staged transaction has one of the statuses; null if it has no status."""
+    return F.col("status").isin(*statuses)
+
+
+def is_regular_period() -> Column:
+    return F.col("period_id").startswith(REGULAR_PERIOD_PREFIX)
+
+
+def payout_currency(country: ColumnOrName) -> Column:
     """The currency of an upper-case country code; the default for any other code and for null."""
-    cases = " ".join(f"WHEN {text(code)} THEN {text(name)}" for code, name in PAYOUT_CURRENCIES.items())
-    return f"CASE {country} {cases} ELSE {text(DEFAULT_CURRENCY)} END"
+    currencies = F.create_map(*map(F.lit, chain.from_iterable(PAYOUT_CURRENCIES.items())))
+    return F.coalesce(F.try_element_at(currencies, country), F.lit(DEFAULT_CURRENCY))
 
 
-def format_id(prefix: str, number: str, digits: int) -> str:
+def format_id(prefix: str, number: ColumnOrName, digits: int) -> Column:
     """The prefix and the number, padded with zeros to at least `digits` digits and never cut."""
-    written = f"string({number})"
-    return f"concat({text(prefix)}, lpad({written}, greatest({digits}, length({written})), '0'))"
+    written = as_column(number).cast("string")
+    return F.concat(F.lit(prefix), F.lpad(written, F.greatest(F.lit(digits), F.length(written)), "0"))

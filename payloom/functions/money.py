@@ -1,42 +1,61 @@
 """Exact money arithmetic. Amounts are decimals in USD, and half cents go away from zero."""
 
-from payloom.functions.casts import or_fail, try_cast, try_cast_matching
+from decimal import Decimal
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from payloom.functions.casts import or_fail, try_cast_matching
+from payloom.functions.columns import ColumnOrName, as_column, whole_quotient
 
 AMOUNT = "decimal(12,2)"
 TOTAL = "decimal(22,2)"
+CENT = Decimal("0.01")
 
-IS_UNBALANCED = "gross_pay_usd - deductions_usd != net_pay_usd"
 
+def nan_to_null(number: ColumnOrName) -> Column:
+    return F.nanvl(number, F.lit(None))
 
-def to_amount(column: str) -> str:
-    """A floating-point number in cents, by its shortest decimal form: 1.005 gives 1.01.
+
+def to_amount(name: str) -> Column:
+    """A floating-point column to the cent, by its shortest decimal form: 1.005 gives 1.01.
 
     NaN gives null. A number too large for an amount fails the job.
     """
-    return or_fail(try_cast(column, AMOUNT), f"nanvl({column}, NULL)", f"{column} as an amount")
+    return or_fail(F.col(name).try_cast(AMOUNT), nan_to_null(name), f"{name} as an amount")
 
 
-def try_plain_amount(source: str) -> str:
+def try_plain_amount(source: ColumnOrName) -> Column:
     """Text such as -12 or 12.5 as an amount; null for exponents, separators and overflow."""
     return try_cast_matching(source, r"-?[0-9]+(\.[0-9]+)?", AMOUNT)
 
 
-def total(amount: str) -> str:
+def in_cents(amount: ColumnOrName) -> Column:
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def is_unbalanced() -> Column:
+    """Whether a payment's gross less its deductions differs from its net; null if one is missing."""
+    return F.col("gross_pay_usd") - F.col("deductions_usd") != F.col("net_pay_usd")
+
+
+def total(amount: ColumnOrName) -> Column:
     """The sum of the non-null amounts, null if there are none."""
-    return f"CAST(sum({amount}) AS {TOTAL})"
+    return F.sum(amount).cast(TOTAL)
 
 
-def total_or_zero(amount: str, where: str = "true") -> str:
+def total_or_zero(amount: ColumnOrName, where: Column | None = None) -> Column:
     """The sum of the non-null amounts in the rows that meet the condition, 0 if there are none."""
-    return f"CAST(coalesce(sum(IF({where}, {amount}, NULL)), 0) AS {TOTAL})"
+    return F.zeroifnull(total(amount if where is None else F.when(where, as_column(amount))))
 
 
-def prorate(amount: str, part: str, whole: str) -> str:
+def prorate(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`amount * part / whole` to the cent, in whole numbers so that no quotient is cut short."""
-    cents = f"(abs({amount}) * 200 * ({part}) + ({whole})) div (2 * ({whole}))"
-    return f"CAST(IF({amount} < 0, -0.01, 0.01) * ({cents}) AS {TOTAL})"
+    amount, part, whole = map(as_column, (amount, part, whole))
+    cents = whole_quotient(F.abs(amount) * 200 * part + whole, 2 * whole)
+    return (F.when(amount < 0, -CENT).otherwise(CENT) * cents).cast(TOTAL)
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A floating-point quotient, null when the denominator is 0."""
-    return f"try_divide(double({numerator}), double({denominator}))"
+    return F.try_divide(as_column(numerator).cast("double"), denominator)

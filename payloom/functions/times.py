@@ -1,23 +1,33 @@
 """Arithmetic on times without a zone that never passes through the session's time zone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def time_literal(moment: datetime) -> str:
-    """A SQL literal for a time without a zone."""
-    return f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(sep=' ')}'"
+from payloom.functions.columns import ColumnOrName, as_column, whole_quotient
 
 
-def elapsed(unit: str, start: str, end: str) -> str:
-    """Whole SECONDs, MINUTEs, HOURs or DAYs from `start` to a later `end`."""
-    return f"(({end} - {start}) div INTERVAL '1' {unit})"
+def time_literal(moment: datetime) -> Column:
+    """The wall-clock time as a constant. `F.lit` would read it in the zone of the machine."""
+    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def minute_number(moment: str) -> str:
+def interval(length: timedelta) -> Column:
+    """A constant of whole seconds that can be added to a time."""
+    return F.make_dt_interval(days=F.lit(length.days), secs=F.lit(length.seconds))
+
+
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds from `start` to a later `end`."""
+    return (as_column(end) - as_column(start)).cast("bigint")
+
+
+def minute_number(moment: ColumnOrName) -> Column:
     """A number that is the same for all times within one minute and rises with time."""
-    return elapsed("MINUTE", time_literal(datetime.min), moment)
+    return whole_quotient(seconds_between(time_literal(datetime.min), moment), 60)
 
 
-def days_between(start: str, end: str) -> str:
+def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Days from the calendar date of `start` to that of `end`; negative if `end` is earlier."""
-    return f"datediff(date({end}), date({start}))"
+    return F.datediff(F.to_date(end), F.to_date(start))

@@ -1,12 +1,13 @@
 """Reports on what the daily loads brought and what they changed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from payloom.functions.codes import IS_PROCESSED
-from payloom.functions.expressions import named, names_where
+from payloom.functions.codes import PROCESSED
+from payloom.functions.columns import names_where
 from payloom.functions.money import total_or_zero
 from payloom.functions.times import days_between
-from payloom.incremental.current_rows import LATEST_EMPLOYEE, LATEST_TRANSACTION
+from payloom.incremental.current_rows import LATEST_EMPLOYEE, LATEST_TRANSACTION, differences
 from payloom.models.staging import StagedTables
 from payloom.schemas import LOADED_AT
 
@@ -24,133 +25,112 @@ _COMPARED = (
 )
 
 
-def _marked_union(full_load: DataFrame, loads: DataFrame) -> DataFrame:
-    """Both tables, told apart by `in_full_load`, so that one shuffle compares them."""
-    return full_load.selectExpr("*", "true AS in_full_load").unionByName(
-        loads.selectExpr("*", "false AS in_full_load")
-    )
-
-
 def diff_employees(full_load: DataFrame, loads: DataFrame) -> DataFrame:
     """The employees whose latest loaded record is new or differs from the full load's, and where."""
-    version = LATEST_EMPLOYEE.version(full_load)
-    differing = names_where(**{column: f"NOT old.{column} <=> new.{column}" for column in _COMPARED})
+    is_added = F.isnull("old")
+    changed_columns = F.when(is_added, F.array()).otherwise(names_where(differences(_COMPARED)))
     return (
-        _marked_union(full_load, loads)
-        .groupBy("employee_id")
-        .agg(
-            *named(
-                old=f"max({version}) FILTER (WHERE in_full_load)",
-                new=f"max({version}) FILTER (WHERE NOT in_full_load)",
-            )
-        )
+        LATEST_EMPLOYEE.side_by_side(old=full_load, new=loads)
         .where("new IS NOT NULL")
         .select(
             "employee_id",
-            *named(
-                change_type="IF(old IS NULL, 'added', 'changed')",
-                changed_columns=f"IF(old IS NULL, array(), {differing})",
-                salary_change_usd="new.salary_usd - old.salary_usd",
-            ),
+            F.when(is_added, "added").otherwise("changed").alias("change_type"),
+            changed_columns.alias("changed_columns"),
+            (F.col("new.salary_usd") - F.col("old.salary_usd")).alias("salary_change_usd"),
         )
         .where("change_type = 'added' OR size(changed_columns) > 0")
     )
 
 
-def restate_totals(full_load: DataFrame, loads: DataFrame) -> DataFrame:
-    """Per period: paid transactions and net pay before and after the loads, and what moved."""
-    version = LATEST_TRANSACTION.version(full_load)
+def _paid_entry(version: Column) -> Column:
+    """What a version of a transaction adds to the paid totals, or null if it adds nothing."""
+    period_id, net = version["period_id"], F.zeroifnull(version["net_pay_usd"])
+    return F.when(version["status"] == PROCESSED, F.struct(period_id.alias("period_id"), net.alias("net")))
 
-    def paid(state: str) -> str:
-        entry = f"struct({state}.period_id, coalesce({state}.net_pay_usd, 0) AS net)"
-        return f"IF({state}.{IS_PROCESSED}, {entry}, NULL)"
 
-    net_before, net_after = total_or_zero("entry.net", "NOT is_after"), total_or_zero("entry.net", "is_after")
-    return (
-        _marked_union(full_load, loads)
-        .groupBy("transaction_id")
-        .agg(*named(old=f"max({version}) FILTER (WHERE in_full_load)", new=f"max({version})"))
-        .select(*named(old=paid("old"), new=paid("new")))
-        .selectExpr(
-            "old IS NOT NULL AND new IS NOT NULL AND old.period_id <=> new.period_id AS stayed",
-            "old.net != new.net AS differs",
-            "stack(2, false, old, true, new) AS (is_after, entry)",
+def restate_totals(full_load: DataFrame, loads: DataFrame) -> DataFrame:
+    """Per period: paid transactions and net pay before and after the loads, and what moved."""
+    in_both = F.isnotnull("before") & F.isnotnull("after")
+    entries = (
+        LATEST_TRANSACTION.side_by_side(old=full_load, new=loads)
+        .withColumns({"before": _paid_entry(F.col("old")), "after": _paid_entry(F.greatest("old", "new"))})
+        .withColumns(
+            {
+                "stayed": in_both & F.equal_null("before.period_id", "after.period_id"),
+                "differs": F.col("before.net") != F.col("after.net"),
+            }
         )
+        .unpivot(["stayed", "differs"], ["before", "after"], "state", "entry")
         .where("entry IS NOT NULL")
-        .groupBy("entry.period_id")
+    )
+    before, after, stayed = F.col("state") == "before", F.col("state") == "after", F.col("stayed")
+    return (
+        entries.groupBy("entry.period_id")
         .agg(
-            *named(
-                count_before="count_if(NOT is_after)",
-                count_after="count_if(is_after)",
-                added_count="count_if(is_after AND NOT stayed)",
-                removed_count="count_if(NOT is_after AND NOT stayed)",
-                changed_count="count_if(is_after AND stayed AND differs)",
-                net_before_usd=net_before,
-                net_after_usd=net_after,
-                net_change_usd=f"{net_after} - {net_before}",
-            )
+            F.count_if(before).alias("count_before"),
+            F.count_if(after).alias("count_after"),
+            F.count_if(after & ~stayed).alias("added_count"),
+            F.count_if(before & ~stayed).alias("removed_count"),
+            F.count_if(after & stayed & F.col("differs")).alias("changed_count"),
+            total_or_zero("entry.net", before).alias("net_before_usd"),
+            total_or_zero("entry.net", after).alias("net_after_usd"),
         )
+        .withColumn("net_change_usd", F.col("net_after_usd") - F.col("net_before_usd"))
     )
 
 
 def audit_loads(full_load: DataFrame, loads: DataFrame) -> DataFrame:
     """Per daily load of raw transactions: its size, its new ids, and how late its rows came."""
     delay = days_between("processed_at", LOADED_AT)
-    per_load = (
-        loads.groupBy(LOADED_AT, "transaction_id")
-        .agg(*named(copies="count(*)", late=f"count_if({delay} > {LATE_AFTER_DAYS})", delay=f"max({delay})"))
-        .groupBy(LOADED_AT)
-        .agg(
-            *named(
-                row_count="sum(copies)",
-                null_id_rows="sum(IF(transaction_id IS NULL, copies, 0))",
-                distinct_ids="count(transaction_id)",
-                late_rows="sum(late)",
-                max_delay_days="max(delay)",
-            )
-        )
+    per_load = loads.groupBy(LOADED_AT).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull("transaction_id")).alias("null_id_rows"),
+        F.count_distinct("transaction_id").alias("distinct_ids"),
+        F.count_if(delay > LATE_AFTER_DAYS).alias("late_rows"),
+        F.max(delay).alias("max_delay_days"),
     )
     first_seen = (
-        _marked_union(full_load, loads)
+        full_load.withColumn("known", F.lit(True))
+        .unionByName(loads.withColumn("known", F.lit(False)))
         .groupBy("transaction_id")
-        .agg(*named(known="bool_or(in_full_load)", **{LOADED_AT: f"min({LOADED_AT})"}))
+        .agg(F.bool_or("known").alias("known"), F.min(LOADED_AT).alias(LOADED_AT))
         .where("NOT known")
         .groupBy(LOADED_AT)
-        .agg(*named(new_ids="count(transaction_id)"))
+        .agg(F.count("transaction_id").alias("new_ids"))
     )
     return per_load.join(first_seen, LOADED_AT, "left").select(
         LOADED_AT,
         "row_count",
         "null_id_rows",
         "distinct_ids",
-        *named(new_ids="coalesce(new_ids, 0)"),
+        F.zeroifnull("new_ids").alias("new_ids"),
         "late_rows",
         "max_delay_days",
     )
 
 
 def count_transitions(records: DataFrame) -> DataFrame:
-    """How often, and how fast, transactions go from one status to another between consecutive loads."""
-    by_load = f"PARTITION BY transaction_id ORDER BY {LOADED_AT}"
+    """How often, and how fast, transactions go from one status to another between consecutive loads.
+
+    The window sees one row per load, however often the source repeats a transaction.
+    """
+    by_load = Window.partitionBy("transaction_id").orderBy(LOADED_AT)
     return (
         records.groupBy("transaction_id", LOADED_AT)
-        .agg(*named(to_status="max(struct(processed_at, status)).status"))
-        .select(
-            "*",
-            *named(
-                from_status=f"lag(to_status) OVER ({by_load})",
-                days=days_between(f"lag({LOADED_AT}) OVER ({by_load})", LOADED_AT),
-            ),
+        .agg(F.max(F.struct("processed_at", "status"))["status"].alias("to_status"))
+        .withColumns(
+            {
+                "from_status": F.lag("to_status").over(by_load),
+                "days": days_between(F.lag(LOADED_AT).over(by_load), LOADED_AT),
+            }
         )
         .where("days IS NOT NULL")
         .groupBy("from_status", "to_status")
         .agg(
-            *named(
-                transition_count="count(*)",
-                transaction_count="count(DISTINCT transaction_id)",
-                avg_days="avg(days)",
-                max_days="max(days)",
-            )
+            F.count("*").alias("transition_count"),
+            F.count_distinct("transaction_id").alias("transaction_count"),
+            F.avg("days").alias("avg_days"),
+            F.max("days").alias("max_days"),
         )
     )
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
+from payloom.functions.columns import any_of
 from payloom.operators.latest import Precedence
 from payloom.operators.skew import broadcast_if_small
 from payloom.schemas import LOADED_AT
@@ -18,6 +18,11 @@ LATEST_EMPLOYEE = Precedence("employee_id", first=(LOADED_AT,))
 FOLD_SHARE = 0.2
 
 
+def differences(columns: Sequence[str]) -> dict[str, Column]:
+    """For each column, whether it differs between the structs `old` and `new`. Null equals null."""
+    return {column: ~F.equal_null(f"old.{column}", f"new.{column}") for column in columns}
+
+
 class CurrentRows:
     """One row per key, kept in a job's state as many settled rows and a few recent ones that override.
 
@@ -66,14 +71,10 @@ class CurrentRows:
 
         `old` is null for a new key. Resends and outdated versions change nothing.
         """
-        stored = self._with_keys_of(self.read(), rows).withColumn("_stored", F.lit(True))
-        version = self._precedence.version(rows)
-        differs = " OR ".join(f"NOT old.{column} <=> new.{column}" for column in watched)
         return (
-            rows.unionByName(stored, allowMissingColumns=True)
-            .groupBy(self._key)
-            .agg(*named(old=f"max({version}) FILTER (WHERE _stored)", new=f"max({version})"))
-            .where(f"old IS NULL OR {differs}")
+            self._precedence.side_by_side(old=self._with_keys_of(self.read(), rows), new=rows)
+            .withColumn("new", F.greatest("old", "new"))
+            .where(F.isnull("old") | any_of(differences(watched).values()))
         )
 
     def _settled_rivals(self, rows: DataFrame) -> DataFrame:

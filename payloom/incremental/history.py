@@ -1,8 +1,8 @@
 """A dated history of each employee's terms, and payments seen against the terms of their day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
 from payloom.incremental.load_job import LoadJob
 from payloom.incremental.upsert import current_transactions
 from payloom.models.staging import StagedTables, successful
@@ -17,7 +17,7 @@ def terms_by_load(records: DataFrame) -> DataFrame:
     """One row of tracked values per employee and load: the greatest, where a load has several."""
     return (
         records.groupBy("employee_id", LOADED_AT)
-        .agg(*named(terms=f"max(struct({', '.join(TRACKED)}))"))
+        .agg(F.max(F.struct(*TRACKED)).alias("terms"))
         .select("employee_id", LOADED_AT, "terms.*")
     )
 
@@ -27,18 +27,19 @@ def employee_versions(records: DataFrame) -> DataFrame:
 
     The windows see one row per load, however often the source repeats an employee.
     """
-    terms, by_load = f"struct({', '.join(TRACKED)})", f"PARTITION BY employee_id ORDER BY {LOADED_AT}"
+    terms, by_load = F.struct(*TRACKED), Window.partitionBy("employee_id").orderBy(LOADED_AT)
     return (
         terms_by_load(records)
-        .select("*", *named(unchanged=f"{terms} <=> lag({terms}) OVER ({by_load})"))
+        .withColumn("unchanged", F.equal_null(terms, F.lag(terms).over(by_load)))
         .where("NOT unchanged")
         .select(
             "employee_id",
-            *named(version=f"row_number() OVER ({by_load})"),
+            F.row_number().over(by_load).alias("version"),
             *TRACKED,
-            *named(valid_from=LOADED_AT, valid_to=f"lead({LOADED_AT}) OVER ({by_load})"),
+            F.col(LOADED_AT).alias("valid_from"),
+            F.lead(LOADED_AT).over(by_load).alias("valid_to"),
         )
-        .select("*", *named(is_current="valid_to IS NULL"))
+        .withColumn("is_current", F.isnull("valid_to"))
     )
 
 
@@ -63,15 +64,18 @@ class EmployeeHistory(LoadJob):
         return self.state.read("history")
 
 
-def with_terms_as_of(payments: DataFrame, versions: DataFrame, keyed_like: DataFrame | None = None) -> DataFrame:
+def with_terms_as_of(
+    payments: DataFrame, versions: DataFrame, keyed_like: DataFrame | None = None
+) -> DataFrame:
     """Each payment, once, with the version of its employee that was valid when it was processed.
 
     A payment older than the whole history takes the first version.
     """
     terms = versions.withColumnRenamed("salary_usd", "annual_salary_usd").drop("is_active", "is_current")
-    was_valid = """processed_at IS NOT NULL
-        AND (version = 1 OR valid_from <= processed_at)
-        AND (valid_to IS NULL OR processed_at < valid_to)"""
+    paid_at = F.col("processed_at")
+    had_begun = (F.col("version") == 1) | (F.col("valid_from") <= paid_at)
+    had_not_ended = F.isnull("valid_to") | (paid_at < F.col("valid_to"))
+    was_valid = paid_at.isNotNull() & had_begun & had_not_ended
     return lookup(payments, terms, ["employee_id"], condition=was_valid, keyed_like=keyed_like).select(
         "transaction_id",
         "employee_id",

@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.expressions import text_list
 from payloom.incremental.current_rows import LATEST_EMPLOYEE, LATEST_TRANSACTION, CurrentRows
 from payloom.incremental.load_job import LoadJob
 from payloom.models.marts import PAYROLL_SUMMARY, Mart
@@ -23,7 +22,7 @@ def changed_payments(transactions: CurrentRows, batch: DataFrame) -> DataFrame:
     """The period_id of every successful payment that merging `batch` would add, alter or take away."""
     if not transactions.exists():
         return successful(batch).select("period_id")
-    versions = transactions.changes(batch, _PAYMENT_INPUTS).selectExpr("inline(array(old, new))")
+    versions = transactions.changes(batch, _PAYMENT_INPUTS).select(F.inline(F.array("old", "new")))
     return successful(versions).select("period_id")
 
 
@@ -37,22 +36,22 @@ class LiveMart:
     def __init__(self, state: JobState, mart: Mart, periods: DataFrame):
         self._state, self._mart, self._periods = state, mart, periods
         self._keys = [key for key in mart.keys if key in periods.columns]
-        labels = (f"coalesce(string({key}), 'none')" for key in self._keys)
-        self._part = f"concat_ws('_', {', '.join(labels)})"
+        labels = (F.coalesce(F.col(key).cast("string"), F.lit("none")) for key in self._keys)
+        self._part = F.concat_ws("_", *labels)
 
     def parts_of(self, payments: DataFrame) -> set[str]:
         """The parts in which payments with these period ids count."""
         calendar = self._periods.select("period_id", *self._keys)
-        parts = lookup(payments, calendar, ["period_id"]).selectExpr(self._part).distinct()
+        parts = lookup(payments, calendar, ["period_id"]).select(self._part).distinct()
         return {part for (part,) in parts.collect()}
 
     def rebuild(self, transactions: DataFrame, employees: DataFrame, parts: set[str] | None = None) -> None:
         """Within a transaction, replace the given parts, or store all if the mart is new."""
-        rows = self._mart.from_staged(transactions, employees, self._periods).withColumn(PART, F.expr(self._part))
+        rows = self._mart.from_staged(transactions, employees, self._periods).withColumn(PART, self._part)
         if not self._state.has(self._mart.name):
             self._state.replace_parts(self._mart.name, rows, ())
         elif parts:
-            self._state.replace_parts(self._mart.name, rows.where(f"{PART} IN ({text_list(parts)})"), parts)
+            self._state.replace_parts(self._mart.name, rows.where(F.col(PART).isin(parts)), parts)
 
     def read(self) -> DataFrame:
         return self._state.read(self._mart.name)

@@ -3,13 +3,13 @@
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import partial, reduce
-from itertools import pairwise
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named, text
-from payloom.functions.times import time_literal
+from payloom.incremental.spans import load_spans
+from payloom.operators.joins import union_all
 from payloom.schemas import LOADED_AT
 from payloom.session import run_together
 from payloom.sources.job_state import JobState
@@ -19,21 +19,6 @@ log = logging.getLogger(__name__)
 _APPLIED_LOADS = "applied_loads"
 
 
-def load_spans(loads: DataFrame, count: int) -> list[str]:
-    """Conditions on the load stamp that cut the loads into up to `count` stretches of equal length."""
-    if count < 1:
-        raise ValueError("count must be at least 1")
-    first, last = loads.selectExpr(f"min({LOADED_AT})", f"max({LOADED_AT})").first()
-    if first is None:
-        return []
-    length = last - first + last.resolution
-    cuts = sorted({first + length * step // count for step in range(count + 1)})
-    return [
-        f"{LOADED_AT} >= {time_literal(start)} AND {LOADED_AT} < {time_literal(stop)}"
-        for start, stop in pairwise(cuts)
-    ]
-
-
 class LoadJob(ABC):
     """A job whose tables start from a full load and then follow the daily loads.
 
@@ -70,11 +55,11 @@ class LoadJob(ABC):
             pending = pending.join(self.applied_loads(), pending.columns, "left_anti")
         spans = load_spans(pending, batches)
         for span in spans:
-            batch = {source: rows.where(span) for source, rows in loads.items()}
+            batch = {source: rows.where(span.contains_row()) for source, rows in loads.items()}
             with self.state.transaction() as state:
                 note_loads = partial(state.append, _APPLIED_LOADS, _inventory(batch))
                 run_together(state.spark, partial(self.apply, **batch), note_loads)
-            log.info("Applied the loads with %s", span)
+            log.info("Applied the loads from %s", span)
         return len(spans)
 
     def applied_loads(self) -> DataFrame:
@@ -83,5 +68,5 @@ class LoadJob(ABC):
 
 
 def _inventory(loads: Mapping[str, DataFrame]) -> DataFrame:
-    stamps = (rows.select(*named(source=text(source)), LOADED_AT) for source, rows in loads.items())
-    return reduce(DataFrame.unionByName, stamps).groupBy("source", LOADED_AT).agg(*named(row_count="count(*)"))
+    stamps = (rows.select(F.lit(source).alias("source"), LOADED_AT) for source, rows in loads.items())
+    return union_all(stamps).groupBy("source", LOADED_AT).agg(F.count("*").alias("row_count"))

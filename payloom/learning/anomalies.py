@@ -5,71 +5,74 @@ is learned from how many other payments show it, so a rare mix of common traits
 other payment shows it, the frequencies of its single traits decide.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.codes import payout_currency
-from payloom.functions.expressions import named, text
-from payloom.functions.money import IS_UNBALANCED, ratio
+from payloom.functions.money import is_unbalanced, ratio
 from payloom.functions.times import days_between
 from payloom.models.staging import StagedTables
 from payloom.operators.joins import lookup
-from payloom.operators.ordered import running_total
 from payloom.payroll.calculation import PAYMENTS_PER_YEAR
 from payloom.schemas import LOADED_AT
 from payloom.sources.scratch import materialize
 
-_SALARY_MULTIPLE = ratio(f"gross_pay_usd * {PAYMENTS_PER_YEAR}", "salary_usd")
-_DELAY = days_between("pay_date", "processed_at")
-
-# Every trait has a fixed number of bands, which bounds the number of patterns. Null is a band too.
-_TRAITS = {
-    "amount": f"IF(gross_pay_usd <= 0, -1, width_bucket(log2({_SALARY_MULTIPLE}), -4.25, 4.25, 17))",
-    "deductions": f"width_bucket({ratio('deductions_usd', 'gross_pay_usd')}, -0.015, 0.545, 7)",
-    "balance": IS_UNBALANCED,
-    "days_from_pay_date": f"width_bucket(asinh({_DELAY}), -6.5, 6.5, 13)",
-    "time_of_day": "hour(processed_at) div 6",
-    "currency": "CASE WHEN currency_code = home_currency THEN home_currency "
-    "WHEN currency_code != home_currency THEN 'foreign' END",
-}
+TRAITS = ("amount", "deductions", "balance", "days_from_pay_date", "time_of_day", "currency")
 
 # How many payments' worth of weight the single traits get against the count of the whole pattern.
 _SMOOTHING = 1000
 
 
-def with_patterns(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each staged transaction, once, with its `pattern`: the bands of its traits, joined by '|'."""
+def _bands(value: Column, low: float, high: float, count: int) -> Column:
+    """`count` equal bands from `low` to `high`, and one more on either side."""
+    return F.width_bucket(value, F.lit(low), F.lit(high), count)
+
+
+def with_traits(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each staged transaction, once, with its band of each trait. Null is a band too.
+
+    The bands are laid so that a normal value lies well inside one: a twelfth of the salary, no deductions
+    or 15 to 30%, and processing on the pay date.
+    """
     people = employees.groupBy("employee_id").agg(
-        *named(salary_usd="max(salary_usd)", home_currency=payout_currency("max(country_code)"))
+        F.max("salary_usd").alias("salary_usd"), payout_currency(F.max("country_code")).alias("home_currency")
+    )
+    pay_dates = periods.groupBy("period_id").agg(F.min("pay_date").alias("pay_date"))
+    with_people = lookup(transactions, people, ["employee_id"])
+    gross, is_home = F.col("gross_pay_usd"), F.col("currency_code") == F.col("home_currency")
+    doublings = F.log2(ratio(gross, "salary_usd") * PAYMENTS_PER_YEAR)
+    return lookup(with_people, pay_dates, ["period_id"], keyed_like=transactions).select(
+        *transactions.columns,
+        F.when(gross <= 0, -1).otherwise(_bands(doublings, -4.25, 4.25, 17)).alias("amount"),
+        _bands(ratio("deductions_usd", gross), -0.015, 0.545, 7).alias("deductions"),
+        is_unbalanced().alias("balance"),
+        _bands(F.asinh(days_between("pay_date", "processed_at")), -6.5, 6.5, 13).alias("days_from_pay_date"),
+        _bands(F.hour("processed_at"), 0, 24, 4).alias("time_of_day"),
+        F.when(is_home, F.col("home_currency")).when(~is_home, "foreign").alias("currency"),
     )
-    pay_dates = periods.groupBy("period_id").agg(*named(pay_date="min(pay_date)"))
-    known = lookup(lookup(transactions, people, ["employee_id"]), pay_dates, ["period_id"], keyed_like=transactions)
-    bands = ", ".join(f"coalesce(string({band}), '')" for band in _TRAITS.values())
-    return known.select(*transactions.columns, *named(pattern=f"concat_ws('|', {bands})"))
 
 
 def score_patterns(payments: DataFrame) -> DataFrame:
-    """Per pattern: `anomaly_score` in bits of surprise, the `anomaly_rank` of its payments, `main_reason`."""
-    patterns = materialize(payments.groupBy("pattern").agg(*named(payments="count(*)")))
-    traits = patterns.selectExpr("*", "posexplode(split(pattern, '[|]')) AS (trait_no, band)")
-    shares = (
-        traits.groupBy("trait_no", "band")
-        .agg(*named(in_band="sum(payments)"))
-        .select("*", *named(everything="sum(in_band) OVER (PARTITION BY trait_no)"))
-    )
-    if_independent = "exp(sum(CAST(ln(in_band / everything) AS decimal(18,12))))"
-    chance = f"(payments - 1 + {_SMOOTHING} * {if_independent}) / (everything - 1 + {_SMOOTHING})"
-    reasons = f"array({', '.join(map(text, _TRAITS))})"
-    scored = materialize(
-        traits.join(shares, ["trait_no", "band"])
-        .groupBy("pattern", "payments", "everything")
-        .agg(*named(anomaly_score=f"log2(1 / ({chance}))", main_reason=f"{reasons}[min(struct(in_band, trait_no)).trait_no]"))
-    )
-    ties = scored.groupBy(*named(calm="-anomaly_score")).agg(*named(tied="sum(payments)"))
-    ranks = running_total(ties, [], "calm", F.floor("calm"), "tied").select(
-        *named(anomaly_score="-calm", anomaly_rank="running - tied + 1")
+    """Per pattern: `anomaly_score` in bits of surprise, the `anomaly_rank` of its payments, `main_reason`.
+
+    Every trait has a fixed number of bands. So the windows here see under 600,000 rows, one per pattern,
+    however many payments there are.
+    """
+    count = F.col("count")
+    everything = F.sum(count).over(Window.partitionBy())
+    in_band = {trait: F.sum(count).over(Window.partitionBy(trait)) for trait in TRAITS}
+    if_independent = F.exp(sum(F.log(payments_in_band / everything) for payments_in_band in in_band.values()))
+    chance = (count - 1 + _SMOOTHING * if_independent) / (everything - 1 + _SMOOTHING)
+    rarest = F.least(*(F.struct(in_band[name].alias("rows"), F.lit(name).alias("trait")) for name in TRAITS))
+    unusual_first = Window.orderBy(F.desc("anomaly_score"))
+    tied = unusual_first.rangeBetween(Window.currentRow, Window.currentRow)
+    return (
+        payments.groupBy(*TRAITS)
+        .count()
+        .withColumns({"anomaly_score": F.log2(1 / chance), "main_reason": rarest["trait"]})
+        .withColumn("anomaly_rank", F.sum(count).over(unusual_first) - F.sum(count).over(tied) + 1)
+        .select(*TRAITS, "anomaly_score", "anomaly_rank", "main_reason")
     )
-    return scored.join(ranks, "anomaly_score").select("pattern", "anomaly_score", "anomaly_rank", "main_reason")
 
 
 def rank_anomalies(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
@@ -77,8 +80,8 @@ def rank_anomalies(transactions: DataFrame, employees: DataFrame, periods: DataF
 
     Payments with the same score share a rank.
     """
-    payments = with_patterns(transactions.drop(LOADED_AT), employees, periods)
-    return lookup(payments, materialize(score_patterns(payments)), ["pattern"]).drop("pattern")
+    payments = with_traits(transactions.drop(LOADED_AT), employees, periods)
+    return lookup(payments, materialize(score_patterns(payments)), TRAITS, null_safe=True).drop(*TRAITS)
 
 
 def payment_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,15 @@
 """Salary bands per country by one-dimensional k-means, for all countries at once and in exact cents."""
 
-from itertools import batched
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
-from payloom.functions.money import AMOUNT
+from payloom.functions.columns import whole_quotient
+from payloom.functions.money import AMOUNT, CENT, in_cents
 from payloom.models.staging import StagedTables
+from payloom.operators.joins import lookup
 from payloom.operators.ordered import amount_distribution, holds_position
-from payloom.operators.skew import is_small
 from payloom.sources.scratch import materialize
 
-# Settled centres stay where they are, so several passes can share one job and one check.
-_PASSES_PER_JOB = 5
-
 
 def derive_salary_bands(employees: DataFrame, bands: int = 5, max_passes: int = 20) -> DataFrame:
     """Per country and non-empty band of active employees: its centre, size and salary range.
@@ -24,60 +19,49 @@ def derive_salary_bands(employees: DataFrame, bands: int = 5, max_passes: int =
     with their counts, not the employees.
     """
     staff = employees.where("is_active AND country_code IS NOT NULL AND salary_usd > 0")
-    salaries = materialize(
-        amount_distribution(staff, ["country_code"], "salary_usd").select("*", *named(cents="bigint(salary_usd * 100)"))
-    )
-    centres = materialize(_starting_centres(salaries, bands))
-    few_countries = is_small(centres)
+    distribution = amount_distribution(staff, ["country_code"], "salary_usd")
+    salaries = materialize(distribution.withColumn("cents", in_cents("salary_usd")))
+
+    centre = [F.col("centres")[index] for index in range(bands)]
+    distances = F.array(*(F.abs(F.col("cents") - position) for position in centre))
+    nearest = F.array_position(distances, F.array_min(distances)).cast("int")
+    members = [F.when(F.col("band") == index + 1, F.col("copies")) for index in range(bands)]
+    means = F.array(*map(F.coalesce, map(_mean_cents, members), centre)).alias("means")
+    moves = F.count_if(F.col("means") != F.col("centres")).alias("moves")
 
     def assign(current: DataFrame) -> DataFrame:
-        distances = ", ".join(f"abs(cents - centres[{index}])" for index in range(bands))
-        return (
-            salaries.join(F.broadcast(current) if few_countries else current, "country_code")
-            .select("*", *named(distances=f"array({distances})"))
-            .select("*", *named(band="int(array_position(distances, array_min(distances)))"))
-        )
+        return lookup(salaries, current, ["country_code"], "inner").withColumn("band", nearest)
 
-    for passes in batched(range(max_passes - 1), _PASSES_PER_JOB):
-        for _ in passes:
-            centres = _move_centres(assign(centres), bands)
-        centres = materialize(centres)
-        if centres.where("moved").isEmpty():
+    centres = materialize(_starting_centres(salaries, bands))
+    for _ in range(max_passes - 1):
+        progress = Observation()
+        moved = assign(centres).groupBy("country_code", "centres").agg(means).observe(progress, moves)
+        centres = materialize(moved.select("country_code", F.col("means").alias("centres")))
+        if progress.get["moves"] == 0:
             break
     return (
         assign(centres)
         .groupBy("country_code", "band")
         .agg(
-            *named(
-                centre_usd=f"CAST({_mean_cents('true')} * 0.01 AS {AMOUNT})",
-                employee_count="sum(copies)",
-                min_salary_usd="min(salary_usd)",
-                max_salary_usd="max(salary_usd)",
-            )
+            (_mean_cents(F.col("copies")) * CENT).cast(AMOUNT).alias("centre_usd"),
+            F.sum("copies").alias("employee_count"),
+            F.min("salary_usd").alias("min_salary_usd"),
+            F.max("salary_usd").alias("max_salary_usd"),
         )
     )
 
 
-def _mean_cents(condition: str) -> str:
-    """The mean of the salaries that meet the condition, halves up; null if there are none."""
-    weight = f"IF({condition}, copies, NULL)"
-    return f"((2 * sum(cents * {weight}) + sum({weight})) div (2 * sum({weight})))"
+def _mean_cents(weight: Column) -> Column:
+    """The weighted mean of the salaries, halves up; null if none has a weight."""
+    return whole_quotient(2 * F.sum(F.col("cents") * weight) + F.sum(weight), 2 * F.sum(weight))
 
 
 def _starting_centres(salaries: DataFrame, bands: int) -> DataFrame:
-    halves = 2 * bands
-    positions = (f"(group_total * {odd} + {halves - 1}) div {halves}" for odd in range(1, halves, 2))
-    picks = ", ".join(f"max(IF({holds_position(position)}, cents, NULL))" for position in positions)
-    return salaries.groupBy("country_code").agg(*named(centres=f"array({picks})"))
-
-
-def _move_centres(assigned: DataFrame, bands: int) -> DataFrame:
-    means = ", ".join(f"coalesce({_mean_cents(f'band = {index + 1}')}, centres[{index}])" for index in range(bands))
-    return (
-        assigned.groupBy("country_code", "centres")
-        .agg(*named(means=f"array({means})"))
-        .select("country_code", *named(moved="means != centres", centres="means"))
-    )
+    """The salaries in the middle of `bands` equally large parts of each country."""
+    halves, everyone = 2 * bands, F.col("group_total")
+    positions = (whole_quotient(everyone * odd + halves - 1, halves) for odd in range(1, halves, 2))
+    picks = (F.max(F.when(holds_position(position), F.col("cents"))) for position in positions)
+    return salaries.groupBy("country_code").agg(F.array(*picks).alias("centres"))
 
 
 def salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ fit exactly, so the equations that are solved do not grow with the workforce.
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
 from payloom.models.staging import StagedTables
 from payloom.operators.joins import lookup
 
@@ -16,16 +16,21 @@ from payloom.operators.joins import lookup
 MAX_CELLS = 5_000_000
 
 _CATEGORIES = ["country_code", "department"]
-_HIRE_DAY = "unix_date(hire_date)"
 _TOLERANCE = 1e-13
 
 
 def fit_salaries(staff: DataFrame) -> tuple[DataFrame, float]:
     """The model: an `intercept` per country and department, and the slope per day of hire date."""
+    hire_day, log_salary = F.unix_date("hire_date"), F.log("salary_usd")
     cells = (
-        staff.select(*_CATEGORIES, *named(x=_HIRE_DAY, y="ln(salary_usd)"))
-        .groupBy(*_CATEGORIES)
-        .agg(*named(n="count(*)", x="avg(x)", y="avg(y)", xx="regr_sxx(y, x)", xy="regr_sxy(y, x)"))
+        staff.groupBy(*_CATEGORIES)
+        .agg(
+            F.count("*").alias("n"),
+            F.avg(hire_day).alias("x"),
+            F.avg(log_salary).alias("y"),
+            F.regr_sxx(log_salary, hire_day).alias("xx"),
+            F.regr_sxy(log_salary, hire_day).alias("xy"),
+        )
         .limit(MAX_CELLS + 1)
         .toArrow()
     )
@@ -51,7 +56,9 @@ def _solve(cells: pa.Table) -> tuple[np.ndarray, float]:
     return fitted_y - slope * fitted_x, slope
 
 
-def _two_way_fit(first: np.ndarray, second: np.ndarray, weights: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _two_way_fit(
+    first: np.ndarray, second: np.ndarray, weights: np.ndarray, values: np.ndarray
+) -> np.ndarray:
     """The weighted least-squares fit of `values` by one effect per level of two categories.
 
     Conjugate gradients need no matrix, and find the unique fit even where the effects are not unique.
@@ -86,9 +93,11 @@ def compare_with_expected(employees: DataFrame) -> DataFrame:
         .distinct()
     )
     intercepts, slope = fit_salaries(staff)
-    expected = f"exp(intercept + {slope!r}D * {_HIRE_DAY})"
+    expected = F.exp(F.col("intercept") + slope * F.unix_date("hire_date"))
     return lookup(staff, intercepts, _CATEGORIES, null_safe=True, keyed_like=employees).select(
-        *staff.columns, *named(expected_salary_usd=expected, pay_ratio=f"salary_usd / {expected}")
+        *staff.columns,
+        expected.alias("expected_salary_usd"),
+        (F.col("salary_usd") / expected).alias("pay_ratio"),
     )
 
 

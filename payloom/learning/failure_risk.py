@@ -9,14 +9,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.codes import IS_FAILED, IS_PROCESSED
-from payloom.functions.expressions import named, text
+from payloom.functions.codes import FAILED, PROCESSED, has_status
 from payloom.functions.money import ratio
 from payloom.functions.times import days_between, time_literal
 from payloom.models.staging import StagedTables
@@ -36,15 +36,7 @@ BASELINE_TABLE = "failure_risk/baseline"
 SCORES_TABLE = "failure_risk/scores"
 QUALITY_TABLE = "failure_risk/quality"
 
-_FEATURES = {
-    "currency": "currency_code",
-    "time_of_day": "hour(processed_at) div 2",
-    "weekend": "weekday(date(processed_at)) >= 5",
-    "tenure": f"width_bucket({days_between('hire_date', 'processed_at')}, 0, 90, 2)",
-    "amount": "width_bucket(log2(gross_pay_usd), 9, 15, 6)",
-    "team": "department",
-    "active": "is_active",
-}
+FEATURES = ("currency", "time_of_day", "weekend", "tenure", "amount", "team", "active")
 
 # A feature beyond currency is used if its chi-square is this many standard deviations above chance.
 _SIGNIFICANCE = 4
@@ -60,7 +52,7 @@ _INTERCEPT = "intercept"
 
 @dataclass(frozen=True)
 class FailureModel:
-    """Log-odds effects by 'feature=level' term, and the record per currency that they are measured against."""
+    """Log-odds effects by 'feature=level' term, and each currency's record as a baseline to beat."""
 
     effects: Mapping[str, float]
     baseline: DataFrame
@@ -68,8 +60,11 @@ class FailureModel:
     @classmethod
     def train(cls, payments: DataFrame) -> "FailureModel":
         """Fit the model to the output of `settled_payments`."""
-        cells = materialize(payments.groupBy(*_FEATURES, "failed").agg(*named(weight="count(*)")))
-        baseline = cells.groupBy("currency").agg(*named(tries="sum(weight)", failures="sum(IF(failed, weight, 0))"))
+        cells = materialize(payments.groupBy(*FEATURES, "failed").agg(F.count("*").alias("weight")))
+        baseline = cells.groupBy("currency").agg(
+            F.sum("weight").alias("tries"),
+            F.sum(F.col("weight") * F.col("failed").cast("int")).alias("failures"),
+        )
         return cls(_fit_effects(cells, ["currency", *_telling_features(cells, baseline)]), baseline)
 
     @classmethod
@@ -86,61 +81,74 @@ class FailureModel:
 
         A level that training never saw has no effect.
         """
-        log_odds = [f"{self.effects[_INTERCEPT]!r}D"]
-        for feature in _FEATURES:
-            known = [f"{text(term)}, {effect!r}D" for term, effect in self.effects.items() if _is_of(term, feature)]
-            if known:
-                log_odds.append(f"coalesce(map({', '.join(known)})[{_term(feature)}], 0)")
-        rates = self.baseline.select("currency", *named(rate="failures / tries"))
-        overall = self.baseline.selectExpr("coalesce(sum(failures) / sum(tries), 0.5D)").scalar()
+        log_odds = F.lit(self.effects[_INTERCEPT])
+        for feature in FEATURES:
+            if known := [entry for entry in self.effects.items() if _feature_of(entry[0]) == feature]:
+                effects = F.create_map(*map(F.lit, chain.from_iterable(known)))
+                log_odds += F.zeroifnull(F.try_element_at(effects, _term(feature)))
+        rates = self.baseline.select("currency", ratio("failures", "tries").alias("rate"))
+        overall = self.baseline.select(ratio(F.sum("failures"), F.sum("tries"))).scalar()
         return lookup(payments, rates, ["currency"]).select(
             *payments.columns,
-            *named(failure_probability=f"1 / (1 + exp(-({' + '.join(log_odds)})))"),
-            F.coalesce("rate", overall).alias("baseline_probability"),
+            (1 / (1 + F.exp(-log_odds))).alias("failure_probability"),
+            F.coalesce("rate", overall, F.lit(0.5)).alias("baseline_probability"),
         )
 
 
-def _term(feature: str) -> str:
+def _term(feature: str) -> Column:
     """The word 'feature=level', or just 'feature' for a null level."""
-    return f"concat_ws('=', {text(feature)}, {feature})"
+    return F.concat_ws("=", F.lit(feature), feature)
 
 
-def _is_of(term: str, feature: str) -> bool:
-    return term.partition("=")[0] == feature
+def _feature_of(term: str) -> str:
+    return term.partition("=")[0]
 
 
 def _fit_effects(cells: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """One payment of each outcome is assumed, so that a history without failures does not predict 0."""
-    prior = small_table(
-        cells.sparkSession,
-        [(["prior"], label, 1) for label in (0.0, 1.0)],
-        "terms array<string>, label double, weight bigint",
+    seen = cells.select(F.array(*map(_term, features)).alias("terms"), "failed", "weight")
+    commonest = (
+        seen.select(F.explode("terms").alias("term"), "weight")
+        .groupBy("term")
+        .agg(F.sum("weight").alias("weight"))
+        .orderBy(F.desc("weight"), "term")
+        .take(_MAX_TERMS)
     )
+    if not commonest:
+        return {_INTERCEPT: 0.0}
+    terms = [row.term for row in commonest]
+    history = sum(row.weight for row in commonest) / len(features)
+    assumed = small_table(cells.sparkSession, [([], False, 1), ([], True, 1)], seen.schema.toDDL())
     examples = materialize(
-        cells.select(*named(terms=f"array({', '.join(map(_term, features))})", label="double(failed)"), "weight")
-        .unionByName(prior)
-        .groupBy("terms", "label")
-        .agg(*named(weight="sum(weight)"))
+        seen.unionByName(assumed)
+        .groupBy("terms", F.col("failed").cast("double").alias("label"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    (history,) = examples.selectExpr("sum(weight)").first()
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS).fit(examples)
-    regression = LogisticRegression(weightCol="weight", regParam=_PRIOR_PRECISION / history, standardization=False)
-    fitted = regression.fit(encoder.transform(examples))
-    return {_INTERCEPT: fitted.intercept, **dict(zip(encoder.vocabulary, fitted.coefficients.toArray().tolist(), strict=True))}
+    encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
+    fitted = LogisticRegression(
+        weightCol="weight", regParam=_PRIOR_PRECISION / history, standardization=False
+    ).fit(encoder.transform(examples))
+    effects = dict(zip(terms, fitted.coefficients.toArray().tolist(), strict=True))
+    return {_INTERCEPT: fitted.intercept, **effects}
 
 
 def _telling_features(cells: DataFrame, baseline: DataFrame) -> list[str]:
     """The features whose levels fail more or less often than their mix of currencies explains."""
-    levels = ", ".join(f"{text(name)}, {name}" for name in _FEATURES)
+    weight, rate, excess = F.col("weight"), F.col("rate"), F.col("excess")
+    chi_square, levels = F.sum(excess * excess / F.col("variance")), F.count("*")
     tested = (
         join_on(cells, baseline, ["currency"], null_safe=True)
-        .selectExpr("*", "failures / tries AS rate", f"stack({len(_FEATURES)}, {levels}) AS (feature, level)")
+        .withColumn("rate", ratio("failures", "tries"))
+        .unpivot(["failed", "weight", "rate"], list(FEATURES), "feature", "level")
         .groupBy("feature", "level")
-        .agg(*named(excess="sum(weight * (int(failed) - rate))", variance="sum(weight * rate * (1 - rate))"))
+        .agg(
+            F.sum(weight * (F.col("failed").cast("int") - rate)).alias("excess"),
+            F.sum(weight * rate * (1 - rate)).alias("variance"),
+        )
         .where("variance >= 5")
         .groupBy("feature")
-        .agg(*named(surprise="(sum(excess * excess / variance) - count(*)) / sqrt(2 * count(*))"))
-        .where(f"surprise > {_SIGNIFICANCE}")
+        .agg(((chi_square - levels) / F.sqrt(2 * levels)).alias("surprise"))
+        .where(F.col("surprise") > _SIGNIFICANCE)
     )
     return sorted(row.feature for row in tested.collect())
 
@@ -148,39 +156,48 @@ def _telling_features(cells: DataFrame, baseline: DataFrame) -> list[str]:
 def with_features(transactions: DataFrame, employees: DataFrame) -> DataFrame:
     """Staged transactions with the model's features, none of which looks at the status."""
     people = employees.groupBy("employee_id").agg(
-        *named(hire_date="min(hire_date)", department="max(department)", is_active="max(is_active)")
+        F.min("hire_date").alias("hire_date"),
+        F.max("department").alias("department"),
+        F.max("is_active").alias("is_active"),
     )
+    features = {
+        "currency": F.col("currency_code"),
+        "time_of_day": F.floor(F.hour("processed_at") / 2),
+        "weekend": F.weekday(F.to_date("processed_at")) >= 5,
+        "tenure": F.width_bucket(days_between("hire_date", "processed_at"), F.lit(0), F.lit(90), 2),
+        "amount": F.width_bucket(F.log2("gross_pay_usd"), F.lit(9), F.lit(15), 6),
+        "team": F.col("department"),
+        "active": F.col("is_active"),
+    }
     return lookup(transactions, people, ["employee_id"]).select(
-        *transactions.columns, *named(**{name: f"string({value})" for name, value in _FEATURES.items()})
+        *transactions.columns, *(features[name].cast("string").alias(name) for name in FEATURES)
     )
 
 
 def settled_payments(transactions: DataFrame, employees: DataFrame) -> DataFrame:
     """The timed payments whose outcome is known, with their features and whether they `failed`."""
-    settled = transactions.where(f"({IS_PROCESSED} OR {IS_FAILED}) AND processed_at IS NOT NULL")
-    return with_features(settled, employees).select("*", *named(failed=IS_FAILED))
+    settled = transactions.where(has_status(PROCESSED, FAILED) & F.isnotnull("processed_at"))
+    return with_features(settled, employees).withColumn("failed", has_status(FAILED))
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """The exact area under the ROC curve of the model and of the baseline; null without both outcomes."""
+    failures, successes = F.col("failures"), F.col("successes")
     tallies = (
-        scored.selectExpr(
-            "failed", "stack(2, 'model', failure_probability, 'baseline', baseline_probability) AS (scorer, score)"
-        )
+        scored.withColumnsRenamed({"failure_probability": "model", "baseline_probability": "baseline"})
+        .unpivot("failed", ["model", "baseline"], "scorer", "score")
         .groupBy("scorer", "score")
-        .agg(*named(failures="count_if(failed)", successes="count_if(NOT failed)"))
+        .agg(F.count_if("failed").alias("failures"), F.count_if(~F.col("failed")).alias("successes"))
     )
+    well_ordered_pairs = F.sum(failures * (F.col("running") - successes / 2))
+    all_pairs = F.sum(failures).cast("double") * F.sum(successes)
     return (
-        running_total(tallies, ["scorer"], "score", F.expr("floor(score * 1000)"), "successes")
+        running_total(tallies, ["scorer"], "score", F.floor(F.col("score") * 1000), "successes")
         .groupBy("scorer")
         .agg(
-            *named(
-                payments="sum(failures + successes)",
-                failed_payments="sum(failures)",
-                area_under_roc=ratio(
-                    "sum(failures * (running - successes / 2))", "double(sum(failures)) * sum(successes)"
-                ),
-            )
+            F.sum(failures + successes).alias("payments"),
+            F.sum(failures).alias("failed_payments"),
+            ratio(well_ordered_pairs, all_pairs).alias("area_under_roc"),
         )
     )
 
@@ -190,12 +207,14 @@ def payment_failure_model(
 ) -> DataFrame:
     """Train on the payments before the cutoff and score the rest; store model, scores and quality."""
     staged, warehouse = StagedTables(spark, data_dir), Warehouse(spark, output_dir)
-    is_earlier = f"processed_at < {time_literal(cutoff)}"
-    model = FailureModel.train(settled_payments(staged.transactions.where(is_earlier), staged.employees))
-    scored = model.score(settled_payments(staged.transactions.where(f"NOT {is_earlier}"), staged.employees)).select(
+    payments = settled_payments(staged.transactions, staged.employees)
+    is_earlier = F.col("processed_at") < time_literal(cutoff)
+    model = FailureModel.train(payments.where(is_earlier))
+    scored = model.score(payments.where(~is_earlier)).select(
         "transaction_id", "processed_at", "failed", "failure_probability", "baseline_probability"
     )
-    _, stored = run_together(spark, partial(model.save, warehouse), partial(warehouse.replace, SCORES_TABLE, scored))
+    store_scores = partial(warehouse.replace, SCORES_TABLE, scored)
+    stored, _ = run_together(spark, store_scores, partial(model.save, warehouse))
     for line in warehouse.replace(QUALITY_TABLE, ranking_quality(stored)).collect():
         log.info("Area under the ROC curve of the %s: %s", line.scorer, line.area_under_roc)
     return stored.drop("baseline_probability")

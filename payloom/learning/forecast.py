@@ -1,13 +1,13 @@
 """A straight-line forecast of gross payroll."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.codes import IS_REGULAR_PERIOD
-from payloom.functions.expressions import named
-from payloom.functions.money import total_or_zero
+from payloom.functions.codes import is_regular_period
+from payloom.functions.money import ratio, total_or_zero
 from payloom.models.enriched import with_attributes
 from payloom.models.staging import StagedTables, successful
-from payloom.payroll.calendar import IS_PAST_PAY_DATE, PERIOD_DAYS
+from payloom.payroll.calendar import PERIOD_DAYS, is_past_pay_date
 
 _GROUPS = ["country_code", "department"]
 
@@ -15,45 +15,50 @@ _GROUPS = ["country_code", "department"]
 def closed_periods(periods: DataFrame) -> DataFrame:
     """The regular periods that have been paid, with their start as a `day` number."""
     return (
-        periods.where(IS_REGULAR_PERIOD)
+        periods.where(is_regular_period())
         .groupBy("period_id")
-        .agg(*named(day="unix_date(min(period_start))", closed=f"bool_or({IS_PAST_PAY_DATE})"))
+        .agg(F.unix_date(F.min("period_start")).alias("day"), F.bool_or(is_past_pay_date()).alias("closed"))
         .where("closed AND day IS NOT NULL")
         .drop("closed")
     )
 
 
-def forecast_gross(transactions: DataFrame, employees: DataFrame, periods: DataFrame, ahead: int = 3) -> DataFrame:
+def forecast_gross(
+    transactions: DataFrame, employees: DataFrame, periods: DataFrame, ahead: int = 3
+) -> DataFrame:
     """Per country and department: the least-squares line through the closed periods, `ahead` periods on.
 
     A closed period without pay counts as 0. All groups share the calendar's mean and spread, so each
     needs just two sums and no rows for its empty periods. Under two closed starts give no forecast.
     """
     closed = closed_periods(periods)
-    axis = (
-        closed.select("day")
-        .distinct()
-        .selectExpr("struct(count(*) AS points, avg(day) AS middle, regr_sxx(day, day) AS spread, max(day) AS latest)")
+    axis = F.struct(
+        F.count("*").alias("points"),
+        F.avg("day").alias("middle"),
+        F.regr_sxx("day", "day").alias("spread"),
+        F.max("day").alias("latest"),
     )
-    return (
+    from_middle = F.col("day") - F.col("axis.middle")
+    lines = (
         with_attributes(successful(transactions), employees, periods, _GROUPS)
         .groupBy(*_GROUPS, "period_id")
-        .agg(*named(gross=total_or_zero("gross_pay_usd")))
+        .agg(total_or_zero("gross_pay_usd").alias("gross"))
         .join(closed, "period_id")
-        .withColumn("axis", axis.scalar())
+        .withColumn("axis", closed.select("day").distinct().select(axis).scalar())
         .groupBy(*_GROUPS, "axis")
         .agg(
-            *named(
-                level="double(sum(gross)) / axis.points",
-                slope="try_divide(sum(gross * (day - axis.middle)), axis.spread)",
-            )
+            ratio(F.sum("gross"), "axis.points").alias("level"),
+            ratio(F.sum(F.col("gross") * from_middle), "axis.spread").alias("slope"),
         )
         .where("slope IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(1, {ahead})) AS step")
-        .select("*", *named(day=f"axis.latest + step * {PERIOD_DAYS}"))
+    )
+    return (
+        lines.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(ahead))))
+        .withColumn("day", F.col("axis.latest") + F.col("step") * PERIOD_DAYS)
         .select(
             *_GROUPS,
-            *named(period_start="date_from_unix_date(day)", forecast_gross_usd="level + slope * (day - axis.middle)"),
+            F.date_from_unix_date("day").alias("period_start"),
+            (F.col("level") + F.col("slope") * from_middle).alias("forecast_gross_usd"),
         )
     )
 

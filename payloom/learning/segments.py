@@ -5,17 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.functions.codes import IS_FAILED
-from payloom.functions.expressions import named
+from payloom.functions.codes import FAILED, has_status
 from payloom.functions.money import ratio
 from payloom.models.staging import StagedTables
 from payloom.sources.scratch import materialize
 
-_MEASURES = {
-    "avg_gross_usd": "double(sum(gross_pay_usd) / count(*))",
-    "deduction_share": ratio("sum(deductions_usd) * 100", "sum(gross_pay_usd) * 100"),
-    "failed_share": f"count_if({IS_FAILED}) / count(*)",
-}
+_MEASURES = ("avg_gross_usd", "deduction_share", "failed_share")
 
 _MAX_ITERATIONS = 100
 _MAX_STARTS = 5
@@ -23,30 +18,42 @@ _MAX_STARTS = 5
 
 def pay_profiles(transactions: DataFrame) -> DataFrame:
     """Per employee: mean gross pay, the share of it deducted, and the share of payments that failed."""
-    usable = transactions.where("employee_id IS NOT NULL AND gross_pay_usd > 0 AND deductions_usd IS NOT NULL")
-    return usable.groupBy("employee_id").agg(*named(**_MEASURES))
+    # Quotients of whole cents, so that equal fractions give exactly equal measures.
+    gross_cents, deducted_cents = F.sum("gross_pay_usd") * 100, F.sum("deductions_usd") * 100
+    return (
+        transactions.where("employee_id IS NOT NULL AND gross_pay_usd > 0 AND deductions_usd IS NOT NULL")
+        .groupBy("employee_id")
+        .agg(
+            ratio(gross_cents, F.count("*") * 100).alias("avg_gross_usd"),
+            ratio(deducted_cents, gross_cents).alias("deduction_share"),
+            ratio(F.count_if(has_status(FAILED)), F.count("*")).alias("failed_share"),
+        )
+    )
 
 
 def segment_employees(transactions: DataFrame, segments: int = 5) -> DataFrame:
     """Each employee's profile with a `segment` from 1 up. Measures count in standard deviations."""
     profiles = materialize(pay_profiles(transactions))
-    moments = profiles.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _MEASURES)).first()
+    moments = profiles.select(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _MEASURES)).first()
     scaled = [
-        f"({name} - {mean!r}D) / {deviation!r}D"
+        (F.col(name) - mean) / deviation
         for name, (mean, deviation) in zip(_MEASURES, moments, strict=True)
         if deviation
     ]
     if not scaled:
-        return profiles.select("*", *named(segment="1"))
-    points = profiles.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
-    return _cluster(points, segments).transform(points).select(*profiles.columns, *named(segment="prediction + 1"))
+        return profiles.withColumn("segment", F.lit(1))
+    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
+    assigned = _cluster(points, segments).transform(points)
+    return assigned.select(*profiles.columns, (F.col("prediction") + 1).alias("segment"))
 
 
 def _cluster(points: DataFrame, segments: int) -> KMeansModel:
-    """A start can leave a centre without members; another seed is tried then."""
-    for seed in range(_MAX_STARTS):
-        model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
+    """A start can leave segments empty, as when far outliers draw all its picks. The next draws more."""
+    for start in range(_MAX_STARTS):
+        kmeans = KMeans(k=segments, seed=start, initSteps=2 + start * segments, maxIter=_MAX_ITERATIONS)
+        model = kmeans.fit(points)
+        used = sum(size > 0 for size in model.summary.clusterSizes)
+        if used == segments or used == points.select(*_MEASURES).distinct().count():
             break
     return model
 

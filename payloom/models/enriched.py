@@ -3,12 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from payloom.functions.codes import IS_PROCESSED
-from payloom.functions.expressions import holds
+from payloom.functions.codes import PROCESSED, has_status
+from payloom.functions.columns import holds
 from payloom.models.staging import StagedTables
-from payloom.operators.joins import lookup
+from payloom.operators.joins import lookup_every_match
 from payloom.schemas import AMOUNT_COLUMNS
 from payloom.sources.warehouse import Warehouse
 
@@ -30,8 +29,8 @@ def with_attributes(
         "employee_id", *(name for name in attributes if name not in _PERIOD_ATTRIBUTES)
     )
     calendar = periods.select("period_id", *(name for name in attributes if name in _PERIOD_ATTRIBUTES))
-    with_people = lookup(transactions, people, ["employee_id"])
-    return lookup(with_people, calendar, ["period_id"], keyed_like=transactions)
+    with_people = lookup_every_match(transactions, people, "employee_id")
+    return lookup_every_match(with_people, calendar, "period_id", keyed_like=transactions)
 
 
 def enrich(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def enrich(transactions: DataFrame, employees: DataFrame, periods: DataFrame) ->
         "currency_code",
         "status",
         "processed_at",
-        F.expr(f"{holds(IS_PROCESSED)} AS is_successful"),
+        holds(has_status(PROCESSED)).alias("is_successful"),
     )
 
 

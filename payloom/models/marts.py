@@ -1,11 +1,12 @@
 """The two marts over successful payments. Unknown employees and periods form groups with null keys."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
+from payloom.functions.columns import aliased
 from payloom.functions.money import ratio, total
 from payloom.models.staging import StagedTables
 from payloom.models.subtotals import employee_subtotals, paid_subtotals
@@ -18,7 +19,7 @@ class Mart:
 
     name: str
     keys: tuple[str, ...]
-    measures: Mapping[str, str]
+    measures: Callable[[], dict[str, Column]]
 
     @property
     def table(self) -> str:
@@ -33,39 +34,41 @@ class Mart:
         return self._sum_up(paid_subtotals(transactions, employees, periods, self.keys))
 
     def _sum_up(self, subtotals: DataFrame) -> DataFrame:
-        return subtotals.groupBy(*self.keys).agg(*named(**self.measures))
+        return subtotals.groupBy(*self.keys).agg(*aliased(self.measures()))
 
 
-_AVERAGE_NET = ratio("sum(net)", "sum(payments_with_net)")
+def _average_net() -> Column:
+    return ratio(F.sum("net"), F.sum("payments_with_net"))
 
-PAYROLL_SUMMARY = Mart(
-    name="payroll_summary",
-    keys=("period_year", "period_month", "country_code", "department"),
-    measures={
-        "headcount": "count(employee_id)",
-        "transaction_count": "sum(payments)",
+
+def _monthly_measures() -> dict[str, Column]:
+    return {
+        "headcount": F.count("employee_id"),
+        "transaction_count": F.sum("payments"),
         "total_gross_usd": total("gross"),
         "total_deductions_usd": total("deductions"),
         "total_net_usd": total("net"),
-        "avg_net_pay_usd": _AVERAGE_NET,
-        "min_net_pay_usd": "min(least_net)",
-        "max_net_pay_usd": "max(greatest_net)",
-    },
-)
+        "avg_net_pay_usd": _average_net(),
+        "min_net_pay_usd": F.min("least_net"),
+        "max_net_pay_usd": F.max("greatest_net"),
+    }
+
 
-COUNTRY_TOTALS = Mart(
-    name="country_totals",
-    keys=("country_code", "period_year"),
-    measures={
-        "total_employees": "count(employee_id)",
-        "total_transactions": "sum(payments)",
+def _yearly_measures() -> dict[str, Column]:
+    return {
+        "total_employees": F.count("employee_id"),
+        "total_transactions": F.sum("payments"),
         "total_gross_usd": total("gross"),
         "total_net_usd": total("net"),
-        "avg_net_pay_usd": _AVERAGE_NET,
-        "total_deductions_usd": f"{total('gross')} - {total('net')}",
-    },
-)
+        "avg_net_pay_usd": _average_net(),
+        "total_deductions_usd": total("gross") - total("net"),
+    }
+
 
+PAYROLL_SUMMARY = Mart(
+    "payroll_summary", ("period_year", "period_month", "country_code", "department"), _monthly_measures
+)
+COUNTRY_TOTALS = Mart("country_totals", ("country_code", "period_year"), _yearly_measures)
 MARTS = (PAYROLL_SUMMARY, COUNTRY_TOTALS)
 
 

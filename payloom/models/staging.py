@@ -2,73 +2,80 @@
 
 Rows without their own id are dropped. Nothing is trimmed or deduplicated, so that the quality tests
 see what the source sent. A value that cannot be typed fails the job that reads it.
+
+Every job starts here, so the lists of columns are built once and then reused.
 """
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payloom.functions.casts import strict_cast
-from payloom.functions.codes import IS_PROCESSED
+from payloom.functions.codes import PROCESSED, has_status
+from payloom.functions.columns import ColumnOrName
 from payloom.functions.money import to_amount
 from payloom.schemas import AMOUNT_COLUMNS, LOADED_AT
 from payloom.sources.tables import read_table
 
 
-def _typed(data_type: str, *columns: str) -> list[str]:
-    return [f"{strict_cast(column, data_type)} AS {column}" for column in columns]
-
-
-def _amounts(*columns: str) -> list[str]:
-    return [f"{to_amount(column)} AS {column}" for column in columns]
-
-
-def _codes(*columns: str) -> list[str]:
-    return [f"upper({column}) AS {column}" for column in columns]
-
-
-def stage_employees(loaded: DataFrame) -> DataFrame:
-    """Typed employee records with a full name, which is null if either part is."""
-    return loaded.where("employee_id IS NOT NULL").selectExpr(
+@cache
+def _employee_columns() -> tuple[ColumnOrName, ...]:
+    return (
         "employee_id",
         "first_name",
         "last_name",
-        "concat(first_name, ' ', last_name) AS full_name",
-        "lower(email) AS email",
-        *_codes("country_code"),
+        F.concat("first_name", F.lit(" "), "last_name").alias("full_name"),
+        F.lower("email").alias("email"),
+        F.upper("country_code").alias("country_code"),
         "department",
-        *_typed("date", "hire_date"),
-        *_amounts("salary_usd"),
-        *_typed("boolean", "is_active"),
-        *_typed("timestamp_ntz", "created_at"),
+        strict_cast("hire_date", "date").alias("hire_date"),
+        to_amount("salary_usd").alias("salary_usd"),
+        strict_cast("is_active", "boolean").alias("is_active"),
+        strict_cast("created_at", "timestamp_ntz").alias("created_at"),
         LOADED_AT,
     )
 
 
-def stage_pay_periods(loaded: DataFrame) -> DataFrame:
-    """The typed pay calendar. Year and month are the source's labels, not derived from the dates."""
-    return loaded.where("period_id IS NOT NULL").selectExpr(
+@cache
+def _period_columns() -> tuple[ColumnOrName, ...]:
+    return (
         "period_id",
-        *_typed("date", "period_start", "period_end", "pay_date"),
-        *_typed("int", "period_year", "period_month"),
+        *(strict_cast(name, "date").alias(name) for name in ("period_start", "period_end", "pay_date")),
+        *(strict_cast(name, "int").alias(name) for name in ("period_year", "period_month")),
         LOADED_AT,
     )
 
 
-def stage_transactions(loaded: DataFrame) -> DataFrame:
-    """Typed pay transactions, from a table or a stream. Amounts stay in USD."""
-    return loaded.where("transaction_id IS NOT NULL").selectExpr(
+@cache
+def _transaction_columns() -> tuple[ColumnOrName, ...]:
+    return (
         "transaction_id",
         "employee_id",
         "period_id",
-        *_amounts(*AMOUNT_COLUMNS),
-        *_codes("currency_code", "status"),
-        *_typed("timestamp_ntz", "processed_at"),
+        *(to_amount(name).alias(name) for name in AMOUNT_COLUMNS),
+        *(F.upper(name).alias(name) for name in ("currency_code", "status")),
+        strict_cast("processed_at", "timestamp_ntz").alias("processed_at"),
         LOADED_AT,
     )
 
 
+def stage_employees(loaded: DataFrame) -> DataFrame:
+    """Typed employee records with a full name, which is null if either part is."""
+    return loaded.where(F.isnotnull("employee_id")).select(*_employee_columns())
+
+
+def stage_pay_periods(loaded: DataFrame) -> DataFrame:
+    """The typed pay calendar. Year and month are the source's labels, not derived from the dates."""
+    return loaded.where(F.isnotnull("period_id")).select(*_period_columns())
+
+
+def stage_transactions(loaded: DataFrame) -> DataFrame:
+    """Typed pay transactions, from a table or a stream. Amounts stay in USD."""
+    return loaded.where(F.isnotnull("transaction_id")).select(*_transaction_columns())
+
+
 # Each view with the dataset that it reads and the function that stages it.
 STAGING_VIEWS = {
     "stg_employees": ("employees", stage_employees),
@@ -79,7 +86,7 @@ STAGING_VIEWS = {
 
 def successful(transactions: DataFrame) -> DataFrame:
     """The staged transactions that were paid out."""
-    return transactions.where(IS_PROCESSED)
+    return transactions.where(has_status(PROCESSED))
 
 
 class StagedTables:

@@ -6,31 +6,39 @@ of all payments has shrunk to a few rows before the first shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
+from payloom.functions.columns import aliased
 from payloom.models.staging import successful
-from payloom.operators.joins import lookup
+from payloom.operators.joins import lookup_every_match
 from payloom.operators.skew import broadcast_if_small
 
-_ADDITIVE = {
-    "payments": "count(*)",
-    "gross": "sum(gross_pay_usd)",
-    "deductions": "sum(deductions_usd)",
-    "net": "sum(net_pay_usd)",
-    "payments_with_net": "count(net_pay_usd)",
-}
-_EXTREMES = {"least_net": "min(net_pay_usd)", "greatest_net": "max(net_pay_usd)"}
 
+def _additive_measures() -> dict[str, Column]:
+    return {
+        "payments": F.count("*"),
+        "gross": F.sum("gross_pay_usd"),
+        "deductions": F.sum("deductions_usd"),
+        "net": F.sum("net_pay_usd"),
+        "payments_with_net": F.count("net_pay_usd"),
+    }
 
-def employee_subtotals(payments: DataFrame, keys: Sequence[str], **counts: str) -> DataFrame:
-    """One row per employee id, null included, and `keys`. `counts` are further additive measures."""
-    return payments.groupBy("employee_id", *keys).agg(*named(**_ADDITIVE, **counts, **_EXTREMES))
+
+def employee_subtotals(payments: DataFrame, keys: Sequence[str], **counts: Column) -> DataFrame:
+    """One row per employee id, null included, and `keys`. `counts` are further additive measures.
+
+    Spark computes only the measures that are used afterwards.
+    """
+    return payments.groupBy("employee_id", *keys).agg(
+        *aliased(_additive_measures() | counts),
+        F.min("net_pay_usd").alias("least_net"),
+        F.max("net_pay_usd").alias("greatest_net"),
+    )
 
 
 def paid_subtotals(
-    transactions: DataFrame, employees: DataFrame, periods: DataFrame, keys: Sequence[str], **counts: str
+    transactions: DataFrame, employees: DataFrame, periods: DataFrame, keys: Sequence[str], **counts: Column
 ) -> DataFrame:
     """`employee_subtotals` of the fact table's successful rows, without building the fact table.
 
@@ -40,11 +48,13 @@ def paid_subtotals(
     """
     period_keys = [key for key in keys if key in periods.columns]
     employee_keys = [key for key in keys if key not in period_keys]
-    dated = lookup(successful(transactions), periods.select("period_id", *period_keys), ["period_id"])
-    records = employees.groupBy("employee_id", *employee_keys).agg(*named(records="count(*)"))
+    calendar = periods.select("period_id", *period_keys)
+    dated = lookup_every_match(successful(transactions), calendar, "period_id")
+    records = employees.groupBy("employee_id", *employee_keys).agg(F.count("*").alias("records"))
+    factor = F.coalesce("records", F.lit(1))
     return (
         employee_subtotals(dated, period_keys, **counts)
         .join(broadcast_if_small(records), "employee_id", "left")
-        .withColumns({name: F.expr(f"{name} * coalesce(records, 1)") for name in [*_ADDITIVE, *counts]})
+        .withColumns({name: F.col(name) * factor for name in [*_additive_measures(), *counts]})
         .drop("records")
     )

@@ -1,49 +1,61 @@
-"""Matching each row to the next event of the same key, without pairing rows with all later events."""
+"""Matching rows to the next event of the same key, without pairing them with all later events."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
 from payloom.functions.times import minute_number
+from payloom.operators.joins import lookup
+from payloom.operators.skew import split_hot_keys
 
 
-def next_event(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, details: Sequence[str]
+def with_next_event(
+    rows: DataFrame, keys: Sequence[str], time: str, *, asks: Column, is_event: Column, details: Sequence[str]
 ) -> DataFrame:
-    """For each distinct key and time in `probes`, the earliest event of that key strictly after it.
+    """The rows for which `asks` holds, each with the earliest event of its key strictly after it.
 
-    Returns the keys, the time, and `next`: a struct of the event's time and `details`, which also
-    break ties, or null. Keys and times must not be null.
-
-    A hot key is split by minute. Each minute is searched on its own, having been handed the first
-    event of all the key's later minutes.
+    The added column `next` is a struct of the event's time and `details`, which also break ties, or null.
+    Keys and times must not be null, and no row may both ask and be an event.
     """
-    key_list = ", ".join(keys)
-    moments = (
-        events.select(*keys, time, *named(event=f"struct({time}, {', '.join(details)})"))
-        .unionByName(probes.select(*keys, time, *named(asked="true")), allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(*named(event="min(event)", asked="max(asked)"))
-        .select("*", *named(minute=minute_number(time)))
+    timeline = rows.where(asks | is_event).withColumns(
+        {"_asks": asks, "_event": F.when(is_event, F.struct(time, *details))}
+    )
+    matched = split_hot_keys(
+        timeline,
+        keys,
+        ordinary=lambda part: _search_by_key(part, keys, time),
+        hot=lambda part: _search_by_minute(part, keys, time),
     )
-    later_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return matched.drop("_asks", "_event")
+
+
+def _first_event_above(partition: Sequence[str], *order: Column) -> Column:
+    window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.min("_event").over(window)
+
+
+def _search_by_key(timeline: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Walk each key from its latest row back. At equal times the events come last, and so stay unseen."""
+    latest_first = (F.desc(time), F.isnotnull("_event"))
+    return timeline.withColumn("next", _first_event_above(keys, *latest_first)).where("_asks")
+
+
+def _search_by_minute(timeline: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Search each minute of a key on its own, having handed it the first event of all later minutes."""
+    summary = (F.min("_event").alias("_event"), F.max("_asks").alias("_asks"))
+    moments = timeline.groupBy(*keys, time).agg(*summary).withColumn("_minute", minute_number(time))
     handed_back = (
-        moments.groupBy(*keys, "minute")
-        .agg(*named(event="min(event)", asked="max(asked)"))
-        .select(
-            *keys,
-            "minute",
-            "asked",
-            *named(event=f"min(event) OVER (PARTITION BY {key_list} ORDER BY minute DESC {later_rows})"),
-        )
-        .where("asked AND event IS NOT NULL")
-        .drop("asked")
+        moments.groupBy(*keys, "_minute")
+        .agg(*summary)
+        .withColumn("_event", _first_event_above(keys, F.desc("_minute")))
+        .where("_asks AND _event IS NOT NULL")
+        .drop("_asks")
     )
-    later_in_minute = f"PARTITION BY {key_list}, minute ORDER BY {time} DESC NULLS FIRST {later_rows}"
-    return (
+    answers = (
         moments.unionByName(handed_back, allowMissingColumns=True)
-        .select("*", *named(next=f"min(event) OVER ({later_in_minute})"))
-        .where("asked")
+        .withColumn("next", _first_event_above([*keys, "_minute"], F.desc_nulls_first(time)))
+        .where("_asks")
         .select(*keys, time, "next")
     )
+    return lookup(timeline.where("_asks"), answers, [*keys, time])

@@ -5,8 +5,8 @@ of edges never grows, and a chain is roughly halved by each step, so long chains
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
 from payloom.operators.joins import lookup
 from payloom.sources.scratch import materialize
 
@@ -16,32 +16,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two columns of nodes, in either order. A node that is not returned is its own root.
     """
-    one, other = edges.columns
-    graph = materialize(
-        edges.where(f"{one} != {other}")
-        .select(*named(high=f"greatest({one}, {other})", low=f"least({one}, {other})"))
-        .distinct()
-    )
+    ends = edges.columns
+    downhill = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    graph = materialize(downhill.where("high != low").distinct())
     while not _is_stars(graph):
         graph = materialize(_small_star(_large_star(graph), keyed_like=graph))
     return graph.toDF("node", "root")
 
 
 def _least_neighbours(graph: DataFrame) -> DataFrame:
-    return graph.groupBy("high").agg(*named(least="min(low)"))
+    return graph.groupBy("high").agg(F.min("low").alias("least"))
 
 
 def _large_star(graph: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours over to its least one."""
     least = _least_neighbours(graph).withColumnRenamed("high", "low")
-    return lookup(graph, least, ["low"]).select("high", *named(low="coalesce(least, low)"))
+    return lookup(graph, least, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(graph: DataFrame, keyed_like: DataFrame) -> DataFrame:
     """Tie every node and its lesser neighbours to the least of them."""
+    high, low, least = map(F.col, ("high", "low", "least"))
     return (
         lookup(graph, _least_neighbours(graph), ["high"], keyed_like=keyed_like)
-        .select(*named(high="IF(low = least, high, low)", low="least"))
+        .select(F.when(low == least, high).otherwise(low).alias("high"), least.alias("low"))
         .distinct()
     )
 
@@ -49,9 +47,9 @@ def _small_star(graph: DataFrame, keyed_like: DataFrame) -> DataFrame:
 def _is_stars(graph: DataFrame) -> bool:
     """Whether every node with a lesser neighbour has no other neighbour."""
     return (
-        graph.selectExpr("stack(2, high, true, low, false) AS (node, has_lesser)")
+        graph.unpivot([], ["high", "low"], "side", "node")
         .groupBy("node")
-        .agg(*named(unsettled="bool_or(has_lesser) AND count(*) > 1"))
-        .where("unsettled")
+        .agg(F.bool_or(F.col("side") == "high").alias("has_lesser"), F.count("*").alias("neighbours"))
+        .where("has_lesser AND neighbours > 1")
         .isEmpty()
     )

@@ -1,16 +1,24 @@
-"""Equi-joins from a large table to a smaller one, safe for hot keys and for null group keys."""
+"""Putting tables together: equi-joins that are safe for hot keys and null group keys, and unions."""
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.operators.skew import hot_key_condition, is_small
+from payloom.functions.columns import all_of, holds
+from payloom.operators.skew import hot_key_condition, hot_values, is_small
 from payloom.session import shuffle_partitions
 
 _SALT = "_salt"
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, by column name. A column is null in the rows of a table that lacks it."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def join_on(
     left: DataFrame,
     right: DataFrame,
@@ -18,17 +26,18 @@ def join_on(
     how: str = "inner",
     *,
     null_safe: bool = False,
-    condition: str = "true",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join on equally named keys and a further condition, keeping the left side's key columns.
 
     With `null_safe`, null matches null, as it does in a `groupBy`.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    equals = "<=>" if null_safe else "="
-    matches = " AND ".join(f"{key} {equals} {other}" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(f"{matches} AND ({condition})"), how)
-    return joined.drop(*renamed.values())
+    equal = F.equal_null if null_safe else operator.eq
+    matches = all_of(equal(F.col(key), F.col(other)) for key, other in renamed.items())
+    if condition is not None:
+        matches &= condition
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def lookup(
@@ -38,7 +47,7 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    condition: str = "true",
+    condition: Column | None = None,
     keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """`join_on` for facts of which a large share may have the same key, or none.
@@ -46,22 +55,45 @@ def lookup(
     A dimension within the broadcast limit is broadcast. Beyond it both sides are shuffled, and hot keys
     are salted: their facts are spread over all partitions and only their dimension rows are copied.
 
-    `how` is "left", "inner", "left_semi" or "left_anti", and the keys have the same types on both
-    sides. `keyed_like` is a cheaper table in which to look for the hot keys, if the facts are costly
-    to compute.
+    `how` is "left", "inner", "left_semi" or "left_anti". The dimension has few rows per key, and the keys
+    have the same types on both sides. `keyed_like` is a cheaper table in which to look for the hot keys,
+    if the facts are costly to compute.
     """
     if is_small(dimension):
         dimension = F.broadcast(dimension)
-    elif is_hot := hot_key_condition(facts if keyed_like is None else keyed_like, keys):
+    elif (is_hot := hot_key_condition(facts if keyed_like is None else keyed_like, keys)) is not None:
         facts, dimension = _salted(facts, dimension, is_hot)
         keys = [*keys, _SALT]
     return join_on(facts, dimension, keys, how, null_safe=null_safe, condition=condition).drop(_SALT)
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, is_hot: str) -> tuple[DataFrame, DataFrame]:
+def lookup_every_match(
+    facts: DataFrame, dimension: DataFrame, key: str, keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """A left `lookup` in a dimension that may itself repeat a key very often.
+
+    For such a key the sides change roles: its dimension rows are spread, and its facts are copied.
+    """
+    repeated = [] if is_small(dimension) else hot_values(dimension, F.col(key))
+    if not repeated:
+        return lookup(facts, dimension, [key], keyed_like=keyed_like)
+    is_repeated = holds(F.col(key).isin(repeated))
+    usual = lookup(facts.where(~is_repeated), dimension.where(~is_repeated), [key], keyed_like=keyed_like)
+    return usual.unionByName(lookup(dimension.where(is_repeated), facts.where(is_repeated), [key], "inner"))
+
+
+def flag_known(
+    facts: DataFrame, dimension: DataFrame, key: str, flag: str, keyed_like: DataFrame | None = None
+) -> DataFrame:
+    """Each fact once, with a column `flag` that says whether its key occurs in the dimension."""
+    known = dimension.select(key).distinct().withColumn(flag, F.lit(True))
+    return lookup(facts, known, [key], keyed_like=keyed_like).fillna(False, [flag])
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
     """Salt by input partition: that also spreads identical rows, and a retried task repeats it."""
-    salts = shuffle_partitions(facts.sparkSession)
+    salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     return (
-        facts.withColumn(_SALT, F.expr(f"IF({is_hot}, pmod(spark_partition_id(), {salts}), 0)")),
-        dimension.withColumn(_SALT, F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")),
+        facts.withColumn(_SALT, F.spark_partition_id() % salts),
+        dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -2,9 +2,8 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from payloom.functions.expressions import named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -12,18 +11,30 @@ class Precedence:
     """Which version of a key wins: the greatest by the `first` columns, then by all others in order.
 
     Nulls are lowest. Because every column takes part, the winner does not depend on the order or the
-    batches in which versions arrive.
+    batches in which versions arrive. Winners are aggregates, so a hot key shrinks before it is shuffled.
     """
 
     key: str
     first: tuple[str, ...]
 
-    def version(self, rows: DataFrame) -> str:
-        """A struct of all columns but the key, which compares as versions do."""
-        others = [column for column in rows.columns if column not in (self.key, *self.first)]
-        return f"struct({', '.join([*self.first, *others])})"
-
     def winners(self, rows: DataFrame) -> DataFrame:
-        """The winning row of each key. An aggregate, so a hot key shrinks before it is shuffled."""
-        best = rows.groupBy(self.key).agg(*named(winner=f"max({self.version(rows)})"))
-        return best.selectExpr(*(name if name == self.key else f"winner.{name}" for name in rows.columns))
+        """The winning row of each key."""
+        best = rows.groupBy(self.key).agg(F.max(self._version(rows)).alias("winner"))
+        return best.select(self.key, "winner.*").select(*rows.columns)
+
+    def side_by_side(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Per key: the winner in each table as the structs `old` and `new`, null where it has no row.
+
+        The structs compare as versions do, so the greater of the two is the winner over both tables.
+        """
+        version = self._version(old)
+        return (
+            old.select(self.key, version.alias("old"))
+            .unionByName(new.select(self.key, version.alias("new")), allowMissingColumns=True)
+            .groupBy(self.key)
+            .agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        )
+
+    def _version(self, rows: DataFrame) -> Column:
+        others = [column for column in rows.columns if column not in (self.key, *self.first)]
+        return F.struct(*self.first, *others)

@@ -5,45 +5,42 @@ are summed, the few sums are accumulated, and each slice then runs on from its o
 """
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named, text_list
+from payloom.functions.columns import any_of, whole_quotient
+from payloom.operators.joins import lookup
 from payloom.session import shuffle_partitions
+from payloom.sources.scratch import materialize
 
-# A slice of amounts spans this many USD, so it holds at most 25,000 different amounts in cents.
-_SLICE_USD = 250
+# Amounts are sliced on a log scale, in steps of half a percent. However many rows a group has, amounts
+# of up to 22 digits and either sign then fall into fewer than 20,000 slices.
+_SLICES_PER_LOG_UNIT = 200
 
-_PROBES_PER_SLICE = 20
+# Slices reach their partitions by hash, which evens out only if each partition gets a good many.
+_TEXT_SLICES_PER_PARTITION = 16
 
 
-def running_total(rows: DataFrame, groups: Sequence[str], order: str, slices: Column, amount: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, groups: Sequence[str], order: str, slices: Column, amount: str
+) -> DataFrame:
     """Add `running`, the group's sum of `amount` up to and including each row, and `group_total`.
 
-    `order` is a column that is unique within a group, and `slices` never falls as `order` rises.
+    `order` is a column that is unique within a group, and `slices` never falls as `order` rises. Neither
+    `order` nor `amount` may be null.
     """
     sliced = rows.withColumn("_slice", slices)
-    in_group = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    openings = (
-        sliced.groupBy(*groups, "_slice")
-        .agg(*named(_sum=f"sum({amount})"))
-        .select(
-            *groups,
-            "_slice",
-            *named(
-                _opening=f"sum(_sum) OVER ({in_group} ORDER BY _slice) - _sum",
-                group_total=f"sum(_sum) OVER ({in_group})",
-            ),
-        )
-    )
-    so_far = f"PARTITION BY {', '.join([*groups, '_slice'])} ORDER BY {order} NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    openings = _slice_totals(sliced, groups, F.sum(amount)).drop("copies", "running")
+    # Each slice's opening balance travels as a first row of its own, which saves a join.
+    so_far = _slice_so_far(groups, order)
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
         .withColumns(
             {
-                "running": F.expr(f"sum(coalesce(_opening, {amount})) OVER ({so_far})"),
-                "group_total": F.expr(f"max(group_total) OVER ({so_far})"),
+                "running": F.sum(F.coalesce("_opening", amount)).over(so_far),
+                "group_total": F.max("group_total").over(so_far),
             }
         )
         .where("_opening IS NULL")
@@ -56,51 +53,93 @@ def amount_distribution(rows: DataFrame, groups: Sequence[str], amount: str) ->
 
     `copies` hold exactly that amount, `running` hold it or less, and `group_total` are in the group.
     """
-    histogram = rows.where(f"{amount} IS NOT NULL").groupBy(*groups, amount).agg(*named(copies="count(*)"))
-    return running_total(histogram, groups, amount, F.expr(f"{amount} div {_SLICE_USD}"), "copies")
+    histogram = rows.dropna(subset=amount).groupBy(*groups, amount).agg(F.count("*").alias("copies"))
+    return running_total(histogram, groups, amount, amount_slices(amount), "copies")
 
 
-def holds_position(position: str) -> str:
+def holds_position(position: Column) -> Column:
     """True for the row of a distribution that holds the amount at a position, counted from 1."""
-    return f"({position} > running - copies AND {position} <= running)"
+    running = F.col("running")
+    return (position <= running) & (position > running - F.col("copies"))
 
 
-def percentile_of(amount: str, percent: int) -> str:
+def percentile_of(amount: str, percent: int) -> Column:
     """An aggregate over a distribution: the exact percentile, interpolated between two neighbours."""
-    hundredths = f"(group_total - 1) * {percent}"
-    lower, upper_weight = f"({hundredths} div 100 + 1)", f"int(mod({hundredths}, 100))"
-    weight = (
-        f"IF({holds_position(lower)}, 100 - {upper_weight}, 0)"
-        f" + IF({holds_position(f'{lower} + 1')}, {upper_weight}, 0)"
-    )
-    return f"sum({amount} * CAST(({weight}) * 0.01 AS decimal(3,2)))"
+    weights = (F.when(holds_position(place), weight).otherwise(0) for place, weight in _neighbours(percent))
+    return F.sum(F.col(amount) * (sum(weights) * Decimal("0.01")).cast("decimal(3,2)"))
 
 
 def exact_percentiles(
     rows: DataFrame, groups: Sequence[str], amount: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group: `row_count`, and a decimal column for each entry of `percents`."""
+    """Per group with amounts: their `row_count`, and a decimal column for each entry of `percents`.
+
+    A first pass only counts the rows per slice. The second shuffles just the few slices in which a
+    percentile lies.
+    """
+    sliced = rows.dropna(subset=amount).select(*groups, amount, amount_slices(amount).alias("_slice"))
+    places = [place for percent in percents.values() for place, _ in _neighbours(percent)]
+    wanted = materialize(
+        _slice_totals(sliced, groups, F.count("*"))
+        .where(any_of(map(holds_position, places)))
+        .drop("copies", "running")
+    )
     return (
-        amount_distribution(rows, groups, amount)
+        lookup(sliced, wanted, [*groups, "_slice"], "inner", null_safe=True)
+        .groupBy(*wanted.columns, amount)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("running", F.col("_opening") + F.sum("copies").over(_slice_so_far(groups, amount)))
         .groupBy(*groups)
         .agg(
-            *named(row_count="sum(copies)"),
-            *named(**{name: percentile_of(amount, percent) for name, percent in percents.items()}),
+            F.max("group_total").alias("row_count"),
+            *(percentile_of(amount, percent).alias(name) for name, percent in percents.items()),
         )
     )
 
 
+def amount_slices(amount: str) -> Column:
+    """Slice numbers for a column of money."""
+    return F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _SLICES_PER_LOG_UNIT)
+
+
 def text_slices(rows: DataFrame, column: str) -> Column:
-    """Slice numbers that cut a text column into ranges of about equal size, one per shuffle partition.
+    """Slice numbers that cut a text column into a fixed number of ranges per shuffle partition.
 
-    The bounds come from a few probe values per slice. They balance the work and change no result.
+    The bounds are values drawn at random. They balance the work and change no result.
     """
-    wanted = _PROBES_PER_SLICE * shuffle_partitions(rows.sparkSession)
-    values = rows.select(column)
-    probes = values.sample(wanted / max(values.count(), wanted), seed=0).dropna().collect()
-    bounds = sorted({probe[0] for probe in probes})[_PROBES_PER_SLICE::_PROBES_PER_SLICE]
+    wanted = _TEXT_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    drawn = rows.select(column).sample(wanted / max(rows.count(), wanted), seed=0).dropna().collect()
+    bounds = sorted({value for (value,) in drawn})
     if not bounds:
         return F.lit(0)
-    halving_steps = ", ".join(str(1 << bit) for bit in reversed(range(len(bounds).bit_length())))
-    reaches = f"get(array({text_list(bounds)}), found + step - 1) <= {column}"
-    return F.expr(f"aggregate(array({halving_steps}), 0, (found, step) -> IF({reaches}, found + step, found))")
+    bound_array, text = F.lit(bounds), F.col(column)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bound_array, passed + step - 1) <= text, passed + step).otherwise(passed)
+
+    binary_search_steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
+    return F.aggregate(F.lit(binary_search_steps), F.lit(0), advance)
+
+
+def _slice_totals(sliced: DataFrame, groups: Sequence[str], measure: Column) -> DataFrame:
+    """The distribution of a measure over each group's slices, with the `_opening` balance of each."""
+    group = Window.partitionBy(*groups)
+    running = F.sum("copies").over(group.orderBy("_slice"))
+    return (
+        sliced.groupBy(*groups, "_slice")
+        .agg(measure.alias("copies"))
+        .withColumns({"running": running, "group_total": F.sum("copies").over(group)})
+        .withColumn("_opening", F.col("running") - F.col("copies"))
+    )
+
+
+def _slice_so_far(groups: Sequence[str], order: str) -> WindowSpec:
+    in_order = Window.partitionBy(*groups, "_slice").orderBy(F.asc_nulls_first(order))
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _neighbours(percent: int) -> list[tuple[Column, Column]]:
+    """The two positions between which a percentile lies, each with its weight in hundredths."""
+    hundredths = (F.col("group_total") - 1) * percent
+    lower, beyond = whole_quotient(hundredths, 100) + 1, hundredths % 100
+    return [(lower, 100 - beyond), (lower + 1, beyond)]

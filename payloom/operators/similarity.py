@@ -7,12 +7,13 @@ must again be near, and the crowded bucket is split by the same rule.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
-from payloom.operators.joins import join_on, lookup
+from payloom.functions.columns import choose
+from payloom.operators.joins import lookup, union_all
+from payloom.session import shuffle_partitions
 from payloom.sources.scratch import materialize, materialize_counted
 
 # A bucket with more texts than this is split further.
@@ -33,13 +34,13 @@ def similar_texts(
     settled = []
     for _ in range(1, _MAX_SPLITS):
         sizes = entries.where("is_anchor").groupBy("bucket").count()
-        too_full, count = materialize_counted(sizes.where(f"count > {crowded}").select("bucket"))
+        too_full, count = materialize_counted(sizes.where(F.col("count") > crowded).select("bucket"))
         if count == 0:
             break
         settled.append(lookup(entries, too_full, ["bucket"], "left_anti"))
         entries = materialize(lookup(entries, too_full, ["bucket"], "left_semi").distinct())
         entries = _split(entries, blocks, max_edits)
-    return _compare(reduce(DataFrame.unionByName, [*settled, entries]), blocks, max_edits)
+    return _compare(union_all([*settled, entries]), blocks, max_edits)
 
 
 def _whole_texts(rows: DataFrame, blocks: Sequence[str], column: str, max_edits: int) -> DataFrame:
@@ -47,69 +48,69 @@ def _whole_texts(rows: DataFrame, blocks: Sequence[str], column: str, max_edits:
 
     An anchor is an entry that stands for the text itself; the others stand for what a partner might be.
     """
+    length, shorter = F.length("text"), F.col("shorter")
     return (
-        rows.selectExpr(*blocks, f"{column} AS text")
+        rows.select(*blocks, F.col(column).alias("text"))
         .dropna()
         .distinct()
-        .selectExpr("*", f"explode(sequence(0, least({max_edits}, length(text)))) AS shorter")
-        .select(
-            "*",
-            *named(
-                rest="text",
-                is_anchor="shorter = 0",
-                bucket=f"xxhash64({', '.join([*blocks, 'length(text) - shorter'])})",
-            ),
-        )
+        .withColumn("shorter", F.explode(F.sequence(F.lit(0), F.least(F.lit(max_edits), length))))
+        .withColumns({"rest": F.col("text"), "is_anchor": shorter == 0})
+        .withColumn("bucket", F.xxhash64(*blocks, length - shorter))
     )
 
 
-def _split(entries: DataFrame, blocks: Sequence[str], max_edits: int) -> DataFrame:
-    """Move each entry to one bucket per segment of the partner and place where it may lie in `rest`.
+def _placements(shorter: int, max_edits: int) -> Column:
+    """Each segment of a shorter partner with every shift at which it may lie in the longer text.
 
     Some unchanged segment has no more edits before it than segments, and likewise after it. That bounds
     how far it can have shifted.
     """
-    segments = max_edits + 1
+    placements = [
+        F.struct(F.lit(segment).alias("segment"), F.lit(shift).alias("shift"))
+        for segment in range(max_edits + 1)
+        for shift in range(-segment, segment + 1)
+        if abs(shorter - shift) <= max_edits - segment
+    ]
+    return F.array(*placements)
 
-    def placements(shorter: int) -> str:
-        options = (
-            f"struct({segment} AS segment, {shift} AS shift)"
-            for segment in range(segments)
-            for shift in range(-segment, segment + 1)
-            if abs(shorter - shift) <= max_edits - segment
-        )
-        return f"array({', '.join(options)})"
 
+def _split(entries: DataFrame, blocks: Sequence[str], max_edits: int) -> DataFrame:
+    """Move each entry to one bucket per placement, and take that segment out of its `rest`."""
+    segments = max_edits + 1
+    segment, shift, start, stop = map(F.col, ("segment", "shift", "start", "stop"))
+    partner_length = F.length("rest") - F.col("shorter")
+    placements = choose("shorter", {shorter: _placements(shorter, max_edits) for shorter in range(segments)})
     return (
-        entries.selectExpr("*", "length(rest) - shorter AS partner_length")
-        .selectExpr("*", f"inline(array({', '.join(map(placements, range(segments)))})[shorter])")
-        .select(
-            "*",
-            *named(
-                start=f"int(partner_length * segment div {segments}) + shift",
-                stop=f"int(partner_length * (segment + 1) div {segments}) + shift",
-            ),
+        entries.select("*", F.inline(placements))
+        .withColumns(
+            {
+                "start": (partner_length * segment / segments).cast("int") + shift,
+                "stop": (partner_length * (segment + 1) / segments).cast("int") + shift,
+            }
         )
-        .where("start >= 0 AND stop <= partner_length + shorter")
+        .where("start >= 0 AND stop <= length(rest)")
         .select(
             *blocks,
             "text",
             "shorter",
-            *named(
-                rest="concat(left(rest, start), substring(rest, stop + 1))",
-                is_anchor="is_anchor AND shift = 0",
-                bucket="xxhash64(bucket, segment, substring(rest, start + 1, stop - start))",
-            ),
+            F.concat(F.left("rest", start), F.substr("rest", stop + 1)).alias("rest"),
+            (F.col("is_anchor") & (shift == 0)).alias("is_anchor"),
+            F.xxhash64("bucket", segment, F.substr("rest", start + 1, stop - start)).alias("bucket"),
         )
     )
 
 
 def _compare(entries: DataFrame, blocks: Sequence[str], max_edits: int) -> DataFrame:
-    anchors = entries.where("is_anchor").selectExpr("bucket", *blocks, "text AS text_a")
-    visitors = entries.selectExpr("bucket", *blocks, "shorter", "text AS text_b")
+    """Measure each pair that meets in a bucket, once however many buckets it shares."""
+    anchors = entries.where("is_anchor").select("bucket", *blocks, F.col("text").alias("text_a"))
+    visitors = entries.select("bucket", *blocks, "shorter", F.col("text").alias("text_b"))
+    pair = [*blocks, "text_a", "text_b"]
     return (
-        join_on(visitors, anchors, ["bucket", *blocks], condition="shorter > 0 OR text_a < text_b")
-        .select(*blocks, "text_a", "text_b", *named(distance=f"levenshtein(text_a, text_b, {max_edits})"))
+        visitors.join(anchors, ["bucket", *blocks])
+        .where("shorter > 0 OR text_a < text_b")
+        .repartition(shuffle_partitions(entries.sparkSession), *pair)
+        .groupBy(*pair)
+        # Stated on an aggregate, so that the test below is not moved ahead of the grouping.
+        .agg(F.levenshtein(F.first("text_a"), "text_b", max_edits).alias("distance"))
         .where("distance >= 0")
-        .distinct()
     )

@@ -8,19 +8,19 @@ The answers only choose between plans that return the same rows. Two session set
     The number of rows from which a key counts as hot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES_SETTING = "spark.payloom.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.payloom.hotKeyRows"
 
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-DEFAULT_HOT_KEY_ROWS = 200_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A key outside the hottest thousand holds under 0.1% of the rows, and takes the ordinary plan.
-MAX_HOT_KEYS = 1000
+# A key outside this many hottest ones holds under 0.01% of the rows, and takes the ordinary plan.
+MAX_HOT_KEYS = 10_000
 
 # How often a key at the threshold is expected to be seen by the estimate.
 _SIGHTINGS = 50
@@ -37,26 +37,45 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A SQL condition that is true for the hot values of `keys`, or None if there are none.
-
-    Frequencies are estimated from one scan of the key columns. Null is a key like any other, and the
-    condition itself is never null.
-    """
-    if is_small(rows):
-        return None
+def hot_values(rows: DataFrame, value: Column) -> list:
+    """The non-null values that many of the rows hold, as estimated from one scan of that column."""
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS / threshold)
-    fingerprint = f"xxhash64({', '.join(keys)})"
     hottest = (
-        rows.selectExpr(f"{fingerprint} AS fingerprint")
+        rows.select(value.alias("value"))
         .sample(fraction, seed=0)
-        .groupBy("fingerprint")
+        .dropna()
+        .groupBy("value")
         .count()
-        .where(f"count >= {threshold * fraction}")
+        .where(F.col("count") >= threshold * fraction)
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )
-    if not hottest:
-        return None
-    return f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in hottest)})"
+    return [row.value for row in hottest]
+
+
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that is true for the hot values of `keys`, or None if there are none.
+
+    Null is a key like any other, and the condition itself is never null.
+    """
+    fingerprint = F.xxhash64(*keys)
+    fingerprints = hot_values(rows, fingerprint)
+    return fingerprint.isin(fingerprints) if fingerprints else None
+
+
+def split_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *,
+    ordinary: Callable[[DataFrame], DataFrame],
+    hot: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Do some work per key in two equivalent ways, and put the results together.
+
+    `ordinary` may bring all rows of a key into one task, as a window does. `hot` must not.
+    """
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
+        return ordinary(rows)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))

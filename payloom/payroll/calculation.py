@@ -1,19 +1,31 @@
 """Calculating payments from salaries, in exact decimal arithmetic."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payloom.functions.codes import format_id, payout_currency
-from payloom.functions.expressions import named
-from payloom.functions.money import AMOUNT
+from payloom.functions.money import AMOUNT, nan_to_null
 from payloom.models.staging import StagedTables
 from payloom.operators.joins import lookup
 
 PAYMENTS_PER_YEAR = 12
 
+# The share of gross pay that deductions should lie within.
+LOWEST_DEDUCTION_RATE = Decimal("0.15")
+HIGHEST_DEDUCTION_RATE = Decimal("0.30")
+
+_RATE = "decimal(14,4)"
 _TRANSACTION_PREFIX = "TXN"
 _TRANSACTION_ID_DIGITS = 7
 
 
+def with_exact_rate(requests: DataFrame) -> DataFrame:
+    """The pay requests with their deduction_rate as a decimal of four places."""
+    return requests.withColumn("deduction_rate", nan_to_null("deduction_rate").cast(_RATE))
+
+
 def calculate_pay(requests: DataFrame, employees: DataFrame) -> DataFrame:
     """One transaction per request for a known employee: gross, deductions, net and payout currency.
 
@@ -21,28 +33,23 @@ def calculate_pay(requests: DataFrame, employees: DataFrame) -> DataFrame:
     """
     terms = (
         employees.groupBy("employee_id")
-        .agg(*named(record="max(struct(salary_usd, country_code))"))
+        .agg(F.max(F.struct("salary_usd", "country_code")).alias("record"))
         .select(
             "employee_id",
-            *named(
-                gross_pay_usd=f"CAST(record.salary_usd / {PAYMENTS_PER_YEAR} AS {AMOUNT})",
-                currency_code=payout_currency("record.country_code"),
-            ),
+            (F.col("record.salary_usd") / PAYMENTS_PER_YEAR).cast(AMOUNT).alias("gross_pay_usd"),
+            payout_currency("record.country_code").alias("currency_code"),
         )
     )
-    rate = "CAST(nanvl(deduction_rate, NULL) AS decimal(14,4))"
-    return (
-        lookup(requests, terms, ["employee_id"], "inner")
-        .select("*", *named(deductions_usd=f"CAST(gross_pay_usd * {rate} AS {AMOUNT})"))
-        .select(
-            *named(transaction_id=format_id(_TRANSACTION_PREFIX, "request_no", _TRANSACTION_ID_DIGITS)),
-            "employee_id",
-            "period_id",
-            "gross_pay_usd",
-            "deductions_usd",
-            *named(net_pay_usd=f"CAST(gross_pay_usd - deductions_usd AS {AMOUNT})"),
-            "currency_code",
-        )
+    gross = F.col("gross_pay_usd")
+    deductions = (gross * F.col("deduction_rate")).cast(AMOUNT)
+    return lookup(with_exact_rate(requests), terms, ["employee_id"], "inner").select(
+        format_id(_TRANSACTION_PREFIX, "request_no", _TRANSACTION_ID_DIGITS).alias("transaction_id"),
+        "employee_id",
+        "period_id",
+        gross,
+        deductions.alias("deductions_usd"),
+        (gross - deductions).cast(AMOUNT).alias("net_pay_usd"),
+        "currency_code",
     )
 
 

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payloom.functions.codes import REGULAR_PERIOD_PREFIX, format_id
-from payloom.functions.expressions import named, text
 from payloom.models.staging import StagedTables
 from payloom.operators.joins import lookup
 from payloom.schemas import LOADED_AT
@@ -14,17 +14,19 @@ PERIOD_DAYS = 30
 PAY_DELAY_DAYS = 5
 FIRST_PERIOD_START = date(2024, 1, 1)
 
-# True for a calendar row whose pay date had passed when it was loaded.
-IS_PAST_PAY_DATE = f"pay_date < date({LOADED_AT})"
-
 _PERIOD_ID_DIGITS = 4
-_NUMBERED_ID = text(rf"\A{REGULAR_PERIOD_PREFIX}([0-9]+)\z")
+_NUMBERED_ID = rf"\A{REGULAR_PERIOD_PREFIX}([0-9]+)\z"
+
+
+def is_past_pay_date() -> Column:
+    """True for a calendar row whose pay date had passed when it was loaded."""
+    return F.col("pay_date") < F.to_date(LOADED_AT)
 
 
 def period_spans(periods: DataFrame) -> DataFrame:
     """One row per period id, from its earliest period_start to its latest period_end."""
     return periods.groupBy("period_id").agg(
-        *named(period_start="min(period_start)", period_end="max(period_end)")
+        F.min("period_start").alias("period_start"), F.max("period_end").alias("period_end")
     )
 
 
@@ -40,7 +42,7 @@ def covered_days(periods: DataFrame) -> DataFrame:
         periods.where("period_start <= period_end")
         .select("period_id", "period_start", "period_end")
         .distinct()
-        .selectExpr("period_id", "period_start", "explode(sequence(period_start, period_end)) AS day")
+        .select("period_id", "period_start", F.explode(F.sequence("period_start", "period_end")).alias("day"))
     )
 
 
@@ -48,29 +50,24 @@ def next_periods(periods: DataFrame, count: int = 12, first_start: date = FIRST_
     """The `count` periods that follow a calendar, numbered on from it. An empty one gets started."""
     if count < 1:
         raise ValueError("count must be at least 1")
-    number = f"CAST(nullif(regexp_extract(period_id, {_NUMBERED_ID}), '') AS decimal(37,0))"
+    number = F.nullif(F.regexp_extract("period_id", _NUMBERED_ID, 1), F.lit("")).cast("decimal(37,0)")
+    step = F.col("step")
+    start = F.date_add("next_start", step * PERIOD_DAYS)
+    end = F.date_add(start, PERIOD_DAYS - 1)
+    period_id = format_id(REGULAR_PERIOD_PREFIX, F.col("last_number") + step + 1, _PERIOD_ID_DIGITS)
     return (
         periods.agg(
-            *named(
-                next_start=f"coalesce(date_add(max(period_end), 1), DATE '{first_start}')",
-                next_number=f"coalesce(max({number}), 0) + 1",
-            )
-        )
-        .selectExpr("*", f"explode(sequence(0, {count - 1})) AS step")
-        .select(
-            *named(
-                period_id=format_id(REGULAR_PERIOD_PREFIX, "next_number + step", _PERIOD_ID_DIGITS),
-                period_start=f"date_add(next_start, {PERIOD_DAYS} * step)",
-            )
+            F.coalesce(F.date_add(F.max("period_end"), 1), F.lit(first_start)).alias("next_start"),
+            F.zeroifnull(F.max(number)).alias("last_number"),
         )
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
         .select(
-            "*",
-            *named(
-                period_end=f"date_add(period_start, {PERIOD_DAYS - 1})",
-                pay_date=f"date_add(period_start, {PERIOD_DAYS - 1 + PAY_DELAY_DAYS})",
-                period_year="year(period_start)",
-                period_month="month(period_start)",
-            ),
+            period_id.alias("period_id"),
+            start.alias("period_start"),
+            end.alias("period_end"),
+            F.date_add(end, PAY_DELAY_DAYS).alias("pay_date"),
+            F.year(start).alias("period_year"),
+            F.month(start).alias("period_month"),
         )
     )
 

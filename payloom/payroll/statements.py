@@ -1,8 +1,8 @@
 """What each employee was paid. Unlike the marts, these figures count a repeated payment once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
 from payloom.functions.money import TOTAL, total, total_or_zero
 from payloom.models.staging import StagedTables, successful
 from payloom.operators.joins import lookup
@@ -12,11 +12,12 @@ from payloom.sources.warehouse import Warehouse
 
 STATEMENTS_TABLE = "statements/annual"
 
-_SUMS = {
-    "gross_usd": total_or_zero("gross_pay_usd"),
-    "deductions_usd": total_or_zero("deductions_usd"),
-    "net_usd": total_or_zero("net_pay_usd"),
-}
+# The figures on a statement, each with the amount that it sums.
+_FIGURES = {"gross_usd": "gross_pay_usd", "deductions_usd": "deductions_usd", "net_usd": "net_pay_usd"}
+
+
+def _figures() -> list[Column]:
+    return [total_or_zero(amount).alias(figure) for figure, amount in _FIGURES.items()]
 
 
 def _counted_once(transactions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -32,37 +33,34 @@ def _counted_once(transactions: DataFrame, labels: DataFrame) -> DataFrame:
 def year_to_date(transactions: DataFrame, periods: DataFrame) -> DataFrame:
     """Per employee and month: gross, deductions and net, and their running totals within the year."""
     months = (
-        periods.where("period_year IS NOT NULL AND period_month IS NOT NULL")
+        periods.dropna(subset=["period_year", "period_month"])
         .groupBy("period_id")
-        .agg(*named(earliest="min(struct(period_year, period_month))"))
+        .agg(F.min(F.struct("period_year", "period_month")).alias("earliest"))
         .select("period_id", "earliest.*")
     )
-    so_far = "PARTITION BY employee_id, period_year ORDER BY period_month ROWS UNBOUNDED PRECEDING"
+    so_far = Window.partitionBy("employee_id", "period_year").orderBy("period_month")
     return (
         _counted_once(transactions, months)
         .groupBy("employee_id", "period_year", "period_month")
-        .agg(*named(**_SUMS))
-        .selectExpr("*", *(f"CAST(sum({name}) OVER ({so_far}) AS {TOTAL}) AS ytd_{name}" for name in _SUMS))
+        .agg(*_figures())
+        .withColumns({f"ytd_{figure}": F.sum(figure).over(so_far).cast(TOTAL) for figure in _FIGURES})
     )
 
 
 def yearly_statements(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
     """Per known employee and year: the totals, and one line for each period of the calendar with pay."""
-    years = (
-        periods.where("period_year IS NOT NULL").groupBy("period_id").agg(*named(period_year="min(period_year)"))
-    )
-    names = employees.groupBy("employee_id").agg(*named(full_name="min(full_name)"))
+    years = periods.groupBy("period_id").agg(F.min("period_year").alias("period_year")).dropna()
+    names = employees.groupBy("employee_id").agg(F.min("full_name").alias("full_name"))
+    lines = F.sort_array(F.collect_list(F.struct("period_id", "payment_count", "net_usd")))
     return (
         _counted_once(transactions, years)
         .groupBy("employee_id", "period_year", "period_id")
-        .agg(*named(payment_count="count(*)", **_SUMS))
+        .agg(F.count("*").alias("payment_count"), *_figures())
+        .repartition("employee_id")
         .groupBy("employee_id", "period_year")
-        .agg(
-            *named(**{name: total(name) for name in _SUMS}),
-            *named(period_lines="sort_array(collect_list(struct(period_id, payment_count, net_usd)))"),
-        )
+        .agg(*(total(figure).alias(figure) for figure in _FIGURES), lines.alias("period_lines"))
         .join(broadcast_if_small(names), "employee_id")
-        .select("employee_id", "period_year", "full_name", *_SUMS, "period_lines")
+        .select("employee_id", "period_year", "full_name", *_FIGURES, "period_lines")
     )
 
 

@@ -2,14 +2,15 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named, text
 from payloom.models.enriched import ENRICHED_TABLE, enrich, store_enriched
 from payloom.models.marts import MARTS, Mart
 from payloom.models.staging import STAGING_VIEWS, as_view, define_views
+from payloom.operators.joins import union_all
 from payloom.plans.load import staging_tables
 from payloom.schemas import DATASETS
 from payloom.session import run_together
@@ -59,15 +60,13 @@ def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         return models[name].select(
-            *named(
-                model=text(name),
-                kind=text("view" if name in STAGING_VIEWS else "table"),
-                row_count="count(*)",
-                column_count=str(len(models[name].columns)),
-            )
+            F.lit(name).alias("model"),
+            F.lit("view" if name in STAGING_VIEWS else "table").alias("kind"),
+            F.count("*").alias("row_count"),
+            F.lit(len(models[name].columns)).alias("column_count"),
         )
 
-    return reduce(DataFrame.unionByName, map(describe, models))
+    return union_all(map(describe, models))
 
 
 def build_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -30,8 +30,7 @@ def load_datasets(warehouse: Warehouse, input_dir: str) -> dict[str, int]:
 
     def load(dataset: Dataset) -> tuple[str, int]:
         rows = read_dataset(warehouse.spark, input_dir, dataset)
-        stamp = f"{time_literal(datetime.now(UTC))} AS {LOADED_AT}"
-        stamped, observation = counting(rows.selectExpr("*", stamp))
+        stamped, observation = counting(rows.withColumn(LOADED_AT, time_literal(datetime.now(UTC))))
         warehouse.replace(_table(dataset), stamped)
         loaded = observation.get["rows"]
         log.info("Stored %d rows in %s", loaded, warehouse.path(_table(dataset)))

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named
 from payloom.models.marts import COUNTRY_TOTALS
 from payloom.models.staging import StagedTables
 from payloom.quality.checks import Check, Models, with_broken_tests
 from payloom.quality.suite import DECLARED_CHECKS, checked_models, report_checks
 from payloom.sources.job_state import JobState
-from payloom.sources.warehouse import Warehouse
+from payloom.sources.warehouse import ACCEPTED, QUARANTINE, Warehouse, in_area
 
 
 class PublishRefusedError(Exception):
@@ -25,17 +25,15 @@ def screen(warehouse: Warehouse, models: Models, checks: Sequence[Check] = DECLA
     """
     remaining = dict(models)
     for model in models:
-        routed = with_broken_tests(model, remaining, checks).select(
-            "*", *named(area="IF(size(broken_tests) = 0, 'accepted', 'quarantine')")
-        )
-        stored = warehouse.replace(f"screened/{model}", routed, partition_by=["area"])
-        remaining[model] = stored.where("area = 'accepted'").drop("broken_tests", "area")
+        tested = with_broken_tests(model, remaining, checks)
+        stored = warehouse.replace_screened(f"screened/{model}", tested, F.size("broken_tests") == 0)
+        remaining[model] = in_area(stored, ACCEPTED).drop("broken_tests")
     return remaining
 
 
 def quarantined(warehouse: Warehouse, model: str) -> DataFrame:
     """The rows of a model that the last screening held back, with their `broken_tests`."""
-    return warehouse.read(f"screened/{model}").where("area = 'quarantine'").drop("area")
+    return in_area(warehouse.read(f"screened/{model}"), QUARANTINE)
 
 
 def publish(

@@ -1,40 +1,45 @@
 """Rules for the pay calendar. A repeated period id doubles every payment booked to it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named, names_where
+from payloom.functions.columns import any_of, names_where
 from payloom.models.staging import StagedTables
+from payloom.operators.joins import union_all
 from payloom.payroll.calendar import PAY_DELAY_DAYS, PERIOD_DAYS, covered_days
 
 _REQUIRED = ("period_start", "period_end", "pay_date", "period_year", "period_month")
 
-_ROW_ISSUES = {
-    "duplicate_id": "id_rows > 1",
-    "missing_value": " OR ".join(f"{column} IS NULL" for column in _REQUIRED),
-    "wrong_length": f"datediff(period_end, period_start) + 1 != {PERIOD_DAYS}",
-    "wrong_pay_date": f"datediff(pay_date, period_end) != {PAY_DELAY_DAYS}",
-    "wrong_label": "period_year != year(period_start) OR period_month != month(period_start)",
-}
+
+def _row_issues() -> dict[str, Column]:
+    start, end = F.col("period_start"), F.col("period_end")
+    return {
+        "duplicate_id": F.count("*").over(Window.partitionBy("period_id")) > 1,
+        "missing_value": any_of(map(F.isnull, _REQUIRED)),
+        "wrong_length": F.datediff(end, start) + 1 != PERIOD_DAYS,
+        "wrong_pay_date": F.datediff("pay_date", end) != PAY_DELAY_DAYS,
+        "wrong_label": (F.col("period_year") != F.year(start)) | (F.col("period_month") != F.month(start)),
+    }
 
 
 def find_calendar_issues(periods: DataFrame) -> DataFrame:
     """One row per period id and issue. Periods are compared through the days they cover, not in pairs."""
-    days = covered_days(periods).select("period_id", "day")
-    own_issues = periods.join(
-        periods.groupBy("period_id").agg(*named(id_rows="count(*)")), "period_id"
-    ).selectExpr("period_id", f"explode({names_where(**_ROW_ISSUES)}) AS issue")
-
-    shared_days = days.groupBy("day").agg(*named(shared="min(period_id) != max(period_id)")).where("shared")
-    overlaps = days.join(shared_days, "day", "left_semi").selectExpr("period_id", "'overlap' AS issue")
-
-    gaps = (
-        periods.selectExpr("period_id", "date_add(period_end, 1) AS day")
-        .where(F.col("day") < periods.agg(F.max("period_start")).scalar())
-        .join(days.select("day").distinct(), "day", "left_anti")
-        .selectExpr("period_id", "'gap_after' AS issue")
+    own_issues = periods.select("period_id", names_where(_row_issues()).alias("issues"))
+
+    days_after = periods.select("period_id", F.date_add("period_end", 1).alias("day")).where(
+        F.col("day") < periods.agg(F.max("period_start")).scalar()
     )
-    return own_issues.unionByName(overlaps).unionByName(gaps).distinct()
+    covering, on_that_day = F.col("covering_id"), Window.partitionBy("day")
+    first_cover, last_cover = F.min(covering).over(on_that_day), F.max(covering).over(on_that_day)
+    day_issues = {
+        "overlap": covering.isNotNull() & (first_cover != last_cover),
+        "gap_after": first_cover.isNull(),
+    }
+    days = union_all([covered_days(periods).withColumn("covering_id", F.col("period_id")), days_after])
+    shared_issues = days.select("period_id", names_where(day_issues).alias("issues"))
+
+    issues = own_issues.unionByName(shared_issues)
+    return issues.select("period_id", F.explode("issues").alias("issue")).distinct()
 
 
 def calendar_checks(spark: SparkSession, data_dir: str) -> DataFrame:

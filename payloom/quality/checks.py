@@ -7,13 +7,14 @@ fills a third of the rows is combined before the shuffle.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import chain
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named, names_where, text_list
-from payloom.operators.joins import lookup
+from payloom.functions.columns import choose, names_where
+from payloom.operators.joins import lookup, union_all
 from payloom.sources.scratch import materialize
 from payloom.sources.tables import small_table
 
@@ -28,15 +29,16 @@ class Check:
     column: str
 
     test: ClassVar[str]
-    # A condition on a suspect value's `row_count` and `in_parent`; None if every suspect row fails.
-    fails_when: ClassVar[str | None] = None
     # Whether each row with a failing value is a failure, or the value counts once.
     counts_rows: ClassVar[bool] = False
 
-    @property
-    def suspect(self) -> str:
+    def is_suspect(self) -> Column:
         """The condition on the model's rows that the test looks at."""
-        return f"{self.column} IS NOT NULL"
+        return F.isnotnull(self.column)
+
+    def value_fails(self) -> Column | None:
+        """A condition on a suspect value's `row_count` and `in_parent`; None if every suspect fails."""
+        return None
 
     @property
     def parent(self) -> tuple[str, str] | None:
@@ -55,9 +57,8 @@ class NotNull(Check):
     test = "not_null"
     counts_rows = True
 
-    @property
-    def suspect(self) -> str:
-        return f"{self.column} IS NULL"
+    def is_suspect(self) -> Column:
+        return F.isnull(self.column)
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,9 @@ class Unique(Check):
     """Fails once per non-null value that several rows hold."""
 
     test = "unique"
-    fails_when = "row_count > 1"
+
+    def value_fails(self) -> Column:
+        return F.col("row_count") > 1
 
 
 @dataclass(frozen=True)
@@ -76,9 +79,8 @@ class AcceptedValues(Check):
 
     test = "accepted_values"
 
-    @property
-    def suspect(self) -> str:
-        return f"{self.column} NOT IN ({text_list(self.values)})"
+    def is_suspect(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
@@ -89,9 +91,11 @@ class Relationships(Check):
     parent_column: str
 
     test = "relationships"
-    fails_when = "NOT in_parent"
     counts_rows = True
 
+    def value_fails(self) -> Column:
+        return ~F.col("in_parent")
+
     @property
     def parent(self) -> tuple[str, str]:
         return self.parent_model, self.parent_column
@@ -99,13 +103,16 @@ class Relationships(Check):
 
 def failing_values(models: Models, checks: Sequence[Check]) -> DataFrame:
     """One row per test and failing value: check_no (its place in `checks`), value and row_count."""
-    fails = " ".join(f"WHEN {no} THEN {check.fails_when or 'true'}" for no, check in enumerate(checks))
+    if not checks:
+        raise ValueError("No tests are declared")
+    conditions = (check.value_fails() for check in checks)
+    fails = {no: True if condition is None else condition for no, condition in enumerate(conditions)}
     read = {check.model for check in checks} | {check.parent[0] for check in checks if check.parent}
     return (
-        reduce(DataFrame.unionByName, (_sightings(name, models[name], checks) for name in sorted(read)))
+        union_all(_sightings(name, models[name], checks) for name in sorted(read))
         .groupBy("check_no", "value")
-        .agg(*named(row_count="count_if(NOT in_parent)", in_parent="bool_or(in_parent)"))
-        .where(f"CASE check_no {fails} END")
+        .agg(F.count_if(~F.col("in_parent")).alias("row_count"), F.bool_or("in_parent").alias("in_parent"))
+        .where(choose("check_no", fails))
         .drop("in_parent")
     )
 
@@ -115,37 +122,48 @@ def _sightings(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFram
     slots = []
     for check_no, check in enumerate(checks):
         if check.model == model:
-            slots.append(f"{check_no}, string({check.column}), false, {check.suspect}")
+            slots.append((check_no, F.col(check.column).cast("string"), False, check.is_suspect()))
         if check.parent and check.parent[0] == model:
-            slots.append(f"{check_no}, string({check.parent[1]}), true, true")
-    stacked = f"stack({len(slots)}, {', '.join(slots)}) AS (check_no, value, in_parent, wanted)"
-    return rows.selectExpr(stacked).where("wanted").drop("wanted")
+            slots.append((check_no, F.col(check.parent[1]).cast("string"), True, True))
+    stacked = F.stack(F.lit(len(slots)), *map(F.lit, chain.from_iterable(slots)))
+    return rows.select(stacked.alias("check_no", "value", "in_parent", "wanted")).where("wanted")
+
+
+def failing_values_by_check(models: Models, checks: Sequence[Check]) -> dict[Check, DataFrame]:
+    """Run the tests once, and give each one's failing values under the name and type of its column."""
+    failing = materialize(failing_values(models, checks))
+    return {
+        check: failing.where(F.col("check_no") == check_no).select(
+            F.col("value").cast(models[check.model].schema[check.column].dataType).alias(check.column)
+        )
+        for check_no, check in enumerate(checks)
+    }
 
 
-def describe_checks(checks: Sequence[Check]) -> dict[str, str]:
-    """Expressions for the model, column_name and test that belong to a `check_no`."""
+def describe_checks(checks: Sequence[Check]) -> list[Column]:
+    """The columns model, column_name and test that belong to a `check_no`."""
     labels = {
         "model": [check.model for check in checks],
         "column_name": [check.column for check in checks],
         "test": [check.test for check in checks],
     }
-    return {name: f"array({text_list(values)})[check_no]" for name, values in labels.items()}
+    return [F.get(F.lit(values), "check_no").alias(name) for name, values in labels.items()]
 
 
 def run_checks(models: Models, checks: Sequence[Check]) -> DataFrame:
     """One row per test: model, column_name, test, failures and passed."""
-    weights = " ".join(
-        f"WHEN {no} THEN {'row_count' if check.counts_rows else '1L'}" for no, check in enumerate(checks)
+    counts_rows = F.col("check_no").isin([no for no, check in enumerate(checks) if check.counts_rows])
+    found = failing_values(models, checks).select(
+        "check_no", F.when(counts_rows, F.col("row_count")).otherwise(1).alias("failures")
     )
-    found = failing_values(models, checks).select("check_no", *named(failures=f"CASE check_no {weights} END"))
     declared = small_table(
         found.sparkSession, [(no, 0) for no in range(len(checks))], "check_no int, failures bigint"
     )
     return (
         found.unionByName(declared)
         .groupBy("check_no")
-        .agg(*named(failures="sum(failures)"))
-        .select(*named(**describe_checks(checks)), "failures", *named(passed="failures = 0"))
+        .agg(F.sum("failures").alias("failures"))
+        .select(*describe_checks(checks), "failures", (F.col("failures") == 0).alias("passed"))
     )
 
 
@@ -153,15 +171,10 @@ def with_broken_tests(model: str, models: Models, checks: Sequence[Check]) -> Da
     """The model's rows with `broken_tests`, the labels of the tests that each row takes part in failing."""
     rows = marked = models[model]
     own = [check for check in checks if check.model == model]
-    breaks = {check.label: check.suspect for check in own}
-    if counted := [check for check in own if check.fails_when]:
-        failing = materialize(failing_values(models, counted))
-        types = dict(rows.dtypes)
-        for check_no, check in enumerate(counted):
-            flag = f"_fails_{check_no}"
-            values = failing.where(f"check_no = {check_no}").selectExpr(
-                f"CAST(value AS {types[check.column]}) AS {check.column}", f"true AS {flag}"
-            )
-            marked = lookup(marked, values, [check.column], keyed_like=rows)
-            breaks[check.label] = f"{check.suspect} AND {flag}"
-    return marked.select(*rows.columns, *named(broken_tests=names_where(**breaks)))
+    breaks = {check.label: check.is_suspect() for check in own}
+    if counted := [check for check in own if check.value_fails() is not None]:
+        for number, (check, values) in enumerate(failing_values_by_check(models, counted).items()):
+            flag = f"_fails_{number}"
+            marked = lookup(marked, values.withColumn(flag, F.lit(True)), [check.column], keyed_like=rows)
+            breaks[check.label] &= F.col(flag)
+    return marked.select(*rows.columns, names_where(breaks).alias("broken_tests"))

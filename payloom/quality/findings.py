@@ -1,13 +1,14 @@
 """The values and rows behind failed tests, for whoever has to correct them."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from payloom.functions.expressions import named, names_where, text
+from payloom.functions.columns import any_of, names_where
 from payloom.models.staging import StagedTables
-from payloom.operators.joins import lookup
+from payloom.operators.joins import flag_known, lookup, union_all
 from payloom.quality.checks import (
     AcceptedValues,
     Check,
@@ -16,73 +17,69 @@ from payloom.quality.checks import (
     Unique,
     describe_checks,
     failing_values,
+    failing_values_by_check,
 )
 from payloom.quality.suite import DECLARED_CHECKS, checked_models
 from payloom.schemas import LOADED_AT
 
 
 def find_duplicate_values(models: Models, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
-    """The values that fail a uniqueness test. A version_count of 1 means exact repeats only."""
+    """The values that fail a uniqueness test. A version_count of 1 means exact repeats only.
 
-    def repeats(check: Check) -> DataFrame:
+    The repeated values are found from their column alone. Only their rows are then compared whole.
+    """
+
+    def repeats(check: Check, values: DataFrame) -> DataFrame:
         rows = models[check.model].drop(LOADED_AT)
         return (
-            rows.where(check.suspect)
+            lookup(rows, values, [check.column], "left_semi")
             .groupBy(*rows.columns)
-            .agg(*named(copies="count(*)"))
-            .groupBy(check.column)
-            .agg(*named(row_count="sum(copies)", version_count="count(*)"))
-            .where(check.fails_when)
-            .select(
-                *named(model=text(check.model), column_name=text(check.column)),
-                *named(value=f"string({check.column})"),
-                "row_count",
-                "version_count",
-            )
+            .count()
+            .groupBy(F.col(check.column).cast("string").alias("value"))
+            .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+            .select(F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"), "*")
         )
 
-    return reduce(DataFrame.unionByName, (repeats(check) for check in checks if isinstance(check, Unique)))
+    repeated = failing_values_by_check(models, [check for check in checks if isinstance(check, Unique)])
+    return union_all(repeats(check, values) for check, values in repeated.items())
 
 
 def find_missing_values(models: Models, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """The rows that fail a not-null test, by their model's first column, with the columns they lack."""
-    required: dict[str, dict[str, str]] = {}
+    required: dict[str, dict[str, Column]] = defaultdict(dict)
     for check in checks:
         if isinstance(check, NotNull):
-            required.setdefault(check.model, {})[check.column] = check.suspect
+            required[check.model][check.column] = check.is_suspect()
 
     def incomplete(model: str) -> DataFrame:
         rows, is_null = models[model], required[model]
-        return rows.where(" OR ".join(is_null.values())).select(
-            *named(model=text(model), record_id=rows.columns[0], null_columns=names_where(**is_null))
+        return rows.where(any_of(is_null.values())).select(
+            F.lit(model).alias("model"),
+            F.col(rows.columns[0]).alias("record_id"),
+            names_where(is_null).alias("null_columns"),
         )
 
-    return reduce(DataFrame.unionByName, map(incomplete, required))
+    return union_all(map(incomplete, required))
 
 
 def find_unaccepted_values(models: Models, checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """The values outside their accepted list, with the number of rows that hold each."""
     listed = [check for check in checks if isinstance(check, AcceptedValues)]
-    failing = failing_values(models, listed)
-    return failing.select(*named(**describe_checks(listed)), "value", "row_count").drop("test")
+    return failing_values(models, listed).select(*describe_checks(listed), "value", "row_count").drop("test")
 
 
 def find_orphans(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
     """The transactions that name an employee or period that does not exist. Null names nothing."""
-    known_employees = employees.select("employee_id").distinct().selectExpr("*", "true AS known_employee")
-    known_periods = periods.select("period_id").distinct().selectExpr("*", "true AS known_period")
-    with_employee = lookup(transactions, known_employees, ["employee_id"])
+    with_employee = flag_known(transactions, employees, "employee_id", "known_employee")
     return (
-        lookup(with_employee, known_periods, ["period_id"], keyed_like=transactions)
+        flag_known(with_employee, periods, "period_id", "known_period", keyed_like=transactions)
         .select(
             "transaction_id",
             "employee_id",
             "period_id",
             "net_pay_usd",
-            *named(
-                unknown_employee="employee_id IS NOT NULL AND known_employee IS NULL",
-                unknown_period="period_id IS NOT NULL AND known_period IS NULL",
-            ),
+            (F.isnotnull("employee_id") & ~F.col("known_employee")).alias("unknown_employee"),
+            (F.isnotnull("period_id") & ~F.col("known_period")).alias("unknown_period"),
         )
         .where("unknown_employee OR unknown_period")
     )

@@ -1,72 +1,75 @@
-"""Exact column profiles, from one scan per table."""
+"""Exact column profiles, from one scan per table and one aggregation for all of them."""
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
-from payloom.functions.expressions import named, text, text_list
+from payloom.functions.money import nan_to_null
+from payloom.operators.joins import union_all
 from payloom.schemas import DATASETS, LOADED_AT
-from payloom.sources.tables import read_table
+from payloom.sources.tables import read_table, small_table
 
-_WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
+_COUNTS = ["row_count", "null_count", "distinct_count"]
+_TEXT_MEASURES = ["max_length", "top_value", "top_count"]
 
 
-def _value_slots(column: str, data_type: str) -> str:
-    """A value as (is_text, word, number), so that columns of all types can share one aggregation."""
-    if data_type == "string":
-        return f"true, {column}, double(NULL)"
-    if data_type in ("float", "double"):
-        return f"false, string(NULL), double({column})"
-    is_number = data_type in _WHOLE_NUMBER_TYPES or data_type.startswith("decimal")
-    return f"false, string({column}), double({column if is_number else 'NULL'})"
+def _word_and_number(field: StructField) -> tuple[Column, Column]:
+    """A value as text and as a number, so that columns of all types can share one aggregation."""
+    value, nothing = F.col(field.name), F.lit(None)
+    word = nothing if isinstance(field.dataType, FloatType | DoubleType) else value
+    number = value if isinstance(field.dataType, NumericType) else nothing
+    return word.cast("string"), number.cast("double")
 
 
-def profile_table(name: str, rows: DataFrame) -> DataFrame:
-    """Per column: nulls and distinct values, the range of numbers, and the longest and commonest text."""
-    slots = ", ".join(f"{no}, {_value_slots(*column)}" for no, column in enumerate(rows.dtypes))
-    present = "(word IS NOT NULL OR number IS NOT NULL)"
-    return (
-        rows.selectExpr(f"stack({len(rows.columns)}, {slots}) AS (column_no, is_text, word, number)")
-        .groupBy("column_no", "is_text", "word", "number")
-        .agg(*named(copies="count(*)"))
+def _cells(rows: DataFrame, first_column_no: int) -> DataFrame:
+    """One row per cell of a table: column_no, word and number."""
+    fields = enumerate(rows.schema, first_column_no)
+    slots = [part for column_no, field in fields for part in (F.lit(column_no), *_word_and_number(field))]
+    return rows.select(F.stack(F.lit(len(rows.columns)), *slots).alias("column_no", "word", "number"))
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column: nulls and distinct values, the range of numbers, and the longest and commonest text.
+
+    The columns of a table without rows are listed too.
+    """
+    names, cells = [], []
+    for table, rows in tables.items():
+        cells.append(_cells(rows, first_column_no=len(names)))
+        for field in rows.schema:
+            names.append((len(names), table, field.name, isinstance(field.dataType, StringType)))
+    columns = small_table(
+        cells[0].sparkSession, names, "column_no int, table_name string, column_name string, is_text boolean"
+    )
+
+    copies, is_null = F.col("count"), F.isnull("word") & F.isnull("number")
+    commonest = F.min(F.when(F.isnotnull("word"), F.struct((-copies).alias("rarity"), "word")))
+    measures = (
+        union_all(cells)
+        .groupBy("column_no", "word", "number")
+        .count()
         .groupBy("column_no")
         .agg(
-            *named(
-                row_count="sum(copies)",
-                null_count=f"sum(IF({present}, 0, copies))",
-                distinct_count=f"count_if({present})",
-                min_number="min(nanvl(number, NULL))",
-                max_number="max(nanvl(number, NULL))",
-                max_length="max(IF(is_text, length(word), NULL))",
-                top=f"min(IF(is_text AND {present}, struct(-copies AS rarity, word), NULL))",
-            )
-        )
-        .join(_column_names(name, rows), "column_no", "right")
-        .select(
-            "table_name",
-            "column_name",
-            *named(**{count: f"coalesce({count}, 0)" for count in ("row_count", "null_count", "distinct_count")}),
-            "min_number",
-            "max_number",
-            "max_length",
-            *named(top_value="top.word", top_count="-top.rarity"),
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(is_null, copies)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.min(nan_to_null("number")).alias("min_number"),
+            F.max(nan_to_null("number")).alias("max_number"),
+            F.max(F.length("word")).alias("max_length"),
+            commonest["word"].alias("top_value"),
+            (-commonest["rarity"]).alias("top_count"),
         )
     )
-
-
-def _column_names(table: str, rows: DataFrame) -> DataFrame:
-    """One row per column, so that a table without rows is profiled too."""
-    return rows.sparkSession.sql(
-        f"SELECT {text(table)} AS table_name, "
-        f"posexplode(array({text_list(rows.columns)})) AS (column_no, column_name)"
+    return (
+        columns.join(measures, "column_no", "left")
+        .fillna(0, _COUNTS)
+        .withColumns({name: F.when(F.col("is_text"), F.col(name)) for name in _TEXT_MEASURES})
+        .drop("column_no", "is_text")
     )
 
 
-def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (profile_table(name, rows) for name, rows in tables.items()))
-
-
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every delivered column of the full load, taken before any cleaning."""
     return profile_tables(

@@ -4,6 +4,7 @@ A dataset is `<folder>/<name>.csv`, either one file or a folder of part files wi
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from payloom.functions.casts import strict_cast
 from payloom.functions.csv_text import line_fields, null_if_missing
@@ -13,7 +14,7 @@ from payloom.sources.scratch import counting
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 _IRREGULAR_LINE = "_irregular_line"
 
-# A file up to this size is read by one task in any case, so nothing is gained by splitting it.
+# Little is gained by splitting a file up to this size between tasks.
 LARGE_FILE_BYTES = 256 * 1024 * 1024
 
 
@@ -40,30 +41,31 @@ def read_dataset(
     """
     fields = _read_fields(spark, dataset_path(folder, dataset), dataset)
     if markers_are_null:
-        fields = fields.selectExpr(*(f"{null_if_missing(name)} AS {name}" for name in dataset.columns))
-    return fields.selectExpr(
-        *(f"{strict_cast(name, data_type)} AS {name}" for name, data_type in dataset.columns.items())
-    )
+        fields = fields.withColumns({name: null_if_missing(name) for name in dataset.columns})
+    typed = {name: strict_cast(name, kind) for name, kind in dataset.columns.items() if kind != "string"}
+    return fields.withColumns(typed)
 
 
 def _read_fields(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     header = spark.read.options(**_DIALECT).csv(path).schema
     if absent := [name for name in dataset.columns if name not in header.names]:
         raise ValueError(f"{path} has no column {', '.join(absent)}")
-    has_surplus = f"size({line_fields(_IRREGULAR_LINE)}) > {len(header)}"
+    has_surplus = F.array_size(line_fields(_IRREGULAR_LINE)) > len(header)
+    complaint = F.concat(F.lit("Too many fields: "), _IRREGULAR_LINE)
     return (
         spark.read.options(**_DIALECT, enforceSchema=False, columnNameOfCorruptRecord=_IRREGULAR_LINE)
         .option("multiLine", not _should_split(spark, path))
         .schema(header.add(_IRREGULAR_LINE, "string"))
         .csv(path)
-        .where(f"IF({has_surplus}, raise_error(concat('Too many fields: ', {_IRREGULAR_LINE})), true)")
+        .where(F.when(has_surplus, F.raise_error(complaint)).otherwise(True))
+        .select(*dataset.columns)
     )
 
 
 def _should_split(spark: SparkSession, path: str) -> bool:
     """Large files are split at line ends, unless a quoted field runs over one."""
     lines = spark.read.text(path)
-    if lines.where(f"_metadata.file_size > {LARGE_FILE_BYTES}").isEmpty():
+    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
         return False
-    quotes = """octet_length(value) - octet_length(replace(value, '"', ''))"""
-    return lines.where(f"({quotes}) & 1 = 1").isEmpty()
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()

@@ -26,7 +26,7 @@ def scratch_folder(spark: SparkSession) -> str:
 def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The rows, and an observation that holds their number as "rows" once they have been written."""
     observation = Observation()
-    return rows.observe(observation, F.expr("count(*) AS rows")), observation
+    return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,12 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from payloom.sources.filesystem import Location
 from payloom.sources.scratch import scratch_folder
 
+# The two folders of a screened table.
+ACCEPTED = "accepted"
+QUARANTINE = "quarantine"
+
 
 class Warehouse:
     """Tables under one root folder, each a plain Parquet folder that any tool can read.
@@ -33,6 +38,11 @@ class Warehouse:
         self._schema_file(name).create_json(rows.schema.jsonValue())
         return self.read(name)
 
+    def replace_screened(self, name: str, rows: DataFrame, is_accepted: Column) -> DataFrame:
+        """`replace`, sorting the rows into the folders `area=accepted` and `area=quarantine`."""
+        routed = rows.withColumn("area", F.when(is_accepted, ACCEPTED).otherwise(QUARANTINE))
+        return self.replace(name, routed, partition_by=["area"])
+
     def read(self, name: str) -> DataFrame:
         """The table with the columns it was given, also if it is partitioned or has no rows."""
         if not self.has(name):
@@ -42,3 +52,8 @@ class Warehouse:
 
     def _schema_file(self, name: str) -> Location:
         return Location(self.spark, f"{self.path(name)}/_schema.json")
+
+
+def in_area(screened: DataFrame, area: str) -> DataFrame:
+    """The accepted or the quarantined rows of a screened table. The other folder is not read."""
+    return screened.where(F.col("area") == area).drop("area")

@@ -5,35 +5,40 @@ Windows and runs are put together from those rows, so the busiest currency is no
 """
 
 from abc import abstractmethod
+from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from payloom.functions.codes import IS_FAILED, IS_PROCESSED
-from payloom.functions.expressions import holds, named
+from payloom.functions.codes import FAILED, PROCESSED, has_status
+from payloom.functions.columns import holds
 from payloom.functions.money import total, total_or_zero
+from payloom.functions.times import interval
 from payloom.models.staging import stage_transactions
 from payloom.schemas import LOADED_AT
 from payloom.sources.tables import read_table
 from payloom.streaming.inbox import InboxJob
 
-MAX_LATENESS = "168 hours"
-WINDOW_LENGTH = "6 hours"
-WINDOW_STEP = "1 hour"
-LONGEST_PAUSE = "30 minutes"
+MAX_LATENESS = timedelta(hours=168)
+WINDOW_LENGTH = timedelta(hours=6)
+WINDOW_STEP = timedelta(hours=1)
+LONGEST_PAUSE = timedelta(minutes=30)
 
-_IS_TIMELY = holds(f"processed_at >= {LOADED_AT} - INTERVAL {MAX_LATENESS}")
+
+def _is_timely() -> Column:
+    return holds(F.col("processed_at") >= F.col(LOADED_AT) - interval(MAX_LATENESS))
+
+
+def _windows(time: str, length: timedelta, step: timedelta) -> Column:
+    return F.window(time, f"{length.total_seconds():.0f} seconds", f"{step.total_seconds():.0f} seconds")
 
 
 def late_or_untimed(loaded: DataFrame) -> DataFrame:
     """The staged rows that say nothing about current activity, with the `reason`."""
-    return (
-        stage_transactions(loaded)
-        .where(f"NOT {_IS_TIMELY}")
-        .select("*", *named(reason="IF(processed_at IS NULL, 'untimed', 'late')"))
-    )
+    reason = F.when(F.isnull("processed_at"), "untimed").otherwise("late")
+    return stage_transactions(loaded).where(~_is_timely()).withColumn("reason", reason)
 
 
 class ActivityJob(InboxJob):
@@ -43,7 +48,7 @@ class ActivityJob(InboxJob):
     depend on the order of arrival.
     """
 
-    slot_length: ClassVar[str]
+    slot_length: ClassVar[timedelta]
 
     @abstractmethod
     def summarise(self, slots: DataFrame) -> DataFrame:
@@ -52,17 +57,15 @@ class ActivityJob(InboxJob):
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         slots = (
             stage_transactions(arrivals)
-            .where(_IS_TIMELY)
-            .groupBy("currency_code", F.window("processed_at", self.slot_length))
+            .where(_is_timely())
+            .groupBy("currency_code", _windows("processed_at", self.slot_length, self.slot_length))
             .agg(
-                *named(
-                    first_at="min(processed_at)",
-                    last_at="max(processed_at)",
-                    payments="count(*)",
-                    failures=f"count_if({IS_FAILED})",
-                    failed_net=total_or_zero("net_pay_usd", IS_FAILED),
-                    processed_net=total_or_zero("net_pay_usd", IS_PROCESSED),
-                )
+                F.min("processed_at").alias("first_at"),
+                F.max("processed_at").alias("last_at"),
+                F.count("*").alias("payments"),
+                F.count_if(has_status(FAILED)).alias("failures"),
+                total_or_zero("net_pay_usd", has_status(FAILED)).alias("failed_net"),
+                total_or_zero("net_pay_usd", has_status(PROCESSED)).alias("processed_net"),
             )
             .drop("window")
         )
@@ -88,16 +91,17 @@ class FailureWindows(ActivityJob):
     slot_length = WINDOW_STEP
 
     def summarise(self, slots: DataFrame) -> DataFrame:
-        measures = {
-            "transaction_count": "sum(payments)",
-            "failed_count": "sum(failures)",
-            "failed_net_usd": total("failed_net"),
-            "failure_rate": "sum(failures) / sum(payments)",
-        }
+        bounds = (F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end"))
         return (
-            slots.groupBy(F.window("first_at", WINDOW_LENGTH, WINDOW_STEP), "currency_code")
-            .agg(*named(**measures))
-            .select(*named(window_start="window.start", window_end="window.end"), "currency_code", *measures)
+            slots.groupBy(_windows("first_at", WINDOW_LENGTH, WINDOW_STEP), "currency_code")
+            .agg(
+                F.sum("payments").alias("transaction_count"),
+                F.sum("failures").alias("failed_count"),
+                total("failed_net").alias("failed_net_usd"),
+                (F.sum("failures") / F.sum("payments")).alias("failure_rate"),
+            )
+            .select(*bounds, "*")
+            .drop("window")
         )
 
 
@@ -110,19 +114,18 @@ class PaymentRuns(ActivityJob):
     slot_length = LONGEST_PAUSE
 
     def summarise(self, slots: DataFrame) -> DataFrame:
-        in_order = "OVER (PARTITION BY currency_code ORDER BY first_at)"
+        in_order = Window.partitionBy("currency_code").orderBy("first_at")
+        pause = F.col("first_at") - F.lag("last_at").over(in_order)
         return (
-            slots.select("*", *named(after_pause=f"first_at > lag(last_at) {in_order} + INTERVAL {LONGEST_PAUSE}"))
-            .select("*", *named(run_no=f"count_if(after_pause) {in_order}"))
+            slots.withColumn("after_pause", pause > interval(LONGEST_PAUSE))
+            .withColumn("run_no", F.count_if("after_pause").over(in_order))
             .groupBy("currency_code", "run_no")
             .agg(
-                *named(
-                    run_start="min(first_at)",
-                    run_end="max(last_at)",
-                    transaction_count="sum(payments)",
-                    failed_count="sum(failures)",
-                    processed_net_usd=total("processed_net"),
-                )
+                F.min("first_at").alias("run_start"),
+                F.max("last_at").alias("run_end"),
+                F.sum("payments").alias("transaction_count"),
+                F.sum("failures").alias("failed_count"),
+                total("processed_net").alias("processed_net_usd"),
             )
             .drop("run_no")
         )

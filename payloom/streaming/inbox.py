@@ -7,7 +7,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from payloom.incremental.load_job import load_spans
+from payloom.incremental.spans import load_spans
 from payloom.operators.joins import lookup
 from payloom.schemas import LOADED_AT, TRANSACTIONS, Dataset
 from payloom.session import settings
@@ -63,7 +63,7 @@ class InboxJob(ABC):
         needs_provider = self.has_large_state and self.spark.conf.get(_PROVIDER_SETTING, None) is None
         with settings(self.spark, _LARGE_STATE_SETTINGS if needs_provider else {}):
             return [
-                writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).trigger(**trigger).start()
+                writer.trigger(**trigger).start(checkpointLocation=self.path(f"checkpoints/{name}"))
                 for name, writer in self.writers(reader.parquet(self.inbox)).items()
             ]
 
@@ -85,8 +85,10 @@ class InboxJob(ABC):
         if Location(self.spark, self.inbox).usage().files:
             delivered = self.spark.read.schema(loads.schema).parquet(self.inbox).select(LOADED_AT)
             loads = lookup(loads, materialize(delivered.distinct()), [LOADED_AT], "left_anti")
-        for span in load_spans(loads, instalments) or ["true"]:
-            loads.where(span).write.mode("append").parquet(self.inbox)
+        stretches = [loads.where(span.contains_row()) for span in load_spans(loads, instalments)]
+        # With no loads at all, one empty file makes the job store its tables without rows.
+        for stretch in stretches or [loads]:
+            stretch.write.mode("append").parquet(self.inbox)
             self.run()
         return self.result()
 
@@ -99,7 +101,9 @@ class InboxJob(ABC):
         no_rows = self.spark.read.schema(self.dataset.loaded_schema).parquet()
         return self.spark.read.schema(shape(no_rows).schema).parquet(self.path(name))
 
-    def commit_batches(self, rows: DataFrame, mode: str, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+    def commit_batches(
+        self, rows: DataFrame, mode: str, apply: Callable[[DataFrame], None]
+    ) -> DataStreamWriter:
         """Apply each batch to the job's state, in one commit with the batch's number."""
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:

@@ -3,59 +3,54 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payloom.functions.codes import STATUSES
-from payloom.functions.expressions import named, text_list
-from payloom.incremental.load_job import load_spans
+from payloom.functions.money import nan_to_null
+from payloom.incremental.spans import load_spans
 from payloom.models.staging import StagedTables
-from payloom.operators.joins import lookup
+from payloom.operators.joins import flag_known, union_all
 from payloom.schemas import LOADED_AT
 from payloom.streaming.inbox import InboxJob
 
 log = logging.getLogger(__name__)
 
-_ROW_TESTS = {
-    "null_employee_rows": "employee_id IS NULL",
-    "orphan_rows": "employee_id IS NOT NULL AND known IS NULL",
-    "null_net_rows": "nanvl(net_pay_usd, NULL) IS NULL",
-}
 _TESTS = ("duplicate_ids", "null_employee_rows", "orphan_rows", "bad_status_values", "null_net_rows")
+_ROW_TESTS = ("null_employee_rows", "orphan_rows", "null_net_rows")
 
 
 def collect_evidence(loaded: DataFrame, employees: DataFrame) -> DataFrame:
     """What the tests need of each raw row. Rows without a transaction id are counted but not tested."""
-    known = employees.select("employee_id").distinct().selectExpr("*", "true AS known")
-    is_tested = "transaction_id IS NOT NULL"
-    return lookup(loaded, known, ["employee_id"]).select(
+    is_tested, status = F.isnotnull("transaction_id"), F.upper("status")
+    return flag_known(loaded, employees, "employee_id", "known").select(
         LOADED_AT,
         "transaction_id",
-        *named(
-            bad_status=f"IF({is_tested} AND upper(status) NOT IN ({text_list(STATUSES)}), upper(status), NULL)",
-            **{name: f"{is_tested} AND {test}" for name, test in _ROW_TESTS.items()},
-        ),
+        F.when(is_tested & ~status.isin(*STATUSES), status).alias("bad_status"),
+        (is_tested & F.isnull("employee_id")).alias("null_employee_rows"),
+        (is_tested & F.isnotnull("employee_id") & ~F.col("known")).alias("orphan_rows"),
+        (is_tested & F.isnull(nan_to_null("net_pay_usd"))).alias("null_net_rows"),
     )
 
 
 def judge_loads(evidence: DataFrame) -> DataFrame:
     """One row per load with the failures of each test, and whether it passed them all."""
     per_id = evidence.groupBy(LOADED_AT, "transaction_id").agg(
-        *named(copies="count(*)", **{name: f"count_if({name})" for name in _ROW_TESTS})
+        F.count("*").alias("copies"), *(F.count_if(test).alias(test) for test in _ROW_TESTS)
     )
     bad_statuses = evidence.select(LOADED_AT, "bad_status").dropna().distinct()
+    copies, has_id = F.col("copies"), F.isnotnull("transaction_id")
     return (
-        per_id.unionByName(bad_statuses, allowMissingColumns=True)
+        union_all([per_id, bad_statuses])
         .groupBy(LOADED_AT)
         .agg(
-            *named(
-                row_count="sum(copies)",
-                dropped_rows="sum(IF(transaction_id IS NULL, copies, 0))",
-                duplicate_ids="count_if(transaction_id IS NOT NULL AND copies > 1)",
-                bad_status_values="count(bad_status)",
-                **{name: f"sum({name})" for name in _ROW_TESTS},
-            )
+            F.sum(copies).alias("row_count"),
+            F.sum(F.when(has_id, 0).otherwise(copies)).alias("dropped_rows"),
+            F.count_if(has_id & (copies > 1)).alias("duplicate_ids"),
+            F.count("bad_status").alias("bad_status_values"),
+            *(F.sum(test).alias(test) for test in _ROW_TESTS),
         )
-        .select(LOADED_AT, "row_count", "dropped_rows", *_TESTS, *named(passed=f"{' + '.join(_TESTS)} = 0"))
+        .select(LOADED_AT, "row_count", "dropped_rows", *_TESTS, (F.greatest(*_TESTS) == 0).alias("passed"))
     )
 
 
@@ -79,16 +74,18 @@ class QualityMonitor(InboxJob):
     def _judge(self, batch: DataFrame) -> None:
         state = self.state
         state.append("evidence", collect_evidence(batch, self._employees))
-        (span,) = load_spans(batch, 1) or ["false"]
-        verdicts = judge_loads(state.read("evidence").where(span))
+        spans = load_spans(batch, 1)
+        is_touched = spans[0].contains_row() if spans else F.lit(False)
+        verdicts = judge_loads(state.read("evidence").where(is_touched))
         if state.has("verdicts"):
-            verdicts = verdicts.unionByName(state.read("verdicts").where(f"NOT ({span})"))
+            verdicts = verdicts.unionByName(state.read("verdicts").where(~is_touched))
         state.replace("verdicts", verdicts)
-        if failing := state.read("verdicts").where(f"{span} AND NOT passed").count():
-            log.warning("%d loads fail their tests among those with %s", failing, span)
+        if failing := state.read("verdicts").where(is_touched & ~F.col("passed")).count():
+            log.warning("%d of the loads from %s fail their tests", failing, spans[0])
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the daily transaction loads through the quality tests."""
     staged = StagedTables(spark, data_dir)
-    return QualityMonitor(spark, staged.employees, output_dir=output_dir).backfill(staged.raw("transaction_loads"))
+    job = QualityMonitor(spark, staged.employees, output_dir=output_dir)
+    return job.backfill(staged.raw("transaction_loads"))

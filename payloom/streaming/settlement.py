@@ -1,10 +1,13 @@
 """Following each pending payment until it succeeds, fails or is overdue."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from payloom.functions.codes import IS_FAILED, IS_PENDING, IS_PROCESSED
-from payloom.functions.expressions import named
+from payloom.functions.codes import FAILED, PENDING, PROCESSED, has_status
+from payloom.functions.times import interval
 from payloom.incremental.current_rows import CurrentRows
 from payloom.models.staging import stage_transactions
 from payloom.operators.latest import Precedence
@@ -13,16 +16,17 @@ from payloom.sources.job_state import JobState
 from payloom.sources.tables import read_table
 from payloom.streaming.inbox import InboxJob
 
-TIME_TO_SETTLE = "168 hours"
+TIME_TO_SETTLE = timedelta(hours=168)
 
-_DEADLINE = f"pending_since + INTERVAL {TIME_TO_SETTLE}"
 _LATEST_FINDING = Precedence("transaction_id", first=("revision",))
 
-_OUTCOME = f"""CASE
-    WHEN settled_at IS NOT NULL THEN IF(failed, 'failed', 'processed')
-    WHEN latest_load > {_DEADLINE} THEN 'overdue'
-    ELSE 'open'
-END"""
+
+def _deadline() -> Column:
+    return F.col("pending_since") + interval(TIME_TO_SETTLE)
+
+
+def _is_in_time(settlement: Column) -> Column:
+    return (settlement["settled_at"] > F.col("pending_since")) & (settlement["settled_at"] <= _deadline())
 
 
 class PendingSettlement(InboxJob):
@@ -36,42 +40,42 @@ class PendingSettlement(InboxJob):
     has_large_state = True
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        settlement = f"struct({LOADED_AT} AS settled_at, {IS_FAILED} AS failed)"
-        in_time = f"event -> event.settled_at > pending_since AND event.settled_at <= {_DEADLINE}"
+        stamp = F.col(LOADED_AT)
+        settlement = F.struct(stamp.alias("settled_at"), has_status(FAILED).alias("failed"))
         followed = (
             stage_transactions(arrivals)
             .groupBy("transaction_id")
             .agg(
-                *named(
-                    pending_since=f"min(IF({IS_PENDING}, {LOADED_AT}, NULL))",
-                    settlements=f"collect_set(IF({IS_PROCESSED} OR {IS_FAILED}, {settlement}, NULL))",
-                    latest_load=f"max({LOADED_AT})",
-                )
+                F.min(F.when(has_status(PENDING), stamp)).alias("pending_since"),
+                F.collect_set(F.when(has_status(PROCESSED, FAILED), settlement)).alias("settlements"),
+                F.max(stamp).alias("latest_load"),
             )
-            .select("*", *named(settlement=f"array_min(filter(settlements, {in_time}))"))
+            .withColumn("settlement", F.array_min(F.filter("settlements", _is_in_time)))
             .select("transaction_id", "pending_since", "settlement.*", "latest_load")
         )
         return {"settlements": self.commit_batches(followed, "update", self._record)}
 
     def result(self) -> DataFrame:
         state = self.committed()
-        return (
-            self._findings(state)
-            .read()
-            .withColumn("latest_load", state.read("clock").scalar())
-            .select("transaction_id", "pending_since", "settled_at", *named(outcome=_OUTCOME))
+        outcome = (
+            F.when(F.col("failed"), "failed")
+            .when(F.isnotnull("settled_at"), "processed")
+            .when(state.read("clock").scalar() > _deadline(), "overdue")
+            .otherwise("open")
         )
+        findings = self._findings(state).read()
+        return findings.select("transaction_id", "pending_since", "settled_at", outcome.alias("outcome"))
 
     def _record(self, updated: DataFrame) -> None:
         state = self.state
         updated.persist()
         try:
             findings = updated.where("pending_since IS NOT NULL").drop("latest_load")
-            self._findings(state).merge(findings.select("*", *named(revision=str(state.version))))
+            self._findings(state).merge(findings.withColumn("revision", F.lit(state.version)))
             stamps = updated.select("latest_load")
             if state.has("clock"):
                 stamps = stamps.unionByName(state.read("clock"))
-            state.replace("clock", stamps.agg(*named(latest_load="max(latest_load)")))
+            state.replace("clock", stamps.agg(F.max("latest_load").alias("latest_load")))
         finally:
             updated.unpersist()
 

@@ -27,7 +27,8 @@ class EmployeeUpsert(InboxJob):
                 self._table(self.state).merge(employees)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"employees": self.commit_batches(stage_employees(arrivals), "append", self._table(self.state).merge)}
+        merge = self._table(self.state).merge
+        return {"employees": self.commit_batches(stage_employees(arrivals), "append", merge)}
 
     def result(self) -> DataFrame:
         return self._table(self.committed()).read()
