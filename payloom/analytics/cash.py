@@ -82,7 +82,7 @@ def pending_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of the payments that are still pending after all loads, on the day of the last load."""
     staged = StagedTables(spark, data_dir)
     loaded = staged.raw("pay_transactions").unionByName(staged.raw("transaction_loads"))
-    current = current_transactions(staged.transactions, staged.transaction_loads)
+    current = current_transactions(staged.transaction_records)
     return age_pending(current, loaded.select(F.to_date(F.max(LOADED_AT))).scalar())
 
 

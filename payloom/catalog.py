@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from payloom.analytics import cash, cost, distribution, sketches, workforce
 from payloom.audit import completeness, identities, outliers, pay_rules, reconciliation, sampling
-from payloom.incremental import changes, history, live_marts, upsert
+from payloom.incremental import changes, history, live_marts, movements, upsert
 from payloom.learning import anomalies, bands, expected_salary, failure_risk, forecast, segments
 from payloom.models import enriched, marts, staging
-from payloom.payroll import calculation, calendar, statements
+from payloom.payroll import calculation, calendar, journal, payouts, requests, statements
 from payloom.plans import build, export, publish
 from payloom.quality import calendar_rules, findings, profile, suite
 from payloom.sources import deliveries, input_gate
@@ -31,6 +31,10 @@ _FUNCTIONS = (
     publish.gated_publish,
     calculation.pay_calculation,
     calendar.pay_calendar_extend,
+    requests.pay_request_problems,
+    requests.requested_versus_paid,
+    payouts.payout_batches,
+    journal.payroll_journal,
     statements.employee_year_to_date,
     statements.annual_pay_statements,
     calendar_rules.calendar_checks,
@@ -47,6 +51,7 @@ _FUNCTIONS = (
     history.employee_history,
     history.payments_as_of,
     live_marts.incremental_summary_refresh,
+    movements.workforce_movements,
     upsert.transactions_upsert,
     completeness.duplicate_payments,
     completeness.missed_payments,

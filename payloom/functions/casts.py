@@ -25,10 +25,18 @@ def try_boolean(source: ColumnOrName) -> Column:
     return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
+def try_whole_number(source: ColumnOrName) -> Column:
+    """A whole number, else null. It may end in '.0', as pandas writes it when its column has a null."""
+    return F.regexp_replace(source, r"\.0+\z", "").try_cast("bigint")
+
+
+_OWN_READERS = {"boolean": try_boolean, "bigint": try_whole_number}
+
+
 def strict_cast(name: str, data_type: str) -> Column:
     """The named column in the given type. A value that does not fit fails the job."""
     source = F.col(name)
-    converted = try_boolean(source) if data_type == "boolean" else source.try_cast(data_type)
+    converted = _OWN_READERS[data_type](source) if data_type in _OWN_READERS else source.try_cast(data_type)
     return or_fail(converted, source, f"{name} as {data_type}")
 
 

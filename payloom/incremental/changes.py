@@ -156,4 +156,4 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How transactions moved between statuses from the full load on."""
     staged = StagedTables(spark, data_dir)
-    return count_transitions(staged.transactions.unionByName(staged.transaction_loads))
+    return count_transitions(staged.transaction_records)

@@ -100,6 +100,6 @@ def employee_history(spark: SparkSession, data_dir: str, output_dir: str | None
 def payments_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every successful payment with the country, department and salary that applied at the time."""
     staged = StagedTables(spark, data_dir)
-    payments = successful(current_transactions(staged.transactions, staged.transaction_loads))
-    versions = employee_versions(staged.employees.unionByName(staged.employee_loads))
+    payments = successful(current_transactions(staged.transaction_records))
+    versions = employee_versions(staged.employee_records)
     return with_terms_as_of(payments, versions, keyed_like=staged.transactions)

@@ -7,9 +7,9 @@ from payloom.incremental.load_job import LoadJob
 from payloom.models.staging import StagedTables
 
 
-def current_transactions(full_load: DataFrame, loads: DataFrame) -> DataFrame:
+def current_transactions(records: DataFrame) -> DataFrame:
     """One row per transaction id: the latest by load, then by processing time. Its nulls count too."""
-    return LATEST_TRANSACTION.winners(full_load.unionByName(loads))
+    return LATEST_TRANSACTION.winners(records)
 
 
 class TransactionUpsert(LoadJob):

@@ -119,6 +119,16 @@ class StagedTables:
     def transaction_loads(self) -> DataFrame:
         return stage_transactions(self.raw("transaction_loads"))
 
+    @property
+    def employee_records(self) -> DataFrame:
+        """Every version of every employee: the full load and all daily loads."""
+        return self.employees.unionByName(self.employee_loads)
+
+    @property
+    def transaction_records(self) -> DataFrame:
+        """Every version of every transaction: the full load and all daily loads."""
+        return self.transactions.unionByName(self.transaction_loads)
+
 
 def as_view(name: str, rows: DataFrame) -> DataFrame:
     """Make the rows available to SQL under a name, in place of any earlier view of that name."""

@@ -1,9 +1,9 @@
 """The record of a run's tasks, which lets a stopped run go on where it left off."""
 
 import logging
-import time
 from collections.abc import Callable
 from datetime import UTC, datetime
+from time import sleep
 from typing import Any
 
 from payloom.sources.filesystem import Location
@@ -43,7 +43,7 @@ class RunLog:
             if retries <= 0:
                 raise
             log.warning("Task %s failed and is tried again in %g seconds: %s", task, retry_delay, error)
-            time.sleep(retry_delay)
+            sleep(retry_delay)
             return self.run_once(task, action, retries - 1, retry_delay)
         self.record(task, SUCCEEDED, result)
         return result
