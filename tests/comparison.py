@@ -71,3 +71,8 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
         described = connection.sql(f"DESCRIBE {statement}").fetchall()
         assert actual.dtypes == [(name, _spark_type_name(kind)) for name, kind, *_ in described]
         assert_rows(actual, connection.sql(statement).fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What `explain("formatted")` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from payloom.schemas import DATASETS, TABLE_SCHEMAS
 
 FULL_LOAD = datetime(2026, 8, 25, 2, 0)
+NAN = float("nan")
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -72,6 +73,10 @@ def payment(transaction_id: str | None = "T1", **values) -> dict:
     } | values
 
 
+def pay_request(number: int = 1, **values) -> dict:
+    return {"request_no": number, "employee_id": "E1", "period_id": "PP0001", "deduction_rate": 0.2} | values
+
+
 def arrow_table(name: str, rows: Sequence[dict]) -> pa.Table:
     columns = (column.split(" ") for column in TABLE_SCHEMAS[name].split(", "))
     return pa.Table.from_pylist(rows, pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns]))
@@ -100,7 +105,9 @@ class MessyPayroll:
             "employees": self._with_repeats([self._employee(0) for _ in range(60)]),
             "pay_periods": self._calendar(),
             "pay_transactions": self._with_repeats([self._payment(0) for _ in range(900)]),
-            "employee_loads": self._with_repeats([self._employee(pick([-1, 0, 1, 2, 5, 9])) for _ in range(90)]),
+            "employee_loads": self._with_repeats(
+                [self._employee(pick([-1, 0, 1, 2, 5, 9])) for _ in range(90)]
+            ),
             "transaction_loads": self._with_repeats(
                 [self._payment(pick([-1, 0, 1, 2, 8, 9, 16])) for _ in range(700)]
             ),
@@ -125,7 +132,7 @@ class MessyPayroll:
             country_code=pick(["US", "US", "us", "DE", "DE", "FR", "US ", "NA"]),
             department=pick(["Sales", "Sales", "sales", "HR", "HR", "", "R&D, Labs"]),
             hire_date=pick(["2023-05-01", "2023-05-01", "2024-09-26", "2024-09-27", "2025-01-01"]),
-            salary_usd=pick([12000.0, 12000.0, 12000.06, 12000.13, 9000.005, 30000.0, 77777.77, 0.0, -1.5, float("nan")]),
+            salary_usd=pick([12000.0, 12000.0, 12000.06, 12000.13, 9000.005, 30000.0, 77777.77, 0.0, -1.5, NAN]),
             is_active=pick([True, True, False]),
             created_at=pick(["2023-04-20T09:30:00", "2023-04-20 09:30:00.000123"]),
             _loaded_at=load_stamp(day),
@@ -151,8 +158,8 @@ class MessyPayroll:
         stamp = load_stamp(day)
         recent = [stamp - timedelta(days=days) for days in (0, 1, 7, 7, 8, 30, 31)]
         base = pick([*recent, datetime(2024, 10, 1), datetime(2024, 12, 31, 23), datetime(2025, 3, 9, 2, 30)])
-        moment = base + timedelta(minutes=30 * pick([0, 0, 1, 2, 4]), microseconds=pick([0, 0, 0, 1, -1, 500_000]))
-        return moment.isoformat(sep=pick("T "))
+        offset = timedelta(minutes=30 * pick([0, 0, 1, 2, 4]), microseconds=pick([0, 0, 0, 1, -1, 500_000]))
+        return (base + offset).isoformat(sep=pick("T "))
 
     def _payment(self, day: int) -> dict:
         pick = self._pick
@@ -160,11 +167,13 @@ class MessyPayroll:
             f"{pick('TTTTt')}{self._random.randrange(400 if day else 1500)}",
             employee_id=pick(["E1", pick(self._employee_ids), pick([*self._employee_ids, "N1", "X1", "None"])]),
             period_id=pick([*self._period_ids, "PP9", "PP9999"]),
-            gross_pay_usd=pick([1000.0] * 6 + [1000.01, 1000.015, 750.0, 6481.48, 0.0, -1000.125, float("nan")]),
+            gross_pay_usd=pick([1000.0] * 6 + [1000.01, 1000.015, 750.0, 6481.48, 0.0, -1000.125, NAN]),
             deductions_usd=pick([200.0] * 6 + [149.99, 149.98, 300.01, 300.02, 1.005]),
-            net_pay_usd=pick([800.0] * 6 + [800.005, 550.0, 612.33, 612.34, 0.0, -0.125, 260000.0, float("nan")]),
+            net_pay_usd=pick([800.0] * 6 + [800.005, 550.0, 612.33, 612.34, 0.0, -0.125, 260000.0, NAN]),
             currency_code=pick(["USD", "USD", "usd", "EUR", "EUR ", "N/A"]),
-            status=pick(["PROCESSED"] * 6 + ["processed", "PENDING", "Pending", "FAILED", "FAILED", "annulé", ""]),
+            status=pick(
+                ["PROCESSED"] * 6 + ["processed", "PENDING", "Pending", "FAILED", "FAILED", "annulé", ""]
+            ),
             processed_at=self._time(day),
             _loaded_at=load_stamp(day),
         )
@@ -204,10 +213,12 @@ class MessyPayroll:
         else:
             row = period() | self._payment(0)
             row[pick(["gross_pay_usd", "net_pay_usd"])] = pick(
-                ["12.345"] * 12 + ["-7", "1e3", "4,210.50", "5.", " 5", "9999999999.994", "9999999999.995", "NULL"]
+                ["12.345"] * 12
+                + ["-7", "1e3", "4,210.50", "5.", " 5", "9999999999.994", "9999999999.995", "NULL"]
             )
             row["processed_at"] = pick(
-                [row["processed_at"]] * 12 + ["2026-02-30T10:00:00", "2026-01-01 24:00:00", "2026-01-01", "soon"]
+                [row["processed_at"]] * 12
+                + ["2026-02-30T10:00:00", "2026-01-01 24:00:00", "2026-01-01", "soon"]
             )
         fields = [str(row.get(name) or "").replace("\n", " ") for name in header]
         line, short = csv_line(fields, quoting), csv_line(fields[:3], quoting)
@@ -226,8 +237,9 @@ def write_csv_datasets(folder: Path, tables: Mapping[str, Sequence[dict]]) -> st
     folder.mkdir(parents=True, exist_ok=True)
     for dataset in DATASETS:
         if dataset.table in tables:
-            records = [list(dataset.columns), *([row[name] for name in dataset.columns] for row in tables[dataset.table])]
-            (folder / f"{dataset.name}.csv").write_text("".join(f"{csv_line(record)}\n" for record in records), "utf-8")
+            records = ([row[name] for name in dataset.columns] for row in tables[dataset.table])
+            lines = map(csv_line, [list(dataset.columns), *records])
+            (folder / f"{dataset.name}.csv").write_text("\n".join(lines) + "\n", "utf-8")
     return str(folder)
 
 
