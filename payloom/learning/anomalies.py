@@ -1,14 +1,20 @@
 """Ranking payments for a fraud investigation by how rare their pattern is, without labels.
 
-A payment's pattern is the bands of its amount, deductions, timing and currency. The chance of a pattern
-is learned from how many other payments show it, so a rare mix of common traits stands out. Where no
-other payment shows it, the frequencies of its single traits decide.
+A payment's pattern is the bands of its amount, deductions, timing and currency. What is usual is learned
+from how often each band occurs, separately for regular and off-cycle periods. Scores are in bits: a trait
+adds one for each halving of its band's frequency against the commonest band's, and the combination adds
+one for each halving against what its traits would lead one to expect.
+
+A missing value is no evidence either way. Finding those is the job of the quality tests.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payloom.functions.codes import payout_currency
+from payloom.functions.codes import is_regular_period, payout_currency
+from payloom.functions.columns import holds
 from payloom.functions.money import is_unbalanced, ratio
 from payloom.functions.times import days_between
 from payloom.models.staging import StagedTables
@@ -19,8 +25,10 @@ from payloom.sources.scratch import materialize
 
 TRAITS = ("amount", "deductions", "balance", "days_from_pay_date", "time_of_day", "currency")
 
-# How many payments' worth of weight the single traits get against the count of the whole pattern.
-_SMOOTHING = 1000
+_PATTERN = ("off_cycle", *TRAITS)
+
+# Fraud overpays. So of two equally rare amounts the larger scores more, by this much per doubling.
+_BITS_PER_DOUBLING = 2
 
 
 def _bands(value: Column, low: float, high: float, count: int) -> Column:
@@ -28,60 +36,88 @@ def _bands(value: Column, low: float, high: float, count: int) -> Column:
     return F.width_bucket(value, F.lit(low), F.lit(high), count)
 
 
-def with_traits(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each staged transaction, once, with its band of each trait. Null is a band too.
+def with_patterns(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each staged transaction, once, with its band of each trait and whether it is `off_cycle`.
 
     The bands are laid so that a normal value lies well inside one: a twelfth of the salary, no deductions
-    or 15 to 30%, and processing on the pay date.
+    or 15 to 30%, and processing on the pay date. From one band to the next, the amount doubles.
     """
+    country = F.max("country_code")
     people = employees.groupBy("employee_id").agg(
-        F.max("salary_usd").alias("salary_usd"), payout_currency(F.max("country_code")).alias("home_currency")
+        F.max("salary_usd").alias("salary_usd"),
+        F.when(country.isNotNull(), payout_currency(country)).alias("home_currency"),
+    )
+    calendar = periods.groupBy("period_id").agg(
+        F.min("pay_date").alias("pay_date"), (~is_regular_period()).alias("off_cycle")
     )
-    pay_dates = periods.groupBy("period_id").agg(F.min("pay_date").alias("pay_date"))
     with_people = lookup(transactions, people, ["employee_id"])
-    gross, is_home = F.col("gross_pay_usd"), F.col("currency_code") == F.col("home_currency")
+    gross = F.col("gross_pay_usd")
     doublings = F.log2(ratio(gross, "salary_usd") * PAYMENTS_PER_YEAR)
-    return lookup(with_people, pay_dates, ["period_id"], keyed_like=transactions).select(
+    return lookup(with_people, calendar, ["period_id"], keyed_like=transactions).select(
         *transactions.columns,
-        F.when(gross <= 0, -1).otherwise(_bands(doublings, -4.25, 4.25, 17)).alias("amount"),
-        _bands(ratio("deductions_usd", gross), -0.015, 0.545, 7).alias("deductions"),
+        holds(F.col("off_cycle")).alias("off_cycle"),
+        F.when(gross <= 0, -1).otherwise(_bands(doublings, -6.5, 6.5, 13)).alias("amount"),
+        _bands(ratio("deductions_usd", gross), -0.015, 0.945, 6).alias("deductions"),
         is_unbalanced().alias("balance"),
         _bands(F.asinh(days_between("pay_date", "processed_at")), -6.5, 6.5, 13).alias("days_from_pay_date"),
         _bands(F.hour("processed_at"), 0, 24, 4).alias("time_of_day"),
-        F.when(is_home, F.col("home_currency")).when(~is_home, "foreign").alias("currency"),
+        (F.col("currency_code") != F.col("home_currency")).alias("currency"),
+    )
+
+
+def _with_surprises(patterns: DataFrame) -> DataFrame:
+    """Add `surprises` to counted patterns: a struct of the bits that each trait and the combination add."""
+
+    def payments_alike_in(*traits: str) -> Column:
+        return F.sum("count").over(Window.partitionBy("off_cycle", *traits))
+
+    def surprise(trait: str) -> Column:
+        share = F.when(F.isnotnull(trait), F.col(f"shares.{trait}"))
+        commonest = F.max(F.struct(share.alias("share"), trait)).over(Window.partitionBy("off_cycle"))
+        bits = F.log2(commonest["share"] / share)
+        if trait == "amount":
+            bits += F.greatest(F.col(trait) - commonest[trait], F.lit(0)) * _BITS_PER_DOUBLING
+        return F.zeroifnull(bits).alias(trait)
+
+    shares = F.struct(*((payments_alike_in(trait) / payments_alike_in()).alias(trait) for trait in TRAITS))
+    expected = payments_alike_in() * math.prod(F.col(f"shares.{trait}") for trait in TRAITS)
+    combination = F.greatest(F.log2(expected / F.col("count")), F.lit(0.0)).alias("combination")
+    return (
+        patterns.repartition("off_cycle")
+        .withColumn("shares", shares)
+        .withColumn("surprises", F.struct(*map(surprise, TRAITS), combination))
     )
 
 
 def score_patterns(payments: DataFrame) -> DataFrame:
-    """Per pattern: `anomaly_score` in bits of surprise, the `anomaly_rank` of its payments, `main_reason`.
+    """Per pattern: its `anomaly_score`, the `anomaly_rank` of its payments, and the `main_reason`.
 
-    Every trait has a fixed number of bands. So the windows here see under 600,000 rows, one per pattern,
+    Every trait has a fixed number of bands. So the windows here see under 250,000 rows, one per pattern,
     however many payments there are.
     """
-    count = F.col("count")
-    everything = F.sum(count).over(Window.partitionBy())
-    in_band = {trait: F.sum(count).over(Window.partitionBy(trait)) for trait in TRAITS}
-    if_independent = F.exp(sum(F.log(payments_in_band / everything) for payments_in_band in in_band.values()))
-    chance = (count - 1 + _SMOOTHING * if_independent) / (everything - 1 + _SMOOTHING)
-    rarest = F.least(*(F.struct(in_band[name].alias("rows"), F.lit(name).alias("trait")) for name in TRAITS))
+    bits = {reason: F.col(f"surprises.{reason}") for reason in (*TRAITS, "combination")}
+    reasons = (F.struct(added.alias("bits"), F.lit(reason).alias("reason")) for reason, added in bits.items())
     unusual_first = Window.orderBy(F.desc("anomaly_score"))
     tied = unusual_first.rangeBetween(Window.currentRow, Window.currentRow)
     return (
-        payments.groupBy(*TRAITS)
-        .count()
-        .withColumns({"anomaly_score": F.log2(1 / chance), "main_reason": rarest["trait"]})
-        .withColumn("anomaly_rank", F.sum(count).over(unusual_first) - F.sum(count).over(tied) + 1)
-        .select(*TRAITS, "anomaly_score", "anomaly_rank", "main_reason")
+        _with_surprises(payments.groupBy(*_PATTERN).count())
+        .withColumn("anomaly_score", sum(bits.values()))
+        .select(
+            *_PATTERN,
+            "anomaly_score",
+            (F.sum("count").over(unusual_first) - F.sum("count").over(tied) + 1).alias("anomaly_rank"),
+            F.greatest(*reasons)["reason"].alias("main_reason"),
+        )
     )
 
 
 def rank_anomalies(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
-    """Every staged transaction with its score, its rank from 1 for the most unusual, and its rarest trait.
+    """Every staged transaction with its score, its rank from 1 for the most unusual, and what added most.
 
     Payments with the same score share a rank.
     """
-    payments = with_traits(transactions.drop(LOADED_AT), employees, periods)
-    return lookup(payments, materialize(score_patterns(payments)), TRAITS, null_safe=True).drop(*TRAITS)
+    payments = with_patterns(transactions.drop(LOADED_AT), employees, periods)
+    return lookup(payments, materialize(score_patterns(payments)), _PATTERN, null_safe=True).drop(*_PATTERN)
 
 
 def payment_anomaly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

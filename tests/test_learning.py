@@ -128,11 +128,12 @@ def test_failure_model_holds_up_on_later_payments(spark, medium_tables, warehous
 def test_stored_failure_model_has_learned_what_currency_cannot_tell(frames, warehouse):
     pick, employees = random.Random(0), frames.employees(employee())
 
+    def attempt(hour, risk):
+        status = "FAILED" if pick.random() < risk else "PROCESSED"
+        return payment(processed_at=f"2025-01-06T{hour:02d}:00:00", status=status)
+
     def history():
-        rows = [
-            payment(processed_at=f"2025-01-06T{hour}:00:00", status="FAILED" if pick.random() < risk else "PROCESSED")
-            for hour, risk in [("02", 0.5), ("12", 0.05)] * 1000
-        ]
+        rows = [attempt(hour, risk) for hour, risk in [(2, 0.5), (12, 0.05)] * 1000]
         return settled_payments(frames.transactions(*rows), employees)
 
     FailureModel.train(history()).save(warehouse)
@@ -153,7 +154,8 @@ def test_later_outcomes_do_not_reach_the_scores(spark, tmp_path, history):
 
 
 def test_planted_anomalies_rank_first(frames):
-    at_night, bonus = {"processed_at": "2024-02-04T03:00:00"}, {"gross_pay_usd": 2000.0, "net_pay_usd": 1800.0}
+    at_night = {"processed_at": "2024-02-04T03:00:00"}
+    bonus = {"gross_pay_usd": 2000.0, "net_pay_usd": 1800.0}
     usual = [payment("usual")] * 600 + [payment("night", **at_night)] * 50 + [payment("bonus", **bonus)] * 50
     planted = [
         payment("tenfold", gross_pay_usd=10000.0, deductions_usd=2000.0, net_pay_usd=8000.0),
@@ -168,6 +170,23 @@ def test_planted_anomalies_rank_first(frames):
     assert reasons == {"tenfold": "amount", "abroad": "currency", "months late": "days_from_pay_date"}
 
 
+def test_missing_values_and_bonus_runs_are_not_suspicious(frames):
+    bonus = {"gross_pay_usd": 4000.0, "deductions_usd": 800.0, "net_pay_usd": 3200.0}
+    transactions = frames.transactions(
+        *[payment("usual")] * 64,
+        payment("incomplete", gross_pay_usd=None, processed_at=None),
+        payment("bonus off cycle", period_id="OC1", **bonus),
+        payment("bonus in a regular run", **bonus),
+    )
+    calendar = frames.periods(period(), period(period_id="OC1"))
+    ranked = rank_anomalies(transactions, frames.employees(employee()), calendar)
+    one_in_64, two_doublings = 6.0, 4.0
+    assert_rows(
+        ranked.where("anomaly_score > 0").select("transaction_id", "anomaly_score"),
+        [("bonus in a regular run", one_in_64 + two_doublings)],
+    )
+
+
 def test_every_payment_is_ranked_once_by_its_score(spark, tables):
     ranked = payment_anomaly_ranking(spark, tables).select("anomaly_score", "anomaly_rank").toPandas()
     assert len(ranked) == StagedTables(spark, tables).transactions.count()
