@@ -7,7 +7,6 @@ from payloom.models.staging import StagedTables
 from payloom.operators.components import connected_components
 from payloom.operators.joins import lookup, union_all
 from payloom.operators.similarity import similar_texts
-from payloom.sources.scratch import materialize
 
 MAX_NAME_EDITS = 2
 
@@ -20,7 +19,7 @@ def find_similar_employees(employees: DataFrame, max_edits: int = MAX_NAME_EDITS
     Names are matched first and turned into ids afterwards, so copies of a name cost nothing to match.
     """
     named = employees.select(*_SAME_HIRING, F.lower("full_name").alias("name"), "employee_id")
-    people = materialize(named.dropna().distinct())
+    people = named.dropna().distinct()
     shared_names = (
         people.groupBy(*_SAME_HIRING, F.col("name").alias("text_a"))
         .count()

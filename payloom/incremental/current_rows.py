@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.columns import any_of
+from payloom.operators.joins import union_all
 from payloom.operators.latest import Precedence
 from payloom.operators.skew import broadcast_if_small
 from payloom.schemas import LOADED_AT
@@ -34,8 +35,9 @@ class CurrentRows:
     def __init__(self, state: JobState, name: str, precedence: Precedence):
         self._state = state
         self._settled, self._recent = f"{name}_settled", f"{name}_recent"
+        self._settled_through = f"{name}_settled_through"
         self._precedence = precedence
-        self._key = precedence.key
+        self._key, self._stamp = precedence.key, precedence.first[0]
 
     def exists(self) -> bool:
         return self._state.has(self._settled)
@@ -52,36 +54,42 @@ class CurrentRows:
         """Within a transaction: insert new keys, and update known ones where the new version wins."""
         state, winners = self._state, self._precedence.winners
         if not self.exists():
-            state.replace_bucketed(self._settled, winners(rows), self._key)
+            self._settle(winners(rows))
             return
         if state.size_bytes(self._recent) > FOLD_SHARE * state.size_bytes(self._settled):
-            self.fold()
-        contenders = rows.unionByName(self._settled_rivals(rows))
-        if state.has(self._recent):
-            contenders = contenders.unionByName(state.read(self._recent))
+            self._settle(self.read())
+        contenders = union_all([rows, *self._recent_rows(), *self._settled_rivals(rows)])
         state.replace(self._recent, winners(contenders))
 
-    def fold(self) -> None:
-        """Within a transaction: rewrite the table as one folder of settled rows."""
-        self._state.replace_bucketed(self._settled, self.read(), self._key)
-        self._state.forget(self._recent)
-
     def changes(self, rows: DataFrame, watched: Sequence[str]) -> DataFrame:
         """What merging `rows` would change in the `watched` columns: the key, `old` and `new` structs.
 
         `old` is null for a new key. Resends and outdated versions change nothing.
         """
+        stored = [self._state.read(self._settled), *self._recent_rows()]
+        old = union_all(self._with_keys_of(table, rows) for table in stored)
         return (
-            self._precedence.side_by_side(old=self._with_keys_of(self.read(), rows), new=rows)
+            self._precedence.side_by_side(old, rows)
             .withColumn("new", F.greatest("old", "new"))
             .where(F.isnull("old") | any_of(differences(watched).values()))
         )
 
-    def _settled_rivals(self, rows: DataFrame) -> DataFrame:
-        """The settled rows that might beat `rows`. For loads in order, file statistics skip them all."""
-        stamp = self._precedence.first[0]
-        as_new = self._state.read(self._settled).where(F.col(stamp) >= rows.agg(F.min(stamp)).scalar())
-        return self._with_keys_of(as_new, rows)
+    def _settle(self, rows: DataFrame) -> None:
+        """Make the rows the whole table, and note the newest stamp among them."""
+        state = self._state
+        state.replace_bucketed(self._settled, rows, self._key)
+        state.forget(self._recent)
+        (newest,) = state.read(self._settled).select(F.max(self._stamp).cast("string")).first()
+        state.progress[self._settled_through] = newest
+
+    def _recent_rows(self) -> list[DataFrame]:
+        return [self._state.read(self._recent)] if self._state.has(self._recent) else []
+
+    def _settled_rivals(self, rows: DataFrame) -> list[DataFrame]:
+        """The settled rows that might beat `rows`. Loads that come in order have none, and read none."""
+        newest = F.lit(self._state.progress[self._settled_through]).cast(rows.schema[self._stamp].dataType)
+        late = rows.where(F.col(self._stamp) <= newest)
+        return [] if late.isEmpty() else [self._with_keys_of(self._state.read(self._settled), late)]
 
     def _with_keys_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.join(broadcast_if_small(rows.select(self._key).distinct()), self._key, "left_semi")

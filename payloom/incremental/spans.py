@@ -22,7 +22,6 @@ class LoadSpan:
         return f"{self.start:%Y-%m-%d %H:%M} to {self.stop:%Y-%m-%d %H:%M}"
 
     def contains_row(self) -> Column:
-        """A range on the load stamp, which Parquet's statistics can answer for whole files."""
         stamp = F.col(LOADED_AT)
         return (stamp >= time_literal(self.start)) & (stamp < time_literal(self.stop))
 

@@ -30,7 +30,7 @@ def similar_texts(
 
     Returns the block columns, `text_a`, `text_b` and `distance`. Edits count code points.
     """
-    entries = _split(_whole_texts(rows, blocks, column, max_edits), blocks, max_edits)
+    entries = materialize(_split(_whole_texts(rows, blocks, column, max_edits), blocks, max_edits))
     settled = []
     for _ in range(1, _MAX_SPLITS):
         sizes = entries.where("is_anchor").groupBy("bucket").count()
@@ -38,8 +38,8 @@ def similar_texts(
         if count == 0:
             break
         settled.append(lookup(entries, too_full, ["bucket"], "left_anti"))
-        entries = materialize(lookup(entries, too_full, ["bucket"], "left_semi").distinct())
-        entries = _split(entries, blocks, max_edits)
+        unsettled = lookup(entries, too_full, ["bucket"], "left_semi").distinct()
+        entries = materialize(_split(unsettled, blocks, max_edits))
     return _compare(union_all([*settled, entries]), blocks, max_edits)
 
 
@@ -106,7 +106,7 @@ def _compare(entries: DataFrame, blocks: Sequence[str], max_edits: int) -> DataF
     visitors = entries.select("bucket", *blocks, "shorter", F.col("text").alias("text_b"))
     pair = [*blocks, "text_a", "text_b"]
     return (
-        visitors.join(anchors, ["bucket", *blocks])
+        lookup(visitors, anchors, ["bucket", *blocks], "inner")
         .where("shorter > 0 OR text_a < text_b")
         .repartition(shuffle_partitions(entries.sparkSession), *pair)
         .groupBy(*pair)

@@ -7,7 +7,7 @@ WITH picked AS (
                AS amount_texts
     FROM delivered_lines
     WHERE dataset = 'transactions'
-), judged AS (
+), screened AS (
     SELECT *, CASE
         WHEN NOT well_shaped THEN 'bad_shape'
         WHEN id_text IS NULL THEN 'no_key'
@@ -25,4 +25,4 @@ SELECT file_id, line_no, verdict,
        CASE WHEN verdict = 'ok' THEN id_text END AS transaction_id,
        CASE WHEN verdict = 'ok' THEN TRY_CAST(amount_texts[3] AS DECIMAL(12, 2)) END AS net_pay_usd,
        CASE WHEN verdict = 'ok' THEN TRY_CAST(time_text AS TIMESTAMP) END AS processed_at
-FROM judged
+FROM screened

@@ -44,7 +44,7 @@ def late_or_untimed(loaded: DataFrame) -> DataFrame:
 class ActivityJob(InboxJob):
     """Tallies payments per currency and slot, and stores a summary of all slots after each batch.
 
-    Lateness is judged against a row's own load stamp, not the progress of the stream, so it does not
+    Lateness is measured against a row's own load stamp, not the progress of the stream, so it does not
     depend on the order of arrival.
     """
 

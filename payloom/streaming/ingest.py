@@ -1,11 +1,14 @@
 """Jobs that append arriving transactions to a table: cleaned, without resends, or enriched."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payloom.models.enriched import enrich
 from payloom.models.staging import StagedTables, stage_transactions
-from payloom.schemas import LOADED_AT
+from payloom.schemas import TRANSACTIONS
 from payloom.sources.tables import read_table
 from payloom.streaming.inbox import InboxJob
 
@@ -20,21 +23,28 @@ class TransactionIngest(InboxJob):
         return self.read_appended("transactions", stage_transactions)
 
 
-def distinct_records(loaded: DataFrame) -> DataFrame:
-    """Each staged transaction record once, whichever loads it came in."""
-    return stage_transactions(loaded).drop(LOADED_AT).dropDuplicates()
-
-
 class ResendFilter(InboxJob):
-    """Appends a record the first time it is seen. A resend is recognised however late it comes."""
+    """Appends a record the first time it is seen. A resend is recognised however late it comes.
+
+    On a stream, `dropDuplicates` would shuffle every copy of a record to one task. An aggregation combines
+    the copies first, and a record is new as long as all its copies came in one batch.
+    """
 
     has_large_state = True
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"records": self.append_to("records", distinct_records(arrivals))}
+        # On a stream this is the time of the batch, which Spark logs and uses again if it repeats the batch.
+        sightings = stage_transactions(arrivals).withColumn("batch_time", F.current_timestamp())
+        new_records = (
+            sightings.groupBy(*TRANSACTIONS.columns)
+            .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+            .where("first_seen = last_seen")
+            .select(*TRANSACTIONS.columns)
+        )
+        return {"records": self.commit_batches(new_records, "update", partial(self.state.append, "records"))}
 
     def result(self) -> DataFrame:
-        return self.read_appended("records", distinct_records)
+        return self.committed().read("records")
 
 
 class Enrichment(InboxJob):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payloom.functions.codes import STATUSES
+from payloom.functions.columns import holds
 from payloom.functions.money import nan_to_null
-from payloom.incremental.spans import load_spans
 from payloom.models.staging import StagedTables
 from payloom.operators.joins import flag_known, union_all
 from payloom.schemas import LOADED_AT
@@ -25,6 +25,7 @@ def collect_evidence(loaded: DataFrame, employees: DataFrame) -> DataFrame:
     is_tested, status = F.isnotnull("transaction_id"), F.upper("status")
     return flag_known(loaded, employees, "employee_id", "known").select(
         LOADED_AT,
+        F.to_date(LOADED_AT).alias("load_date"),
         "transaction_id",
         F.when(is_tested & ~status.isin(*STATUSES), status).alias("bad_status"),
         (is_tested & F.isnull("employee_id")).alias("null_employee_rows"),
@@ -33,7 +34,7 @@ def collect_evidence(loaded: DataFrame, employees: DataFrame) -> DataFrame:
     )
 
 
-def judge_loads(evidence: DataFrame) -> DataFrame:
+def assess_loads(evidence: DataFrame) -> DataFrame:
     """One row per load with the failures of each test, and whether it passed them all."""
     per_id = evidence.groupBy(LOADED_AT, "transaction_id").agg(
         F.count("*").alias("copies"), *(F.count_if(test).alias(test) for test in _ROW_TESTS)
@@ -57,8 +58,8 @@ def judge_loads(evidence: DataFrame) -> DataFrame:
 class QualityMonitor(InboxJob):
     """Keeps a pass or fail record per load. A failing load is logged, and the stream goes on.
 
-    A load may be spread over batches, so the evidence is kept and the loads in a batch's stretch of
-    time are judged anew. File statistics on the load stamp skip the evidence of all others.
+    A load may be spread over batches, so the evidence is kept and the loads of a batch's days are tested
+    anew. The files of other days are skipped by their dates: Spark cannot skip by a time without a zone.
     """
 
     def __init__(self, spark: SparkSession, employees: DataFrame, **folders: str | None):
@@ -66,22 +67,22 @@ class QualityMonitor(InboxJob):
         self._employees = employees
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"verdicts": self.commit_batches(arrivals, "append", self._judge)}
+        return {"verdicts": self.commit_batches(arrivals, "append", self._assess)}
 
     def result(self) -> DataFrame:
         return self.committed().read("verdicts")
 
-    def _judge(self, batch: DataFrame) -> None:
+    def _assess(self, batch: DataFrame) -> None:
         state = self.state
         state.append("evidence", collect_evidence(batch, self._employees))
-        spans = load_spans(batch, 1)
-        is_touched = spans[0].contains_row() if spans else F.lit(False)
-        verdicts = judge_loads(state.read("evidence").where(is_touched))
+        first, last = batch.select(F.to_date(F.min(LOADED_AT)), F.to_date(F.max(LOADED_AT))).first()
+        verdicts = assess_loads(state.read("evidence").where(F.col("load_date").between(first, last)))
+        is_touched = holds(F.to_date(LOADED_AT).between(first, last))
         if state.has("verdicts"):
             verdicts = verdicts.unionByName(state.read("verdicts").where(~is_touched))
         state.replace("verdicts", verdicts)
         if failing := state.read("verdicts").where(is_touched & ~F.col("passed")).count():
-            log.warning("%d of the loads from %s fail their tests", failing, spans[0])
+            log.warning("%d of the loads from %s to %s fail their tests", failing, first, last)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

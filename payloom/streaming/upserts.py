@@ -65,7 +65,8 @@ class LiveCountryTotals(InboxJob):
 def stream_employee_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the daily employee loads into the table of current employees."""
     staged = StagedTables(spark, data_dir)
-    return EmployeeUpsert(spark, staged.employees, output_dir=output_dir).backfill(staged.raw("employee_loads"))
+    job = EmployeeUpsert(spark, staged.employees, output_dir=output_dir)
+    return job.backfill(staged.raw("employee_loads"))
 
 
 def stream_country_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from payloom.schemas import DATASETS, TABLE_SCHEMAS
 
 FULL_LOAD = datetime(2026, 8, 25, 2, 0)
 NAN = float("nan")
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -97,7 +98,7 @@ class MessyPayroll:
         self._random = random.Random(seed)
         self._pick = self._random.choice
         self._employee_ids = [f"E{number}" for number in range(1, 40)] + ["e1", "E1 ", "", "É9", "\U0001d508"]
-        self._period_ids = [f"PP{number:04d}" for number in range(9, 17)] + ["PP0024", "PP0033", "OC1", "pp0009"]
+        self._period_ids = [f"PP{number:04d}" for number in [*range(9, 17), 24, 33]] + ["OC1", "pp0009"]
 
     def tables(self) -> dict[str, list[dict]]:
         pick = self._pick
@@ -132,7 +133,9 @@ class MessyPayroll:
             country_code=pick(["US", "US", "us", "DE", "DE", "FR", "US ", "NA"]),
             department=pick(["Sales", "Sales", "sales", "HR", "HR", "", "R&D, Labs"]),
             hire_date=pick(["2023-05-01", "2023-05-01", "2024-09-26", "2024-09-27", "2025-01-01"]),
-            salary_usd=pick([12000.0, 12000.0, 12000.06, 12000.13, 9000.005, 30000.0, 77777.77, 0.0, -1.5, NAN]),
+            salary_usd=pick(
+                [12000.0, 12000.0, 12000.06, 12000.13, 9000.005, 30000.0, 77777.77, 0.0, -1.5, NAN]
+            ),
             is_active=pick([True, True, False]),
             created_at=pick(["2023-04-20T09:30:00", "2023-04-20 09:30:00.000123"]),
             _loaded_at=load_stamp(day),
@@ -165,7 +168,9 @@ class MessyPayroll:
         pick = self._pick
         row = payment(
             f"{pick('TTTTt')}{self._random.randrange(400 if day else 1500)}",
-            employee_id=pick(["E1", pick(self._employee_ids), pick([*self._employee_ids, "N1", "X1", "None"])]),
+            employee_id=pick(
+                ["E1", pick(self._employee_ids), pick([*self._employee_ids, "N1", "X1", "None"])]
+            ),
             period_id=pick([*self._period_ids, "PP9", "PP9999"]),
             gross_pay_usd=pick([1000.0] * 6 + [1000.01, 1000.015, 750.0, 6481.48, 0.0, -1000.125, NAN]),
             deductions_usd=pick([200.0] * 6 + [149.99, 149.98, 300.01, 300.02, 1.005]),
@@ -198,7 +203,7 @@ class MessyPayroll:
         lines = [csv_line(header, quoting)]
         lines += [self._line(dataset.name, header, quoting) for _ in range(pick([0, 1, 12, 25]))]
         line_end = pick(["\n", "\r\n"])
-        content = pick(["", "", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + line_end.join(lines) + pick(["", line_end])
+        content = pick(["", "", BYTE_ORDER_MARK]) + line_end.join(lines) + pick(["", line_end])
         return {
             "file_id": number,
             "delivery_id": self._random.randrange(12),

@@ -25,7 +25,8 @@ def tables(request) -> str:
 
 def successful_facts(data_dir, columns):
     with connect(data_dir) as connection:
-        return connection.sql(spec_sql("int_payroll_enriched")).filter("is_successful").project(columns).fetchall()
+        facts = connection.sql(spec_sql("int_payroll_enriched"))
+        return facts.filter("is_successful").project(columns).fetchall()
 
 
 def test_accrual_loses_no_cent(frames):
@@ -41,7 +42,10 @@ def test_accrual_loses_no_cent(frames):
 
 
 def test_bridge_leads_from_one_total_to_the_next(frames):
-    gross = {"PP0001": {"left": 1.0, "up": 10.0, "down": 100.0}, "PP0002": {"new": 2.0, "up": 30.0, "down": 60.0}}
+    gross = {
+        "PP0001": {"left": 1.0, "up": 10.0, "down": 100.0},
+        "PP0002": {"new": 2.0, "up": 30.0, "down": 60.0},
+    }
     transactions = [
         payment(employee_id=payee, period_id=period_id, gross_pay_usd=amount)
         for period_id, amounts in gross.items()
@@ -61,8 +65,9 @@ def test_cube_counts_an_employee_of_two_years_once(frames):
 
 
 def test_unpaid_months_take_up_their_place_in_a_trailing_span(frames):
+    in_march_and_april = [payment(employee_id="E2", period_id=key) for key in ("PP0003", "PP0005")]
     headcounts = trailing_headcounts(
-        frames.transactions(payment(), *(payment(employee_id="E2", period_id=key) for key in ("PP0003", "PP0005"))),
+        frames.transactions(payment(), *in_march_and_april),
         frames.employees(employee("E1"), employee("E2")),
         frames.periods(period(1), period(3), period(5)),
     )
@@ -105,8 +110,9 @@ def test_top_earners_share_is_of_the_whole_country(frames):
 def test_equal_salaries_share_a_rank(frames):
     salaries = {"A": 100.0, "B": 100.0, "C": 300.0, "D": 500.0}
     employees = frames.employees(*(employee(key, salary_usd=salary) for key, salary in salaries.items()))
+    positions = position_salaries(employees)
     assert_rows(
-        position_salaries(employees).select("employee_id", "salary_rank", "share_at_or_below", "ratio_to_median"),
+        positions.select("employee_id", "salary_rank", "share_at_or_below", "ratio_to_median"),
         [("A", 3, 0.5, 0.5), ("B", 3, 0.5, 0.5), ("C", 2, 0.75, 1.5), ("D", 1, 1.0, 2.5)],
     )
 
@@ -125,9 +131,10 @@ def test_frequent_payee_has_strictly_more_than_the_share(frames):
 
 
 def test_estimated_headcounts_are_close_at_every_grain(spark, tables):
+    facts = successful_facts(tables, "employee_id, country_code, period_year, period_month")
     paid = defaultdict(list)
-    for employee_id, *keys in successful_facts(tables, "employee_id, country_code, period_year, period_month"):
-        for kept, grain in enumerate(["all", "country", "year", "month"] if employee_id is not None else []):
+    for employee_id, *keys in (fact for fact in facts if fact[0] is not None):
+        for kept, grain in enumerate(["all", "country", "year", "month"]):
             paid[(grain, *keys[:kept], *[None] * (3 - kept))].append(employee_id)
     estimates = approx_headcount_rollup(spark, tables).collect()
     assert len(estimates) == len(paid)

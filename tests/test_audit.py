@@ -83,7 +83,8 @@ def test_conflicting_records_give_a_payment_the_benefit_of_the_doubt(frames):
 
 def test_overlapping_periods_count_a_payment_once(frames):
     calendar = frames.periods(period(2), period(2), period(2, period_id="OC1", period_start="2024-02-01"))
-    assert_rows(compare_booking_periods(frames.transactions(payment()), calendar), [("PP0001", "OC1", 1, 800)])
+    compared = compare_booking_periods(frames.transactions(payment()), calendar)
+    assert_rows(compared, [("PP0001", "OC1", 1, 800)])
 
 
 def test_outlier_lies_strictly_beyond_five_deviations(frames):

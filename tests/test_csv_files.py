@@ -50,7 +50,9 @@ def read_periods(spark, folder, *lines):
 
 @pytest.mark.usefixtures("either_reader")
 def test_export_reads_back_without_loss(spark, frames, tmp_path):
-    records = [employee(text, last_name=text, created_at=text, salary_usd=0.1 + 0.2) for text in AWKWARD_TEXTS]
+    records = [
+        employee(text, last_name=text, created_at=text, salary_usd=0.1 + 0.2) for text in AWKWARD_TEXTS
+    ]
     rows = frames.raw("employees", [*records, employee() | dict.fromkeys(EMPLOYEES.columns)])
     assert write_dataset(rows, str(tmp_path), EMPLOYEES) == len(records) + 1
     read_back = read_dataset(spark, str(tmp_path), EMPLOYEES, markers_are_null=False)

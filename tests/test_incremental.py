@@ -106,7 +106,8 @@ def test_summary_refresh_rewrites_only_the_months_it_affects(spark, frames, tmp_
     assert_rows(job.result().select("period_month", "department"), [(3, "Sales"), (4, None)])
     assert april in job.state.folders("payroll_summary")
 
-    job.catch_up(transactions=rebooked, employees=frames.employees(on_day(2, employee("E2", department="HR"))))
+    late_employee = frames.employees(on_day(2, employee("E2", department="HR")))
+    job.catch_up(transactions=rebooked, employees=late_employee)
     assert_rows(job.result().select("period_month", "department"), [(3, "Sales"), (4, "HR")])
 
 
@@ -130,7 +131,9 @@ def test_rebooked_payment_leaves_one_period_and_joins_another(frames):
 def test_transitions_run_from_load_to_load(frames):
     statuses = {0: "PENDING", 1: "PENDING", 4: "PENDING", 6: None}
     records = frames.transactions(*(on_day(day, payment(status=status)) for day, status in statuses.items()))
-    assert_rows(count_transitions(records), [("PENDING", "PENDING", 2, 1, 2.0, 3), ("PENDING", None, 1, 1, 2.0, 2)])
+    assert_rows(
+        count_transitions(records), [("PENDING", "PENDING", 2, 1, 2.0, 3), ("PENDING", None, 1, 1, 2.0, 2)]
+    )
 
 
 def test_movements_carry_headcount_from_month_to_month(frames):

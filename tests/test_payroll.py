@@ -43,7 +43,8 @@ def test_new_calendar_has_two_periods_in_some_months_and_none_in_others(frames):
 
 def test_calendar_goes_on_from_its_highest_number_and_latest_end(frames):
     calendar = frames.periods(period(1, period_id="PP9999"), period(2, period_id="OC77777"))
-    assert_rows(next_periods(calendar, 1).select("period_id", "period_start"), [("PP10000", date(2024, 3, 1))])
+    following = next_periods(calendar, count=1)
+    assert_rows(following.select("period_id", "period_start"), [("PP10000", date(2024, 3, 1))])
 
 
 def test_request_problems(frames):

@@ -33,7 +33,7 @@ def failures(models, checks=DECLARED_CHECKS):
     ("rows", "expected"),
     [
         ([employee("E2", country_code="de")], {}),
-        ([employee(email="b@payroll.example"), employee(email="c@payroll.example")], {"unique(employee_id)": 1}),
+        ([employee(email=f"{box}@payroll.example") for box in "bc"], {"unique(employee_id)": 1}),
         ([employee("E2", email="e1@PAYROLL.example")], {"unique(email)": 1}),
         ([employee("E2", email=None), employee("E3", email=None)], {"not_null(email)": 2}),
         ([employee("E2", country_code=None)], {"not_null(country_code)": 1}),

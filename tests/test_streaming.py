@@ -107,7 +107,8 @@ def test_late_and_untimed_rows_are_set_aside(spark, tmp_path):
         payment("too late", processed_at=(limit - datetime.resolution).isoformat()),
         payment("no time", processed_at=None),
     )
-    assert_rows(job.set_aside().select("transaction_id", "reason"), [("too late", "late"), ("no time", "untimed")])
+    set_aside = job.set_aside().select("transaction_id", "reason")
+    assert_rows(set_aside, [("too late", "late"), ("no time", "untimed")])
     assert_rows(
         job.result().select("window_start", "transaction_count"),
         [(limit - timedelta(hours=hours), 1) for hours in range(6)],
