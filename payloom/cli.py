@@ -110,12 +110,15 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a streaming job on an inbox, going on from its last checkpoint."""
-    job, needed = _STREAMS[options.job]
-    if needed and not options.tables:
-        raise ValueError(f"{options.job} needs --tables for its {' and '.join(needed)}")
-    fixed = [getattr(StagedTables(spark, options.tables), table) for table in needed]
-    output_dir = f"{options.warehouse}/streams/{options.job}"
-    job(spark, *fixed, output_dir=output_dir, inbox=options.inbox).run(options.every, options.files_per_batch)
+    job_type, needed = _STREAMS[options.job]
+    if (needed or options.backfill) and not options.tables:
+        raise ValueError(f"{options.job} needs --tables for its {' and '.join(needed) or 'backfill'}")
+    staged = StagedTables(spark, options.tables)
+    fixed = [getattr(staged, table) for table in needed]
+    job = job_type(spark, *fixed, f"{options.warehouse}/streams/{options.job}", options.inbox)
+    if options.backfill:
+        job.backfill(staged.raw(job.dataset.loads_table), options.backfill)
+    job.run(options.every, options.files_per_batch)
     return True
 
 
@@ -129,8 +132,8 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> bool:
 
 def _list_queries() -> None:
     width = max(map(len, QUERIES))
-    for name, query in QUERIES.items():
-        print(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in QUERIES.items()}
+    print("\n".join(f"{name:{width}}  {purpose}" for name, purpose in purposes.items()))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -170,6 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--tables", help=_FOLDERS["tables"])
     stream.add_argument("--every", help="keep running and look for files this often, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
+    stream.add_argument(
+        "--backfill", type=int, metavar="N", help="first add the archived daily loads, in N instalments"
+    )
     return parser
 
 

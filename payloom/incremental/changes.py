@@ -9,6 +9,7 @@ from payloom.functions.money import total_or_zero
 from payloom.functions.times import days_between
 from payloom.incremental.current_rows import LATEST_EMPLOYEE, LATEST_TRANSACTION, differences
 from payloom.models.staging import StagedTables
+from payloom.operators.skew import in_one_shuffle
 from payloom.schemas import LOADED_AT
 
 LATE_AFTER_DAYS = 7
@@ -109,11 +110,8 @@ def audit_loads(full_load: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def count_transitions(records: DataFrame) -> DataFrame:
-    """How often, and how fast, transactions go from one status to another between consecutive loads.
-
-    The window sees one row per load, however often the source repeats a transaction.
-    """
+def _transitions(records: DataFrame) -> DataFrame:
+    """Each step of a transaction from one load to its next. The window sees one row per load."""
     by_load = Window.partitionBy("transaction_id").orderBy(LOADED_AT)
     return (
         records.groupBy("transaction_id", LOADED_AT)
@@ -125,6 +123,13 @@ def count_transitions(records: DataFrame) -> DataFrame:
             }
         )
         .where("days IS NOT NULL")
+    )
+
+
+def count_transitions(records: DataFrame) -> DataFrame:
+    """How often, and how fast, transactions go from one status to another between consecutive loads."""
+    return (
+        in_one_shuffle(records, "transaction_id", _transitions)
         .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("transition_count"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from payloom.models.staging import StagedTables
 from payloom.operators.joins import lookup
+from payloom.sources.scratch import materialize_counted
 
 # More pairs than this are free text, not categories, and no model of one effect each makes sense.
 MAX_CELLS = 5_000_000
@@ -22,21 +23,19 @@ _TOLERANCE = 1e-13
 def fit_salaries(staff: DataFrame) -> tuple[DataFrame, float]:
     """The model: an `intercept` per country and department, and the slope per day of hire date."""
     hire_day, log_salary = F.unix_date("hire_date"), F.log("salary_usd")
-    cells = (
-        staff.groupBy(*_CATEGORIES)
-        .agg(
+    stored, count = materialize_counted(
+        staff.groupBy(*_CATEGORIES).agg(
             F.count("*").alias("n"),
             F.avg(hire_day).alias("x"),
             F.avg(log_salary).alias("y"),
             F.regr_sxx(log_salary, hire_day).alias("xx"),
             F.regr_sxy(log_salary, hire_day).alias("xy"),
         )
-        .limit(MAX_CELLS + 1)
-        .toArrow()
     )
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"More than {MAX_CELLS} combinations of country and department")
-    intercepts, slope = _solve(cells) if len(cells) else (np.zeros(0), 0.0)
+    if count > MAX_CELLS:
+        raise ValueError(f"{count} combinations of country and department are too many to be categories")
+    cells = stored.toArrow()
+    intercepts, slope = _solve(cells) if count else (np.zeros(0), 0.0)
     model = cells.select(_CATEGORIES).append_column("intercept", pa.array(intercepts))
     return staff.sparkSession.createDataFrame(model), slope
 

@@ -79,3 +79,16 @@ def split_hot_keys(
     if is_hot is None:
         return ordinary(rows)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def in_one_shuffle(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Do `work` whose groupings, windows and joins all include `key`, shuffling most rows only once.
+
+    Spark would shuffle anew for each coarser grouping, and combining before a shuffle gains nothing where
+    a task sees each key about once. So the ordinary keys of a large table are partitioned beforehand. Hot
+    keys keep Spark's own plan, in which they shrink step by step. Telling the two apart takes further
+    scans, so this pays only where it saves shuffling nearly all rows again.
+    """
+    if is_small(rows):
+        return work(rows)
+    return split_hot_keys(rows, [key], ordinary=lambda part: work(part.repartition(key)), hot=work)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payloom.functions.money import TOTAL, total, total_or_zero
 from payloom.models.staging import StagedTables, successful
 from payloom.operators.joins import lookup
-from payloom.operators.skew import broadcast_if_small
+from payloom.operators.skew import broadcast_if_small, in_one_shuffle
 from payloom.schemas import AMOUNT_COLUMNS
 from payloom.sources.warehouse import Warehouse
 
@@ -39,12 +39,16 @@ def year_to_date(transactions: DataFrame, periods: DataFrame) -> DataFrame:
         .select("period_id", "earliest.*")
     )
     so_far = Window.partitionBy("employee_id", "period_year").orderBy("period_month")
-    return (
-        _counted_once(transactions, months)
-        .groupBy("employee_id", "period_year", "period_month")
-        .agg(*_figures())
-        .withColumns({f"ytd_{figure}": F.sum(figure).over(so_far).cast(TOTAL) for figure in _FIGURES})
-    )
+
+    def accumulate(payments: DataFrame) -> DataFrame:
+        return (
+            _counted_once(payments, months)
+            .groupBy("employee_id", "period_year", "period_month")
+            .agg(*_figures())
+            .withColumns({f"ytd_{figure}": F.sum(figure).over(so_far).cast(TOTAL) for figure in _FIGURES})
+        )
+
+    return in_one_shuffle(transactions, "employee_id", accumulate)
 
 
 def yearly_statements(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
@@ -52,16 +56,20 @@ def yearly_statements(transactions: DataFrame, employees: DataFrame, periods: Da
     years = periods.groupBy("period_id").agg(F.min("period_year").alias("period_year")).dropna()
     names = employees.groupBy("employee_id").agg(F.min("full_name").alias("full_name"))
     lines = F.sort_array(F.collect_list(F.struct("period_id", "payment_count", "net_usd")))
-    return (
-        _counted_once(transactions, years)
-        .groupBy("employee_id", "period_year", "period_id")
-        .agg(F.count("*").alias("payment_count"), *_figures())
-        .repartition("employee_id")
-        .groupBy("employee_id", "period_year")
-        .agg(*(total(figure).alias(figure) for figure in _FIGURES), lines.alias("period_lines"))
-        .join(broadcast_if_small(names), "employee_id")
-        .select("employee_id", "period_year", "full_name", *_FIGURES, "period_lines")
-    )
+
+    def draw_up(payments: DataFrame) -> DataFrame:
+        return (
+            _counted_once(payments, years)
+            .groupBy("employee_id", "period_year", "period_id")
+            .agg(F.count("*").alias("payment_count"), *_figures())
+            .repartition("employee_id")
+            .groupBy("employee_id", "period_year")
+            .agg(*(total(figure).alias(figure) for figure in _FIGURES), lines.alias("period_lines"))
+            .join(broadcast_if_small(names), "employee_id")
+            .select("employee_id", "period_year", "full_name", *_FIGURES, "period_lines")
+        )
+
+    return in_one_shuffle(transactions, "employee_id", draw_up)
 
 
 def employee_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,12 @@ def to_ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A delivered dataset. `name` names its files, and `table` the Parquet table of its full load."""
+    """A delivered dataset, by the name of its files and the Parquet tables of its full and daily loads."""
 
     name: str
     table: str
     columns: Mapping[str, str]
+    loads_table: str | None = None
 
     @property
     def loaded_schema(self) -> str:
@@ -45,6 +46,7 @@ EMPLOYEES = Dataset(
         "is_active": "boolean",
         "created_at": "string",
     },
+    loads_table="employee_loads",
 )
 
 PAY_PERIODS = Dataset(
@@ -74,14 +76,14 @@ TRANSACTIONS = Dataset(
         "status": "string",
         "processed_at": "string",
     },
+    loads_table="transaction_loads",
 )
 
 DATASETS = (EMPLOYEES, PAY_PERIODS, TRANSACTIONS)
 
 TABLE_SCHEMAS = {
     **{dataset.table: dataset.loaded_schema for dataset in DATASETS},
-    "employee_loads": EMPLOYEES.loaded_schema,
-    "transaction_loads": TRANSACTIONS.loaded_schema,
+    **{dataset.loads_table: dataset.loaded_schema for dataset in DATASETS if dataset.loads_table},
     "pay_requests": "request_no bigint, employee_id string, period_id string, deduction_rate double",
     "inbound_files": "file_id bigint, delivery_id bigint, dataset string, content string",
 }

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from payloom.functions.casts import strict_cast
 from payloom.functions.csv_text import line_fields, null_if_missing
 from payloom.schemas import Dataset
+from payloom.sources.filesystem import Location
 from payloom.sources.scratch import counting
 
 _DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
 _IRREGULAR_LINE = "_irregular_line"
 
-# Little is gained by splitting a file up to this size between tasks.
-LARGE_FILE_BYTES = 256 * 1024 * 1024
+# A small file is never worth splitting between tasks, and a large one always is.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+LARGE_FILE_BYTES = 1024 * 1024 * 1024
 
 
 def dataset_path(folder: str, dataset: Dataset) -> str:
@@ -63,9 +65,15 @@ def _read_fields(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
 
 
 def _should_split(spark: SparkSession, path: str) -> bool:
-    """Large files are split at line ends, unless a quoted field runs over one."""
+    """Split files at line ends if one would hold up the rest, unless a quoted field runs over a line end.
+
+    Looking for such a field takes a pass over the text, which a dataset in many even files is spared.
+    """
+    size = Location(spark, path).usage().size_bytes
+    per_core = size // spark.sparkContext.defaultParallelism
+    limit = min(max(2 * per_core, SMALL_FILE_BYTES), LARGE_FILE_BYTES)
     lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES).isEmpty():
+    if size <= limit or lines.where(F.col("_metadata.file_size") > limit).isEmpty():
         return False
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return lines.where(quotes % 2 == 1).isEmpty()

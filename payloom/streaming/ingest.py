@@ -53,8 +53,15 @@ class Enrichment(InboxJob):
     The join is planned per batch, so that it can broadcast or salt as the sizes of that batch demand.
     """
 
-    def __init__(self, spark: SparkSession, employees: DataFrame, periods: DataFrame, **folders: str | None):
-        super().__init__(spark, **folders)
+    def __init__(
+        self,
+        spark: SparkSession,
+        employees: DataFrame,
+        periods: DataFrame,
+        output_dir: str | None = None,
+        inbox: str | None = None,
+    ):
+        super().__init__(spark, output_dir, inbox)
         self._employees, self._periods = employees, periods
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:

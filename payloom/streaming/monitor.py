@@ -62,8 +62,14 @@ class QualityMonitor(InboxJob):
     anew. The files of other days are skipped by their dates: Spark cannot skip by a time without a zone.
     """
 
-    def __init__(self, spark: SparkSession, employees: DataFrame, **folders: str | None):
-        super().__init__(spark, **folders)
+    def __init__(
+        self,
+        spark: SparkSession,
+        employees: DataFrame,
+        output_dir: str | None = None,
+        inbox: str | None = None,
+    ):
+        super().__init__(spark, output_dir, inbox)
         self._employees = employees
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:

@@ -20,8 +20,14 @@ class EmployeeUpsert(InboxJob):
 
     dataset = EMPLOYEES
 
-    def __init__(self, spark: SparkSession, employees: DataFrame, **folders: str | None):
-        super().__init__(spark, **folders)
+    def __init__(
+        self,
+        spark: SparkSession,
+        employees: DataFrame,
+        output_dir: str | None = None,
+        inbox: str | None = None,
+    ):
+        super().__init__(spark, output_dir, inbox)
         if not self._table(self.state).exists():
             with self.state.transaction():
                 self._table(self.state).merge(employees)
@@ -44,8 +50,15 @@ class LiveCountryTotals(InboxJob):
     A batch recomputes only the years in which it changes a successful payment.
     """
 
-    def __init__(self, spark: SparkSession, employees: DataFrame, periods: DataFrame, **folders: str | None):
-        super().__init__(spark, **folders)
+    def __init__(
+        self,
+        spark: SparkSession,
+        employees: DataFrame,
+        periods: DataFrame,
+        output_dir: str | None = None,
+        inbox: str | None = None,
+    ):
+        super().__init__(spark, output_dir, inbox)
         self._employees, self._periods = employees, periods
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:

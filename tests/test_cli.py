@@ -50,3 +50,11 @@ def test_stream_takes_each_file_once(spark, frames, tmp_path):
     assert main(["stream", "ingest", *folders]) == 0
     assert main(["stream", "ingest", *folders]) == 0
     assert spark.read.parquet(str(tmp_path / "streams/ingest/transactions")).count() == 1
+
+
+def test_stream_can_start_from_the_archived_loads(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", transaction_loads=[payment("T1"), payment("T2")])
+    command = ["stream", "ingest", "--inbox", str(tmp_path / "inbox"), "--warehouse", str(tmp_path)]
+    assert main([*command, "--backfill", "2"]) == 1
+    assert main([*command, "--backfill", "2", "--tables", tables]) == 0
+    assert spark.read.parquet(str(tmp_path / "streams/ingest/transactions")).count() == 2

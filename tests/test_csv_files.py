@@ -11,7 +11,7 @@ from payloom.sources import csv_files
 from payloom.sources.csv_files import read_dataset, write_dataset
 from payloom.sources.input_gate import IncompleteInputError, require_complete_input
 from tests.comparison import assert_rows
-from tests.sample_data import clean_payroll, employee, write_csv_datasets
+from tests.sample_data import BYTE_ORDER_MARK, clean_payroll, employee, write_csv_datasets
 
 PERIOD_HEADER = ",".join(PAY_PERIODS.columns)
 
@@ -26,15 +26,12 @@ AWKWARD_TEXTS = [
     " padded ",
     " ",
     "\t",
-    "two\nlines",
-    "two\r\nlines",
-    "two\rlines",
-    "\n",
     "#first",
     "NA",
     "タタフ\U0001d508",
     "long" * 5000,
 ]
+LINE_BREAKS = ["two\nlines", "two\r\nlines", "two\rlines", "\n"]
 
 
 @pytest.fixture(params=["whole files", "split files"])
@@ -49,10 +46,9 @@ def read_periods(spark, folder, *lines):
 
 
 @pytest.mark.usefixtures("either_reader")
-def test_export_reads_back_without_loss(spark, frames, tmp_path):
-    records = [
-        employee(text, last_name=text, created_at=text, salary_usd=0.1 + 0.2) for text in AWKWARD_TEXTS
-    ]
+@pytest.mark.parametrize("texts", [AWKWARD_TEXTS, AWKWARD_TEXTS + LINE_BREAKS], ids=["one line", "several"])
+def test_export_reads_back_without_loss(spark, frames, tmp_path, texts):
+    records = [employee(text, last_name=text, created_at=text, salary_usd=0.1 + 0.2) for text in texts]
     rows = frames.raw("employees", [*records, employee() | dict.fromkeys(EMPLOYEES.columns)])
     assert write_dataset(rows, str(tmp_path), EMPLOYEES) == len(records) + 1
     read_back = read_dataset(spark, str(tmp_path), EMPLOYEES, markers_are_null=False)
@@ -60,13 +56,14 @@ def test_export_reads_back_without_loss(spark, frames, tmp_path):
 
 
 def test_export_is_standard_csv_and_replaces_the_one_before(frames, tmp_path):
+    texts = AWKWARD_TEXTS + LINE_BREAKS
     write_dataset(frames.raw("employees", [employee("earlier")]), str(tmp_path), EMPLOYEES)
-    write_dataset(frames.raw("employees", list(map(employee, AWKWARD_TEXTS))), str(tmp_path), EMPLOYEES)
+    write_dataset(frames.raw("employees", list(map(employee, texts))), str(tmp_path), EMPLOYEES)
     ids = []
     for part in (tmp_path / "employees.csv").glob("part-*"):
         with part.open(newline="", encoding="utf-8") as lines:
             ids += [record["employee_id"] for record in csv.DictReader(lines)]
-    assert sorted(ids) == sorted(AWKWARD_TEXTS)
+    assert sorted(ids) == sorted(texts)
 
 
 @pytest.mark.usefixtures("either_reader")
@@ -93,6 +90,12 @@ def test_bad_line_fails_the_load(spark, tmp_path, line, complaint):
         read_periods(spark, tmp_path, PERIOD_HEADER, line).collect()
 
 
+@pytest.mark.usefixtures("either_reader")
+def test_byte_order_mark_and_windows_line_ends_are_no_data(spark, tmp_path):
+    loaded = read_periods(spark, tmp_path, f"{BYTE_ORDER_MARK}{PERIOD_HEADER}\r", "\r", "PP1,,,,2024,1\r", "")
+    assert_rows(loaded, [("PP1", None, None, None, 2024, 1)])
+
+
 def test_whole_numbers_may_be_written_with_a_point(spark, tmp_path):
     loaded = read_periods(spark, tmp_path, PERIOD_HEADER, "PP1,,,,2024.0,1.0")
     assert_rows(loaded, [("PP1", None, None, None, 2024, 1)])

@@ -110,6 +110,31 @@ def test_employees_lie_nearest_to_their_own_segment(spark, medium_tables):
     assert_five_settled_segments(employee_pay_segments(spark, medium_tables))
 
 
+def test_planted_kinds_of_employee_get_a_segment_each(frames):
+    pick = random.Random(0)
+    kinds = [(1000, 0.1, 0), (9000, 0.1, 0), (1000, 0.5, 0), (1000, 0.1, 3), (9000, 0.5, 3)]
+    payments = [
+        payment(
+            employee_id=f"{kind}-{member}",
+            gross_pay_usd=gross + pick.random(),
+            deductions_usd=gross * rate,
+            status="failed" if attempt < failures else None,
+        )
+        for kind, (gross, rate, failures) in enumerate(kinds)
+        for member in range(12)
+        for attempt in range(4)
+    ]
+    unusable = [payment(employee_id=None), payment(gross_pay_usd=0.0), payment(deductions_usd=None)]
+    segmented = segment_employees(frames.transactions(*payments, *unusable))
+    assert_five_settled_segments(segmented)
+    profiles = segmented.collect()
+    assert len(profiles) == 60
+    assert len({(row.employee_id[0], row.segment) for row in profiles}) == 5
+    for employee_id, *measures, _ in profiles:
+        gross, rate, failures = kinds[int(employee_id[0])]
+        assert measures == pytest.approx([gross, rate, failures / 4], rel=0.001)
+
+
 def test_far_outliers_leave_no_segment_empty(frames):
     amounts = [1000 + number / 100 for number in range(60)] + [1e4, 1e6, 1e9]
     payments = [payment(employee_id=str(gross), gross_pay_usd=gross, deductions_usd=0.0) for gross in amounts]
