@@ -26,7 +26,7 @@ WITH cells (table_name, column_name, cell) AS (
 SELECT table_name, column_name,
        CAST(sum(copies) AS BIGINT) AS row_count,
        CAST(coalesce(sum(copies) FILTER (cell IS NULL), 0) AS BIGINT) AS null_count,
-       count(cell) AS distinct_count,
+       count(DISTINCT CASE WHEN number = 0 THEN 'either zero' ELSE cell END) AS distinct_count,
        min(number) AS min_number,
        max(number) AS max_number,
        CAST(max(length(word)) AS INTEGER) AS max_length,

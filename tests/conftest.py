@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from payloom.session import settings
 from payloom.sources.warehouse import Warehouse
 from tests.frames import Frames
-from tests.sample_data import MessyPayroll, write_tables
+from tests.sample_data import MessyPayroll, extreme_payroll, write_tables
 from tests.sessions import AS_IF_HUGE, LENIENT, local_session
 
 
@@ -37,6 +37,11 @@ def messy_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **MessyPayroll(seed=1).tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_payroll(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

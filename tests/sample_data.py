@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from payloom.schemas import DATASETS, TABLE_SCHEMAS
+from payloom.schemas import AMOUNT_COLUMNS, DATASETS, TABLE_SCHEMAS
 
 FULL_LOAD = datetime(2026, 8, 25, 2, 0)
 NAN = float("nan")
@@ -231,6 +231,37 @@ class MessyPayroll:
         return pick([line] * 15 + ["", short, *damaged])
 
 
+def extreme_payroll(seed: int) -> dict[str, list[dict]]:
+    """Messy tables in which some values lie at the limits of their types, or could upset files and paths."""
+    largest = 9999999999.99
+    texts = [" ", "\t", "a,b", 'q"', "'", "\\", "a/b=c%20", "__HIVE_DEFAULT_PARTITION__", "x" * 999, "\uffee"]
+    dates = ["0001-01-01", "1582-10-10", "9999-12-31"]
+    times = ["0001-01-01T07:00:00", "1969-12-31T23:59:59.999999", "9999-12-30 23:59:59.9"]
+    extremes = {
+        **dict.fromkeys(["transaction_id", "employee_id", "period_id", "first_name", "email"], texts),
+        **dict.fromkeys(["country_code", "department", "currency_code", "status"], texts),
+        **dict.fromkeys([*AMOUNT_COLUMNS, "salary_usd"], [largest, -largest, -0.0, 1e-300, 0.005]),
+        **dict.fromkeys(["hire_date", "pay_date"], dates),
+        **dict.fromkeys(["created_at", "processed_at"], times),
+        **dict.fromkeys(["period_year", "period_month"], [0, -1, 13, 2**31 - 1, -(2**31)]),
+        "deduction_rate": [0.0, 1.0, 0.99995, NAN],
+        "_loaded_at": [datetime(1969, 12, 31, 23, 59), datetime(2030, 1, 1), FULL_LOAD + datetime.resolution],
+    }
+    chance, tables = random.Random(seed), MessyPayroll(seed).tables()
+    tables["pay_periods"] += [
+        *(period(3, period_id=text) for text in texts),
+        period(period_id="PP9999", period_start="1900-01-31", period_end="2100-02-28"),
+        period(period_id="PP" + "9" * 25),
+    ]
+    tables["pay_requests"].append(pay_request(2**63 - 1))
+
+    def stretched(row: dict) -> dict:
+        columns = [name for name in row if name in extremes and chance.random() < 0.07]
+        return row | {name: chance.choice(extremes[name]) for name in columns}
+
+    return {name: list(map(stretched, rows)) for name, rows in tables.items()}
+
+
 def csv_line(fields: Sequence, quoting: int = csv.QUOTE_MINIMAL) -> str:
     buffer = io.StringIO()
     csv.writer(buffer, quoting=quoting).writerow(fields)
