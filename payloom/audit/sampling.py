@@ -19,14 +19,14 @@ def draw_audit_sample(transactions: DataFrame, interval_usd: int = DEFAULT_INTER
     amounts = (
         successful(transactions)
         .where("net_pay_usd > 0")
-        .groupBy("transaction_id")
+        .withColumn("slice", text_slices(transactions, "transaction_id"))
+        .groupBy("slice", "transaction_id")
         .agg(total("net_pay_usd").alias("amount_usd"))
     )
     after, before = F.col("running"), F.col("running") - F.col("amount_usd")
     hits = whole_quotient(after, interval_usd) - whole_quotient(before, interval_usd)
-    slices = text_slices(transactions, "transaction_id")
     return (
-        running_total(amounts, [], "transaction_id", slices, "amount_usd")
+        running_total(amounts, [], "transaction_id", F.col("slice"), "amount_usd")
         .select("transaction_id", "amount_usd", after.cast(TOTAL).alias("running_usd"), hits.alias("hits"))
         .where("hits > 0")
     )

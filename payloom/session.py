@@ -10,16 +10,22 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# The settings of a session that the library starts itself. No result depends on them.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.ui.enabled": "false",
+    # Jobs that run in batches or passes use the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column costs several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(name: str = "payloom") -> SparkSession:
     """The running session, or a new one. Master, memory and partitions come from `spark-submit`."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

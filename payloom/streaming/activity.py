@@ -6,6 +6,7 @@ Windows and runs are put together from those rows, so the busiest currency is no
 
 from abc import abstractmethod
 from datetime import timedelta
+from math import isqrt
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from payloom.functions.money import total, total_or_zero
 from payloom.functions.times import interval
 from payloom.models.staging import stage_transactions
 from payloom.schemas import LOADED_AT
+from payloom.session import shuffle_partitions
 from payloom.sources.tables import read_table
 from payloom.streaming.inbox import InboxJob
 
@@ -54,6 +56,10 @@ class ActivityJob(InboxJob):
     def summarise(self, slots: DataFrame) -> DataFrame:
         """The job's result from the tallies of all slots."""
 
+    def state_settings(self) -> dict[str, str]:
+        """Every partition of the state costs files in each batch, and the tallies need only a few."""
+        return {"spark.sql.shuffle.partitions": str(isqrt(shuffle_partitions(self.spark)))}
+
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         slots = (
             stage_transactions(arrivals)

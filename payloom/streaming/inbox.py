@@ -16,9 +16,7 @@ from payloom.sources.job_state import JobState
 from payloom.sources.scratch import materialize
 
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-
-# For state with an entry per transaction: kept off the heap, and checkpointed as changes only.
-_LARGE_STATE_SETTINGS = {
+_ROCKSDB_SETTINGS = {
     _PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
@@ -35,7 +33,6 @@ class InboxJob(ABC):
     """
 
     dataset: ClassVar[Dataset] = TRANSACTIONS
-    has_large_state: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, inbox: str | None = None):
         self.spark = spark
@@ -50,6 +47,10 @@ class InboxJob(ABC):
     def result(self) -> DataFrame:
         """The stored table that the job maintains, as of its last finished batch."""
 
+    def state_settings(self) -> dict[str, str]:
+        """Session settings that suit the job's state. They apply to its own queries only."""
+        return {}
+
     def path(self, name: str) -> str:
         return f"{self.state.folder}/{name}"
 
@@ -60,8 +61,7 @@ class InboxJob(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        needs_provider = self.has_large_state and self.spark.conf.get(_PROVIDER_SETTING, None) is None
-        with settings(self.spark, _LARGE_STATE_SETTINGS if needs_provider else {}):
+        with settings(self.spark, self.state_settings()):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=self.path(f"checkpoints/{name}"))
                 for name, writer in self.writers(reader.parquet(self.inbox)).items()
@@ -121,3 +121,11 @@ class InboxJob(ABC):
     def committed(self) -> JobState:
         """The state as last committed, for reading while a batch may be under way."""
         return JobState(self.spark, self.state.folder)
+
+
+class LargeStateJob(InboxJob):
+    """A job with state per transaction, which is kept off the heap and checkpointed as changes only."""
+
+    def state_settings(self) -> dict[str, str]:
+        has_own_provider = self.spark.conf.get(_PROVIDER_SETTING, None) is not None
+        return {} if has_own_provider else _ROCKSDB_SETTINGS

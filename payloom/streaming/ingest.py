@@ -10,7 +10,7 @@ from payloom.models.enriched import enrich
 from payloom.models.staging import StagedTables, stage_transactions
 from payloom.schemas import TRANSACTIONS
 from payloom.sources.tables import read_table
-from payloom.streaming.inbox import InboxJob
+from payloom.streaming.inbox import InboxJob, LargeStateJob
 
 
 class TransactionIngest(InboxJob):
@@ -23,15 +23,13 @@ class TransactionIngest(InboxJob):
         return self.read_appended("transactions", stage_transactions)
 
 
-class ResendFilter(InboxJob):
+class ResendFilter(LargeStateJob):
     """Appends a record the first time it is seen. A resend is recognised however late it comes.
 
     On a stream, `dropDuplicates` would shuffle every copy of a record to one task. An aggregation combines
     the copies first, and a record is new as long as all its copies came in one batch.
     """
 
-    has_large_state = True
-
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         # On a stream this is the time of the batch, which Spark logs and uses again if it repeats the batch.
         sightings = stage_transactions(arrivals).withColumn("batch_time", F.current_timestamp())

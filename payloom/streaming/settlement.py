@@ -14,7 +14,7 @@ from payloom.operators.latest import Precedence
 from payloom.schemas import LOADED_AT
 from payloom.sources.job_state import JobState
 from payloom.sources.tables import read_table
-from payloom.streaming.inbox import InboxJob
+from payloom.streaming.inbox import LargeStateJob
 
 TIME_TO_SETTLE = timedelta(hours=168)
 
@@ -29,7 +29,7 @@ def _is_in_time(settlement: Column) -> Column:
     return (settlement["settled_at"] > F.col("pending_since")) & (settlement["settled_at"] <= _deadline())
 
 
-class PendingSettlement(InboxJob):
+class PendingSettlement(LargeStateJob):
     """Keeps one row per payment that was ever pending, with how and when it was settled.
 
     Spark's state has, per transaction, when it was first pending and in which loads it was settled: at
@@ -37,8 +37,6 @@ class PendingSettlement(InboxJob):
     payments turn overdue as the latest load stamp moves on, without their rows being rewritten.
     """
 
-    has_large_state = True
-
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         stamp = F.col(LOADED_AT)
         settlement = F.struct(stamp.alias("settled_at"), has_status(FAILED).alias("failed"))
