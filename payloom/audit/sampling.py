@@ -1,6 +1,6 @@
 """Monetary-unit sampling: every dollar paid has the same chance of being audited."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.columns import whole_quotient
@@ -24,7 +24,7 @@ def draw_audit_sample(transactions: DataFrame, interval_usd: int = DEFAULT_INTER
         .agg(total("net_pay_usd").alias("amount_usd"))
     )
     after, before = F.col("running"), F.col("running") - F.col("amount_usd")
-    hits = whole_quotient(after, interval_usd) - whole_quotient(before, interval_usd)
+    hits = _intervals_in(after, interval_usd) - _intervals_in(before, interval_usd)
     return (
         running_total(amounts, [], "transaction_id", F.col("slice"), "amount_usd")
         .select("transaction_id", "amount_usd", after.cast(TOTAL).alias("running_usd"), hits.alias("hits"))
@@ -32,6 +32,11 @@ def draw_audit_sample(transactions: DataFrame, interval_usd: int = DEFAULT_INTER
     )
 
 
+def _intervals_in(amount: Column, interval_usd: int) -> Column:
+    """Cents cannot complete an interval, and whole dollars divide many times faster than decimals."""
+    return whole_quotient(amount.cast("bigint"), interval_usd)
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit sample of the full load, with one hit per 250,000 USD paid."""
     return draw_audit_sample(StagedTables(spark, data_dir).transactions)

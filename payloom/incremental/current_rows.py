@@ -58,7 +58,7 @@ class CurrentRows:
             return
         if state.size_bytes(self._recent) > FOLD_SHARE * state.size_bytes(self._settled):
             self._settle(self.read())
-        contenders = union_all([rows, *self._recent_rows(), *self._settled_rivals(rows)])
+        contenders = union_all([rows, *state.read_if_stored(self._recent), *self._settled_rivals(rows)])
         state.replace(self._recent, winners(contenders))
 
     def changes(self, rows: DataFrame, watched: Sequence[str]) -> DataFrame:
@@ -66,7 +66,7 @@ class CurrentRows:
 
         `old` is null for a new key. Resends and outdated versions change nothing.
         """
-        stored = [self._state.read(self._settled), *self._recent_rows()]
+        stored = [self._state.read(self._settled), *self._state.read_if_stored(self._recent)]
         old = union_all(self._with_keys_of(table, rows) for table in stored)
         return (
             self._precedence.side_by_side(old, rows)
@@ -82,9 +82,6 @@ class CurrentRows:
         (newest,) = state.read(self._settled).select(F.max(self._stamp).cast("string")).first()
         state.progress[self._settled_through] = newest
 
-    def _recent_rows(self) -> list[DataFrame]:
-        return [self._state.read(self._recent)] if self._state.has(self._recent) else []
-
     def _settled_rivals(self, rows: DataFrame) -> list[DataFrame]:
         """The settled rows that might beat `rows`. Loads that come in order have none, and read none."""
         newest = F.lit(self._state.progress[self._settled_through]).cast(rows.schema[self._stamp].dataType)

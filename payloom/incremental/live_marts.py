@@ -9,7 +9,7 @@ from payloom.incremental.current_rows import LATEST_EMPLOYEE, LATEST_TRANSACTION
 from payloom.incremental.load_job import LoadJob
 from payloom.models.marts import PAYROLL_SUMMARY, Mart
 from payloom.models.staging import StagedTables, successful
-from payloom.operators.joins import lookup
+from payloom.operators.joins import lookup, union_all
 from payloom.schemas import AMOUNT_COLUMNS, LOADED_AT
 from payloom.session import run_together
 from payloom.sources.job_state import PART, JobState
@@ -19,18 +19,20 @@ _EMPLOYEE_INPUTS = ("country_code", "department")
 
 
 def changed_payments(transactions: CurrentRows, batch: DataFrame) -> DataFrame:
-    """The period_id of every successful payment that merging `batch` would add, alter or take away."""
-    if not transactions.exists():
-        return successful(batch).select("period_id")
-    versions = transactions.changes(batch, _PAYMENT_INPUTS).select(F.inline(F.array("old", "new")))
-    return successful(versions).select("period_id")
+    """The successful payments that merging `batch` would add (`sign` 1) or take away (`sign` -1).
+
+    An altered payment is there twice, as it was and as it will be.
+    """
+    versions = transactions.changes(batch, _PAYMENT_INPUTS).unpivot([], ["old", "new"], "side", "version")
+    sign = F.when(F.col("side") == "new", 1).otherwise(-1)
+    return successful(versions.select("version.*", sign.alias("sign")))
 
 
 class LiveMart:
     """A mart stored in one part per month or year, whichever its keys name.
 
-    Headcounts, least and greatest pay cannot be corrected by subtraction, so a part is recomputed
-    whole. There are no more parts than the calendar has labels.
+    Least and greatest pay cannot be corrected by subtraction, so a part is recomputed whole. There are no
+    more parts than the calendar has labels.
     """
 
     def __init__(self, state: JobState, mart: Mart, periods: DataFrame):
@@ -84,7 +86,7 @@ class SummaryRefresh(LoadJob):
     def _affected_payments(self, transactions: DataFrame, employees: DataFrame) -> DataFrame:
         moved = self._employees.changes(employees, _EMPLOYEE_INPUTS).select("employee_id")
         of_moved = lookup(successful(self._transactions.read()), moved, ["employee_id"], "left_semi")
-        return changed_payments(self._transactions, transactions).unionByName(of_moved.select("period_id"))
+        return union_all([changed_payments(self._transactions, transactions), of_moved]).select("period_id")
 
 
 def incremental_summary_refresh(

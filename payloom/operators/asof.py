@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from payloom.functions.times import minute_number
 from payloom.operators.joins import lookup
 from payloom.operators.skew import split_hot_keys
+from payloom.sources.scratch import materialize
 
 
 def with_next_event(
@@ -43,6 +44,7 @@ def _search_by_key(timeline: DataFrame, keys: Sequence[str], time: str) -> DataF
 
 def _search_by_minute(timeline: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Search each minute of a key on its own, having handed it the first event of all later minutes."""
+    timeline = materialize(timeline)
     summary = (F.min("_event").alias("_event"), F.max("_asks").alias("_asks"))
     moments = timeline.groupBy(*keys, time).agg(*summary).withColumn("_minute", minute_number(time))
     handed_back = (

@@ -102,7 +102,7 @@ class InboxJob(ABC):
         return self.spark.read.schema(shape(no_rows).schema).parquet(self.path(name))
 
     def commit_batches(
-        self, rows: DataFrame, mode: str, apply: Callable[[DataFrame], None]
+        self, rows: DataFrame, mode: str, apply: Callable[[DataFrame], object]
     ) -> DataStreamWriter:
         """Apply each batch to the job's state, in one commit with the batch's number."""
 

@@ -10,6 +10,7 @@ from payloom.functions.codes import FAILED, PENDING, PROCESSED, has_status
 from payloom.functions.times import interval
 from payloom.incremental.current_rows import CurrentRows
 from payloom.models.staging import stage_transactions
+from payloom.operators.joins import union_all
 from payloom.operators.latest import Precedence
 from payloom.schemas import LOADED_AT
 from payloom.sources.job_state import JobState
@@ -70,9 +71,7 @@ class PendingSettlement(LargeStateJob):
         try:
             findings = updated.where("pending_since IS NOT NULL").drop("latest_load")
             self._findings(state).merge(findings.withColumn("revision", F.lit(state.version)))
-            stamps = updated.select("latest_load")
-            if state.has("clock"):
-                stamps = stamps.unionByName(state.read("clock"))
+            stamps = union_all([updated.select("latest_load"), *state.read_if_stored("clock")])
             state.replace("clock", stamps.agg(F.max("latest_load").alias("latest_load")))
         finally:
             updated.unpersist()

@@ -3,12 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from payloom.incremental.country_ledger import CountryLedger
 from payloom.incremental.current_rows import LATEST_EMPLOYEE, LATEST_TRANSACTION, CurrentRows
-from payloom.incremental.live_marts import LiveMart, changed_payments
-from payloom.models.marts import COUNTRY_TOTALS
-from payloom.models.staging import StagedTables, stage_employees, stage_transactions
+from payloom.incremental.live_marts import changed_payments
+from payloom.models.staging import StagedTables, stage_employees, stage_transactions, successful
 from payloom.schemas import EMPLOYEES
 from payloom.session import run_together
 from payloom.sources.job_state import JobState
@@ -47,7 +48,8 @@ class EmployeeUpsert(InboxJob):
 class LiveCountryTotals(InboxJob):
     """Keeps the yearly mart over the latest version of each streamed transaction.
 
-    A batch recomputes only the years in which it changes a successful payment.
+    A new version is booked as its difference from the one it replaces. The employees and periods of the
+    first start stay in force.
     """
 
     def __init__(
@@ -59,20 +61,25 @@ class LiveCountryTotals(InboxJob):
         inbox: str | None = None,
     ):
         super().__init__(spark, output_dir, inbox)
-        self._employees, self._periods = employees, periods
+        self._totals = CountryLedger(self.state)
+        if not self._totals.is_open():
+            with self.state.transaction():
+                self._totals.open(employees, periods)
 
     def writers(self, arrivals: DataFrame) -> dict[str, DataStreamWriter]:
         return {"country_totals": self.commit_batches(stage_transactions(arrivals), "append", self._apply)}
 
     def result(self) -> DataFrame:
-        return LiveMart(self.committed(), COUNTRY_TOTALS, self._periods).read()
+        return CountryLedger(self.committed()).read()
 
     def _apply(self, batch: DataFrame) -> None:
         transactions = CurrentRows(self.state, "transactions", LATEST_TRANSACTION)
-        totals = LiveMart(self.state, COUNTRY_TOTALS, self._periods)
-        find_years = partial(totals.parts_of, changed_payments(transactions, batch))
-        years, _ = run_together(self.spark, find_years, partial(transactions.merge, batch))
-        totals.rebuild(transactions.read(), self._employees, years)
+        if transactions.exists():
+            book = partial(self._totals.book, changed_payments(transactions, batch))
+            run_together(self.spark, book, partial(transactions.merge, batch))
+        else:
+            transactions.merge(batch)
+            self._totals.book(successful(transactions.read()).withColumn("sign", F.lit(1)))
 
 
 def stream_employee_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

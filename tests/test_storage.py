@@ -53,7 +53,17 @@ def test_stopped_transaction_changes_nothing(spark, tmp_path):
     for reader in (state, JobState(spark, str(tmp_path))):
         assert reader.progress == {"step": 1}
         assert_rows(reader.read("numbers"), [(0,)])
-    assert len(state.superseded_folders()) == 1
+
+
+def test_folder_of_a_running_transaction_is_not_superseded(spark, tmp_path):
+    state = JobState(spark, str(tmp_path))
+    with state.transaction():
+        state.replace("numbers", spark.range(1))
+    first_folders = state.folders("numbers")
+    with state.transaction():
+        state.replace("numbers", spark.range(2))
+        assert JobState(spark, str(tmp_path)).superseded_folders() == []
+    assert state.superseded_folders() == first_folders
 
 
 def test_reader_keeps_the_state_it_opened(spark, tmp_path):

@@ -15,7 +15,7 @@ from payloom.streaming.monitor import QualityMonitor
 from payloom.streaming.settlement import PendingSettlement
 from payloom.streaming.upserts import EmployeeUpsert, LiveCountryTotals
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.sample_data import FULL_LOAD, arrow_table, load_stamp, payment
+from tests.sample_data import FULL_LOAD, arrow_table, employee, load_stamp, payment, period
 
 # Each job by the query that states its result, with the fixed tables that it needs.
 JOBS = {
@@ -88,6 +88,17 @@ def test_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
         query.stop()
 
 
+def test_country_totals_give_back_what_a_replaced_version_added(spark, frames, tmp_path):
+    employees, calendar = frames.employees(employee()), frames.periods(period(1), period(14))
+    job = LiveCountryTotals(spark, employees, calendar, str(tmp_path))
+    deliver_and_run(job, payment("T1"), payment("T2", net_pay_usd=None))
+    assert_rows(job.result(), [("US", 2024, 1, 2, 2000, 800, 800.0, 1200)])
+    deliver_and_run(job, payment("T1", status="FAILED", _loaded_at=load_stamp(1)))
+    assert_rows(job.result(), [("US", 2024, 1, 1, 1000, None, None, None)])
+    deliver_and_run(job, payment("T1"), payment("T2", period_id="PP0014", _loaded_at=load_stamp(2)))
+    assert_rows(job.result(), [("US", 2025, 1, 1, 1000, 800, 800.0, 200)])
+
+
 def test_late_payment_unites_two_runs(spark, tmp_path):
     def at(minutes):
         return FULL_LOAD + timedelta(minutes=minutes)
