@@ -14,7 +14,7 @@ from payloom.incremental.spans import load_spans
 from payloom.incremental.upsert import TransactionUpsert, current_transactions
 from payloom.models.staging import StagedTables
 from payloom.sources.job_state import JobState
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, physical_plan
 from tests.sample_data import employee, load_stamp, payment, period, write_tables
 
 
@@ -38,6 +38,20 @@ def test_merges_in_any_order_give_the_same_table(spark, messy_tables, tmp_path):
     assert_rows(table.read(), current_transactions(records))
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_merge_neither_rewrites_nor_shuffles_the_settled_rows(spark, frames, tmp_path):
+    state, batch = JobState(spark, str(tmp_path)), frames.transactions(on_day(1, payment()))
+    table = CurrentRows(state, "transactions", LATEST_TRANSACTION)
+    with state.transaction():
+        table.merge(frames.transactions(payment("T1"), payment("T2")))
+    settled_files = set(table.read().inputFiles())
+    with state.transaction():
+        table.merge(batch)
+    assert settled_files < set(table.read().inputFiles())
+    for reader in (table.read(), table.changes(batch, ["status"])):
+        assert "Bucketed: true" in physical_plan(reader)
+
+
 def test_only_new_late_and_grown_loads_are_applied(spark, frames, tmp_path):
     job, loads = TransactionUpsert(spark, str(tmp_path)), [on_day(5, payment(status="FAILED"))]
     job.start(transactions=frames.transactions(payment()))
