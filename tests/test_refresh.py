@@ -10,9 +10,11 @@ from payloom.models.marts import COUNTRY_TOTALS, PAYROLL_SUMMARY
 from payloom.plans import run_log
 from payloom.plans.load import load_datasets, staging_tables
 from payloom.plans.refresh import open_run_log, refresh
+from payloom.quality.checks import Unique
+from payloom.quality.suite import DECLARED_CHECKS
 from payloom.sources.input_gate import IncompleteInputError
 from tests.comparison import assert_rows
-from tests.sample_data import clean_payroll, employee, payment, write_csv_datasets
+from tests.sample_data import clean_payroll, employee, payment, period, write_csv_datasets
 
 CLEAN_TOTALS = [("US", 2024, 1, 2, 2000, 1600, 800.0, 400), ("DE", 2024, 1, 1, 1000, 800, 800.0, 200)]
 
@@ -72,6 +74,12 @@ def test_failed_tests_fail_the_run_but_leave_its_tables(warehouse, tmp_path):
     assert_rows(warehouse.read(COUNTRY_TOTALS.table), CLEAN_TOTALS)
 
 
+def test_added_test_guards_the_calendar(warehouse, tmp_path):
+    files = write_csv_datasets(tmp_path / "repeated", clean_payroll() | {"pay_periods": [period()] * 2})
+    report = refresh(warehouse, files, checks=[*DECLARED_CHECKS, Unique("stg_pay_periods", "period_id")])
+    assert [result["model"] for result in report.test_results if not result["passed"]] == ["stg_pay_periods"]
+
+
 def test_failed_model_stops_those_that_depend_on_it(warehouse, clean_files, tmp_path):
     refresh(warehouse, clean_files)
     tables = clean_payroll() | {"pay_transactions": [payment(processed_at="soon")]}

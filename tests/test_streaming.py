@@ -3,11 +3,14 @@
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from payloom.models.staging import StagedTables
+from payloom.sources.filesystem import Location
 from payloom.specs import spec_sql
 from payloom.streaming.activity import FailureWindows, PaymentRuns
 from payloom.streaming.ingest import Enrichment, ResendFilter, TransactionIngest, stream_file_ingest
@@ -50,21 +53,47 @@ def lose_first_commit(job):
         note.unlink()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_shuffled_files_and_a_crash_change_nothing(spark, messy_tables, tmp_path, name):
+def open_job(spark, name, data_dir, folder):
     job_type, needed = JOBS[name]
-    fixed = [getattr(StagedTables(spark, messy_tables), table) for table in needed]
-    source = "employee_loads" if job_type is EmployeeUpsert else "transaction_loads"
-    loads = pq.read_table(f"{messy_tables}/{source}.parquet")
+    return job_type(spark, *(getattr(StagedTables(spark, data_dir), table) for table in needed), str(folder))
+
+
+def shuffled_halves(job, data_dir):
+    loads = pq.read_table(f"{data_dir}/{job.dataset.loads_table}.parquet")
     order = random.Random(0).sample(range(len(loads)), len(loads))
+    return loads.take(order[0::2]), loads.take(order[1::2])
+
 
-    job = job_type(spark, *fixed, output_dir=str(tmp_path))
-    deliver(job, loads.take(order[0::2]))
+@pytest.mark.parametrize("name", JOBS)
+def test_crash_after_a_batch_is_stored_doubles_nothing(spark, messy_tables, tmp_path, name):
+    job = open_job(spark, name, messy_tables, tmp_path)
+    first, second = shuffled_halves(job, messy_tables)
+    deliver(job, first)
     job.run()
     lose_first_commit(job)
 
-    restarted = job_type(spark, *fixed, output_dir=str(tmp_path))
-    deliver(restarted, loads.take(order[1::2]))
+    restarted = open_job(spark, name, messy_tables, tmp_path)
+    deliver(restarted, second)
+    restarted.run()
+    assert_matches_sql(restarted.result(), spec_sql(name), messy_tables)
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_drop_resends", "stream_country_totals", "stream_pending_settlement"]
+)
+def test_crash_just_before_a_batch_is_stored_loses_nothing(spark, messy_tables, tmp_path, name):
+    job = open_job(spark, name, messy_tables, tmp_path)
+    first, second = shuffled_halves(job, messy_tables)
+    deliver(job, first)
+    job.run()
+    earlier = job.result().collect()
+
+    deliver(job, second)
+    with patch.object(Location, "create_json", side_effect=OSError), pytest.raises(StreamingQueryException):
+        job.run()
+    assert_rows(job.result(), earlier)
+
+    restarted = open_job(spark, name, messy_tables, tmp_path)
     restarted.run()
     assert_matches_sql(restarted.result(), spec_sql(name), messy_tables)
 
@@ -99,6 +128,16 @@ def test_country_totals_give_back_what_a_replaced_version_added(spark, frames, t
     assert_rows(job.result(), [("US", 2025, 1, 1, 1000, 800, 800.0, 200)])
 
 
+def test_load_that_fails_in_a_later_batch_is_reported(spark, frames, tmp_path, caplog):
+    job = QualityMonitor(spark, frames.employees(employee()), str(tmp_path))
+    deliver_and_run(job, payment("T1"))
+    assert "fail their tests" not in caplog.text
+    deliver_and_run(job, payment("T1"), payment("T1", _loaded_at=load_stamp(1)))
+    assert "1 of the loads from 2026-08-25 to 2026-08-26 fail their tests" in caplog.text
+    verdicts = job.result().select("_loaded_at", "duplicate_ids", "passed")
+    assert_rows(verdicts, [(load_stamp(0), 1, False), (load_stamp(1), 0, True)])
+
+
 def test_late_payment_unites_two_runs(spark, tmp_path):
     def at(minutes):
         return FULL_LOAD + timedelta(minutes=minutes)
