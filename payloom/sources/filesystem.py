@@ -35,13 +35,6 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """Create a new, uniquely named folder in this one that goes away when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
-        self._files.deleteOnExit(folder._hadoop_path)
-        return folder
-
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, in ascending order."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
@@ -82,3 +75,16 @@ class Location:
 
     def _matches(self, pattern: str) -> Any:
         return self._files.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or []
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder. It goes away when it is discarded, or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/payloom-{uuid4().hex}")
+        self.make_folder()
+        self._files.deleteOnExit(self._hadoop_path)
+
+    def discard(self) -> None:
+        self._files.delete(self._hadoop_path, True)
+        self._files.cancelDeleteOnExit(self._hadoop_path)

@@ -1,11 +1,17 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from typing import Any, Self
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.sources.filesystem import Location
+from payloom.session import settings
+from payloom.sources.filesystem import TemporaryFolder
+
+# Once a table is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It is removed when the application ends."""
-    return Location(spark, shared_folder(spark)).make_temporary_folder("payloom").path
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
@@ -45,3 +51,32 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, also giving the number of rows without a second pass."""
     counted, observation = counting(rows)
     return materialize(counted), observation.get["rows"]
+
+
+class Workspace:
+    """Shared storage for the intermediate tables of one `with` block, which frees them all at its end.
+
+    A result that has to outlive the block goes through `materialize`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = TemporaryFolder(spark, shared_folder(spark))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.discard()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once, and read them back."""
+        path = f"{self._folder.path}/{uuid4().hex}"
+        with settings(self._spark, _FREE_SHUFFLES):
+            rows.write.parquet(path, compression="zstd")
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """`store`, also giving an aggregate of the rows without a second pass."""
+        observation = Observation()
+        return self.store(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]
