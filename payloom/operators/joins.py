@@ -1,6 +1,8 @@
 """Putting tables together: equi-joins that are safe for hot keys and null group keys, and unions."""
 
+import math
 import operator
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.columns import all_of, holds
-from payloom.operators.skew import hot_key_condition, hot_values, is_small
+from payloom.operators.skew import hot_value_weights, hot_values, is_small, shuffled
 from payloom.session import shuffle_partitions
 
 _SALT = "_salt"
@@ -53,7 +55,8 @@ def lookup(
     """`join_on` for facts of which a large share may have the same key, or none.
 
     A dimension within the broadcast limit is broadcast. Beyond it both sides are shuffled, and hot keys
-    are salted: their facts are spread over all partitions and only their dimension rows are copied.
+    are salted: their facts are spread over as many tasks as they need, and only their dimension rows are
+    copied.
 
     `how` is "left", "inner", "left_semi" or "left_anti". The dimension has few rows per key, and the keys
     have the same types on both sides. `keyed_like` is a cheaper table in which to look for the hot keys,
@@ -61,9 +64,11 @@ def lookup(
     """
     if is_small(dimension):
         dimension = F.broadcast(dimension)
-    elif (is_hot := hot_key_condition(facts if keyed_like is None else keyed_like, keys)) is not None:
-        facts, dimension = _salted(facts, dimension, is_hot)
-        keys = [*keys, _SALT]
+    else:
+        dimension = shuffled(dimension)
+        if (salts := _salts(facts if keyed_like is None else keyed_like, keys)) is not None:
+            facts, dimension = _salted(facts, dimension, salts)
+            keys = [*keys, _SALT]
     return join_on(facts, dimension, keys, how, null_safe=null_safe, condition=condition).drop(_SALT)
 
 
@@ -74,7 +79,9 @@ def lookup_every_match(
 
     For such a key the sides change roles: its dimension rows are spread, and its facts are copied.
     """
-    repeated = [] if is_small(dimension) else hot_values(dimension, F.col(key))
+    if is_small(dimension):
+        return join_on(facts, F.broadcast(dimension), [key], "left")
+    repeated = hot_values(dimension, F.col(key))
     if not repeated:
         return lookup(facts, dimension, [key], keyed_like=keyed_like)
     is_repeated = holds(F.col(key).isin(repeated))
@@ -90,9 +97,18 @@ def flag_known(
     return lookup(facts, known, [key], keyed_like=keyed_like).fillna(False, [flag])
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+def _salts(facts: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to split each key, in steps of a factor of four; None if no key is hot."""
+    fingerprint, most = F.xxhash64(*keys), shuffle_partitions(facts.sparkSession)
+    tiers = defaultdict(list)
+    for key, weight in hot_value_weights(facts, fingerprint).items():
+        tiers[min(most, 4 ** (1 + math.floor(math.log(weight, 4))))].append(key)
+    choices = [F.when(fingerprint.isin(members), parts) for parts, members in tiers.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
+
+
+def _salted(facts: DataFrame, dimension: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
     """Salt by input partition: that also spreads identical rows, and a retried task repeats it."""
-    salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
     return (
         facts.withColumn(_SALT, F.spark_partition_id() % salts),
         dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),

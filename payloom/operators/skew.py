@@ -3,7 +3,7 @@
 The answers only choose between plans that return the same rows. Two session settings tune them:
 
 `spark.payloom.broadcastBytes`
-    The largest input, by the size of its files and the columns used, that counts as small.
+    The largest input, by the decoded size of the columns used, that counts as small.
 `spark.payloom.hotKeyRows`
     The number of rows from which a key counts as hot.
 """
@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 BROADCAST_BYTES_SETTING = "spark.payloom.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.payloom.hotKeyRows"
@@ -25,20 +26,42 @@ MAX_HOT_KEYS = 10_000
 # How often a key at the threshold is expected to be seen by the estimate.
 _SIGHTINGS = 50
 
+# Bytes that every row and every field take, besides text and nested values.
+_WORD = 8
+
+
+def seems_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate is within the broadcast limit. It goes by file size, and can be far too low."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _limit(rows)
+
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within the broadcast limit. Filters are assumed to remove nothing."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether the decoded rows are within the broadcast limit. Only rows that seem small are measured."""
+    return seems_small(rows) and decoded_bytes(rows) <= _limit(rows)
+
+
+def decoded_bytes(rows: DataFrame) -> int:
+    """About how much memory the rows take, from one pass over them."""
+    numbered = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    sizes = [_decoded_size(F.col(field.name), field.dataType) for field in numbered.schema]
+    return numbered.agg(F.sum(sum(sizes, F.lit(_WORD).cast("long")))).collect()[0][0] or 0
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Rows that are not small, marked so that Spark does not broadcast them by its own estimate."""
+    return rows.hint("merge") if seems_small(rows) else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The rows, marked for broadcast only if they are within the limit."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    return F.broadcast(rows) if is_small(rows) else shuffled(rows)
 
 
-def hot_values(rows: DataFrame, value: Column) -> list:
-    """The non-null values that many of the rows hold, as estimated from one scan of that column."""
+def hot_value_weights(rows: DataFrame, value: Column) -> dict:
+    """The non-null values that many rows hold, each with its rows as a multiple of the hot-key threshold.
+
+    Both are estimated from one scan of that column.
+    """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS / threshold)
     hottest = (
@@ -46,12 +69,17 @@ def hot_values(rows: DataFrame, value: Column) -> list:
         .sample(fraction, seed=0)
         .dropna()
         .groupBy("value")
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
+        .agg((F.count("*") / (threshold * fraction)).alias("weight"))
+        .where("weight >= 1")
+        .orderBy(F.desc("weight"))
         .take(MAX_HOT_KEYS)
     )
-    return [row.value for row in hottest]
+    return {row.value: row.weight for row in hottest}
+
+
+def hot_values(rows: DataFrame, value: Column) -> list:
+    """The non-null values that many of the rows hold, hottest first."""
+    return list(hot_value_weights(rows, value))
 
 
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -89,6 +117,27 @@ def in_one_shuffle(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFr
     keys keep Spark's own plan, in which they shrink step by step. Telling the two apart takes further
     scans, so this pays only where it saves shuffling nearly all rows again.
     """
-    if is_small(rows):
+    if seems_small(rows):
         return work(rows)
     return split_hot_keys(rows, [key], ordinary=lambda part: work(part.repartition(key)), hot=work)
+
+
+def _limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _decoded_size(value: Column, kind: DataType) -> Column | int:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_decoded_size(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case ArrayType():
+            nothing = F.lit(0).cast("long")
+            content = F.aggregate(value, nothing, lambda size, item: size + _decoded_size(item, kind.elementType))
+        case MapType():
+            keys = _decoded_size(F.map_keys(value), ArrayType(kind.keyType))
+            content = keys + _decoded_size(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            return _WORD
+    return F.coalesce(content, F.lit(0)) + _WORD
