@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from payloom.functions.columns import whole_quotient
 from payloom.functions.money import TOTAL, total
 from payloom.models.staging import StagedTables, successful
-from payloom.operators.ordered import running_total, text_slices
+from payloom.operators.ordered import running_total_by_range
 
 DEFAULT_INTERVAL_USD = 250_000
 
@@ -19,14 +19,13 @@ def draw_audit_sample(transactions: DataFrame, interval_usd: int = DEFAULT_INTER
     amounts = (
         successful(transactions)
         .where("net_pay_usd > 0")
-        .withColumn("slice", text_slices(transactions, "transaction_id"))
-        .groupBy("slice", "transaction_id")
+        .groupBy("transaction_id")
         .agg(total("net_pay_usd").alias("amount_usd"))
     )
     after, before = F.col("running"), F.col("running") - F.col("amount_usd")
     hits = _intervals_in(after, interval_usd) - _intervals_in(before, interval_usd)
     return (
-        running_total(amounts, [], "transaction_id", F.col("slice"), "amount_usd")
+        running_total_by_range(amounts, [], "transaction_id", "amount_usd")
         .select("transaction_id", "amount_usd", after.cast(TOTAL).alias("running_usd"), hits.alias("hits"))
         .where("hits > 0")
     )

@@ -19,9 +19,6 @@ from payloom.sources.scratch import materialize
 # of up to 22 digits and either sign then fall into fewer than 20,000 slices.
 _SLICES_PER_LOG_UNIT = 200
 
-# Slices reach their partitions by hash, which evens out only if each partition gets a good many.
-_TEXT_SLICES_PER_PARTITION = 16
-
 
 def running_total(
     rows: DataFrame, groups: Sequence[str], order: str, slices: Column, amount: str
@@ -31,21 +28,19 @@ def running_total(
     `order` is a column that is unique within a group, and `slices` never falls as `order` rises. Neither
     `order` nor `amount` may be null.
     """
-    sliced = rows.withColumn("_slice", slices)
-    openings = _slice_totals(sliced, groups, F.sum(amount)).drop("copies", "running")
-    # Each slice's opening balance travels as a first row of its own, which saves a join.
-    so_far = _slice_so_far(groups, order)
-    return (
-        sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns(
-            {
-                "running": F.sum(F.coalesce("_opening", amount)).over(so_far),
-                "group_total": F.max("group_total").over(so_far),
-            }
-        )
-        .where("_opening IS NULL")
-        .drop("_slice", "_opening")
-    )
+    return _run_on(_with_openings(rows.withColumn("_slice", slices), groups, amount), groups, order, amount)
+
+
+def running_total_by_range(rows: DataFrame, groups: Sequence[str], order: str, amount: str) -> DataFrame:
+    """`running_total` for an order of any type and spread.
+
+    The slices are Spark's range partitions. Their bounds are drawn at random, so the rows are stored once
+    with their slice, and every later pass or retried task sees the same ones.
+    """
+    by_range = rows.repartitionByRange(*groups, order).withColumn("_slice", F.spark_partition_id())
+    opened = _with_openings(materialize(by_range), groups, amount)
+    dealt = opened.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    return _run_on(dealt, groups, order, amount)
 
 
 def amount_distribution(rows: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
@@ -102,23 +97,19 @@ def amount_slices(amount: str) -> Column:
     return F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _SLICES_PER_LOG_UNIT)
 
 
-def text_slices(rows: DataFrame, column: str) -> Column:
-    """Slice numbers that cut a text column into a fixed number of ranges per shuffle partition.
+def _with_openings(sliced: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
+    """Each slice's opening balance travels as a first row of its own, which saves a join."""
+    openings = _slice_totals(sliced, groups, F.sum(amount)).drop("copies", "running")
+    return sliced.unionByName(openings, allowMissingColumns=True)
 
-    The bounds are values drawn at random. They balance the work and change no result.
-    """
-    wanted = _TEXT_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    drawn = rows.select(column).sample(wanted / max(rows.count(), wanted), seed=0).dropna().collect()
-    bounds = sorted({value for (value,) in drawn})
-    if not bounds:
-        return F.lit(0)
-    bound_array, text = F.lit(bounds), F.col(column)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bound_array, passed + step - 1) <= text, passed + step).otherwise(passed)
-
-    binary_search_steps = [1 << bit for bit in reversed(range(len(bounds).bit_length()))]
-    return F.aggregate(F.lit(binary_search_steps), F.lit(0), advance)
+
+def _run_on(opened: DataFrame, groups: Sequence[str], order: str, amount: str) -> DataFrame:
+    so_far = _slice_so_far(groups, order)
+    totals = {
+        "running": F.sum(F.coalesce("_opening", amount)).over(so_far),
+        "group_total": F.max("group_total").over(so_far),
+    }
+    return opened.withColumns(totals).where("_opening IS NULL").drop("_slice", "_opening")
 
 
 def _slice_totals(sliced: DataFrame, groups: Sequence[str], measure: Column) -> DataFrame:

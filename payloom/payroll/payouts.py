@@ -7,7 +7,7 @@ from payloom.functions.columns import whole_quotient
 from payloom.functions.money import total
 from payloom.models.staging import StagedTables
 from payloom.operators.joins import lookup
-from payloom.operators.ordered import running_total, text_slices
+from payloom.operators.ordered import running_total_by_range
 from payloom.payroll.calculation import calculate_pay
 from payloom.sources.scratch import materialize
 from payloom.sources.warehouse import Warehouse
@@ -31,8 +31,7 @@ def assign_batches(
     pay_dates = periods.groupBy("period_id").agg(F.min("pay_date").alias("pay_date")).dropna()
     dated = lookup(calculated.where("net_pay_usd > 0"), pay_dates, ["period_id"], "inner")
     lines = materialize(dated.select(*_PAYOUT, "transaction_id", "employee_id", "net_pay_usd"))
-    slices = text_slices(lines, "transaction_id")
-    numbered = running_total(lines.withColumn("one", F.lit(1)), _PAYOUT, "transaction_id", slices, "one")
+    numbered = running_total_by_range(lines.withColumn("one", F.lit(1)), _PAYOUT, "transaction_id", "one")
     batch_no = whole_quotient(F.col("running") - 1, batch_size) + 1
     return numbered.select(*lines.columns, batch_no.alias("batch_no"))
 
