@@ -13,15 +13,19 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
 
 
-def or_fail(converted: Column, source: ColumnOrName, label: str) -> Column:
-    """`converted`, unless it is null for a non-null `source`: then the job fails, naming the value."""
-    complaint = F.concat(F.lit(f"Cannot read {label}: "), source)
+def or_fail(converted: Column, source: ColumnOrName, label: str, origin: str | None = None) -> Column:
+    """`converted`, unless it is null for a non-null `source`: then the job fails, naming the value.
+
+    `origin` is a column that says where the value came from.
+    """
+    place = [F.lit(" in "), origin] if origin else []
+    complaint = F.concat(F.lit(f"Cannot read {label}"), *place, F.lit(": "), source)
     return F.coalesce(converted, F.when(F.isnotnull(source), F.raise_error(complaint)))
 
 
 def try_boolean(source: ColumnOrName) -> Column:
     """True or false for any of the delivered spellings, else null."""
-    word = F.lower(F.trim(source))
+    word = F.lower(source)
     return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
 
 
@@ -30,16 +34,6 @@ def try_whole_number(source: ColumnOrName) -> Column:
     return F.regexp_replace(source, r"\.0+\z", "").try_cast("bigint")
 
 
-_OWN_READERS = {"boolean": try_boolean, "bigint": try_whole_number}
-
-
-def strict_cast(name: str, data_type: str) -> Column:
-    """The named column in the given type. A value that does not fit fails the job."""
-    source = F.col(name)
-    converted = _OWN_READERS[data_type](source) if data_type in _OWN_READERS else source.try_cast(data_type)
-    return or_fail(converted, source, f"{name} as {data_type}")
-
-
 def try_cast_matching(source: ColumnOrName, pattern: str, data_type: str) -> Column:
     """The text in the given type if all of it matches the pattern and it fits, else null."""
     source = as_column(source)
@@ -54,3 +48,18 @@ def try_iso_date(source: ColumnOrName) -> Column:
 def try_iso_time(source: ColumnOrName) -> Column:
     """A real date, 'T' or a space, and HH:MM:SS with up to six decimals as a time, else null."""
     return try_cast_matching(source, f"{_DATE}[T ]{_TIME}", "timestamp_ntz")
+
+
+_OWN_READERS = {
+    "boolean": lambda source: try_boolean(F.trim(source)),
+    "bigint": try_whole_number,
+    "date": try_iso_date,
+    "timestamp_ntz": try_iso_time,
+}
+
+
+def strict_cast(name: str, data_type: str, origin: str | None = None) -> Column:
+    """The named column in the given type. A value that does not fit, or a partial date, fails the job."""
+    source = F.col(name)
+    converted = _OWN_READERS[data_type](source) if data_type in _OWN_READERS else source.try_cast(data_type)
+    return or_fail(converted, source, f"{name} as {data_type}", origin)

@@ -48,3 +48,9 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """The exact quotient of two integers or decimals, cut off towards zero."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+def checksum(names: Iterable[str]) -> Column:
+    """An aggregate that is the same for the same rows in any order, repeats counted."""
+    values = (part for name in names for part in (F.isnull(name), name))
+    return F.sum(F.xxhash64(*values).cast("decimal(28,0)"))

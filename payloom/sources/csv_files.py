@@ -1,23 +1,37 @@
 """CSV datasets in a folder: UTF-8, a header, commas, and double quotes that are doubled inside fields.
 
-A dataset is `<folder>/<name>.csv`, either one file or a folder of part files with the same header.
+A dataset is `<folder>/<name>.csv`, either one file or a folder of part files with the same header. Each line
+may end in LF or CRLF, and blank lines are skipped. Files of any size are read by this one grammar, and are
+split between tasks even where quoted fields hold line breaks. Spark's own CSV reader is not used, since it
+takes a stray quote for the start of a field and silently swallows the records after it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.casts import strict_cast
+from payloom.functions.columns import holds, whole_quotient
 from payloom.functions.csv_text import line_fields, null_if_missing
+from payloom.operators.ordered import running_total
 from payloom.schemas import Dataset
-from payloom.sources.filesystem import Location
-from payloom.sources.scratch import counting
+from payloom.sources.scratch import Workspace, counting, materialize
+
+# A record has to fit a task's memory. One that runs on for this long is taken for a stray quote.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
+
+
+class UnreadableFileError(ValueError):
+    """A file is no CSV of its dataset."""
 
-_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
-_IRREGULAR_LINE = "_irregular_line"
 
-# A small file is never worth splitting between tasks, and a large one always is.
-SMALL_FILE_BYTES = 8 * 1024 * 1024
-LARGE_FILE_BYTES = 1024 * 1024 * 1024
+class _Survey(NamedTuple):
+    header: str | None
+    names: list[str]
+    has_open_quotes: bool
+    # A file whose first record, and no other, is not the header.
+    odd_file: str | None
 
 
 def dataset_path(folder: str, dataset: Dataset) -> str:
@@ -28,7 +42,7 @@ def write_dataset(rows: DataFrame, folder: str, dataset: Dataset) -> int:
     """Write the dataset's columns in place of an earlier export, and return the number of rows."""
     counted, observation = counting(rows.select(*dataset.columns))
     counted.write.mode("overwrite").options(
-        **_DIALECT, emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(dataset_path(folder, dataset))
     return observation.get["rows"]
 
@@ -38,42 +52,100 @@ def read_dataset(
 ) -> DataFrame:
     """The dataset with its declared columns, found by header name, and their declared types.
 
-    Empty and missing trailing fields are null, and so are markers such as NA unless told otherwise.
-    A missing column, a surplus field or a value of the wrong type fails the job.
+    Empty and missing trailing fields are null, and so are markers such as NA unless told otherwise. A missing
+    column, broken quoting, a surplus field or a value of the wrong type fails the job and names the file.
     """
-    fields = _read_fields(spark, dataset_path(folder, dataset), dataset)
-    if markers_are_null:
-        fields = fields.withColumns({name: null_if_missing(name) for name in dataset.columns})
-    typed = {name: strict_cast(name, kind) for name, kind in dataset.columns.items() if kind != "string"}
-    return fields.withColumns(typed)
-
-
-def _read_fields(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    header = spark.read.options(**_DIALECT).csv(path).schema
-    if absent := [name for name in dataset.columns if name not in header.names]:
-        raise ValueError(f"{path} has no column {', '.join(absent)}")
-    has_surplus = F.array_size(line_fields(_IRREGULAR_LINE)) > len(header)
-    complaint = F.concat(F.lit("Too many fields: "), _IRREGULAR_LINE)
-    return (
-        spark.read.options(**_DIALECT, enforceSchema=False, columnNameOfCorruptRecord=_IRREGULAR_LINE)
-        .option("multiLine", not _should_split(spark, path))
-        .schema(header.add(_IRREGULAR_LINE, "string"))
-        .csv(path)
-        .where(F.when(has_surplus, F.raise_error(complaint)).otherwise(True))
-        .select(*dataset.columns)
+    path = dataset_path(folder, dataset)
+    survey = _survey(records := _lines(spark, path))
+    if survey.has_open_quotes:
+        survey = _survey(records := _whole_records(records), in_order=False)
+    if absent := [name for name in dataset.columns if name not in survey.names]:
+        raise UnreadableFileError(f"{path} has no column {', '.join(absent)}")
+    if survey.odd_file:
+        raise UnreadableFileError(f"{survey.odd_file} must have this header, once: {survey.header}")
+
+    to_null = null_if_missing if markers_are_null else lambda field: F.nullif(field, F.lit(""))
+    texts = {name: to_null(F.get("fields", survey.names.index(name))) for name in dataset.columns}
+    kinds = {name: kind for name, kind in dataset.columns.items() if kind != "string"}
+    typed = {name: strict_cast(name, kind, origin="file") for name, kind in kinds.items()}
+    # As a generator, the check is made once for each record, whichever columns are used afterwards.
+    fields = F.explode(F.array(_checked_fields(len(survey.names)))).alias("fields")
+    data = _not_blank(records).where(F.col("record") != survey.header)
+    return data.select("file", fields).withColumns(texts).withColumns(typed).select(*dataset.columns)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` without its LF. Within a `file`, `block` and then `number` give the order."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("line"),
     )
 
 
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Split files at line ends if one would hold up the rest, unless a quoted field runs over a line end.
-
-    Looking for such a field takes a pass over the text, which a dataset in many even files is spared.
-    """
-    size = Location(spark, path).usage().size_bytes
-    per_core = size // spark.sparkContext.defaultParallelism
-    limit = min(max(2 * per_core, SMALL_FILE_BYTES), LARGE_FILE_BYTES)
-    lines = spark.read.text(path)
-    if size <= limit or lines.where(F.col("_metadata.file_size") > limit).isEmpty():
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
+def _not_blank(lines: DataFrame) -> DataFrame:
+    """The lines that are not just white space, as a `record` without the CR of a CRLF."""
+    line = F.col("line")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lines.where(F.ltrim(line, F.lit(" \t\r")) != "").withColumn("record", record)
+
+
+def _odd_quotes() -> Column:
+    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2
+
+
+def _survey(lines: DataFrame, in_order: bool = True) -> _Survey:
+    """Take the header from one file, and hold all files against it in one pass."""
+    records = _not_blank(lines)
+    openings = records.where("block = 0") if in_order else records.orderBy("block", "number")
+    header, names = openings.select("record", line_fields("record")).first() or (None, None)
+    is_header = F.col("record") == header
+    opens_with_header = F.min_by(is_header, F.when(F.col("block") == 0, F.col("number")))
+    ((open_quotes, odd_file),) = (
+        records.groupBy("file")
+        .agg(
+            holds(opens_with_header & (F.count_if(is_header) == 1)).alias("well_headed"),
+            F.max(_odd_quotes()).alias("odd"),
+        )
+        .agg(F.max("odd"), F.min(F.when(~F.col("well_headed"), F.col("file"))))
+        .collect()
+    )
+    return _Survey(header, names or [], bool(open_quotes), odd_file)
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines that end inside quotes to the next. The quotes before a line say whether it does."""
+    place = ["block", "number"]
+    with Workspace(lines.sparkSession) as work:
+        stored = work.store(lines.withColumn("odd", _odd_quotes()))
+        counted = running_total(stored, ["file"], "number", F.col("block"), "odd")
+        unbalanced_file = F.min(F.when(F.col("group_total") % 2 == 1, F.col("file")))
+        counted, unclosed = work.store_measured(counted, unbalanced_file)
+        is_part = (F.col("odd") == 1) | (F.col("running") % 2 == 1)
+        parts = counted.where(is_part).groupBy("file", whole_quotient(F.col("running") - 1, 2))
+        sizes = parts.agg(F.sum(F.octet_length("line")).alias("bytes"))
+        overlong = sizes.where(F.col("bytes") > MAX_RECORD_BYTES)
+        if broken := unclosed or overlong.agg(F.min("file")).first()[0]:
+            raise UnreadableFileError(f"Broken quoting in {broken}: a quote is not closed")
+        joined = parts.agg(F.sort_array(F.collect_list(F.struct(*place, "line"))).alias("parts")).select(
+            "file", *(F.col("parts")[0][name] for name in place), F.array_join("parts.line", "\n")
+        )
+        return materialize(counted.where(~is_part).select("file", *place, "line").union(joined))
+
+
+def _checked_fields(width: int) -> Column:
+    def refusal(reason: str) -> Column:
+        start = F.make_valid_utf8(F.left("record", F.lit(200)))
+        return F.raise_error(F.format_string(f"{reason} in %s: %s", "file", start))
+
+    def within_header(fields: Column) -> Column:
+        return (
+            F.when(fields.isNull(), refusal("Broken quoting"))
+            .when(F.size(fields) > width, refusal("Too many fields"))
+            .when(~F.is_valid_utf8("record"), refusal("Invalid UTF-8"))
+            .otherwise(fields)
+        )
+
+    # Passing the fields to a function has them split only once.
+    return F.transform(F.array(line_fields("record")), within_header)[0]

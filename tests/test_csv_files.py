@@ -7,8 +7,9 @@ from pyspark.errors import PySparkException
 
 from payloom.functions.csv_text import MISSING_VALUE_MARKERS
 from payloom.schemas import EMPLOYEES, PAY_PERIODS
+from payloom.session import settings
 from payloom.sources import csv_files
-from payloom.sources.csv_files import read_dataset, write_dataset
+from payloom.sources.csv_files import UnreadableFileError, read_dataset, write_dataset
 from payloom.sources.input_gate import IncompleteInputError, require_complete_input
 from tests.comparison import assert_rows
 from tests.sample_data import BYTE_ORDER_MARK, clean_payroll, employee, write_csv_datasets
@@ -34,10 +35,10 @@ AWKWARD_TEXTS = [
 LINE_BREAKS = ["two\nlines", "two\r\nlines", "two\rlines", "\n"]
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def either_reader(request, monkeypatch):
-    if request.param == "split files":
-        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+@pytest.fixture(params=["128m", "250"], ids=["whole files", "split files"])
+def any_split(request, spark):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
 
 
 def read_periods(spark, folder, *lines):
@@ -45,7 +46,7 @@ def read_periods(spark, folder, *lines):
     return read_dataset(spark, str(folder), PAY_PERIODS)
 
 
-@pytest.mark.usefixtures("either_reader")
+@pytest.mark.usefixtures("any_split")
 @pytest.mark.parametrize("texts", [AWKWARD_TEXTS, AWKWARD_TEXTS + LINE_BREAKS], ids=["one line", "several"])
 def test_export_reads_back_without_loss(spark, frames, tmp_path, texts):
     records = [employee(text, last_name=text, created_at=text, salary_usd=0.1 + 0.2) for text in texts]
@@ -66,7 +67,7 @@ def test_export_is_standard_csv_and_replaces_the_one_before(frames, tmp_path):
     assert sorted(ids) == sorted(texts)
 
 
-@pytest.mark.usefixtures("either_reader")
+@pytest.mark.usefixtures("any_split")
 def test_exact_markers_load_as_null(spark, tmp_path):
     near_misses = ["na", " NA", "NONE", "Nan"]
     records = [employee(first_name=name) for name in ["", *MISSING_VALUE_MARKERS, *near_misses]]
@@ -75,22 +76,69 @@ def test_exact_markers_load_as_null(spark, tmp_path):
     assert [row.first_name for row in loaded if row.first_name is not None] == near_misses
 
 
-@pytest.mark.usefixtures("either_reader")
+@pytest.mark.usefixtures("any_split")
 def test_columns_are_found_by_name_and_short_lines_are_padded(spark, tmp_path):
     header = "period_month,note,period_id,period_start,period_end,pay_date,period_year"
     assert_rows(read_periods(spark, tmp_path, header, "3,x,PP1"), [("PP1", None, None, None, None, 3)])
 
 
-@pytest.mark.usefixtures("either_reader")
+@pytest.mark.usefixtures("any_split")
 @pytest.mark.parametrize(
-    ("line", "complaint"), [("PP1,,,,2024,1,surplus", "Too many fields"), ("PP1,,,,soon,1", "period_year")]
+    ("lines", "complaint"),
+    [
+        (["PP1,,,,2024,1,surplus"], "Too many fields"),
+        (["PP1,,,,soon,1"], "period_year"),
+        (['"BAD'], "Broken quoting"),
+        (['"BAD', "PP2", '"PP3",,,,,'], "Broken quoting"),
+        (['"BAD', "PP2", '"BAD'], "Broken quoting"),
+        (['"PP1"x,,,,2024,1,surplus'], "Broken quoting"),
+        ([PERIOD_HEADER], "header, once"),
+    ],
 )
-def test_bad_line_fails_the_load(spark, tmp_path, line, complaint):
-    with pytest.raises(PySparkException, match=complaint):
-        read_periods(spark, tmp_path, PERIOD_HEADER, line).collect()
+def test_bad_line_fails_the_load_and_names_the_file(spark, tmp_path, lines, complaint):
+    good = ["PP9,,,,2024,9"] * 40
+    with pytest.raises((PySparkException, UnreadableFileError), match=complaint) as failure:
+        read_periods(spark, tmp_path, PERIOD_HEADER, *good, *lines, *good).collect()
+    assert "pay_periods.csv" in str(failure.value)
 
 
-@pytest.mark.usefixtures("either_reader")
+def test_shape_is_checked_even_if_no_column_is_used(spark, tmp_path):
+    with pytest.raises(PySparkException, match="Too many fields"):
+        read_periods(spark, tmp_path, PERIOD_HEADER, "PP1,,,,2024,1,surplus").count()
+
+
+def test_quotes_that_enclose_a_whole_file_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
+    with pytest.raises(UnreadableFileError, match="Broken quoting"):
+        read_periods(spark, tmp_path, PERIOD_HEADER, '"PP1', *["PP9,,,,2024,9"] * 40, 'PP2"')
+
+
+def test_part_file_with_another_header_is_named(spark, tmp_path):
+    (parts := tmp_path / "pay_periods.csv").mkdir()
+    (parts / "first").write_text(f"{PERIOD_HEADER}\nPP1,,,,2024,1")
+    (parts / "second").write_text(",".join(reversed(PAY_PERIODS.columns)))
+    with pytest.raises(UnreadableFileError, match="second"):
+        read_dataset(spark, str(tmp_path), PAY_PERIODS)
+
+
+@pytest.mark.usefixtures("any_split")
+@pytest.mark.parametrize(("header_end", "row_end"), [("", "\r"), ("\r", "")])
+def test_each_line_may_end_either_way_and_blank_ones_are_skipped(spark, tmp_path, header_end, row_end):
+    lines = [f"PP1,,,,2024,NA{row_end}", "  "] * 40
+    loaded = read_periods(spark, tmp_path, PERIOD_HEADER + header_end, *lines)
+    assert_rows(loaded, [("PP1", None, None, None, 2024, None)] * 40)
+
+
+def test_file_with_line_breaks_in_fields_is_read_by_several_tasks(spark, tmp_path):
+    ids = [f"{number}\n\n{PERIOD_HEADER}\r\n" for number in range(200)]
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, small_tasks):
+        loaded = read_periods(spark, tmp_path, PERIOD_HEADER, *(f'"{text}",,,,2024,1' for text in ids))
+        assert_rows(loaded.select("period_id"), [(text,) for text in ids])
+        assert loaded.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+@pytest.mark.usefixtures("any_split")
 def test_byte_order_mark_and_windows_line_ends_are_no_data(spark, tmp_path):
     loaded = read_periods(spark, tmp_path, f"{BYTE_ORDER_MARK}{PERIOD_HEADER}\r", "\r", "PP1,,,,2024,1\r", "")
     assert_rows(loaded, [("PP1", None, None, None, 2024, 1)])
