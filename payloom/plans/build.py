@@ -1,10 +1,10 @@
-"""Building the six models from loaded tables, each after those it reads."""
+"""Building the six models, each after those it reads, and opening them again from any later session."""
 
 import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.models.enriched import ENRICHED_TABLE, enrich, store_enriched
@@ -14,29 +14,35 @@ from payloom.operators.joins import union_all
 from payloom.plans.load import staging_tables
 from payloom.schemas import DATASETS
 from payloom.session import run_together
+from payloom.sources.filesystem import Location
 from payloom.sources.tables import read_table
 from payloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What the last finished build recorded: where its sources are, and each model's kind and parents.
+_CATALOG = "catalog"
+
+_FACTS = "int_payroll_enriched"
+
 
 def log_stored(model: str) -> None:
     log.info("Stored %s", model)
 
 
 def build_all(
-    warehouse: Warehouse, loaded: Mapping[str, DataFrame], on_stored: Callable[[str], None] = log_stored
+    warehouse: Warehouse, data_dir: str | None = None, on_stored: Callable[[str], None] = log_stored
 ) -> dict[str, DataFrame]:
     """Define the staging views, store the fact table, then store both marts from it.
 
-    `loaded` holds the three datasets by name, and `on_stored` hears of each finished table. A failure
-    is raised before any model that depends on the failed one is touched. Returns the models by the
-    names under which SQL can read them.
+    The views read the source tables in `data_dir`, or else the warehouse's staging tables. `on_stored` hears
+    of each finished table. A failure is raised before any model that depends on the failed one is touched.
+    Returns the models by the names under which SQL can read them.
     """
-    views = define_views(loaded)
+    views = define_views(_sources(warehouse, data_dir))
     facts = enrich(views["stg_transactions"], views["stg_employees"], views["stg_pay_periods"])
     enriched = store_enriched(warehouse, facts)
-    on_stored("int_payroll_enriched")
+    on_stored(_FACTS)
 
     def store(mart: Mart) -> tuple[str, DataFrame]:
         stored = warehouse.replace(mart.table, mart.from_enriched(enriched))
@@ -44,15 +50,64 @@ def build_all(
         return mart.name, stored
 
     marts = run_together(warehouse.spark, *(partial(store, mart) for mart in MARTS))
-    stored = {"int_payroll_enriched": enriched, **dict(marts)}
-    return {**views, **{name: as_view(name, rows) for name, rows in stored.items()}}
+    _record_catalog(warehouse, data_dir)
+    return {**views, **{name: as_view(name, rows) for name, rows in [(_FACTS, enriched), *marts]}}
 
 
 def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Make the six models of an earlier build available to SQL in this session, and return them."""
-    tables = {"int_payroll_enriched": ENRICHED_TABLE, **{mart.name: mart.table for mart in MARTS}}
+    catalog = _read_catalog(warehouse)
+    tables = {name: model["table"] for name, model in catalog["models"].items() if model["kind"] == "table"}
     stored = {name: as_view(name, warehouse.read(table)) for name, table in tables.items()}
-    return {**define_views(staging_tables(warehouse)), **stored}
+    return {**define_views(_sources(warehouse, catalog["data_dir"])), **stored}
+
+
+def _sources(warehouse: Warehouse, data_dir: str | None) -> dict[str, DataFrame]:
+    if data_dir is None:
+        return staging_tables(warehouse)
+    return {dataset.name: read_table(warehouse.spark, data_dir, dataset.table) for dataset in DATASETS}
+
+
+def _record_catalog(warehouse: Warehouse, data_dir: str | None) -> None:
+    sources = {dataset.name: dataset.table if data_dir else dataset.name for dataset in DATASETS}
+    models = {
+        **{view: {"kind": "view", "parents": [sources[name]]} for view, (name, _) in STAGING_VIEWS.items()},
+        _FACTS: {"kind": "table", "parents": sorted(STAGING_VIEWS), "table": ENRICHED_TABLE},
+        **{mart.name: {"kind": "table", "parents": [_FACTS], "table": mart.table} for mart in MARTS},
+    }
+    data_dir = data_dir and Location(warehouse.spark, data_dir).qualified_path
+    commits = warehouse.commits(_CATALOG)
+    commits.add({"data_dir": data_dir, "models": models}, after=commits.latest())
+
+
+def _read_catalog(warehouse: Warehouse) -> dict:
+    if not (catalog := warehouse.commits(_CATALOG).latest()):
+        raise FileNotFoundError(f"No models have been built in {warehouse.root}")
+    return catalog
+
+
+def describe_columns(warehouse: Warehouse) -> DataFrame:
+    """One row per column of each built model, with its type and nulls, and the model's kind and parents."""
+    models = _read_catalog(warehouse)["models"]
+
+    def column(name: str, data_type: str) -> Column:
+        nulls = F.count_if(F.isnull(name)).alias("null_count")
+        return F.struct(F.lit(name).alias("column_name"), F.lit(data_type).alias("data_type"), nulls)
+
+    def describe(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.lit(name).alias("model"),
+            F.lit(models[name]["kind"]).alias("kind"),
+            F.lit(models[name]["parents"]).alias("parents"),
+            F.count("*").alias("row_count"),
+            F.array(*(column(*field) for field in rows.dtypes)).alias("columns"),
+        )
+
+    return (
+        union_all(describe(name, rows) for name, rows in open_models(warehouse).items())
+        .select("*", F.inline("columns"))
+        .select("model", "column_name", "kind", "data_type", "parents", "row_count", "null_count")
+    )
 
 
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,5 +126,11 @@ def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
 
 def build_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build all models from tables that are already loaded, and describe what was built."""
-    loaded = {dataset.name: read_table(spark, data_dir, dataset.table) for dataset in DATASETS}
-    return describe_models(build_all(Warehouse(spark, output_dir), loaded))
+    return describe_models(build_all(Warehouse(spark, output_dir), data_dir))
+
+
+def model_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build all models, and list their columns and lineage as a new session finds them."""
+    warehouse = Warehouse(spark, output_dir)
+    build_all(warehouse, data_dir)
+    return describe_columns(Warehouse(spark.newSession(), warehouse.root))

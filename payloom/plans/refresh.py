@@ -6,14 +6,16 @@ from datetime import UTC, datetime
 from functools import partial
 
 from payloom.plans.build import build_all, log_stored
-from payloom.plans.load import load_datasets, staging_tables
+from payloom.plans.load import load_datasets
 from payloom.plans.run_log import FAILED, SUCCEEDED, RunLog
 from payloom.quality.checks import Check
 from payloom.quality.suite import DECLARED_CHECKS, all_passed, report_checks
 from payloom.sources.filesystem import Location
-from payloom.sources.input_gate import require_complete_input
+from payloom.sources.input_gate import MIN_DATASET_BYTES, require_complete_input
 from payloom.sources.warehouse import Warehouse
 
+TASKS = ("check_files", "load", "build")
+
 DEFAULT_RETRIES = 1
 DEFAULT_RETRY_DELAY_SECONDS = 60.0
 
@@ -34,12 +36,18 @@ def open_run_log(warehouse: Warehouse, run_id: str) -> RunLog:
     return RunLog(Location(warehouse.spark, warehouse.path(f"runs/{run_id}")))
 
 
+def failed_task(warehouse: Warehouse, run_id: str) -> str | None:
+    """The task at which a run stopped, if it did."""
+    return open_run_log(warehouse, run_id).failed_task(TASKS)
+
+
 def refresh(
     warehouse: Warehouse,
     input_dir: str,
     *,
     run_id: str | None = None,
     checks: Sequence[Check] = DECLARED_CHECKS,
+    min_bytes: int = MIN_DATASET_BYTES,
     retries: int = DEFAULT_RETRIES,
     retry_delay: float = DEFAULT_RETRY_DELAY_SECONDS,
     on_stored: Callable[[str], None] = log_stored,
@@ -47,7 +55,8 @@ def refresh(
     """Rebuild the warehouse from the CSV datasets in `input_dir`.
 
     A task starts only after the one before has succeeded, and replaces whatever an earlier attempt
-    left. To resume a stopped run, pass its `run_id` again: finished tasks are skipped.
+    left. One that fails leaves each table it had not finished as the last good run left it. To resume a
+    stopped run, pass its `run_id` again: finished tasks are skipped.
 
     Failed tests mark the run as failed but raise nothing and leave its tables in place. They are not
     retried either, since the same data would fail them again.
@@ -57,14 +66,15 @@ def refresh(
     run = partial(run_log.run_once, retries=retries, retry_delay=retry_delay)
 
     def check_files() -> dict[str, int]:
-        return {row.dataset: row.size_bytes for row in require_complete_input(warehouse.spark, input_dir)}
+        verdicts = require_complete_input(warehouse.spark, input_dir, min_bytes)
+        return {row.dataset: row.size_bytes for row in verdicts}
 
     def build_and_test() -> list[dict]:
-        return report_checks(build_all(warehouse, staging_tables(warehouse), on_stored), checks)
+        return report_checks(build_all(warehouse, on_stored=on_stored), checks)
 
     input_bytes = run("check_files", check_files)
     loaded_rows = run("load", partial(load_datasets, warehouse, input_dir))
-    test_results = run("build_and_test", build_and_test)
+    test_results = run("build", build_and_test)
 
     report = RefreshReport(run_id, input_bytes, loaded_rows, test_results)
     failed_tests = sum(not result["passed"] for result in test_results)

@@ -1,7 +1,7 @@
 """The record of a run's tasks, which lets a stopped run go on where it left off."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from time import sleep
 from typing import Any
@@ -26,6 +26,11 @@ class RunLog:
         (self._folder / f"{len(self.entries):06d}.json").create_json(entry)
         self.entries.append(entry)
 
+    def failed_task(self, tasks: Sequence[str]) -> str | None:
+        """The first of the tasks whose last attempt failed."""
+        outcomes = {entry["task"]: entry["outcome"] for entry in self.entries}
+        return next((task for task in tasks if outcomes.get(task) == FAILED), None)
+
     def run_once(self, task: str, action: Callable[[], Any], retries: int, retry_delay: float) -> Any:
         """The result of the task, from the log if it has succeeded before, else from running it.
 

@@ -77,6 +77,28 @@ class Location:
         return self._files.globStatus(self._hadoop_path.suffix(f"/{pattern}")) or []
 
 
+class CommitLog(Location):
+    """Numbered JSON records in a folder, of which the last one counts."""
+
+    _known = 0
+
+    def latest(self) -> dict:
+        """The last record with its `version`, or an empty one. The folder is listed only the first time."""
+        version = self._known or int((self.last_name("*.json") or "0").removesuffix(".json"))
+        while version and self._record(version + 1).exists():
+            version += 1
+        self._known = version
+        return self._record(version).read_json() if version else {}
+
+    def add(self, record: dict, after: dict) -> None:
+        """Make a record the last one. Fails if another run has added one since `after`."""
+        version = after.get("version", 0) + 1
+        self._record(version).create_json({**record, "version": version})
+
+    def _record(self, version: int) -> Location:
+        return self / f"{version:010d}.json"
+
+
 class TemporaryFolder(Location):
     """A new, uniquely named folder. It goes away when it is discarded, or when the application ends."""
 

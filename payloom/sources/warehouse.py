@@ -1,4 +1,8 @@
-"""A folder of named Parquet tables that are replaced whole."""
+"""A folder of named Parquet tables that are replaced whole, and stay readable while that happens.
+
+A table has two folders that take turns. A replacement is written to the one that is not in use, and only then
+does a small commit file point to it. A failed or stopped write leaves the table as it was.
+"""
 
 from collections.abc import Sequence
 
@@ -6,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from payloom.sources.filesystem import Location
+from payloom.sources.filesystem import CommitLog
 from payloom.sources.scratch import scratch_folder
 
 # The two folders of a screened table.
@@ -15,7 +19,7 @@ QUARANTINE = "quarantine"
 
 
 class Warehouse:
-    """Tables under one root folder, each a plain Parquet folder that any tool can read.
+    """Tables under one root folder. One job at a time may replace a table.
 
     Without a root, the tables go to a scratch folder that lasts as long as the application.
     """
@@ -28,15 +32,22 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def has(self, name: str) -> bool:
-        """Whether the table was written to the end."""
-        return self._schema_file(name).exists()
+        """Whether the table was ever written to the end."""
+        return bool(self.commits(name).latest())
+
+    def folder(self, name: str) -> str:
+        """Where the table's rows are now: a plain Parquet folder that any tool can read."""
+        return f"{self.path(name)}/{self._current(name)['folder']}"
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store the rows in place of the table's earlier content, and read them back."""
+        """Store the rows, which may come from the table itself, in its place, and read them back."""
+        commits = self.commits(name)
+        earlier = commits.latest()
+        table = {"folder": "b" if earlier.get("folder") == "a" else "a", "schema": rows.schema.jsonValue()}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(name))
-        self._schema_file(name).create_json(rows.schema.jsonValue())
-        return self.read(name)
+        writer.partitionBy(*partition_by).parquet(f"{self.path(name)}/{table['folder']}")
+        commits.add(table, after=earlier)
+        return self._open(name, table)
 
     def replace_screened(self, name: str, rows: DataFrame, is_accepted: Column) -> DataFrame:
         """`replace`, sorting the rows into the folders `area=accepted` and `area=quarantine`."""
@@ -44,14 +55,21 @@ class Warehouse:
         return self.replace(name, routed, partition_by=["area"])
 
     def read(self, name: str) -> DataFrame:
-        """The table with the columns it was given, also if it is partitioned or has no rows."""
-        if not self.has(name):
+        """The table with the columns it was given. It stays readable through the next replacement."""
+        return self._open(name, self._current(name))
+
+    def commits(self, name: str) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path(name)}/_commits")
+
+    def _current(self, name: str) -> dict:
+        if not (table := self.commits(name).latest()):
             raise FileNotFoundError(f"No complete table at {self.path(name)}")
-        schema = StructType.fromJson(self._schema_file(name).read_json())
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return table
 
-    def _schema_file(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path(name)}/_schema.json")
+    def _open(self, name: str, table: dict) -> DataFrame:
+        schema = StructType.fromJson(table["schema"])
+        rows = self.spark.read.schema(schema).parquet(f"{self.path(name)}/{table['folder']}")
+        return rows.select(*schema.names)
 
 
 def in_area(screened: DataFrame, area: str) -> DataFrame:

@@ -8,13 +8,16 @@ from pyspark.errors import PySparkException
 from payloom.models.enriched import ENRICHED_TABLE
 from payloom.models.marts import COUNTRY_TOTALS, PAYROLL_SUMMARY
 from payloom.plans import run_log
-from payloom.plans.load import load_datasets, staging_tables
-from payloom.plans.refresh import open_run_log, refresh
+from payloom.plans.build import build_models, model_catalog, open_models
+from payloom.plans.load import describe_staging_tables, load_datasets, staging_tables
+from payloom.plans.refresh import failed_task, open_run_log, refresh
 from payloom.quality.checks import Unique
 from payloom.quality.suite import DECLARED_CHECKS
+from payloom.sources.csv_files import UnreadableFileError
 from payloom.sources.input_gate import IncompleteInputError
+from payloom.sources.warehouse import Warehouse
 from tests.comparison import assert_rows
-from tests.sample_data import clean_payroll, employee, payment, period, write_csv_datasets
+from tests.sample_data import clean_payroll, employee, payment, period, write_csv_datasets, write_tables
 
 CLEAN_TOTALS = [("US", 2024, 1, 2, 2000, 1600, 800.0, 400), ("DE", 2024, 1, 1, 1000, 800, 800.0, 200)]
 
@@ -80,14 +83,73 @@ def test_added_test_guards_the_calendar(warehouse, tmp_path):
     assert [result["model"] for result in report.test_results if not result["passed"]] == ["stg_pay_periods"]
 
 
-def test_failed_model_stops_those_that_depend_on_it(warehouse, clean_files, tmp_path):
+def test_failed_model_keeps_its_table_and_stops_those_after_it(warehouse, clean_files, tmp_path):
     refresh(warehouse, clean_files)
-    tables = clean_payroll() | {"pay_transactions": [payment(processed_at="soon")]}
+    tables = clean_payroll() | {"pay_transactions": [payment(processed_at="2024-05")]}
     with pytest.raises(PySparkException, match="Cannot read processed_at"):
-        refresh(warehouse, write_csv_datasets(tmp_path / "broken", tables), retries=0)
+        refresh(warehouse, write_csv_datasets(tmp_path / "broken", tables), run_id="day", retries=0)
+    assert failed_task(warehouse, "day") == "build"
+    assert warehouse.read(ENRICHED_TABLE).count() == 4
     assert_rows(warehouse.read(COUNTRY_TOTALS.table), CLEAN_TOTALS)
 
 
+@pytest.mark.parametrize("text", ["soon", "2024", "2024-05", "2024-5-1", "2024-05-01 junk", "2024-05-01 10"])
+def test_partial_dates_and_times_cannot_be_staged(frames, text):
+    for column in ("hire_date", "created_at"):
+        with pytest.raises(PySparkException, match=f"Cannot read {column}"):
+            frames.employees(employee(**{column: text})).collect()
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize("line", ['"BAD', "T9,E1,PP0001,lots"])
+def test_failed_load_keeps_the_last_good_table(warehouse, clean_files, line):
+    load_datasets(warehouse, clean_files)
+    with open(f"{clean_files}/transactions.csv", "a") as file:
+        print(line, file=file)
+    with pytest.raises((PySparkException, UnreadableFileError), match="transactions.csv"):
+        refresh(warehouse, clean_files, run_id="day", retry_delay=0)
+    assert failed_task(warehouse, "day") == "load"
+    assert staging_tables(warehouse)["transactions"].count() == 4
+
+
+def test_load_is_described_by_table_and_column(warehouse, tmp_path):
+    records = [employee("E1"), employee("E1", department="N/A"), employee(None, department="HR")]
+    load_datasets(warehouse, write_csv_datasets(tmp_path / "files", clean_payroll() | {"employees": records}))
+    described = {row[:2]: list(row[2:]) for row in describe_staging_tables(warehouse).collect()}
+    assert len(described) == 28
+    assert described["employees", "employee_id"] == [3, 1, 1]
+    assert described["employees", "department"] == [3, 1, 2]
+    assert described["transactions", "_loaded_at"] == [4, 0, 1]
+
+
+def test_built_models_are_reported_and_found_by_a_new_session(spark, warehouse, tmp_path):
+    tables = write_tables(tmp_path / "tables", **clean_payroll())
+    expected = [
+        ("stg_employees", "view", 2, 12),
+        ("stg_pay_periods", "view", 3, 7),
+        ("stg_transactions", "view", 4, 10),
+        ("int_payroll_enriched", "table", 4, 17),
+        ("payroll_summary", "table", 2, 12),
+        ("country_totals", "table", 2, 8),
+    ]
+    assert_rows(build_models(spark, tables, warehouse.root), expected)
+
+    write_tables(tmp_path / "tables", **clean_payroll() | {"employees": [employee()] * 5})
+    later = spark.newSession()
+    open_models(Warehouse(later, warehouse.root))
+    assert [later.table(model).count() for model, *_ in expected] == [5, 3, 4, 4, 2, 2]
+
+
+def test_catalog_lists_columns_nulls_and_parents(spark, tmp_path):
+    tables = write_tables(tmp_path, **clean_payroll() | {"employees": [employee()]})
+    listed = {(model, column): rest for model, column, *rest in model_catalog(spark, tables).collect()}
+    views = ["stg_employees", "stg_pay_periods", "stg_transactions"]
+    assert len(listed) == 66
+    assert listed["stg_transactions", "processed_at"] == ["view", "timestamp_ntz", ["pay_transactions"], 4, 0]
+    assert listed["int_payroll_enriched", "annual_salary_usd"] == ["table", "decimal(12,2)", views, 4, 1]
+    assert listed["country_totals", "period_year"] == ["table", "int", ["int_payroll_enriched"], 2, 0]
+
+
 def test_failed_task_is_retried_once_after_a_minute(warehouse, clean_files, monkeypatch):
     waits = []
     monkeypatch.setattr(run_log, "sleep", waits.append)
@@ -96,8 +158,8 @@ def test_failed_task_is_retried_once_after_a_minute(warehouse, clean_files, monk
     assert outcomes(warehouse, "day") == [
         ("check_files", "succeeded"),
         ("load", "succeeded"),
-        ("build_and_test", "failed"),
-        ("build_and_test", "succeeded"),
+        ("build", "failed"),
+        ("build", "succeeded"),
         ("refresh", "succeeded"),
     ]
 
