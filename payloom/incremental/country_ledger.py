@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.money import TOTAL, ratio, total
+from payloom.incremental.tiers import TieredTable
 from payloom.models.marts import COUNTRY_TOTALS
 from payloom.operators.joins import join_on, lookup_every_match, union_all
 from payloom.operators.skew import broadcast_if_small
@@ -20,10 +21,13 @@ class CountryLedger:
 
     Sums can be corrected by subtraction, but a distinct headcount cannot. So a ledger records how each
     batch changed each employee's year, and the headcount moves when their payments go from or to none.
+    The ledger is stored by year, and its entries are folded into balances as they age.
     """
 
     def __init__(self, state: JobState):
         self._state = state
+        year = F.coalesce(F.col("period_year").cast("string"), F.lit("none"))
+        self._ledger = TieredTable(state, _LEDGER, year, combine=_balances)
 
     def is_open(self) -> bool:
         return self._state.has(_COUNTRIES)
@@ -58,10 +62,10 @@ class CountryLedger:
         """Add the batch's entries to the ledger, and return them with their change in headcount."""
         state = self._state
         dated = lookup_every_match(changes, state.read(_CALENDAR), "period_id")
-        entries = state.append(_LEDGER, _entries(dated))
-        accounts = entries.select(*_ACCOUNT)
+        entries, years = self._ledger.append(_entries(dated))
+        accounts = broadcast_if_small(entries.select(*_ACCOUNT))
         balances = (
-            join_on(state.read(_LEDGER), broadcast_if_small(accounts), _ACCOUNT, "left_semi", null_safe=True)
+            join_on(self._ledger.read(years), accounts, _ACCOUNT, "left_semi", null_safe=True)
             .groupBy(*_ACCOUNT)
             .agg(F.sum("total_transactions").alias("balance"))
         )
@@ -82,6 +86,11 @@ def _entries(changes: DataFrame) -> DataFrame:
     )
 
 
+def _balances(entries: DataFrame) -> DataFrame:
+    sums = (F.sum(name).cast(entries.schema[name].dataType).alias(name) for name in _ADDITIVE)
+    return entries.groupBy(*_ACCOUNT).agg(*sums)
+
+
 def _finished(sums: DataFrame) -> DataFrame:
     """The mart's columns. An emptied group disappears, and a sum that no amount is left in is null."""
     gross = F.when(F.col("rows_with_gross") > 0, F.col("total_gross_usd")).cast(TOTAL)

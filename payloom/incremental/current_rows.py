@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.columns import any_of
+from payloom.incremental.tiers import TieredTable
 from payloom.operators.joins import union_all
 from payloom.operators.latest import Precedence
 from payloom.operators.skew import broadcast_if_small
@@ -28,8 +29,8 @@ class CurrentRows:
     """One row per key, kept in a job's state as many settled rows and a few recent ones that override.
 
     Corrections reach back years, so a day's load touches every partition of any layout, and rewriting
-    the touched partitions would rewrite the table. A merge rewrites only the recent rows. The settled
-    rows are bucketed by key, so neither merging nor reading shuffles them.
+    the touched partitions would rewrite the table. A merge only appends the batch's winners to the recent
+    rows. The settled rows are bucketed by key, so neither merging nor reading shuffles them.
     """
 
     def __init__(self, state: JobState, name: str, precedence: Precedence):
@@ -37,6 +38,7 @@ class CurrentRows:
         self._settled, self._recent = f"{name}_settled", f"{name}_recent"
         self._settled_through = f"{name}_settled_through"
         self._precedence = precedence
+        self._tiers = TieredTable(state, self._recent, combine=precedence.winners)
         self._key, self._stamp = precedence.key, precedence.first[0]
 
     def exists(self) -> bool:
@@ -48,7 +50,7 @@ class CurrentRows:
             return settled
         recent = self._state.read(self._recent)
         untouched = settled.join(broadcast_if_small(recent.select(self._key)), self._key, "left_anti")
-        return untouched.unionByName(recent).select(*settled.columns)
+        return untouched.unionByName(self._precedence.winners(recent)).select(*settled.columns)
 
     def merge(self, rows: DataFrame) -> None:
         """Within a transaction: insert new keys, and update known ones where the new version wins."""
@@ -56,10 +58,10 @@ class CurrentRows:
         if not self.exists():
             self._settle(winners(rows))
             return
-        if state.size_bytes(self._recent) > FOLD_SHARE * state.size_bytes(self._settled):
+        recent, settled = (state.size_bytes(state.folders(name)) for name in (self._recent, self._settled))
+        if recent > FOLD_SHARE * settled:
             self._settle(self.read())
-        contenders = union_all([rows, *state.read_if_stored(self._recent), *self._settled_rivals(rows)])
-        state.replace(self._recent, winners(contenders))
+        self._tiers.append(winners(union_all([rows, *self._settled_rivals(rows)])))
 
     def changes(self, rows: DataFrame, watched: Sequence[str]) -> DataFrame:
         """What merging `rows` would change in the `watched` columns: the key, `old` and `new` structs.
@@ -67,7 +69,7 @@ class CurrentRows:
         `old` is null for a new key. Resends and outdated versions change nothing.
         """
         stored = [self._state.read(self._settled), *self._state.read_if_stored(self._recent)]
-        old = union_all(self._with_keys_of(table, rows) for table in stored)
+        old = self._with_keys_of(stored, rows)
         return (
             self._precedence.side_by_side(old, rows)
             .withColumn("new", F.greatest("old", "new"))
@@ -86,7 +88,8 @@ class CurrentRows:
         """The settled rows that might beat `rows`. Loads that come in order have none, and read none."""
         newest = F.lit(self._state.progress[self._settled_through]).cast(rows.schema[self._stamp].dataType)
         late = rows.where(F.col(self._stamp) <= newest)
-        return [] if late.isEmpty() else [self._with_keys_of(self._state.read(self._settled), late)]
+        return [] if late.isEmpty() else [self._with_keys_of([self._state.read(self._settled)], late)]
 
-    def _with_keys_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return stored.join(broadcast_if_small(rows.select(self._key).distinct()), self._key, "left_semi")
+    def _with_keys_of(self, stored: Sequence[DataFrame], rows: DataFrame) -> DataFrame:
+        keys = broadcast_if_small(rows.select(self._key).distinct())
+        return union_all(table.join(keys, self._key, "left_semi") for table in stored)

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payloom.incremental.current_rows import CurrentRows
 from payloom.incremental.load_job import LoadJob
+from payloom.incremental.tiers import TieredTable
 from payloom.incremental.upsert import current_transactions
 from payloom.models.staging import StagedTables, successful
 from payloom.operators.joins import lookup
+from payloom.operators.latest import Precedence
 from payloom.operators.skew import broadcast_if_small
 from payloom.schemas import LOADED_AT
 
@@ -46,22 +49,27 @@ def employee_versions(records: DataFrame) -> DataFrame:
 class EmployeeHistory(LoadJob):
     """Keeps `employee_versions` as a stored table, redoing only the employees that a batch names.
 
-    The terms of every load are kept beside it, so that a late load can split an existing version.
+    An employee's versions are one row, which a batch overrides without rewriting anyone else's. The terms of
+    every load are kept beside them, so that a late load can split an existing version.
     """
 
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+        super().__init__(spark, output_dir)
+        self._terms = TieredTable(self.state, "terms_by_load", combine=terms_by_load)
+        self._histories = CurrentRows(self.state, "history", Precedence("employee_id", first=("revision",)))
+
     def apply(self, employees: DataFrame) -> None:
-        state = self.state
-        state.append("terms_by_load", terms_by_load(employees))
-        terms = state.read("terms_by_load")
-        if not state.has("history"):
-            state.replace("history", employee_versions(terms))
-            return
-        touched = broadcast_if_small(employees.select("employee_id").distinct())
-        redone = employee_versions(terms.join(touched, "employee_id", "left_semi"))
-        state.replace("history", self.result().join(touched, "employee_id", "left_anti").unionByName(redone))
+        terms, _ = self._terms.append(terms_by_load(employees))
+        if self._histories.exists():
+            touched = broadcast_if_small(terms.select("employee_id").distinct())
+            terms = self._terms.read().join(touched, "employee_id", "left_semi")
+        versions = employee_versions(terms)
+        version = F.struct(*versions.drop("employee_id").columns)
+        histories = versions.groupBy("employee_id").agg(F.collect_list(version).alias("versions"))
+        self._histories.merge(histories.withColumn("revision", F.lit(self.state.version)))
 
     def result(self) -> DataFrame:
-        return self.state.read("history")
+        return self._histories.read().select("employee_id", F.inline("versions"))
 
 
 def with_terms_as_of(

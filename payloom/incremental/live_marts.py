@@ -1,22 +1,39 @@
-"""Marts that are kept current by recomputing only the months or years that changed."""
+"""The monthly mart, kept current by moving only the subtotals that a batch changes.
 
+A ledger holds each employee's successful payments, stored by month. A changed payment or a transfer takes
+the employee's subtotals out of their groups and puts the new ones in. Least and greatest pay cannot be
+corrected by subtraction, so a month in which a group loses one of those is summed afresh, from its own files
+of the ledger.
+"""
+
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.functions.columns import aliased, any_of, checksum, holds
+from payloom.functions.money import ratio, total
 from payloom.incremental.current_rows import LATEST_EMPLOYEE, LATEST_TRANSACTION, CurrentRows
 from payloom.incremental.load_job import LoadJob
-from payloom.models.marts import PAYROLL_SUMMARY, Mart
+from payloom.incremental.tiers import TieredTable
+from payloom.models.marts import PAYROLL_SUMMARY
 from payloom.models.staging import StagedTables, successful
-from payloom.operators.joins import lookup, union_all
+from payloom.operators.joins import lookup, lookup_every_match, union_all
+from payloom.operators.skew import broadcast_if_small
 from payloom.schemas import AMOUNT_COLUMNS, LOADED_AT
 from payloom.session import run_together
-from payloom.sources.job_state import PART, JobState
+from payloom.sources.job_state import PART
+from payloom.sources.scratch import Workspace
 
 _PAYMENT_INPUTS = ("employee_id", "period_id", *AMOUNT_COLUMNS, "status")
 _EMPLOYEE_INPUTS = ("country_code", "department")
 
+_MONTH = ("period_year", "period_month")
+_ENTRY = ("employee_id", *_MONTH, *AMOUNT_COLUMNS)
+_MART, _KEYS = PAYROLL_SUMMARY.name, PAYROLL_SUMMARY.keys
+_TOTALS = dict(zip(("total_gross_usd", "total_deductions_usd", "total_net_usd"), AMOUNT_COLUMNS, strict=True))
+
 
 def changed_payments(transactions: CurrentRows, batch: DataFrame) -> DataFrame:
     """The successful payments that merging `batch` would add (`sign` 1) or take away (`sign` -1).
@@ -28,65 +45,152 @@ def changed_payments(transactions: CurrentRows, batch: DataFrame) -> DataFrame:
     return successful(versions.select("version.*", sign.alias("sign")))
 
 
-class LiveMart:
-    """A mart stored in one part per month or year, whichever its keys name.
-
-    Least and greatest pay cannot be corrected by subtraction, so a part is recomputed whole. There are no
-    more parts than the calendar has labels.
-    """
-
-    def __init__(self, state: JobState, mart: Mart, periods: DataFrame):
-        self._state, self._mart, self._periods = state, mart, periods
-        self._keys = [key for key in mart.keys if key in periods.columns]
-        labels = (F.coalesce(F.col(key).cast("string"), F.lit("none")) for key in self._keys)
-        self._part = F.concat_ws("_", *labels)
-
-    def parts_of(self, payments: DataFrame) -> set[str]:
-        """The parts in which payments with these period ids count."""
-        calendar = self._periods.select("period_id", *self._keys)
-        parts = lookup(payments, calendar, ["period_id"]).select(self._part).distinct()
-        return {part for (part,) in parts.collect()}
-
-    def rebuild(self, transactions: DataFrame, employees: DataFrame, parts: set[str] | None = None) -> None:
-        """Within a transaction, replace the given parts, or store all if the mart is new."""
-        rows = self._mart.from_staged(transactions, employees, self._periods).withColumn(PART, self._part)
-        if not self._state.has(self._mart.name):
-            self._state.replace_parts(self._mart.name, rows, ())
-        elif parts:
-            self._state.replace_parts(self._mart.name, rows.where(F.col(PART).isin(parts)), parts)
-
-    def read(self) -> DataFrame:
-        return self._state.read(self._mart.name)
-
-
 class SummaryRefresh(LoadJob):
     """Keeps the monthly mart equal to a fresh one over the current transactions and employees.
 
-    An employee's current country and department apply to all their payments, so a transfer affects
-    every month in which they were paid.
+    An employee's current country and department apply to all their payments, so a transfer affects every
+    month in which they were paid. A change in the calendar has the next batch book all payments anew.
     """
 
     def __init__(self, spark: SparkSession, periods: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)
+        self._calendar = periods.select("period_id", *_MONTH)
         self._transactions = CurrentRows(self.state, "transactions", LATEST_TRANSACTION)
         self._employees = CurrentRows(self.state, "employees", LATEST_EMPLOYEE)
-        self._summary = LiveMart(self.state, PAYROLL_SUMMARY, periods)
+        self._ledger = TieredTable(self.state, "ledger", _month_label(), combine=_netted)
+        self._calendar_checksum = str(periods.agg(checksum(self._calendar.columns)).collect()[0][0])
 
     def apply(self, transactions: DataFrame, employees: DataFrame) -> None:
-        employees = employees.select("employee_id", *_EMPLOYEE_INPUTS, LOADED_AT)
-        steps = [partial(self._transactions.merge, transactions), partial(self._employees.merge, employees)]
-        if self._transactions.exists():
-            steps.append(partial(self._summary.parts_of, self._affected_payments(transactions, employees)))
-        *_, months = run_together(self.state.spark, *steps)
-        self._summary.rebuild(self._transactions.read(), self._employees.read(), months)
+        state, employees = self.state, employees.select("employee_id", *_EMPLOYEE_INPUTS, LOADED_AT)
+        merges = partial(self._transactions.merge, transactions), partial(self._employees.merge, employees)
+        if state.progress.get("calendar") != self._calendar_checksum:
+            run_together(state.spark, *merges)
+            self._book_all()
+            return
+        changes = self._entries(changed_payments(self._transactions, transactions))
+        earlier_staff, moves = self._employees.read(), self._employees.changes(employees, _EMPLOYEE_INPUTS)
+        with Workspace(state.spark) as work:
+            (entries, months), (moved, moved_count), *_ = run_together(
+                state.spark,
+                partial(self._ledger.append, changes),
+                partial(work.store_measured, moves.select("employee_id", "new"), F.count("*")),
+                *merges,
+            )
+            ledger = self._ledger.read(None if moved_count else months)
+            self._move(work, _shifts(ledger, entries, moved, earlier_staff))
 
     def result(self) -> DataFrame:
-        return self._summary.read()
+        return self.state.read(_MART).drop("rows_with_net")
+
+    def _entries(self, payments: DataFrame) -> DataFrame:
+        dated = lookup_every_match(payments, self._calendar, "period_id")
+        return _netted(dated.withColumnRenamed("sign", "copies"))
 
-    def _affected_payments(self, transactions: DataFrame, employees: DataFrame) -> DataFrame:
-        moved = self._employees.changes(employees, _EMPLOYEE_INPUTS).select("employee_id")
-        of_moved = lookup(successful(self._transactions.read()), moved, ["employee_id"], "left_semi")
-        return union_all([changed_payments(self._transactions, transactions), of_moved]).select("period_id")
+    def _book_all(self) -> None:
+        for table in ("ledger", _MART):
+            self.state.forget(table)
+        payments = successful(self._transactions.read()).withColumn("sign", F.lit(1))
+        _, months = self._ledger.append(self._entries(payments))
+        self._store(self._summed_afresh(months), months)
+        self.state.progress["calendar"] = self._calendar_checksum
+
+    def _move(self, work: Workspace, shifts: DataFrame) -> None:
+        """Correct the groups that subtotals leave (`sign` -1) or join (`sign` 1)."""
+        shifts, months = work.store_measured(_summed(shifts, "sign"), F.collect_set(_month_label()))
+        stored = self.state.read(_MART, self.state.folders(_MART, months)).withColumn("sign", F.lit(1))
+        doubtful_months = F.collect_set(F.when(F.col("in_doubt"), _month_label()))
+        groups, doubtful = work.store_measured(_corrected(stored.unionByName(shifts)), doubtful_months)
+        certain = groups.drop("in_doubt").where(~_month_label().isin(doubtful))
+        self._store(certain.unionByName(self._summed_afresh(doubtful)) if doubtful else certain, months)
+
+    def _summed_afresh(self, months: Collection[str]) -> DataFrame:
+        staff = broadcast_if_small(self._employees.read().drop(LOADED_AT))
+        return _summed(_subtotals(_netted(self._ledger.read(months))).join(staff, "employee_id", "left"))
+
+    def _store(self, groups: DataFrame, months: Collection[str]) -> None:
+        self.state.replace_parts(_MART, groups.withColumn(PART, _month_label()), months)
+
+
+def _month_label() -> Column:
+    return F.concat_ws("_", *(F.coalesce(F.col(key).cast("string"), F.lit("none")) for key in _MONTH))
+
+
+def _netted(entries: DataFrame, *keys: str) -> DataFrame:
+    """One entry for all equal payments, without those that have been taken back."""
+    return entries.groupBy(*_ENTRY, *keys).agg(F.sum("copies").alias("copies")).where("copies != 0")
+
+
+def _shifts(ledger: DataFrame, entries: DataFrame, moved: DataFrame, earlier_staff: DataFrame) -> DataFrame:
+    """The subtotals that a batch touches, as they were (`sign` -1) and as they are (`sign` 1).
+
+    `ledger` already holds the batch's `entries`, and `moved` has the `new` terms of transferred employees.
+    """
+    reach = (
+        union_all([entries.select("employee_id", _month_label().alias("month")), moved])
+        .groupBy("employee_id")
+        .agg(F.collect_set("month").alias("months"), (F.count("new") > 0).alias("all_months"))
+    )
+    is_reached = F.col("all_months") | F.array_contains("months", _month_label())
+    touched = lookup(ledger, reach, ["employee_id"], "left_semi", null_safe=True, condition=is_reached)
+    taken_back = entries.withColumns({"copies": -F.col("copies"), "sign": F.lit(-1)})
+    both_sides = touched.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(taken_back)
+    has_moved = (F.col("sign") == 1) & F.isnotnull("new")
+    terms = F.when(has_moved, F.struct(*(f"new.{name}" for name in _EMPLOYEE_INPUTS)))
+    terms = terms.otherwise(F.struct(*_EMPLOYEE_INPUTS))
+    return (
+        _subtotals(_netted(both_sides, "sign"), "sign")
+        .join(broadcast_if_small(earlier_staff.drop(LOADED_AT)), "employee_id", "left")
+        .join(broadcast_if_small(moved), "employee_id", "left")
+        .withColumns({name: terms[name] for name in _EMPLOYEE_INPUTS})
+    )
+
+
+def _subtotals(entries: DataFrame, *keys: str) -> DataFrame:
+    """The mart's measures for each employee and month."""
+    copies = F.col("copies")
+    return entries.groupBy("employee_id", *_MONTH, *keys).agg(
+        F.isnotnull("employee_id").cast("bigint").alias("headcount"),
+        F.sum(copies).alias("transaction_count"),
+        *(total(copies * F.col(amount)).alias(name) for name, amount in _TOTALS.items()),
+        F.min("net_pay_usd").alias("min_net_pay_usd"),
+        F.max("net_pay_usd").alias("max_net_pay_usd"),
+        F.sum(F.when(F.isnotnull("net_pay_usd"), copies)).alias("rows_with_net"),
+    )
+
+
+def _measures(sign: Column) -> dict[str, Column]:
+    """The mart's measures over rows that have them already, and that count with a sign."""
+    counts = {name: F.sum(sign * F.col(name)) for name in ("headcount", "transaction_count", "rows_with_net")}
+    totals = {name: total(sign * F.col(name)) for name in _TOTALS}
+    rows_with_net = counts.pop("rows_with_net")
+    return {
+        **counts,
+        **totals,
+        "avg_net_pay_usd": ratio(totals["total_net_usd"], rows_with_net),
+        "min_net_pay_usd": F.min(F.when(sign > 0, F.col("min_net_pay_usd"))),
+        "max_net_pay_usd": F.max(F.when(sign > 0, F.col("max_net_pay_usd"))),
+        "rows_with_net": rows_with_net,
+    }
+
+
+def _summed(subtotals: DataFrame, *keys: str) -> DataFrame:
+    return subtotals.groupBy(*_KEYS, *keys).agg(*aliased(_measures(F.lit(1))))
+
+
+def _corrected(signed: DataFrame) -> DataFrame:
+    """The groups that remain. One is `in_doubt` if an extreme may have left it, or a total may be null."""
+    sign = F.col("sign")
+    measures = _measures(sign)
+
+    def lost(extreme: Column) -> Column:
+        """The extreme left, and is not among both the stored row and the one that joins."""
+        staying = F.collect_list(F.when(sign > 0, extreme))
+        leaving = F.max(F.when(sign < 0, extreme))
+        return (leaving >= F.array_max(staying)) & ((F.size(staying) < 2) | (F.array_min(staying) < leaving))
+
+    doubts = [lost(-F.col("min_net_pay_usd")), lost(F.col("max_net_pay_usd"))]
+    in_doubt = holds(any_of([*doubts, *(measures[name] == 0 for name in _TOTALS)])).alias("in_doubt")
+    return signed.groupBy(*_KEYS).agg(*aliased(measures), in_doubt).where("transaction_count > 0")
 
 
 def incremental_summary_refresh(

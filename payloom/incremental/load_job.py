@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.incremental.spans import load_spans
-from payloom.operators.joins import union_all
+from payloom.incremental.tiers import TieredTable
+from payloom.operators.joins import lookup, union_all
 from payloom.schemas import LOADED_AT
 from payloom.session import run_together
 from payloom.sources.job_state import JobState
+from payloom.sources.scratch import Workspace
 
 log = logging.getLogger(__name__)
 
-_APPLIED_LOADS = "applied_loads"
-
 
 class LoadJob(ABC):
     """A job whose tables start from a full load and then follow the daily loads.
@@ -28,6 +28,7 @@ class LoadJob(ABC):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.state = JobState(spark, output_dir)
+        self._applied = TieredTable(self.state, "applied_loads")
 
     @abstractmethod
     def apply(self, **batch: DataFrame) -> None:
@@ -48,23 +49,28 @@ class LoadJob(ABC):
         """Apply the loads that are new, or have grown, in up to `batches` commits. Returns how many.
 
         `loads` are the archives of daily loads by source name. A load that turns up late, after newer
-        ones, is applied as well.
+        ones, is applied as well. The loads between are not applied again.
         """
         pending = _inventory(loads)
-        if self.state.has(_APPLIED_LOADS):
+        if self._applied.exists():
             pending = pending.join(self.applied_loads(), pending.columns, "left_anti")
-        spans = load_spans(pending, batches)
-        for span in spans:
-            batch = {source: rows.where(span.contains_row()) for source, rows in loads.items()}
-            with self.state.transaction() as state:
-                note_loads = partial(state.append, _APPLIED_LOADS, _inventory(batch))
-                run_together(state.spark, partial(self.apply, **batch), note_loads)
-            log.info("Applied the loads from %s", span)
+        with Workspace(self.state.spark) as work:
+            pending = work.store(pending)
+            spans = load_spans(pending, batches)
+            for span in spans:
+                self._apply_loads(loads, pending.where(span.contains_row()))
+                log.info("Applied the pending loads from %s", span)
         return len(spans)
 
     def applied_loads(self) -> DataFrame:
         """The daily loads applied so far: source, stamp and number of rows."""
-        return self.state.read(_APPLIED_LOADS)
+        return self._applied.read()
+
+    def _apply_loads(self, loads: Mapping[str, DataFrame], due: DataFrame) -> None:
+        stamps = {source: due.where(F.col("source") == source).select(LOADED_AT) for source in loads}
+        batch = {source: lookup(loads[source], stamps[source], [LOADED_AT], "left_semi") for source in loads}
+        with self.state.transaction() as state:
+            run_together(state.spark, partial(self.apply, **batch), partial(self._applied.append, due))
 
 
 def _inventory(loads: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,59 +1,85 @@
 """How each department's active headcount and salary bill move from month to month, and why."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payloom.functions.money import TOTAL, total_or_zero
 from payloom.incremental.history import employee_versions
 from payloom.models.staging import StagedTables
+from payloom.schemas import LOADED_AT
 
+_FLOWS = ("joiners", "leavers", "transfers_in", "transfers_out", "headcount_change", "salary_change_usd")
 
-def count_movements(versions: DataFrame) -> DataFrame:
-    """Per department and month with a change: who came and went, and the closing headcount and salaries.
 
-    An active employee holds a post. Each new version takes the employee out of the post they held and
-    puts them into the one they hold now, so closing figures are running sums of those moves. Everyone in
-    the first load counts as joining then.
+def count_movements(records: DataFrame) -> DataFrame:
+    """Per department and month: the opening headcount and salaries, who came and went, and the closing ones.
+
+    A department has a row for every month from its first to that of the latest load, so the rows of a month
+    add up to the whole workforce. The first load is the opening balance; nobody in it counts as joining.
+    """
+    first_load, last_load = (records.select(bound(LOADED_AT)).scalar() for bound in (F.min, F.max))
+    so_far = Window.partitionBy("department").orderBy("changed_in")
+    quiet_until = F.coalesce(F.add_months(F.lead("changed_in").over(so_far), -1), _month_of(last_load))
+    months = F.sequence("changed_in", "quiet_until", F.expr("INTERVAL 1 MONTH"))
+    in_month = {name: F.when(F.col("month_start") == F.col("changed_in"), F.col(name)) for name in _FLOWS}
+    headcount, salaries = F.col("closing_headcount"), F.col("closing_salaries_usd")
+    return (
+        _changes(employee_versions(records), first_load)
+        .withColumn("closing_headcount", F.sum("posts").over(so_far))
+        .withColumn("closing_salaries_usd", F.sum("salaries").over(so_far).cast(TOTAL))
+        .withColumn("quiet_until", quiet_until)
+        .withColumn("month_start", F.explode(months))
+        .withColumns({name: F.zeroifnull(flow) for name, flow in in_month.items()})
+        .select(
+            "department",
+            "month_start",
+            (headcount - F.col("headcount_change")).alias("opening_headcount"),
+            (salaries - F.col("salary_change_usd")).cast(TOTAL).alias("opening_salaries_usd"),
+            *_FLOWS,
+            headcount,
+            salaries,
+        )
+    )
+
+
+def _changes(versions: DataFrame, first_load: Column) -> DataFrame:
+    """The flows per department and month with a change, and the `posts` and `salaries` that it gained.
+
+    An active employee holds a post. Each new version takes the employee out of the post they held and puts
+    them into the one they hold now.
     """
     post = F.when(F.col("is_active"), F.struct("department", "salary_usd"))
+    described = ["changed_in", "is_flow", "stays_on", "other_department"]
     moves = (
         versions.select(
-            F.trunc(F.to_date("valid_from"), "month").alias("month_start"),
+            _month_of(F.col("valid_from")).alias("changed_in"),
+            (F.col("valid_from") > first_load).alias("is_flow"),
             F.lag(post).over(Window.partitionBy("employee_id").orderBy("valid_from")).alias("vacated"),
             post.alias("taken"),
         )
-        .withColumns(
-            {
-                "stays_on": F.isnotnull("vacated") & F.isnotnull("taken"),
-                "other_department": ~F.equal_null("vacated.department", "taken.department"),
-            }
-        )
-        .unpivot(["month_start", "stays_on", "other_department"], ["vacated", "taken"], "side", "post")
+        .withColumn("stays_on", F.isnotnull("vacated") & F.isnotnull("taken"))
+        .withColumn("other_department", ~F.equal_null("vacated.department", "taken.department"))
+        .unpivot(described, ["vacated", "taken"], "side", "post")
         .where("post IS NOT NULL")
     )
-    arrives, stays_on = F.col("side") == "taken", F.col("stays_on")
+    arrives, stays_on, is_flow = F.col("side") == "taken", F.col("stays_on"), F.col("is_flow")
     transfers, sign = stays_on & F.col("other_department"), F.when(arrives, 1).otherwise(-1)
-    so_far = Window.partitionBy("department").orderBy("month_start")
-    return (
-        moves.groupBy("post.department", "month_start")
-        .agg(
-            F.count_if(arrives & ~stays_on).alias("joiners"),
-            F.count_if(~arrives & ~stays_on).alias("leavers"),
-            F.count_if(arrives & transfers).alias("transfers_in"),
-            F.count_if(~arrives & transfers).alias("transfers_out"),
-            F.sum(sign).alias("headcount_change"),
-            total_or_zero(sign * F.col("post.salary_usd")).alias("salary_change_usd"),
-        )
-        .withColumns(
-            {
-                "closing_headcount": F.sum("headcount_change").over(so_far),
-                "closing_salaries_usd": F.sum("salary_change_usd").over(so_far).cast(TOTAL),
-            }
-        )
+    return moves.groupBy("post.department", "changed_in").agg(
+        F.count_if(arrives & ~stays_on & is_flow).alias("joiners"),
+        F.count_if(~arrives & ~stays_on).alias("leavers"),
+        F.count_if(arrives & transfers).alias("transfers_in"),
+        F.count_if(~arrives & transfers).alias("transfers_out"),
+        F.sum(F.when(is_flow, sign)).alias("headcount_change"),
+        total_or_zero(sign * F.col("post.salary_usd"), where=is_flow).alias("salary_change_usd"),
+        F.sum(sign).alias("posts"),
+        total_or_zero(sign * F.col("post.salary_usd")).alias("salaries"),
     )
 
 
+def _month_of(moment: Column) -> Column:
+    return F.trunc(F.to_date(moment), "month")
+
+
 def workforce_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joiners, leavers and transfers per department and month, from the full load on."""
-    staged = StagedTables(spark, data_dir)
-    return count_movements(employee_versions(staged.employee_records))
+    return count_movements(StagedTables(spark, data_dir).employee_records)

@@ -1,4 +1,4 @@
-"""Stretches of load time, by which an archive of daily loads is taken a batch at a time."""
+"""Taking an archive of daily loads a batch at a time: stretches of load time, and what is still missing."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -7,8 +7,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.functions.columns import checksum
 from payloom.functions.times import time_literal
+from payloom.operators.joins import lookup
 from payloom.schemas import LOADED_AT
+from payloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -36,3 +39,17 @@ def load_spans(loads: DataFrame, count: int) -> list[LoadSpan]:
     length = last - first + datetime.resolution
     cuts = sorted({first + length * step // count for step in range(count + 1)})
     return [LoadSpan(start, stop) for start, stop in pairwise(cuts)]
+
+
+def missing_rows(loads: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows of the loads beyond those already delivered, repeats counted, stored.
+
+    Only a load whose count or checksum differs is compared row by row.
+    """
+
+    def summary(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(LOADED_AT).agg(F.count("*"), checksum(loads.columns))
+
+    differing = materialize(summary(loads).exceptAll(summary(delivered)).select(LOADED_AT))
+    wanted, there = (lookup(rows, differing, [LOADED_AT], "left_semi") for rows in (loads, delivered))
+    return materialize(wanted.exceptAll(there.select(*loads.columns)))

@@ -7,13 +7,11 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from payloom.incremental.spans import load_spans
-from payloom.operators.joins import lookup
-from payloom.schemas import LOADED_AT, TRANSACTIONS, Dataset
+from payloom.incremental.spans import load_spans, missing_rows
+from payloom.schemas import TRANSACTIONS, Dataset
 from payloom.session import settings
 from payloom.sources.filesystem import Location
 from payloom.sources.job_state import JobState
-from payloom.sources.scratch import materialize
 
 _PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_SETTINGS = {
@@ -78,13 +76,12 @@ class InboxJob(ABC):
                 query.stop()
 
     def backfill(self, loads: DataFrame, instalments: int = 2) -> DataFrame:
-        """Feed the job the archived loads that its inbox lacks, a stretch of time per run.
+        """Feed the job the archived rows that its inbox lacks, a stretch of time per run.
 
-        Returns the job's result.
+        A load that has grown since it was delivered adds just its new rows. Returns the job's result.
         """
         if Location(self.spark, self.inbox).usage().files:
-            delivered = self.spark.read.schema(loads.schema).parquet(self.inbox).select(LOADED_AT)
-            loads = lookup(loads, materialize(delivered.distinct()), [LOADED_AT], "left_anti")
+            loads = missing_rows(loads, self.spark.read.schema(loads.schema).parquet(self.inbox))
         stretches = [loads.where(span.contains_row()) for span in load_spans(loads, instalments)]
         # With no loads at all, one empty file makes the job store its tables without rows.
         for stretch in stretches or [loads]:

@@ -1,11 +1,10 @@
 """Jobs that append arriving transactions to a table: cleaned, without resends, or enriched."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from payloom.incremental.tiers import TieredTable
 from payloom.models.enriched import enrich
 from payloom.models.staging import StagedTables, stage_transactions
 from payloom.schemas import TRANSACTIONS
@@ -39,7 +38,8 @@ class ResendFilter(LargeStateJob):
             .where("first_seen = last_seen")
             .select(*TRANSACTIONS.columns)
         )
-        return {"records": self.commit_batches(new_records, "update", partial(self.state.append, "records"))}
+        append = TieredTable(self.state, "records").append
+        return {"records": self.commit_batches(new_records, "update", append)}
 
     def result(self) -> DataFrame:
         return self.committed().read("records")
@@ -69,7 +69,7 @@ class Enrichment(InboxJob):
         return self.committed().read("enriched")
 
     def _append(self, batch: DataFrame) -> None:
-        self.state.append("enriched", enrich(batch, self._employees, self._periods))
+        TieredTable(self.state, "enriched").append(enrich(batch, self._employees, self._periods))
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from payloom.functions.codes import STATUSES
-from payloom.functions.columns import holds
 from payloom.functions.money import nan_to_null
+from payloom.incremental.tiers import TieredTable
 from payloom.models.staging import StagedTables
 from payloom.operators.joins import flag_known, union_all
 from payloom.schemas import LOADED_AT
@@ -25,7 +25,6 @@ def collect_evidence(loaded: DataFrame, employees: DataFrame) -> DataFrame:
     is_tested, status = F.isnotnull("transaction_id"), F.upper("status")
     return flag_known(loaded, employees, "employee_id", "known").select(
         LOADED_AT,
-        F.to_date(LOADED_AT).alias("load_date"),
         "transaction_id",
         F.when(is_tested & ~status.isin(*STATUSES), status).alias("bad_status"),
         (is_tested & F.isnull("employee_id")).alias("null_employee_rows"),
@@ -58,8 +57,8 @@ def assess_loads(evidence: DataFrame) -> DataFrame:
 class QualityMonitor(InboxJob):
     """Keeps a pass or fail record per load. A failing load is logged, and the stream goes on.
 
-    A load may be spread over batches, so the evidence is kept and the loads of a batch's days are tested
-    anew. The files of other days are skipped by their dates: Spark cannot skip by a time without a zone.
+    A load may be spread over batches, so the evidence is kept, by day of loading. The loads of a batch's days
+    are tested anew, and the files of other days are not opened.
     """
 
     def __init__(
@@ -79,16 +78,15 @@ class QualityMonitor(InboxJob):
         return self.committed().read("verdicts")
 
     def _assess(self, batch: DataFrame) -> None:
-        state = self.state
-        state.append("evidence", collect_evidence(batch, self._employees))
-        first, last = batch.select(F.to_date(F.min(LOADED_AT)), F.to_date(F.max(LOADED_AT))).first()
-        verdicts = assess_loads(state.read("evidence").where(F.col("load_date").between(first, last)))
-        is_touched = holds(F.to_date(LOADED_AT).between(first, last))
+        state, day = self.state, F.to_date(LOADED_AT).cast("string")
+        evidence = TieredTable(state, "evidence", part=day)
+        _, days = evidence.append(collect_evidence(batch, self._employees))
+        verdicts, is_touched = assess_loads(evidence.read(days)), day.isin(days)
         if state.has("verdicts"):
             verdicts = verdicts.unionByName(state.read("verdicts").where(~is_touched))
         state.replace("verdicts", verdicts)
         if failing := state.read("verdicts").where(is_touched & ~F.col("passed")).count():
-            log.warning("%d of the loads from %s to %s fail their tests", failing, first, last)
+            log.warning("%d of the loads from %s to %s fail their tests", failing, min(days), max(days))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,17 +1,19 @@
 """Tables kept current from daily loads: any batching, replays, late loads and stops."""
 
+import random
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 
-from payloom.incremental.changes import count_transitions, diff_employees, restate_totals
-from payloom.incremental.current_rows import LATEST_TRANSACTION, CurrentRows
+from payloom.incremental.changes import audit_loads, count_transitions, diff_employees, restate_totals
+from payloom.incremental.current_rows import LATEST_EMPLOYEE, LATEST_TRANSACTION, CurrentRows
 from payloom.incremental.history import EmployeeHistory, employee_versions, with_terms_as_of
 from payloom.incremental.live_marts import SummaryRefresh
 from payloom.incremental.movements import count_movements
 from payloom.incremental.spans import load_spans
 from payloom.incremental.upsert import TransactionUpsert, current_transactions
+from payloom.models.marts import PAYROLL_SUMMARY
 from payloom.models.staging import StagedTables
 from payloom.sources.job_state import JobState
 from tests.comparison import assert_rows, physical_plan
@@ -22,6 +24,13 @@ def on_day(day, row):
     return row | {"_loaded_at": load_stamp(day)}
 
 
+def rows_written(job, table, batch):
+    """How many rows of a table the batch has to write."""
+    earlier = job.state.folders(table)
+    job.catch_up(**batch)
+    return job.state.read(table, list(set(job.state.folders(table)) - set(earlier))).count()
+
+
 def test_spans_hold_every_load_once(frames):
     loads = frames.transactions(*(on_day(day, payment()) for day in (1, 2, 2, 9)))
     assert [loads.where(span.contains_row()).count() for span in load_spans(loads, 3)] == [3, 0, 1]
@@ -63,6 +72,27 @@ def test_only_new_late_and_grown_loads_are_applied(spark, frames, tmp_path):
     assert_rows(job.result().select("transaction_id", "status"), [("T1", "FAILED"), ("T2", "PROCESSED")])
 
 
+def test_two_new_rows_cost_two_rows_whatever_lies_between_them(spark, frames, tmp_path):
+    job = TransactionUpsert(spark, str(tmp_path))
+    loads = [on_day(day, payment(f"L{day}")) for day in range(1, 101)]
+    job.start(transactions=frames.transactions(*(payment(str(hash(str(number)))) for number in range(9000))))
+    job.catch_up(transactions=frames.transactions(*loads))
+    grown = frames.transactions(*loads, on_day(1, payment("early")), on_day(101, payment("late")))
+    with_the_rest_of_its_load = 3
+    assert rows_written(job, "transactions_recent", {"transactions": grown}) == with_the_rest_of_its_load
+    assert job.state.read("transactions_recent").count() == 103
+    assert job.result().count() == 9102
+
+
+def test_one_new_version_rewrites_one_history(spark, frames, tmp_path):
+    job = EmployeeHistory(spark, str(tmp_path))
+    job.start(employees=frames.employees(*(employee(str(number)) for number in range(100))))
+    settled, raised = job.state.folders("history_settled"), on_day(1, employee("7", salary_usd=1.0))
+    assert rows_written(job, "history_recent", {"employees": frames.employees(raised)}) == 1
+    assert job.state.folders("history_settled") == settled
+    assert job.result().count() == 101
+
+
 def test_stopped_merge_leaves_the_earlier_state_and_resumes(spark, frames, tmp_path):
     def archive(name, last):
         rows = [on_day(1, payment("T2")), on_day(9, last)]
@@ -125,6 +155,52 @@ def test_summary_refresh_rewrites_only_the_months_it_affects(spark, frames, tmp_
     assert_rows(job.result().select("period_month", "department"), [(3, "Sales"), (4, "HR")])
 
 
+def test_month_is_summed_afresh_only_when_a_group_loses_an_extreme(spark, frames, tmp_path, monkeypatch):
+    job, afresh = SummaryRefresh(spark, frames.periods(period(1), period(3)), str(tmp_path)), []
+    nets = {"low": 1.0, "middle": 2.0, "high": 3.0}
+    paid = [payment(name, employee_id=name, net_pay_usd=net) for name, net in nets.items()]
+    paid.append(payment("in march", employee_id="low", period_id="PP0003"))
+    job.start(transactions=frames.transactions(*paid), employees=frames.employees(*map(employee, nets)))
+    summed = job._summed_afresh
+    monkeypatch.setattr(job, "_summed_afresh", lambda months: afresh.extend(months) or summed(months))
+
+    def transfer(day, name):
+        moved = frames.employees(on_day(day, employee(name, department="HR")))
+        job.catch_up(transactions=frames.transactions(), employees=moved)
+        return job.result().where("period_month = 1").select("department", "headcount", "max_net_pay_usd")
+
+    assert_rows(transfer(1, "middle"), [("Sales", 2, 3), ("HR", 1, 2)])
+    assert afresh == []
+    assert_rows(transfer(2, "high"), [("Sales", 1, 1), ("HR", 2, 3)])
+    assert afresh == ["2024_1"]
+
+
+def test_summary_equals_a_fresh_one_after_every_small_batch(spark, frames, tmp_path):
+    pick = random.Random(0).choice
+    people, amounts = [None, *"abcdefgh"], [None, -1.0, 0.0, 1.0, 1.0, 2.0, 3.0, 5.0]
+
+    def some_payment(day):
+        values = {"gross_pay_usd": pick(amounts), "net_pay_usd": pick(amounts), "employee_id": pick(people)}
+        values["period_id"] = pick(["PP0001", "PP0002", "PP0003", None])
+        values["status"] = pick(["PROCESSED"] * 3 + ["FAILED"])
+        return on_day(day, payment(str(pick(range(60))), **values))
+
+    def some_employee(day):
+        return on_day(day, employee(pick(people), department=pick(["Sales", "HR", None])))
+
+    payments, staff = [some_payment(0) for _ in range(80)], [some_employee(0) for _ in range(8)]
+    for day in range(7):
+        relabelled = period(3, period_month=3 if day < 5 else 4)
+        calendar = frames.periods(period(1), period(2), period(2), relabelled)
+        payments += [some_payment(day) for _ in range(5)]
+        staff += [some_employee(day) for _ in range(day % 2)]
+        loads = {"transactions": frames.transactions(*payments), "employees": frames.employees(*staff)}
+        job = SummaryRefresh(spark, calendar, str(tmp_path))
+        job.catch_up(**loads)
+        current = current_transactions(loads["transactions"]), LATEST_EMPLOYEE.winners(loads["employees"])
+        assert_rows(job.result(), PAYROLL_SUMMARY.from_staged(*current, calendar))
+
+
 def test_reload_diff_names_the_changed_columns(frames):
     full_load = frames.employees(employee("same"), employee("raised"), employee("absent"))
     loads = frames.employees(employee("same"), employee("raised", email=None, salary_usd=12500.0), employee())
@@ -142,6 +218,19 @@ def test_rebooked_payment_leaves_one_period_and_joins_another(frames):
     )
 
 
+def test_load_audit_counts_new_ids_and_late_rows(frames):
+    loads = [
+        on_day(1, payment("known", processed_at="2026-08-19T00:00:00")),
+        *[on_day(1, payment("new", processed_at="2026-08-18T23:59:59"))] * 2,
+        on_day(1, payment(None, processed_at="2026-08-30T00:00:00")),
+        on_day(2, payment("new", processed_at=None)),
+    ]
+    assert_rows(
+        audit_loads(*(frames.raw("pay_transactions", rows) for rows in ([payment("known")], loads))),
+        [(load_stamp(1), 4, 1, 2, 1, 2, 8), (load_stamp(2), 1, 0, 1, 0, 0, None)],
+    )
+
+
 def test_transitions_run_from_load_to_load(frames):
     statuses = {0: "PENDING", 1: "PENDING", 4: "PENDING", 6: None}
     records = frames.transactions(*(on_day(day, payment(status=status)) for day, status in statuses.items()))
@@ -156,12 +245,18 @@ def test_movements_carry_headcount_from_month_to_month(frames):
         employee("E2"),
         on_day(10, employee("E1", department="HR", salary_usd=15000.0)),
         on_day(11, employee("E2", is_active=False)),
+        on_day(70, employee("E3")),
     )
+    no_moves = (0, 0, 0, 0, 0, 0)
     assert_rows(
-        count_movements(employee_versions(records)),
+        count_movements(records),
         [
-            ("Sales", date(2026, 8, 1), 2, 0, 0, 0, 2, 24000, 2, 24000),
-            ("Sales", date(2026, 9, 1), 0, 1, 0, 1, -2, -24000, 0, 0),
-            ("HR", date(2026, 9, 1), 0, 0, 1, 0, 1, 15000, 1, 15000),
+            ("Sales", date(2026, 8, 1), 2, 24000, *no_moves, 2, 24000),
+            ("Sales", date(2026, 9, 1), 2, 24000, 0, 1, 0, 1, -2, -24000, 0, 0),
+            ("Sales", date(2026, 10, 1), 0, 0, *no_moves, 0, 0),
+            ("Sales", date(2026, 11, 1), 0, 0, 1, 0, 0, 0, 1, 12000, 1, 12000),
+            ("HR", date(2026, 9, 1), 0, 0, 0, 0, 1, 0, 1, 15000, 1, 15000),
+            ("HR", date(2026, 10, 1), 1, 15000, *no_moves, 1, 15000),
+            ("HR", date(2026, 11, 1), 1, 15000, *no_moves, 1, 15000),
         ],
     )

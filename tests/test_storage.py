@@ -3,10 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from payloom.incremental.tiers import TieredTable
+from payloom.sources.filesystem import Location
 from payloom.sources.job_state import JobState
-from payloom.sources.scratch import materialize_counted, shared_folder
+from payloom.sources.scratch import Workspace, materialize_counted, shared_folder
 from tests.comparison import assert_rows, physical_plan
 
 
@@ -35,6 +38,38 @@ def test_replaced_table_keeps_no_earlier_partition(frames, warehouse):
     assert stored.collect() == []
 
 
+def test_workspace_frees_its_own_tables_only(spark):
+    lasting, _ = materialize_counted(spark.range(5))
+    with Workspace(spark) as work:
+        rows, total = work.store_measured(lasting, F.sum("id"))
+        files = rows.inputFiles()
+    assert total == 10
+    assert not any(Location(spark, file).exists() for file in files)
+    assert lasting.count() == 5
+
+
+def test_failed_replacement_leaves_the_table_and_an_open_reader_outlasts_a_good_one(spark, warehouse):
+    opened = warehouse.replace("numbers", spark.range(3))
+    with pytest.raises(PySparkException):
+        warehouse.replace("numbers", opened.select(F.raise_error("lost").cast("long").alias("id")))
+    assert warehouse.read("numbers").count() == 3
+    warehouse.replace("numbers", opened.where("id > 0"))
+    assert (opened.count(), spark.read.parquet(warehouse.folder("numbers")).count()) == (3, 2)
+
+
+def test_many_appends_leave_few_folders_and_spare_the_large_one(spark, tmp_path):
+    state = JobState(spark, str(tmp_path))
+    table = TieredTable(state, "numbers", part=(F.col("id") % 2).cast("string"))
+    with state.transaction():
+        table.append(spark.range(100, 100_000))
+        large = state.folders("numbers")
+        for number in range(0, 24, 2):
+            assert table.append(spark.range(number, number + 1))[1] == {"0"}
+            assert len(state.folders("numbers")) <= 6
+    assert set(large) < set(state.folders("numbers"))
+    assert_rows(table.read(["0"]).where("id < 102"), [(number,) for number in [*range(0, 24, 2), 100]])
+
+
 def test_half_written_table_is_not_read(spark, warehouse):
     spark.range(3).write.parquet(warehouse.path("numbers"))
     with pytest.raises(FileNotFoundError):

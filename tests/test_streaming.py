@@ -103,6 +103,29 @@ def test_repeated_backfill_adds_nothing(spark, small_tables, tmp_path):
     assert_rows(stream_file_ingest(spark, small_tables, str(tmp_path)), once)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_loads_that_grow_between_backfills_lose_nothing(spark, messy_tables, tmp_path, name):
+    job = open_job(spark, name, messy_tables, tmp_path / "job")
+    pq.write_table(shuffled_halves(job, messy_tables)[0], tmp_path / f"{job.dataset.loads_table}.parquet")
+    for archive in (str(tmp_path), messy_tables):
+        result = job.backfill(StagedTables(spark, archive).raw(job.dataset.loads_table), instalments=1)
+    assert_matches_sql(result, spec_sql(name), messy_tables)
+
+
+def test_folders_that_a_batch_reads_stay_few(spark, frames, tmp_path):
+    employees = frames.employees(employee())
+    totals = LiveCountryTotals(spark, employees, frames.periods(period()), str(tmp_path / "totals"))
+    monitor = QualityMonitor(spark, employees, str(tmp_path / "monitor"))
+    for job in (totals, monitor):
+        for number in range(6):
+            arrival = payment(str(number), _loaded_at=load_stamp(number))
+            deliver(job, arrow_table("transaction_loads", [arrival]))
+        job.run(files_per_batch=1)
+    assert totals.state.read("ledger").count() == len(totals.state.folders("ledger")) <= 3
+    assert_rows(totals.result().select("total_employees", "total_transactions"), [(1, 6)])
+    assert len(monitor.state.folders("evidence", ["2026-08-30"])) == 1
+
+
 def test_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
     job = TransactionIngest(spark, str(tmp_path / "job"))
     (query,) = job.start(every="100 milliseconds")
