@@ -1,11 +1,12 @@
 """Ranking payments for a fraud investigation by how rare their pattern is, without labels.
 
-A payment's pattern is the bands of its amount, deductions, timing and currency. What is usual is learned
-from how often each band occurs, separately for regular and off-cycle periods. Scores are in bits: a trait
-adds one for each halving of its band's frequency against the commonest band's, and the combination adds
+A payment's pattern is the bands of its amount, deductions, timing, currency and payee. What is usual is
+learned from how often each band occurs, separately for regular and off-cycle periods. Scores are in bits: a
+trait adds one for each halving of its band's frequency against the commonest band's, and the combination adds
 one for each halving against what its traits would lead one to expect.
 
-A missing value is no evidence either way. Finding those is the job of the quality tests.
+A payee who is no known employee is a trait in itself, and such a payment is held against the typical salary
+and all payout currencies. Any other missing value is no evidence either way; the quality tests find those.
 """
 
 import math
@@ -13,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payloom.functions.codes import is_regular_period, payout_currency
+from payloom.functions.codes import PAYOUT_CURRENCIES, is_regular_period, payout_currency
 from payloom.functions.columns import holds
 from payloom.functions.money import is_unbalanced, ratio
 from payloom.functions.times import days_between
@@ -23,7 +24,7 @@ from payloom.payroll.calculation import PAYMENTS_PER_YEAR
 from payloom.schemas import LOADED_AT
 from payloom.sources.scratch import materialize
 
-TRAITS = ("amount", "deductions", "balance", "days_from_pay_date", "time_of_day", "currency")
+TRAITS = ("amount", "deductions", "balance", "days_from_pay_date", "time_of_day", "currency", "payee")
 
 _PATTERN = ("off_cycle", *TRAITS)
 
@@ -46,13 +47,22 @@ def with_patterns(transactions: DataFrame, employees: DataFrame, periods: DataFr
     people = employees.groupBy("employee_id").agg(
         F.max("salary_usd").alias("salary_usd"),
         F.when(country.isNotNull(), payout_currency(country)).alias("home_currency"),
+        F.lit(True).alias("is_known"),
     )
     calendar = periods.groupBy("period_id").agg(
         F.min("pay_date").alias("pay_date"), (~is_regular_period()).alias("off_cycle")
     )
     with_people = lookup(transactions, people, ["employee_id"])
     gross = F.col("gross_pay_usd")
-    doublings = F.log2(ratio(gross, "salary_usd") * PAYMENTS_PER_YEAR)
+    typical_salary = employees.agg(F.exp(F.avg(F.log("salary_usd")))).scalar()
+    salary = F.when(F.col("salary_usd") > 0, F.col("salary_usd")).otherwise(typical_salary)
+    doublings = F.log2(ratio(gross, salary) * PAYMENTS_PER_YEAR)
+    code = F.col("currency_code")
+    currency = (
+        F.when(~code.isin(*PAYOUT_CURRENCIES.values()), "unused")
+        .when(code != F.col("home_currency"), "foreign")
+        .when(code == F.col("home_currency"), "home")
+    )
     return lookup(with_people, calendar, ["period_id"], keyed_like=transactions).select(
         *transactions.columns,
         holds(F.col("off_cycle")).alias("off_cycle"),
@@ -61,7 +71,8 @@ def with_patterns(transactions: DataFrame, employees: DataFrame, periods: DataFr
         is_unbalanced().alias("balance"),
         _bands(F.asinh(days_between("pay_date", "processed_at")), -6.5, 6.5, 13).alias("days_from_pay_date"),
         _bands(F.hour("processed_at"), 0, 24, 4).alias("time_of_day"),
-        (F.col("currency_code") != F.col("home_currency")).alias("currency"),
+        currency.alias("currency"),
+        holds(F.col("is_known")).alias("payee"),
     )
 
 
@@ -92,7 +103,7 @@ def _with_surprises(patterns: DataFrame) -> DataFrame:
 def score_patterns(payments: DataFrame) -> DataFrame:
     """Per pattern: its `anomaly_score`, the `anomaly_rank` of its payments, and the `main_reason`.
 
-    Every trait has a fixed number of bands. So the windows here see under 250,000 rows, one per pattern,
+    Every trait has a fixed number of bands. So the windows here see under 600,000 rows, one per pattern,
     however many payments there are.
     """
     bits = {reason: F.col(f"surprises.{reason}") for reason in (*TRAITS, "combination")}
@@ -106,7 +117,7 @@ def score_patterns(payments: DataFrame) -> DataFrame:
             *_PATTERN,
             "anomaly_score",
             (F.sum("count").over(unusual_first) - F.sum("count").over(tied) + 1).alias("anomaly_rank"),
-            F.greatest(*reasons)["reason"].alias("main_reason"),
+            F.when(F.col("anomaly_score") > 0, F.greatest(*reasons)["reason"]).alias("main_reason"),
         )
     )
 
@@ -114,7 +125,7 @@ def score_patterns(payments: DataFrame) -> DataFrame:
 def rank_anomalies(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
     """Every staged transaction with its score, its rank from 1 for the most unusual, and what added most.
 
-    Payments with the same score share a rank.
+    Payments with the same score share a rank, and those that score 0 have no reason.
     """
     payments = with_patterns(transactions.drop(LOADED_AT), employees, periods)
     return lookup(payments, materialize(score_patterns(payments)), _PATTERN, null_safe=True).drop(*_PATTERN)

@@ -1,87 +1,105 @@
 """Expected salaries: a least-squares fit of log salary by country, department and hire date.
 
-One pass reduces the employees to a few sums per pair of country and department. These determine the
-fit exactly, so the equations that are solved do not grow with the workforce.
+One pass reduces the employees to a few sums per pair of country and department. These cells determine the
+fit exactly, and stay a table however many they are. Conjugate gradients take both categories out of the hire
+day `x` and the log salary `y`; the slope is that of what remains (Frisch-Waugh). They need no matrix, and
+find the unique fit even where the effects are not unique.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from payloom.functions.columns import aliased
 from payloom.models.staging import StagedTables
-from payloom.operators.joins import lookup
-from payloom.sources.scratch import materialize_counted
-
-# More pairs than this are free text, not categories, and no model of one effect each makes sense.
-MAX_CELLS = 5_000_000
+from payloom.operators.joins import join_on, lookup
+from payloom.operators.skew import is_small
+from payloom.sources.scratch import Workspace, materialize
 
 _CATEGORIES = ["country_code", "department"]
-_TOLERANCE = 1e-13
+_VARIABLES = ("x", "y")
+_TOLERANCE = 1e-12
 
 
 def fit_salaries(staff: DataFrame) -> tuple[DataFrame, float]:
     """The model: an `intercept` per country and department, and the slope per day of hire date."""
     hire_day, log_salary = F.unix_date("hire_date"), F.log("salary_usd")
-    stored, count = materialize_counted(
-        staff.groupBy(*_CATEGORIES).agg(
-            F.count("*").alias("n"),
-            F.avg(hire_day).alias("x"),
-            F.avg(log_salary).alias("y"),
-            F.regr_sxx(log_salary, hire_day).alias("xx"),
-            F.regr_sxy(log_salary, hire_day).alias("xy"),
-        )
-    )
-    if count > MAX_CELLS:
-        raise ValueError(f"{count} combinations of country and department are too many to be categories")
-    cells = stored.toArrow()
-    intercepts, slope = _solve(cells) if count else (np.zeros(0), 0.0)
-    model = cells.select(_CATEGORIES).append_column("intercept", pa.array(intercepts))
-    return staff.sparkSession.createDataFrame(model), slope
-
-
-def _solve(cells: pa.Table) -> tuple[np.ndarray, float]:
-    """Take the categories out of both variables; the slope is that of what remains (Frisch-Waugh)."""
-    n, x, y, xx, xy = (cells[name].to_numpy().astype(float) for name in ("n", "x", "y", "xx", "xy"))
-    country, department = (
-        cells[name].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-        for name in _CATEGORIES
+    cells = staff.groupBy(*_CATEGORIES).agg(
+        F.count("*").alias("n"),
+        F.avg(hire_day).alias("mean_x"),
+        F.avg(log_salary).alias("mean_y"),
+        F.regr_sxx(log_salary, hire_day).alias("within_x"),
+        F.regr_sxy(log_salary, hire_day).alias("within_y"),
     )
-    fitted_x, fitted_y = (_two_way_fit(country, department, n, values) for values in (x, y))
-    variation = xx.sum() + n @ (x - fitted_x) ** 2
-    covariation = xy.sum() + n @ ((x - fitted_x) * (y - fitted_y))
-    explained_by_categories = variation <= _TOLERANCE * max(n @ (x - np.average(x, weights=n)) ** 2, 1.0)
-    slope = 0.0 if explained_by_categories else float(covariation / variation)
-    return fitted_y - slope * fitted_x, slope
-
-
-def _two_way_fit(
-    first: np.ndarray, second: np.ndarray, weights: np.ndarray, values: np.ndarray
-) -> np.ndarray:
-    """The weighted least-squares fit of `values` by one effect per level of two categories.
-
-    Conjugate gradients need no matrix, and find the unique fit even where the effects are not unique.
+    with Workspace(staff.sparkSession) as work:
+        cells, sizes = work.store_measured(cells, _products("mean", "mean"))
+        negligible = _TOLERANCE**2 * np.array(sizes)
+        cells = _without_categories(work, cells, negligible)
+        between = {name: F.col("n") * F.col("rest_x") * F.col(f"rest_{name}") for name in _VARIABLES}
+        with_x = (F.sum(F.col(f"within_{name}") + between[name]) for name in _VARIABLES)
+        variation, covariation = cells.agg(*with_x).first()
+        slope = covariation / variation if (variation or 0) > 1e6 * negligible[0] else 0.0
+        fitted_x, fitted_y = (F.col(f"mean_{name}") - F.col(f"rest_{name}") for name in _VARIABLES)
+        intercept = (fitted_y - slope * fitted_x).alias("intercept")
+        return materialize(cells.select(*_CATEGORIES, intercept)), slope
+
+
+def _without_categories(work: Workspace, cells: DataFrame, negligible: np.ndarray) -> DataFrame:
+    """Add the `rest` of each variable that no effects of country and department explain.
+
+    The countries are taken out exactly. Each pass then measures by how much the departments are off, and
+    moves along those shifts, with the countries taken out of them too. There are hardly more passes than
+    countries or departments, whichever are fewer, and only a handful where the two are independent.
     """
-    second = second + first.max() + 1
-    levels = np.concatenate([first, second])
-
-    def per_level(per_cell: np.ndarray) -> np.ndarray:
-        return np.bincount(levels, np.tile(weights * per_cell, 2))
-
-    level_weights = per_level(np.ones_like(values))
-    fitted = np.full_like(values, np.average(values, weights=weights))
-    direction, earlier_progress = np.zeros_like(values), np.inf
-    negligible = _TOLERANCE**2 * (weights @ values**2)
-    for _ in range(10 * len(level_weights)):
-        unexplained = per_level(values - fitted)
-        shifts = unexplained / level_weights
-        progress = unexplained @ shifts
-        if progress <= negligible:
-            break
-        direction = shifts[first] + shifts[second] + progress / earlier_progress * direction
-        fitted += progress / (weights @ direction**2) * direction
-        earlier_progress = progress
-    return fitted
+    with_means = partial(_with_means, in_one_task=is_small(cells))
+    cells = with_means(cells, "country_code", "mean", "level")
+    cells = _with(_with(cells, "rest", lambda of, _: of("mean") - of("level")), "way", lambda *_: F.lit(0.0))
+    earlier = np.full(len(_VARIABLES), np.inf)
+    while True:
+        shifted = with_means(cells, "department", "rest", "shift")
+        shifted = with_means(shifted, "country_code", "shift", "level")
+        turned = _with(shifted, "turn", lambda of, _: of("shift") - of("level"))
+        pairs = (("shift", "shift"), ("turn", "turn"), ("turn", "way"), ("way", "way"))
+        cells, products = work.store_measured(turned, F.array(*(_products(*pair) for pair in pairs)))
+        progress, turn_turn, turn_way, way_way = np.array(products)
+        moving = progress > negligible
+        if not moving.any():
+            return cells
+        carry = np.where(moving, progress / earlier, 0)
+        step = moving * progress / np.where(moving, turn_turn + 2 * carry * turn_way + carry**2 * way_way, 1)
+        cells = _with(cells, "way", lambda of, index: of("turn") + of("way") * float(carry[index]))
+        cells = _with(cells, "rest", lambda of, index: of("rest") - of("way") * float(step[index]))
+        earlier = np.where(moving, progress, np.inf)
+
+
+def _with(cells: DataFrame, role: str, value: Callable[[Callable[[str], Column], int], Column]) -> DataFrame:
+    """Set the column `<role>_<variable>` of each variable, from its columns by role and its number."""
+
+    def column_of(name: str) -> Callable[[str], Column]:
+        return lambda other: F.col(f"{other}_{name}")
+
+    values = {f"{role}_{name}": value(column_of(name), index) for index, name in enumerate(_VARIABLES)}
+    return cells.withColumns(values)
+
+
+def _with_means(cells: DataFrame, category: str, of: str, role: str, in_one_task: bool) -> DataFrame:
+    """Add the mean over each level of a category. Cells that are measured to be few need no shuffle."""
+    sums = {f"{role}_{name}": F.sum(F.col("n") * F.col(f"{of}_{name}")) for name in _VARIABLES}
+    if in_one_task:
+        level = Window.partitionBy(category)
+        means = {name: total.over(level) / F.sum("n").over(level) for name, total in sums.items()}
+        return cells.coalesce(1).withColumns(means)
+    means = cells.groupBy(category).agg(*aliased({name: sums[name] / F.sum("n") for name in sums}))
+    return join_on(cells.drop(*sums), means, [category], null_safe=True)
+
+
+def _products(one: str, other: str) -> Column:
+    """For each variable, the inner product of two of its columns over all employees."""
+    terms = (F.col("n") * F.col(f"{one}_{name}") * F.col(f"{other}_{name}") for name in _VARIABLES)
+    return F.array(*(F.zeroifnull(F.sum(term)) for term in terms))
 
 
 def compare_with_expected(employees: DataFrame) -> DataFrame:

@@ -1,22 +1,25 @@
 """The chance that a payment fails, learned from earlier payments by logistic regression.
 
 All features are categories or bands. The history therefore shrinks to one weighted row per combination
-before any fitting, and the optimiser's many passes never read the payments.
+before any fitting, and the optimiser's many passes never read the payments. Each level enters as its own
+smoothed log-odds of failure, so the regression has one weight per feature, and the levels stay a table
+however many there are.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import chain
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.codes import FAILED, PROCESSED, has_status
+from payloom.functions.columns import choose
 from payloom.functions.money import ratio
 from payloom.functions.times import days_between, time_literal
 from payloom.models.staging import StagedTables
@@ -41,20 +44,21 @@ FEATURES = ("currency", "time_of_day", "weekend", "tenure", "amount", "team", "a
 # A feature beyond currency is used if its chi-square is this many standard deviations above chance.
 _SIGNIFICANCE = 4
 
-# The ridge penalty, as the precision of a prior on each effect. It weighs less the longer the history.
-_PRIOR_PRECISION = 4.0
+# A level's failure rate starts from this many payments at the overall rate.
+_PRIOR_PAYMENTS = 4.0
 
-# The size of the model. Rarer currencies and departments than these are scored like unseen ones.
-_MAX_TERMS = 2000
+# The ridge penalty, as the precision of a prior on each weight. It weighs less the longer the history.
+_PRIOR_PRECISION = 4.0
 
 _INTERCEPT = "intercept"
+_EXAMPLES = "inputs array<double>, failed boolean, weight bigint"
 
 
 @dataclass(frozen=True)
 class FailureModel:
-    """Log-odds effects by 'feature=level' term, and each currency's record as a baseline to beat."""
+    """The log-odds `effect` of each `feature` and `level`, and each currency's record as a baseline."""
 
-    effects: Mapping[str, float]
+    effects: DataFrame
     baseline: DataFrame
 
     @classmethod
@@ -65,15 +69,14 @@ class FailureModel:
             F.sum("weight").alias("tries"),
             F.sum(F.col("weight") * F.col("failed").cast("int")).alias("failures"),
         )
-        return cls(_fit_effects(cells, ["currency", *_telling_features(cells, baseline)]), baseline)
+        return cls(_fit_effects(cells, sorted({"currency", *_telling_features(cells, baseline)})), baseline)
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> "FailureModel":
-        return cls(dict(warehouse.read(EFFECTS_TABLE).collect()), warehouse.read(BASELINE_TABLE))
+        return cls(warehouse.read(EFFECTS_TABLE), warehouse.read(BASELINE_TABLE))
 
     def save(self, warehouse: Warehouse) -> None:
-        effects = small_table(warehouse.spark, self.effects.items(), "term string, effect double")
-        warehouse.replace(EFFECTS_TABLE, effects)
+        warehouse.replace(EFFECTS_TABLE, self.effects)
         warehouse.replace(BASELINE_TABLE, self.baseline)
 
     def score(self, payments: DataFrame) -> DataFrame:
@@ -81,55 +84,52 @@ class FailureModel:
 
         A level that training never saw has no effect.
         """
-        log_odds = F.lit(self.effects[_INTERCEPT])
-        for feature in FEATURES:
-            if known := [entry for entry in self.effects.items() if _feature_of(entry[0]) == feature]:
-                effects = F.create_map(*map(F.lit, chain.from_iterable(known)))
-                log_odds += F.zeroifnull(F.try_element_at(effects, _term(feature)))
+        largest = dict(self.effects.groupBy("feature").agg(F.max("effect")).collect())
+        intercept, features = largest.pop(_INTERCEPT), sorted(largest)
+        log_odds = sum((F.col(f"{feature}_effect") for feature in features), F.lit(intercept))
         rates = self.baseline.select("currency", ratio("failures", "tries").alias("rate"))
         overall = self.baseline.select(ratio(F.sum("failures"), F.sum("tries"))).scalar()
-        return lookup(payments, rates, ["currency"]).select(
+        with_effects = _with_effects(payments, self.effects, features)
+        return lookup(with_effects, rates, ["currency"], keyed_like=payments).select(
             *payments.columns,
             (1 / (1 + F.exp(-log_odds))).alias("failure_probability"),
             F.coalesce("rate", overall, F.lit(0.5)).alias("baseline_probability"),
         )
 
 
-def _term(feature: str) -> Column:
-    """The word 'feature=level', or just 'feature' for a null level."""
-    return F.concat_ws("=", F.lit(feature), feature)
-
+def _with_effects(rows: DataFrame, effects: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add `<feature>_effect` for each feature, which is 0 for a level that has none."""
+    joined = rows
+    for feature in features:
+        levels = effects.where(F.col("feature") == feature).drop("feature").toDF(feature, f"{feature}_effect")
+        joined = lookup(joined, levels, [feature], null_safe=True, keyed_like=rows)
+    return joined.fillna(0.0, [f"{feature}_effect" for feature in features]) if features else rows
 
-def _feature_of(term: str) -> str:
-    return term.partition("=")[0]
 
-
-def _fit_effects(cells: DataFrame, features: Sequence[str]) -> dict[str, float]:
+def _fit_effects(cells: DataFrame, features: Sequence[str]) -> DataFrame:
     """One payment of each outcome is assumed, so that a history without failures does not predict 0."""
-    seen = cells.select(F.array(*map(_term, features)).alias("terms"), "failed", "weight")
-    commonest = (
-        seen.select(F.explode("terms").alias("term"), "weight")
-        .groupBy("term")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "term")
-        .take(_MAX_TERMS)
+    spark, schema = cells.sparkSession, "feature string, level string, effect double"
+    tries, failures = F.sum("weight"), F.sum(F.col("weight") * F.col("failed").cast("int"))
+    history, overall = cells.agg(tries, (failures + 1) / (tries + 2)).first()
+    if not history:
+        return small_table(spark, [(_INTERCEPT, None, 0.0)], schema)
+    rate = (failures + _PRIOR_PAYMENTS * overall) / (tries + _PRIOR_PAYMENTS)
+    log_odds = materialize(
+        cells.unpivot(["failed", "weight"], list(features), "feature", "level")
+        .groupBy("feature", "level")
+        .agg((F.log(rate / (1 - rate)) - math.log(overall / (1 - overall))).alias("effect"))
     )
-    if not commonest:
-        return {_INTERCEPT: 0.0}
-    terms = [row.term for row in commonest]
-    history = sum(row.weight for row in commonest) / len(features)
-    assumed = small_table(cells.sparkSession, [([], False, 1), ([], True, 1)], seen.schema.toDDL())
-    examples = materialize(
-        seen.unionByName(assumed)
-        .groupBy("terms", F.col("failed").cast("double").alias("label"))
-        .agg(F.sum("weight").alias("weight"))
+    inputs = F.array(*(f"{feature}_effect" for feature in features)).alias("inputs")
+    seen = _with_effects(cells, log_odds, features).groupBy(inputs, "failed").agg(tries.alias("weight"))
+    assumed = small_table(spark, [([0.0] * len(features), failed, 1) for failed in (False, True)], _EXAMPLES)
+    examples = materialize(seen.union(assumed)).withColumns(
+        {"features": array_to_vector("inputs"), "label": F.col("failed").cast("double")}
     )
-    encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
-    fitted = LogisticRegression(
-        weightCol="weight", regParam=_PRIOR_PRECISION / history, standardization=False
-    ).fit(encoder.transform(examples))
-    effects = dict(zip(terms, fitted.coefficients.toArray().tolist(), strict=True))
-    return {_INTERCEPT: fitted.intercept, **effects}
+    penalty = _PRIOR_PRECISION / history
+    fitted = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False).fit(examples)
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
+    effects = log_odds.withColumn("effect", F.col("effect") * choose("feature", weights))
+    return effects.union(small_table(spark, [(_INTERCEPT, None, fitted.intercept)], schema))
 
 
 def _telling_features(cells: DataFrame, baseline: DataFrame) -> list[str]:

@@ -1,8 +1,8 @@
 """Segments of employees with similar pay, deductions and trouble getting paid, by k-means."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.codes import FAILED, has_status
@@ -12,8 +12,10 @@ from payloom.sources.scratch import materialize
 
 _MEASURES = ("avg_gross_usd", "deduction_share", "failed_share")
 
-_MAX_ITERATIONS = 100
-_MAX_STARTS = 5
+# Segments are settled once this share of employees is nearest to the mean of their own.
+_SETTLED_SHARE = 0.99
+
+Point = list[float]
 
 
 def pay_profiles(transactions: DataFrame) -> DataFrame:
@@ -42,20 +44,48 @@ def segment_employees(transactions: DataFrame, segments: int = 5) -> DataFrame:
     ]
     if not scaled:
         return profiles.withColumn("segment", F.lit(1))
-    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    assigned = _cluster(points, segments).transform(points)
-    return assigned.select(*profiles.columns, (F.col("prediction") + 1).alias("segment"))
-
-
-def _cluster(points: DataFrame, segments: int) -> KMeansModel:
-    """A start can leave segments empty, as when far outliers draw all its picks. The next draws more."""
-    for start in range(_MAX_STARTS):
-        kmeans = KMeans(k=segments, seed=start, initSteps=2 + start * segments, maxIter=_MAX_ITERATIONS)
-        model = kmeans.fit(points)
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        if used == segments or used == points.select(*_MEASURES).distinct().count():
-            break
-    return model
+    points = profiles.withColumn("point", F.array(*scaled))
+    start = KMeans(k=segments, seed=0).fit(points.select(array_to_vector("point").alias("features")))
+    centres = settle_centres(points, [centre.tolist() for centre in start.clusterCenters()], segments)
+    return points.select(*profiles.columns, _nearest(centres)["segment"].alias("segment"))
+
+
+def settle_centres(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
+    """Go on from any centres until every segment is used and settled, or no more can be.
+
+    An empty segment starts again at the point that is farthest from its centre. That lowers the sum of
+    squared distances, as moving the centres to their means does, so the passes come to an end.
+    """
+    while True:
+        assigned = points.select("point", _nearest(centres).alias("own")).select("point", "own.*")
+        used = assigned.groupBy("segment").agg(
+            F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(centres[0])))).alias("mean"),
+            F.when(F.min("point") != F.max("point"), F.max(F.struct("distance", "point"))).alias("farthest"),
+        )
+        used = sorted(used.collect())
+        strays = [row.farthest for row in used if row.farthest and row.farthest.distance > 0]
+        if len(used) < segments:
+            centres = [centres[row.segment - 1] for row in used]
+            if not strays:
+                return centres
+            centres.append(max(strays).point)
+            continue
+        means = [row.mean for row in used]
+        stays = _nearest(means)["segment"] == F.col("segment")
+        if assigned.agg(F.avg(stays.cast("int"))).first()[0] >= _SETTLED_SHARE:
+            return centres
+        centres = means
+
+
+def _nearest(centres: list[Point]) -> Column:
+    """The squared `distance` to the nearest centre, and its `segment` from 1."""
+
+    def candidate(segment: int, centre: Point) -> Column:
+        offsets = [F.col("point")[axis] - value for axis, value in enumerate(centre)]
+        distance = sum(offset * offset for offset in offsets)
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+
+    return F.array_min(F.array(*(candidate(*numbered) for numbered in enumerate(centres, 1))))
 
 
 def employee_pay_segments(spark: SparkSession, data_dir: str) -> DataFrame:

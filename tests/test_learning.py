@@ -15,7 +15,7 @@ from payloom.learning.bands import salary_bands
 from payloom.learning.expected_salary import compare_with_expected, salary_model
 from payloom.learning.failure_risk import QUALITY_TABLE, FailureModel, payment_failure_model, settled_payments
 from payloom.learning.forecast import forecast_gross
-from payloom.learning.segments import employee_pay_segments, segment_employees
+from payloom.learning.segments import employee_pay_segments, segment_employees, settle_centres
 from payloom.models.staging import StagedTables
 from tests.comparison import assert_rows
 from tests.sample_data import employee, payment, period, write_tables
@@ -94,6 +94,18 @@ def test_salary_fit_needs_no_unique_effects(frames, records):
     assert_least_squares_fit(compare_with_expected(frames.employees(*records)))
 
 
+def test_salary_fit_over_many_entangled_categories(frames):
+    pick = random.Random(0)
+
+    def record(number):
+        country = pick.randrange(12)
+        terms = {"country_code": str(country), "department": str(10 * country + pick.randrange(40))}
+        hire_date = str(date(2020 + country // 4, pick.randint(1, 12), 1))
+        return employee(str(number), **terms, hire_date=hire_date, salary_usd=pick.uniform(1e4, 1e5))
+
+    assert_least_squares_fit(compare_with_expected(frames.employees(*map(record, range(2000)))))
+
+
 def test_forecast_takes_an_unpaid_closed_period_as_zero(frames):
     forecast = forecast_gross(
         frames.transactions(*(payment(period_id=key) for key in ("PP0002", "PP0003", "PP0003", "PP0040"))),
@@ -142,6 +154,25 @@ def test_far_outliers_leave_no_segment_empty(frames):
     assert {row.segment for row in segmented.collect()} == {1, 2, 3, 4, 5}
 
 
+@pytest.mark.parametrize(("values", "used"), [(range(100), 5), ([0.1, 0.1, 0.1, 7], 2)])
+def test_hopeless_start_is_mended_as_far_as_the_points_allow(frames, values, used):
+    points = frames.of("point array<double>", [([float(value)],) for value in values])
+    centres = np.ravel(settle_centres(points, [[-1e6], [3.0], [3.0]], 5))
+    assert len({np.abs(centres - value).argmin() for value in values}) == used
+
+
+def test_failure_model_matches_the_baseline_with_thousands_of_currencies(spark, warehouse, tmp_path):
+    pick, outcomes = random.Random(0), ["PROCESSED", "FAILED"]
+    payments = [
+        payment(currency_code=str(code), processed_at=at, status=outcomes[pick.random() < risk])
+        for code, risk in enumerate(pick.choices([0.02, 0.7], k=3000))
+        for at in ["2025-06-01T10:00:00"] * 8 + ["2026-06-01T10:00:00"] * 2
+    ]
+    payment_failure_model(spark, write_tables(tmp_path / "tables", pay_transactions=payments), warehouse.root)
+    quality = {row.scorer: row.area_under_roc for row in warehouse.read(QUALITY_TABLE).collect()}
+    assert quality["model"] >= quality["baseline"] - 0.01 > 0.8
+
+
 def test_failure_model_holds_up_on_later_payments(spark, medium_tables, warehouse):
     scored = payment_failure_model(spark, medium_tables, warehouse.root).toPandas()
     quality = {row.scorer: row.area_under_roc for row in warehouse.read(QUALITY_TABLE).collect()}
@@ -195,6 +226,28 @@ def test_planted_anomalies_rank_first(frames):
     assert reasons == {"tenfold": "amount", "abroad": "currency", "months late": "days_from_pay_date"}
 
 
+def test_huge_payments_to_nobody_rank_first_and_usual_ones_have_no_reason(frames):
+    huge = {"gross_pay_usd": 5e6, "deductions_usd": 1e6, "net_pay_usd": 4e6, "currency_code": "XXX"}
+    transactions = frames.transactions(
+        *[payment("usual")] * 200,
+        payment("tenfold", gross_pay_usd=10000.0, deductions_usd=2000.0, net_pay_usd=8000.0),
+        payment("modest ghost", employee_id="ghost"),
+        payment("huge ghost", employee_id="ghost", **huge),
+        payment("huge nobody", employee_id=None, **huge),
+    )
+    ranked = rank_anomalies(transactions, frames.employees(employee()), frames.periods(period()))
+    assert_rows(
+        ranked.select("transaction_id", "anomaly_rank", "main_reason").distinct(),
+        [
+            ("huge ghost", 1, "amount"),
+            ("huge nobody", 1, "amount"),
+            ("tenfold", 3, "amount"),
+            ("modest ghost", 4, "payee"),
+            ("usual", 5, None),
+        ],
+    )
+
+
 def test_missing_values_and_bonus_runs_are_not_suspicious(frames):
     bonus = {"gross_pay_usd": 4000.0, "deductions_usd": 800.0, "net_pay_usd": 3200.0}
     transactions = frames.transactions(
