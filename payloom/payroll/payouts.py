@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.columns import whole_quotient
-from payloom.functions.money import total
+from payloom.functions.money import total_or_zero
 from payloom.models.staging import StagedTables
 from payloom.operators.joins import lookup
 from payloom.operators.ordered import running_total_by_range
@@ -16,38 +16,57 @@ PAYOUT_LINES_TABLE = "payouts/lines"
 DEFAULT_BATCH_SIZE = 1000
 
 _PAYOUT = ["currency_code", "pay_date"]
+_PAY_SLOT = ["employee_id", "period_id"]
 
 
 def assign_batches(
     calculated: DataFrame, periods: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> DataFrame:
-    """Each payable transaction with its pay date and `batch_no`, counted from 1 per currency and date.
+    """Each calculated payment with its pay date, and either a `batch_no` or a `held_reason`.
 
-    Batches are filled in order of transaction id, so a rerun gives the same ones. Only a positive net
-    amount for a period with a pay date can be paid; of several pay dates the earliest counts.
+    Batches are counted from 1 per currency and date, and filled in order of transaction id, so a rerun gives
+    the same ones. Of several pay dates the earliest counts.
+
+    A payment is held if it has `no_amount`, `nothing_to_pay` or `no_pay_date`. Of several for one employee
+    and period, all but the one requested first are held as `repeated`, for a person to release or cancel.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
-    pay_dates = periods.groupBy("period_id").agg(F.min("pay_date").alias("pay_date")).dropna()
-    dated = lookup(calculated.where("net_pay_usd > 0"), pay_dates, ["period_id"], "inner")
-    lines = materialize(dated.select(*_PAYOUT, "transaction_id", "employee_id", "net_pay_usd"))
-    numbered = running_total_by_range(lines.withColumn("one", F.lit(1)), _PAYOUT, "transaction_id", "one")
-    batch_no = whole_quotient(F.col("running") - 1, batch_size) + 1
+    # Ids are request numbers with zeros in front, so a longer one was requested later.
+    request_order = F.struct(F.length("transaction_id").alias("digits"), "transaction_id")
+    reason = (
+        F.when(F.isnull("net_pay_usd"), "no_amount")
+        .when(F.col("net_pay_usd") <= 0, "nothing_to_pay")
+        .when(F.isnull("pay_date"), "no_pay_date")
+        .when(request_order > F.col("first_request"), "repeated")
+    )
+    payments = materialize(calculated.select("transaction_id", *_PAY_SLOT, "currency_code", "net_pay_usd"))
+    firsts = payments.groupBy(*_PAY_SLOT).agg(F.min(request_order).alias("first_request"))
+    pay_dates = periods.groupBy("period_id").agg(F.min("pay_date").alias("pay_date"))
+    dated = lookup(lookup(payments, firsts, _PAY_SLOT), pay_dates, ["period_id"], keyed_like=payments)
+    details = ["transaction_id", "employee_id", "net_pay_usd"]
+    lines = dated.select(*_PAYOUT, *details, reason.alias("held_reason"))
+    payable = lines.withColumn("payable", F.isnull("held_reason").cast("int"))
+    batch_no = F.when(F.isnull("held_reason"), whole_quotient(F.col("running") - 1, batch_size) + 1)
+    numbered = running_total_by_range(payable, _PAYOUT, "transaction_id", "payable")
     return numbered.select(*lines.columns, batch_no.alias("batch_no"))
 
 
 def control_totals(lines: DataFrame) -> DataFrame:
-    """Per batch: the figures by which a bank confirms that it received all of it."""
-    return lines.groupBy(*_PAYOUT, "batch_no").agg(
+    """The figures by which a bank confirms that it received all of a batch, and the same of what is held.
+
+    Together they add up to the calculated pay.
+    """
+    return lines.groupBy(*_PAYOUT, "batch_no", "held_reason").agg(
         F.count("*").alias("payment_count"),
-        total("net_pay_usd").alias("total_net_usd"),
+        total_or_zero("net_pay_usd").alias("total_net_usd"),
         F.min("transaction_id").alias("first_transaction_id"),
         F.max("transaction_id").alias("last_transaction_id"),
     )
 
 
 def payout_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the calculated payments in bank batches of up to 1,000, and return each batch's totals."""
+    """Store the calculated payments in bank batches of up to 1,000 or hold them, and return the totals."""
     staged = StagedTables(spark, data_dir)
     lines = assign_batches(calculate_pay(staged.raw("pay_requests"), staged.employees), staged.periods)
     return control_totals(Warehouse(spark, output_dir).replace(PAYOUT_LINES_TABLE, lines))

@@ -5,10 +5,10 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from payloom.payroll.calculation import calculate_pay
+from payloom.payroll.calculation import calculate_pay, pay_calculation
 from payloom.payroll.calendar import next_periods
 from payloom.payroll.journal import payroll_journal, post_journal
-from payloom.payroll.payouts import assign_batches, control_totals
+from payloom.payroll.payouts import assign_batches, control_totals, payout_batches
 from payloom.payroll.requests import compare_with_paid, find_request_problems
 from payloom.payroll.statements import annual_pay_statements, year_to_date
 from tests.comparison import assert_rows
@@ -81,19 +81,37 @@ def test_requested_pay_is_held_against_what_was_paid(frames):
     assert_rows(compared.select("period_id", "outcome"), zip(slots, outcomes, strict=True))
 
 
-def test_batches_are_filled_in_id_order(frames):
-    unpayable = [pay_request(8, deduction_rate=None), pay_request(9, period_id="PP0999")]
-    requests = frames.requests(*map(pay_request, range(1, 6)), *unpayable)
-    calculated = calculate_pay(requests, frames.employees(employee()))
+def test_batches_are_filled_in_id_order_and_the_rest_is_held_with_a_reason(frames):
+    held = [
+        pay_request(6, employee_id="E6", deduction_rate=1.0),
+        pay_request(8, deduction_rate=None),
+        pay_request(9, period_id="PP0999"),
+        pay_request(10_000_000),
+    ]
+    payable = [pay_request(number, employee_id=f"E{number}") for number in range(1, 6)]
+    employees = frames.employees(*(employee(f"E{number}") for number in range(1, 7)))
+    calculated = calculate_pay(frames.requests(*payable, *held), employees)
+    pay_date = date(2024, 2, 4)
     assert_rows(
         control_totals(assign_batches(calculated, frames.periods(period(), period()), batch_size=3)),
         [
-            ("USD", date(2024, 2, 4), 1, 3, 2400, "TXN0000001", "TXN0000003"),
-            ("USD", date(2024, 2, 4), 2, 2, 1600, "TXN0000004", "TXN0000005"),
+            ("USD", pay_date, 1, None, 3, 2400, "TXN0000001", "TXN0000003"),
+            ("USD", pay_date, 2, None, 2, 1600, "TXN0000004", "TXN0000005"),
+            ("USD", pay_date, None, "nothing_to_pay", 1, 0, "TXN0000006", "TXN0000006"),
+            ("USD", pay_date, None, "no_amount", 1, 0, "TXN0000008", "TXN0000008"),
+            ("USD", None, None, "no_pay_date", 1, 800, "TXN0000009", "TXN0000009"),
+            ("USD", pay_date, None, "repeated", 1, 800, "TXN10000000", "TXN10000000"),
         ],
     )
 
 
+def test_batched_and_held_payments_add_up_to_the_calculated_pay(spark, messy_tables):
+    assert_rows(
+        payout_batches(spark, messy_tables).selectExpr("sum(payment_count)", "sum(total_net_usd)"),
+        pay_calculation(spark, messy_tables).selectExpr("count(*)", "sum(net_pay_usd)"),
+    )
+
+
 def test_journal_posts_the_latest_version_and_parks_what_does_not_balance(frames):
     records = frames.transactions(
         payment("T1", net_pay_usd=810.0),
