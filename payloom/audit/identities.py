@@ -3,40 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payloom.functions.columns import aliased
 from payloom.models.staging import StagedTables
 from payloom.operators.components import connected_components
 from payloom.operators.joins import lookup, union_all
 from payloom.operators.similarity import similar_texts
+from payloom.operators.skew import broadcast_if_small
+from payloom.session import shuffle_partitions
+from payloom.sources.scratch import materialize, materialize_counted
 
 MAX_NAME_EDITS = 2
 
 _SAME_HIRING = ["country_code", "hire_date"]
+_BLOCK_IDS = 128
 
 
 def find_similar_employees(employees: DataFrame, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
-    """Pairs of ids hired on one day in one country whose names are at most `max_edits` edits apart.
+    """Pairs of ids hired on one day in one country whose names are at most `max_edits` edits apart."""
+    ids = {"employee_id_a": F.least("one", "other"), "employee_id_b": F.greatest("one", "other")}
+    pairs = similar_records(employees, max_edits).groupBy(*aliased(ids))
+    return pairs.agg(F.min("distance").alias("distance"))
 
-    Names are matched first and turned into ids afterwards, so copies of a name cost nothing to match.
+
+def similar_records(employees: DataFrame, max_edits: int) -> DataFrame:
+    """The ids `one` and `other`, and the `distance`, for each pair of their names that is similar.
+
+    Names are matched first and turned into ids afterwards, so copies of a name cost nothing to match. The ids
+    of a name are cut into blocks, and each block makes its pairs in a task of its own.
     """
     named = employees.select(*_SAME_HIRING, F.lower("full_name").alias("name"), "employee_id")
-    people = named.dropna().distinct()
-    shared_names = (
-        people.groupBy(*_SAME_HIRING, F.col("name").alias("text_a"))
-        .count()
-        .where("count > 1")
-        .drop("count")
-        .withColumns({"text_b": F.col("text_a"), "distance": F.lit(0)})
-    )
-    return (
-        similar_texts(people, _SAME_HIRING, "name", max_edits)
-        .unionByName(shared_names)
-        .join(people.toDF(*_SAME_HIRING, "text_a", "one"), [*_SAME_HIRING, "text_a"])
-        .join(people.toDF(*_SAME_HIRING, "text_b", "other"), [*_SAME_HIRING, "text_b"])
-        .where("one < other OR (one > other AND distance > 0)")
-        .withColumns({"employee_id_a": F.least("one", "other"), "employee_id_b": F.greatest("one", "other")})
-        .groupBy("employee_id_a", "employee_id_b")
-        .agg(F.min("distance").alias("distance"))
-    )
+    people, name = materialize(named.dropna().distinct()), [*_SAME_HIRING, "text_b"]
+    others = people.toDF(*name, "other")
+    shared_names = others.groupBy(*name).count().where("count > 1")
+    equal = shared_names.drop("count").withColumns({"text_a": F.col("text_b"), "distance": F.lit(0)})
+    matches = similar_texts(people, _SAME_HIRING, "name", max_edits).unionByName(equal)
+    ones = matches.join(people.toDF(*_SAME_HIRING, "text_a", "one"), [*_SAME_HIRING, "text_a"])
+
+    crowded, has_crowds = materialize_counted(shared_names.where(F.col("count") > _BLOCK_IDS))
+    if has_crowds:
+        # A block is small but its pairs are many, so the partitions are fixed and not merged by their size.
+        tasks, crowded = shuffle_partitions(employees.sparkSession), broadcast_if_small(crowded)
+        blocks = F.ceil(F.coalesce("count", F.lit(1)) / _BLOCK_IDS)
+        ones = ones.repartition(tasks, "one").join(crowded, name, "left")
+        ones = ones.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        others = others.join(crowded, name, "left").withColumn("block", F.pmod(F.xxhash64("other"), blocks))
+        name = [*name, "block"]
+        ones, others = ones.repartition(tasks, *name), others.repartition(tasks, *name)
+    return ones.join(others, name).where("one < other OR (one > other AND distance > 0)")
 
 
 def _identity_links(employees: DataFrame) -> DataFrame:

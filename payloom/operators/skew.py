@@ -31,7 +31,7 @@ _WORD = 8
 
 
 def seems_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate is within the broadcast limit. It goes by file size, and can be far too low."""
+    """Whether Spark's estimate is within the broadcast limit. It goes by file size, so it can be far out."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _limit(rows)
 
 
@@ -133,8 +133,8 @@ def _decoded_size(value: Column, kind: DataType) -> Column | int:
         case StructType():
             content = sum((_decoded_size(value[field.name], field.dataType) for field in kind), F.lit(0))
         case ArrayType():
-            nothing = F.lit(0).cast("long")
-            content = F.aggregate(value, nothing, lambda size, item: size + _decoded_size(item, kind.elementType))
+            sizes = F.transform(value, lambda item: F.lit(_decoded_size(item, kind.elementType)))
+            content = F.aggregate(sizes, F.lit(0).cast("long"), lambda so_far, size: so_far + size)
         case MapType():
             keys = _decoded_size(F.map_keys(value), ArrayType(kind.keyType))
             content = keys + _decoded_size(F.map_values(value), ArrayType(kind.valueType))

@@ -10,15 +10,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from payloom.audit.identities import similar_records
 from payloom.operators.asof import with_next_event
 from payloom.operators.components import connected_components
 from payloom.operators.joins import lookup, lookup_every_match
 from payloom.operators.latest import Precedence
-from payloom.operators.ordered import exact_percentiles, running_total, text_slices
+from payloom.operators.ordered import exact_percentiles, running_total_by_range
 from payloom.operators.similarity import similar_texts
-from payloom.operators.skew import HOT_KEY_ROWS_SETTING, hot_values
+from payloom.operators.skew import HOT_KEY_ROWS_SETTING, decoded_bytes, hot_values, seems_small
 from payloom.session import settings
 from tests.comparison import assert_rows, physical_plan
+from tests.sample_data import employee
 
 SKEWED_ROWS = 24_000
 
@@ -59,6 +61,22 @@ def test_large_dimension_is_not_broadcast(spark):
     assert "Broadcast" not in physical_plan(lookup(skewed(spark, 0), huge, ["key"]))
 
 
+def test_compressible_dimension_is_not_broadcast_and_its_repeated_key_is_spread(spark, warehouse):
+    names = skewed(spark, 0).select("key", F.lit("n" * 3000).alias("name"))
+    dimension, facts = warehouse.replace("names", names), spark.range(10**12).toDF("key").where("key < 9")
+    assert seems_small(dimension) and decoded_bytes(dimension) > 3000 * SKEWED_ROWS
+    assert "Broadcast" not in physical_plan(lookup(facts, dimension, ["key"], keyed_like=dimension))
+    with settings(spark, {HOT_KEY_ROWS_SETTING: "1000", "spark.sql.files.minPartitionNum": "8"}):
+        joined = lookup_every_match(spark.range(1).toDF("key"), dimension, "key")
+        assert largest_task_share(joined) < 1 / 4
+
+
+def test_decoded_size_counts_nested_values(spark):
+    text = F.lit("x" * 1000)
+    rows = spark.range(10).select(F.array(F.struct(text)), F.create_map("id", text))
+    assert 20_000 < decoded_bytes(rows) < 22_000
+
+
 @pytest.mark.usefixtures("uncoalesced")
 def test_only_the_hot_value_is_found(spark):
     assert hot_values(skewed(spark, 0), F.col("key")) == [0]
@@ -105,14 +123,23 @@ def test_running_total_over_slices_of_text(frames):
     words = sorted({"".join(pick.choices("aB9é￮\U0001d508", k=pick.randrange(6))) for _ in range(2000)})
     amounts = [pick.randrange(-50, 100) for _ in words]
     rows = frames.of("word string, amount bigint", list(zip(words, amounts, strict=True)))
-    slices = text_slices(rows, "word")
-    assert rows.select(slices).distinct().count() > 50
+    totals = running_total_by_range(rows, [], "word", "amount")
+    assert largest_task_share(totals) < 1 / 4
     assert_rows(
-        running_total(rows, [], "word", slices, "amount").select("word", "running", "group_total"),
+        totals.select("word", "running", "group_total"),
         [(word, running, sum(amounts)) for word, running in zip(words, accumulate(amounts), strict=True)],
     )
 
 
+def test_plan_of_a_running_total_does_not_grow_with_the_partitions(spark):
+    def plan_size(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            rows = spark.range(5000).selectExpr("string(id) AS word", "id")
+            return len(physical_plan(running_total_by_range(rows, [], "word", "id")))
+
+    assert plan_size("2000") < 1.1 * plan_size("2")
+
+
 def test_percentiles_are_those_of_numpy(frames):
     pick, percents = random.Random(0), [0, 10, 33, 50, 99, 100]
     cents = {
@@ -180,3 +207,11 @@ def test_no_similar_pair_is_missed(frames, max_edits, crowded):
         found.select(F.least("text_a", "text_b"), F.greatest("text_a", "text_b"), "distance"),
         [pair for pair in pairs if pair[2] <= max_edits],
     )
+
+
+@pytest.mark.usefixtures("uncoalesced")
+def test_pairs_of_one_common_name_are_spread_over_tasks(frames):
+    namesakes = [employee(str(number), last_name="Vell" if number else "Vel") for number in range(2500)]
+    pairs = similar_records(frames.employees(*namesakes), 2)
+    assert pairs.count() == 2500 * 2499 // 2
+    assert largest_task_share(pairs) < 1 / 3
