@@ -4,13 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from payloom.analytics import cash, cost, distribution, sketches, workforce
+from payloom.analytics import cash, cost, distribution, revaluation, sketches, workforce
 from payloom.audit import completeness, identities, outliers, pay_rules, reconciliation, sampling
 from payloom.incremental import changes, history, live_marts, movements, upsert
 from payloom.learning import anomalies, bands, expected_salary, failure_risk, forecast, segments
 from payloom.models import enriched, marts, staging
 from payloom.payroll import calculation, calendar, journal, payouts, requests, statements
-from payloom.plans import build, export, publish
+from payloom.plans import archive, build, export, intake, publish, purge
 from payloom.quality import calendar_rules, findings, profile, suite
 from payloom.sources import deliveries, input_gate
 from payloom.streaming import activity, ingest, monitor, settlement, upserts
@@ -26,9 +26,13 @@ _FUNCTIONS = (
     staging.stg_employees,
     staging.stg_pay_periods,
     staging.stg_transactions,
+    archive.compact_transaction_archive,
     build.build_models,
+    build.model_catalog,
     export.export_source_files,
+    intake.office_delivery_intake,
     publish.gated_publish,
+    purge.personal_data_purge,
     calculation.pay_calculation,
     calendar.pay_calendar_extend,
     requests.pay_request_problems,
@@ -75,6 +79,7 @@ _FUNCTIONS = (
     distribution.net_pay_percentiles,
     distribution.salary_position,
     distribution.pay_inequality,
+    revaluation.currency_revaluation,
     sketches.approx_headcount_rollup,
     sketches.approx_pay_quantiles,
     sketches.frequent_payees,

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payloom.catalog import QUERIES
 from payloom.models.staging import StagedTables, define_views
+from payloom.plans.archive import DEFAULT_ROWS_PER_FILE, CompactionError, TransactionArchive
 from payloom.plans.build import build_all, open_models
 from payloom.plans.export import export_datasets
 from payloom.plans.load import load_datasets, staging_tables
 from payloom.plans.publish import PublishRefusedError
+from payloom.plans.purge import DEFAULT_RETENTION_DAYS, purge
 from payloom.plans.refresh import DEFAULT_RETRIES, DEFAULT_RETRY_DELAY_SECONDS, refresh
 from payloom.quality.suite import all_passed, report_checks
 from payloom.session import start_session
@@ -47,7 +49,8 @@ _FOLDERS = {
     "inbox": "folder in which Parquet load files arrive",
 }
 
-_FAILURES = (IncompleteInputError, PublishRefusedError, PySparkException, OSError, ValueError)
+_REFUSALS = (CompactionError, IncompleteInputError, PublishRefusedError)
+_FAILURES = (*_REFUSALS, PySparkException, OSError, ValueError)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -71,8 +74,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Build the fact table and the marts from the staging tables, without reloading."""
-    warehouse = Warehouse(spark, options.warehouse)
-    build_all(warehouse, staging_tables(warehouse))
+    build_all(Warehouse(spark, options.warehouse), options.tables)
     return True
 
 
@@ -93,6 +95,20 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> bool:
     return report.passed
 
 
+def _purge(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Erase the names and emails of long-departed employees from the stored tables."""
+    payments = StagedTables(spark, options.tables).raw_transaction_records
+    erased = purge(Warehouse(spark, options.warehouse), payments, options.retention_days)
+    log.info("%d employees are erased", erased.count())
+    return True
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Rewrite the daily files of a stored transaction archive into few files per month."""
+    TransactionArchive(spark, options.warehouse).compact(options.rows_per_file)
+    return True
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run Spark SQL over the six built models."""
     open_models(Warehouse(spark, options.warehouse))
@@ -151,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, "tables", "csv")
     command(_validate, "csv")
     command(_load, "csv", "warehouse")
-    command(_build, "warehouse")
+    command(_build, "warehouse").add_argument("--tables", help="read these source tables instead")
     command(_test, "warehouse")
 
     daily = command(_refresh, "csv", "warehouse")
@@ -159,6 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--retries", type=int, default=DEFAULT_RETRIES, help="further attempts per task")
     daily.add_argument("--retry-delay", type=float, default=DEFAULT_RETRY_DELAY_SECONDS, help="in seconds")
 
+    purging = command(_purge, "tables", "warehouse")
+    purging.add_argument("--retention-days", type=int, default=DEFAULT_RETENTION_DAYS)
+    command(_compact, "warehouse").add_argument("--rows-per-file", type=int, default=DEFAULT_ROWS_PER_FILE)
+
     sql = command(_sql, "warehouse")
     sql.add_argument("statement")
     query = command(_query, "tables")

@@ -86,4 +86,6 @@ TABLE_SCHEMAS = {
     **{dataset.loads_table: dataset.loaded_schema for dataset in DATASETS if dataset.loads_table},
     "pay_requests": "request_no bigint, employee_id string, period_id string, deduction_rate double",
     "inbound_files": "file_id bigint, delivery_id bigint, dataset string, content string",
+    "exchange_rates": "currency_code string, rate_date string, units_per_usd double, "
+    f"{LOADED_AT} timestamp_ntz",
 }

@@ -114,6 +114,7 @@ class MessyPayroll:
             ),
             "pay_requests": [self._request(number) for number in [*range(1, 80), 9_999_999, 123_456_789]],
             "inbound_files": [self._file(number) for number in range(60)],
+            "exchange_rates": self._with_repeats([self._quote() for _ in range(60)]),
         }
 
     def _with_repeats(self, rows: list[dict]) -> list[dict]:
@@ -194,6 +195,16 @@ class MessyPayroll:
         }
         return self._with_nulls(row)
 
+    def _quote(self) -> dict:
+        pick = self._pick
+        row = {
+            "currency_code": pick(["USD", "usd", "EUR", "eur", "GBP"]),
+            "rate_date": pick(["2024-10-02", "2024-10-31", "2024-12-31", "2025-03-10", "2026-08-18"]),
+            "units_per_usd": pick([1.0, 0.9, 0.8000005, 1534.123456, 0.0000004, 0.0, -2.0, NAN]),
+            "_loaded_at": load_stamp(pick([0, 1])),
+        }
+        return self._with_nulls(row)
+
     def _file(self, number: int) -> dict:
         pick = self._pick
         dataset = pick(DATASETS)

@@ -8,14 +8,16 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from payloom.analytics.cash import age_pending, measure_timeliness
+from payloom.analytics.cash import age_pending, funding_needs, measure_timeliness
 from payloom.analytics.cost import accrue_by_month, bridge_periods, cube_totals
 from payloom.analytics.distribution import measure_inequality, position_salaries, rank_top_earners
+from payloom.analytics.revaluation import revalue
 from payloom.analytics.sketches import approx_headcount_rollup, approx_pay_quantiles, find_frequent_payees
 from payloom.analytics.workforce import cohort_retention, find_pay_spells, trailing_headcounts
+from payloom.schemas import TABLE_SCHEMAS
 from payloom.specs import spec_sql
 from tests.comparison import assert_rows, connect
-from tests.sample_data import employee, payment, period
+from tests.sample_data import employee, load_stamp, payment, period
 
 
 @pytest.fixture(params=["medium_tables", "messy_tables"])
@@ -156,3 +158,41 @@ def test_estimated_quantiles_keep_their_rank_error(spark, tables):
         assert amount in in_order
         assert bisect_left(in_order, amount) <= (percentile / 100 + 0.005) * count
         assert bisect_right(in_order, amount) >= (percentile / 100 - 0.005) * count
+
+
+def test_funding_sets_the_statuses_side_by_side(frames):
+    statuses = ["processed", "PENDING", None, "LOST"]
+    transactions = frames.transactions(
+        *(payment(status=status) for status in statuses),
+        payment(net_pay_usd=-100.0),
+        payment(period_id="unknown", currency_code=None, status="FAILED", net_pay_usd=None),
+    )
+    assert_rows(
+        funding_needs(transactions, frames.employees(employee()), frames.periods(period())),
+        [
+            (date(2024, 2, 4), "USD", 5, 2, 1, 0, 2, 700, 800, 0, 0.4),
+            (None, None, 1, 0, 0, 1, 0, 0, 0, 0, 0.0),
+        ],
+    )
+
+
+def test_revaluation_takes_the_last_good_quote_and_rounds_halves_outwards(frames):
+    quotes = [
+        ("eur", "2024-02-02", 0.5, load_stamp(1)),
+        ("EUR", "2024-02-02", 9.0, load_stamp(0)),
+        ("EUR", "2024-02-03", 0.0, load_stamp(0)),
+        ("EUR", "2024-03-01", 2.0, load_stamp(0)),
+    ]
+    payments = frames.transactions(
+        payment(currency_code="EUR", status="PENDING"),
+        payment(currency_code="EUR", net_pay_usd=-0.05, processed_at="2030-01-01T00:00:00"),
+        payment(currency_code="EUR", processed_at="2024-02-01T23:59:59"),
+        payment(currency_code="EUR", status="FAILED"),
+    )
+    rates = frames.of(TABLE_SCHEMAS["exchange_rates"], quotes)
+    revalued = revalue(payments, frames.periods(period(), period()), rates)
+    clawback = map(Decimal, ["-0.05", "-0.03", "-0.02", "-0.03"])
+    assert_rows(
+        revalued.drop("currency_code", "pay_date"),
+        [("PENDING", 1, 0, 800, 400, 200, 600), ("PROCESSED", 2, 1, *clawback)],
+    )

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from payloom.plans.publish import PublishRefusedError, publish, published_totals, quarantined, screen
 from payloom.quality.calendar_rules import find_calendar_issues
 from payloom.quality.checks import Check, Unique, run_checks
-from payloom.quality.findings import find_duplicate_values, find_orphans
+from payloom.quality.findings import (
+    find_duplicate_values,
+    find_missing_values,
+    find_orphans,
+    find_unaccepted_values,
+)
 from payloom.quality.profile import profile_tables
 from payloom.quality.suite import DECLARED_CHECKS
 from tests.comparison import assert_rows
@@ -154,3 +159,20 @@ def test_refused_publication_keeps_the_earlier_mart(frames, warehouse):
     assert published_totals(warehouse).first().total_transactions == 1
     publish(warehouse, models_of(frames, transactions=[payment("T2")]), calendar)
     assert published_totals(warehouse).first().total_transactions == 2
+
+
+def test_incomplete_rows_are_listed_with_what_they_lack(frames):
+    employees = [employee("E2", email=None, salary_usd=NAN), employee(email=""), employee(None, email=None)]
+    assert_rows(
+        find_missing_values(models_of(frames, employees, [payment("T2", employee_id=None)] * 2)),
+        [("stg_employees", "E2", ["email", "salary_usd"])]
+        + [("stg_transactions", "T2", ["employee_id"])] * 2,
+    )
+
+
+def test_unaccepted_values_are_counted_in_upper_case_with_their_spaces(frames):
+    employees = [employee(country_code=code) for code in ("us", "US ", "xx", "XX", None)]
+    assert_rows(
+        find_unaccepted_values(models_of(frames, employees, [payment(status="")])).drop("model"),
+        [("country_code", "US ", 1), ("country_code", "XX", 2), ("status", "", 1)],
+    )
