@@ -129,6 +129,11 @@ class StagedTables:
         """Every version of every transaction: the full load and all daily loads."""
         return self.transactions.unionByName(self.transaction_loads)
 
+    @property
+    def raw_transaction_records(self) -> DataFrame:
+        """The same as they were loaded, with the rows that have no id."""
+        return self.raw("pay_transactions").unionByName(self.raw("transaction_loads"))
+
 
 def as_view(name: str, rows: DataFrame) -> DataFrame:
     """Make the rows available to SQL under a name, in place of any earlier view of that name."""

@@ -1,17 +1,17 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from contextlib import ExitStack
 from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from payloom.session import settings
 from payloom.sources.filesystem import TemporaryFolder
 
 # Once a table is written, nothing reads the shuffles that led to it.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,27 +53,28 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(counted), observation.get["rows"]
 
 
-class Workspace:
+class Workspace(ExitStack):
     """Shared storage for the intermediate tables of one `with` block, which frees them all at its end.
 
     A result that has to outlive the block goes through `materialize`.
     """
 
     def __init__(self, spark: SparkSession):
+        super().__init__()
         self._spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark))
 
     def __enter__(self) -> Self:
+        self.callback(self._folder.discard)
+        if self._spark.conf.get(_FREE_SHUFFLES, None) is None:
+            self._spark.conf.set(_FREE_SHUFFLES, "true")
+            self.callback(self._spark.conf.unset, _FREE_SHUFFLES)
         return self
 
-    def __exit__(self, *_) -> None:
-        self._folder.discard()
-
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once, and read them back."""
         path = f"{self._folder.path}/{uuid4().hex}"
-        with settings(self._spark, _FREE_SHUFFLES):
-            rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
