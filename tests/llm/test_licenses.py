@@ -34,7 +34,8 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark, d
         (5, f"They said: {NOTICE}"),
         (6, "Copyright 2031 Ana Vell. All rights reserved."),
     ]
-    found, reserved = scan_licenses(documents(rows), built_in_licenses(spark)), "LicenseRef-All-Rights-Reserved"
+    found = scan_licenses(documents(rows), built_in_licenses(spark))
+    reserved = "LicenseRef-All-Rights-Reserved"
     assert "BroadcastHashJoin" in physical_plan(found)
     assert_rows(
         found,
@@ -59,9 +60,11 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, documents):
 
 
 def test_own_catalogue_with_a_tie_and_an_empty_text(spark, documents, tmp_path):
-    for name, text in {"Own 1.0+": "Share it.\nKeep this.", "Twin": "share it, keep this", "Blank": " "}.items():
+    texts = {"Own 1.0+": "Share it.\nKeep this.", "Twin": "share it, keep this", "Blank": " "}
+    for name, text in texts.items():
         (tmp_path / f"{name}.txt").write_text(text)
-    found = scan_licenses(documents([(1, "SHARE IT; KEEP THIS!"), (2, "")]), read_licenses(spark, str(tmp_path)))
+    known = read_licenses(spark, str(tmp_path))
+    found = scan_licenses(documents([(1, "SHARE IT; KEEP THIS!"), (2, "")]), known)
     assert_rows(found, [(1, "Own 1.0+", ["Own 1.0+"]), (2, None, [])])
 
 

@@ -63,7 +63,8 @@ def test_offset_makes_each_document_right_on_average(sourced, frames):
     sources = [str(number) for number in range(2000)]
     measured = measure_documents(sourced([(1, "word", source) for source in sources]))
     targets = frames.of("source string, source_size long, target double", [(s, 1, 1.3) for s in sources])
-    one, other = (dict(plan_mix(measured, targets, seed=n).select("source", "copies").collect()) for n in (1, 2))
+    plans = (plan_mix(measured, targets, seed=seed) for seed in (1, 2))
+    one, other = (dict(plan.select("source", "copies").collect()) for plan in plans)
     assert one != other
     assert sum(one.values()) / len(sources) == pytest.approx(1.3, abs=0.04)
 

@@ -26,7 +26,7 @@ def grouped_by_hand(rows, width):
     pairs = combinations(named, 2)
     links = [(one, other) for (one, a), (other, b) in pairs if a and 100 * len(a & b) >= 80 * len(a | b)]
     least = least_reachable(dict(named), links)
-    return [(doc_id, len(members), least.get(doc_id), least.get(doc_id) == doc_id) for doc_id, members in sets]
+    return [(doc_id, len(own), least.get(doc_id), least.get(doc_id) == doc_id) for doc_id, own in sets]
 
 
 def edited(pick, original, edits):
@@ -74,7 +74,8 @@ def test_floods_templates_long_texts_and_odd_rows(spark, documents, width, tile_
     flood, template, long_text = words(pick, 90), words(pick, 40), words(pick, 30_000)
     texts = [edited(pick, flood, pick.randrange(7)) for _ in range(120)]
     texts += [template + words(pick, pick.randrange(3, 14)) for _ in range(80)]
-    texts += [edited(pick, base, edits) for base in (words(pick, 50) for _ in range(30)) for edits in (0, 1, 3)]
+    bases = [words(pick, 50) for _ in range(30)]
+    texts += [edited(pick, base, edits) for base in bases for edits in (0, 1, 3)]
     texts += [long_text, edited(pick, long_text, 50), long_text[:15_000] + words(pick, 15_000)]
     pick.shuffle(texts)
     rows = [*enumerate(map(" ".join, texts)), *odd_documents(prose(pick, 3))]

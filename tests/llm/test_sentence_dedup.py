@@ -29,7 +29,7 @@ def test_every_sentence_of_a_repeated_run_goes(documents):
     pick, rule = random.Random(0), SpanRule()
     stock = [prose(pick, pick.choice([1, 1, 2, 5, 30])) + pick.choice([".", "?)", "。"]) for _ in range(14)]
     texts = [
-        [sentence + pick.choice([" ", "\n", "  \n"]) for sentence in pick.choices(stock, k=pick.randrange(15))]
+        [pick.choice(stock) + pick.choice([" ", "\n", "  \n"]) for _ in range(pick.randrange(15))]
         for _ in range(200)
     ]
     found = remove_repeated_sentences(documents(list(enumerate(map("".join, texts)))), rule)

@@ -73,7 +73,7 @@ def test_histogram_answers_for_any_limit_and_share(documents, codec, library):
     lost = {limit: np.maximum(lengths - limit, 0) for limit in limits}
     assert_rows(
         truncated_totals(profile, limits),
-        [(limit, int((lengths - cut).sum()), int(cut.sum()), int((cut > 0).sum())) for limit, cut in lost.items()],
+        [(limit, int(sum(lengths - cut)), int(sum(cut)), int(sum(cut > 0))) for limit, cut in lost.items()],
     )
     quantiles = np.quantile(lengths, shares, method="inverted_cdf").tolist()
     assert_rows(length_quantiles(profile, shares), zip(shares, quantiles, strict=True))

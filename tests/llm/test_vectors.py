@@ -51,7 +51,8 @@ def test_pairs_chains_copies_and_a_cluster_of_a_third(embeddings):
     singles = unit(draw.normal(size=(1200, 48)))
     cluster = singles[0] + draw.normal(size=(900, 48)) * draw.uniform(0.005, 0.05, size=(900, 1))
     borderline = singles[1:400] + draw.normal(size=(399, 48)) * 0.047
-    chain = [singles[400] * math.cos(turn) + singles[401] * math.sin(turn) for turn in np.arange(0.1, 4, 0.25)]
+    turns = np.arange(0.1, 4, 0.25)[:, None]
+    chain = singles[400] * np.cos(turns) + singles[401] * np.sin(turns)
     vectors = draw.permutation(np.concatenate([singles, cluster, borderline, chain, [singles[2]] * 40]))
     linked = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
     least = least_reachable(range(len(vectors)), np.argwhere(np.triu(linked)).tolist())
@@ -59,7 +60,7 @@ def test_pairs_chains_copies_and_a_cluster_of_a_third(embeddings):
     assert found.first().audit_recall >= 0.99
     assert_rows(
         found.drop("audit_recall"),
-        [(node, count, least[node], least[node] == node) for node, count in enumerate(linked.sum(1).tolist())],
+        [(node, int(linked[node].sum()), root, root == node) for node, root in least.items()],
     )
 
 
@@ -68,7 +69,7 @@ def test_odd_vectors_link_with_nothing(embeddings):
     alike = [(1, [1e300, 0.0]), (2, [1e-300, 1e-302]), (2, [1e-300, 1e-302]), (3, [2.0]), (None, [1.0, 0.0])]
     assert_rows(
         group_similar_vectors(embeddings(lonely + alike)).drop("audit_recall"),
-        [*((vec_id, 0, vec_id, True) for vec_id, _ in lonely), (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False)],
+        [(vec_id, 0, vec_id, True) for vec_id, _ in lonely] + [(n, 2, 1, n == 1) for n in (1, 2, 3)],
     )
 
 
