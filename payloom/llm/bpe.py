@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from payloom.llm.arrays import ArrowColumn, Ragged, find_sorted, offsets, run_bounds
+from payloom.llm.arrays import ArrowColumn, Ragged, find_sorted, offsets, run_bounds, windows
 from payloom.llm.batches import Columns, compute_columns
 from payloom.llm.pretokenizer import WordSplitter
 
@@ -44,6 +44,8 @@ class BytePairCodec:
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
     spellings: Ragged
+    # For every two bytes, whether no token has them side by side.
+    never_joined: np.ndarray
     special_ids: dict[bytes, int]
     splitter: WordSplitter = field(default_factory=WordSplitter)
 
@@ -62,12 +64,15 @@ class BytePairCodec:
         for token, number in vocabulary.items():
             if number not in spelt:
                 spelt[number] = token.translate(byte_of).encode("latin-1")
+        spellings = Ragged.of_bytes(pa.array([spelt.get(number) for number in range(max(spelt) + 1)]))
+        within_tokens = windows(spellings.values, "<u2")[:-1][np.diff(spellings.owners()) == 0]
         return cls(
             byte_ids=np.array([vocabulary[letter] for letter in letters], np.int32),
             pair_keys=np.sort(keys),
             pair_ranks=np.argsort(keys).astype(np.int32),
             merged_ids=np.array([vocabulary[left + right] for left, right in merges], np.int32),
-            spellings=Ragged.of_bytes(pa.array([spelt.get(number) for number in range(max(spelt) + 1)])),
+            spellings=spellings,
+            never_joined=np.bincount(within_tokens, minlength=1 << 16) == 0,
             special_ids=special_ids,
         )
 
@@ -77,6 +82,8 @@ class BytePairCodec:
         specials = self._special_spans(texts)
         edges = np.union1d(texts.bounds, np.array(specials, np.int64))
         starts = self.splitter.word_starts(Ragged(texts.values, edges))
+        # Cutting where no merge can reach changes no token, and spares a very long word most of its rounds.
+        starts[1:] |= self.never_joined[windows(texts.values, "<u2")]
         for start, stop in specials:
             starts[start + 1 : stop] = False
         word_bounds = np.flatnonzero(starts)

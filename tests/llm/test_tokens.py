@@ -43,6 +43,7 @@ def test_long_words_long_texts_and_odd_rows(documents, codec, library):
     pick = random.Random(0)
     texts = [prose(pick, 250_000), "a" * 100_001, "".join(pick.choices("etaoin", k=20_000)), " " * 999 + "x"]
     texts += ["".join(pick.choices(TRICKY_PIECES, k=50_000)), "it'", "s <|endof", "text|>"]
+    texts.append("".join(chr(pick.randrange(0x4E00, 0x9FFF)) for _ in range(50_000)))
     rows = [*enumerate(texts), *odd_documents("It's here.")]
     encoded = encode_documents(documents(rows), codec)
     assert "Exchange" not in physical_plan(encoded)
