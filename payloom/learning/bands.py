@@ -1,14 +1,15 @@
 """Salary bands per country by one-dimensional k-means, for all countries at once and in exact cents."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.functions.columns import whole_quotient
 from payloom.functions.money import AMOUNT, CENT, in_cents
 from payloom.models.staging import StagedTables
-from payloom.operators.joins import lookup
+from payloom.operators.joins import join_on, lookup
 from payloom.operators.ordered import amount_distribution, holds_position
-from payloom.sources.scratch import materialize
+from payloom.operators.skew import is_small
+from payloom.sources.scratch import Workspace, materialize
 
 
 def derive_salary_bands(employees: DataFrame, bands: int = 5, max_passes: int = 20) -> DataFrame:
@@ -27,18 +28,24 @@ def derive_salary_bands(employees: DataFrame, bands: int = 5, max_passes: int =
     nearest = F.array_position(distances, F.array_min(distances)).cast("int")
     members = [F.when(F.col("band") == index + 1, F.col("copies")) for index in range(bands)]
     means = F.array(*map(F.coalesce, map(_mean_cents, members), centre)).alias("means")
-    moves = F.count_if(F.col("means") != F.col("centres")).alias("moves")
+    moves = F.count_if(F.col("means") != F.col("centres"))
+
+    centres = materialize(_starting_centres(salaries, bands))
+    # Every pass has as many centres as the first, so they are measured only once.
+    are_few = is_small(centres)
 
     def assign(current: DataFrame) -> DataFrame:
-        return lookup(salaries, current, ["country_code"], "inner").withColumn("band", nearest)
+        join, current = (join_on, F.broadcast(current)) if are_few else (lookup, current)
+        return join(salaries, current, ["country_code"], "inner").withColumn("band", nearest)
 
-    centres = materialize(_starting_centres(salaries, bands))
-    for _ in range(max_passes - 1):
-        progress = Observation()
-        moved = assign(centres).groupBy("country_code", "centres").agg(means).observe(progress, moves)
-        centres = materialize(moved.select("country_code", F.col("means").alias("centres")))
-        if progress.get["moves"] == 0:
-            break
+    with Workspace(employees.sparkSession) as work:
+        for _ in range(max_passes - 1):
+            moved = assign(centres).groupBy("country_code", "centres").agg(means)
+            moved, move_count = work.store_measured(moved, moves)
+            centres = moved.select("country_code", F.col("means").alias("centres"))
+            if move_count == 0:
+                break
+        centres = materialize(centres)
     return (
         assign(centres)
         .groupBy("country_code", "band")

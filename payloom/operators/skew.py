@@ -41,8 +41,8 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def decoded_bytes(rows: DataFrame) -> int:
-    """About how much memory the rows take, from one pass over them."""
-    numbered = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    """About how much memory rows that seem small take, from one pass over them."""
+    numbered = rows.coalesce(1).toDF(*(f"c{place}" for place in range(len(rows.columns))))
     sizes = [_decoded_size(F.col(field.name), field.dataType) for field in numbered.schema]
     return numbered.agg(F.sum(sum(sizes, F.lit(_WORD).cast("long")))).collect()[0][0] or 0
 
