@@ -10,6 +10,7 @@ from payloom.incremental.history import TRACKED
 from payloom.models.enriched import ENRICHED_TABLE, enrich, store_enriched
 from payloom.models.staging import StagedTables
 from payloom.operators.joins import flag_known, lookup, union_all
+from payloom.payroll.statements import STATEMENTS_TABLE
 from payloom.schemas import LOADED_AT
 from payloom.session import run_together
 from payloom.sources.scratch import materialize
@@ -26,6 +27,7 @@ PERSONAL_COLUMNS = ("first_name", "last_name", "full_name", "email")
 PERSONAL_TABLES = {
     ARCHIVE_TABLE: (),
     ENRICHED_TABLE: ("period_year",),
+    STATEMENTS_TABLE: ("period_year",),
     "staging/employees": (),
     "screened/stg_employees": ("area",),
 }

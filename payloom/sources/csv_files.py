@@ -26,11 +26,11 @@ class UnreadableFileError(ValueError):
     """A file is no CSV of its dataset."""
 
 
-class _Survey(NamedTuple):
+class _Layout(NamedTuple):
     header: str | None
     names: list[str]
     has_open_quotes: bool
-    # A file whose first record, and no other, is not the header.
+    # A file that does not start with the header, or that repeats it.
     odd_file: str | None
 
 
@@ -56,21 +56,23 @@ def read_dataset(
     column, broken quoting, a surplus field or a value of the wrong type fails the job and names the file.
     """
     path = dataset_path(folder, dataset)
-    survey = _survey(records := _lines(spark, path))
-    if survey.has_open_quotes:
-        survey = _survey(records := _whole_records(records), in_order=False)
-    if absent := [name for name in dataset.columns if name not in survey.names]:
+    records = _lines(spark, path)
+    layout = _inspect(records)
+    if layout.has_open_quotes:
+        records = _whole_records(records)
+        layout = _inspect(records, in_order=False)
+    if absent := [name for name in dataset.columns if name not in layout.names]:
         raise UnreadableFileError(f"{path} has no column {', '.join(absent)}")
-    if survey.odd_file:
-        raise UnreadableFileError(f"{survey.odd_file} must have this header, once: {survey.header}")
+    if layout.odd_file:
+        raise UnreadableFileError(f"{layout.odd_file} must have this header, once: {layout.header}")
 
     to_null = null_if_missing if markers_are_null else lambda field: F.nullif(field, F.lit(""))
-    texts = {name: to_null(F.get("fields", survey.names.index(name))) for name in dataset.columns}
+    texts = {name: to_null(F.get("fields", layout.names.index(name))) for name in dataset.columns}
     kinds = {name: kind for name, kind in dataset.columns.items() if kind != "string"}
     typed = {name: strict_cast(name, kind, origin="file") for name, kind in kinds.items()}
     # As a generator, the check is made once for each record, whichever columns are used afterwards.
-    fields = F.explode(F.array(_checked_fields(len(survey.names)))).alias("fields")
-    data = _not_blank(records).where(F.col("record") != survey.header)
+    fields = F.explode(F.array(_checked_fields(len(layout.names)))).alias("fields")
+    data = _not_blank(records).where(F.col("record") != layout.header)
     return data.select("file", fields).withColumns(texts).withColumns(typed).select(*dataset.columns)
 
 
@@ -95,7 +97,7 @@ def _odd_quotes() -> Column:
     return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2
 
 
-def _survey(lines: DataFrame, in_order: bool = True) -> _Survey:
+def _inspect(lines: DataFrame, in_order: bool = True) -> _Layout:
     """Take the header from one file, and hold all files against it in one pass."""
     records = _not_blank(lines)
     openings = records.where("block = 0") if in_order else records.orderBy("block", "number")
@@ -111,7 +113,7 @@ def _survey(lines: DataFrame, in_order: bool = True) -> _Survey:
         .agg(F.max("odd"), F.min(F.when(~F.col("well_headed"), F.col("file"))))
         .collect()
     )
-    return _Survey(header, names or [], bool(open_quotes), odd_file)
+    return _Layout(header, names or [], bool(open_quotes), odd_file)
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -149,8 +150,9 @@ def test_year_to_date_counts_a_repeated_payment_once_and_restarts_each_year(fram
     )
 
 
-def test_statements_are_filed_by_year(spark, small_tables, tmp_path):
-    years = {row.period_year for row in annual_pay_statements(spark, small_tables, str(tmp_path)).collect()}
-    folders = {folder.name for folder in (tmp_path / "statements/annual").iterdir() if folder.is_dir()}
+def test_statements_are_filed_by_year(spark, small_tables, warehouse):
+    years = {row.period_year for row in annual_pay_statements(spark, small_tables, warehouse.root).collect()}
+    stored = Path(warehouse.folder("statements/annual"))
+    folders = {folder.name for folder in stored.iterdir() if folder.is_dir()}
     assert folders == {f"period_year={year}" for year in years}
     assert len(years) > 1
