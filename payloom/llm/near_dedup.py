@@ -93,8 +93,8 @@ def group_near_copies(
         signed = compute_columns(texts, partial(_sign, rule=rule), schema)
         signed, count = work.store_measured(signed, F.count("*"))
         comparable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-        sets = _choose_prefixes(comparable, count, rule)
-        sets, longest_list = work.store_measured(sets, F.coalesce(F.max(F.array_max("lengths")), F.lit(0)))
+        sets = _choose_prefixes(comparable, count, rule, tile_docs)
+        sets, has_long_lists = work.store_measured(sets, F.bool_or(F.size("long_lists") > 0))
         originals = sets.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
         links = lookup(comparable.select("doc_id", "digest"), originals, ["digest"], "inner").drop("digest")
 
@@ -102,14 +102,13 @@ def group_near_copies(
             confirmed = _confirmed_links(work, tiles, texts, rule)
             return connected_components(links.union(confirmed)).toDF("doc_id", "root")
 
-        postings = _postings(sets.withColumn("component", F.col("doc_id")))
-        tiles, is_long = _whole_lists(postings), F.col("length") > tile_docs
-        if longest_list > tile_docs:
-            links = joined(links, _star_tiles(work, postings.where(is_long), tile_docs))
+        sets = sets.withColumn("component", F.col("doc_id"))
+        tiles = _whole_lists(sets)
+        if has_long_lists:
+            links = joined(links, _star_tiles(work, sets, tile_docs))
             known = sets.join(links, "doc_id", "left").withColumn("component", F.coalesce("root", "doc_id"))
-            postings = _postings(work.store(known))
-            grids = _grid_tiles(work, postings.where(is_long), tile_docs)
-            tiles = _whole_lists(postings.where(~is_long)).union(grids)
+            sets = work.store(known)
+            tiles = _whole_lists(sets).union(_grid_tiles(work, sets, tile_docs))
         return materialize(
             signed.join(joined(links, tiles), "doc_id", "left").select(
                 "doc_id",
@@ -129,8 +128,8 @@ def _sign(batch: pa.RecordBatch, rule: Resemblance) -> Columns:
     }
 
 
-def _choose_prefixes(signed: DataFrame, count: int, rule: Resemblance) -> DataFrame:
-    """One row per distinct set, with the `lists` of its prefix that hold other sets too, and their `lengths`.
+def _choose_prefixes(signed: DataFrame, count: int, rule: Resemblance, tile_docs: int) -> DataFrame:
+    """One row per distinct set, with the `short_lists` and `long_lists` of its prefix that hold others too.
 
     `sketch` has one byte of every coordinate's value. `prefix` has, for each of the lists, its coordinate in
     the lowest byte and more of its value in the other three.
@@ -150,14 +149,13 @@ def _choose_prefixes(signed: DataFrame, count: int, rule: Resemblance) -> DataFr
         chosen = np.zeros(keys.shape, bool)
         np.put_along_axis(chosen, shortest, True, axis=1)
         chosen &= lengths != LONE
-        per_row = partial(Ragged.of_lengths, lengths=chosen.sum(axis=1))
-        prefix = (keys[chosen].astype(np.uint32) >> 8 << 8) | np.nonzero(chosen)[1].astype(np.uint32)
+        entries = (keys.astype(np.uint32) >> 8 << 8) | np.arange(rule.coordinates, dtype=np.uint32)
         return {
             **{name: block[name] for name in ("doc_id", "digest", "copies", "n_shingles")},
             "sketch": _rows_as_binary(keys.astype(np.uint8)),
-            "prefix": per_row(prefix).to_binary(),
-            "lists": per_row(keys[chosen].view(np.int64)).to_lists(),
-            "lengths": per_row(lengths[chosen]).to_lists(),
+            "prefix": _picked(entries, chosen).to_binary(),
+            "short_lists": _picked(keys.view(np.int64), chosen & (lengths <= tile_docs)).to_lists(),
+            "long_lists": _picked(keys.view(np.int64), chosen & (lengths > tile_docs)).to_lists(),
         }
 
     blocks = group_count(signed.sparkSession, count * rule.coordinates, _BLOCK_COORDINATES)
@@ -166,15 +164,15 @@ def _choose_prefixes(signed: DataFrame, count: int, rule: Resemblance) -> DataFr
     )
     schema = (
         "doc_id long, digest binary, copies long, n_shingles long, "
-        "sketch binary, prefix binary, lists array<long>, lengths array<long>"
+        "sketch binary, prefix binary, short_lists array<long>, long_lists array<long>"
     )
     numbered = distinct.withColumn("block", hashed_to(blocks, "digest"))
     return with_corpus_totals(numbered, blocks, occurrences, prefixes, schema)
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    entry = F.inline(F.arrays_zip("lists", "lengths")).alias("list", "length")
-    return sets.select("doc_id", "component", "n_shingles", "sketch", "prefix", entry)
+def _postings(sets: DataFrame, lists: str) -> DataFrame:
+    each_list = F.explode(lists).alias("list")
+    return sets.select("doc_id", "component", "n_shingles", "sketch", "prefix", each_list)
 
 
 def _in_tile(postings: DataFrame, side: Column, *place: Column | str) -> DataFrame:
@@ -182,8 +180,8 @@ def _in_tile(postings: DataFrame, side: Column, *place: Column | str) -> DataFra
     return postings.select(tile, side, "list", "doc_id", "component", "n_shingles", "sketch", "prefix")
 
 
-def _whole_lists(postings: DataFrame) -> DataFrame:
-    return _in_tile(postings, F.lit(_EITHER))
+def _whole_lists(sets: DataFrame) -> DataFrame:
+    return _in_tile(_postings(sets, "short_lists"), F.lit(_EITHER))
 
 
 def _weight() -> Column:
@@ -194,8 +192,9 @@ def _parts(weight: Column, tile_docs: int) -> Column:
     return F.ceil(weight / (tile_docs * _SHINGLES_PER_PLACE))
 
 
-def _star_tiles(work: Workspace, postings: DataFrame, tile_docs: int) -> DataFrame:
+def _star_tiles(work: Workspace, sets: DataFrame, tile_docs: int) -> DataFrame:
     """Cut each list into parts, and set its least document against each of them."""
+    postings = _postings(sets, "long_lists")
     lists = postings.groupBy("list").agg(F.min("doc_id"), _parts(_weight(), tile_docs))
     placed = lookup(postings, work.store(lists.toDF("list", "head", "parts")), ["list"], "inner")
     is_head, own_part = F.col("doc_id") == F.col("head"), F.pmod(F.xxhash64("doc_id"), "parts")
@@ -204,8 +203,9 @@ def _star_tiles(work: Workspace, postings: DataFrame, tile_docs: int) -> DataFra
     return _in_tile(placed.withColumn("part", F.explode(parts)), side, "part")
 
 
-def _grid_tiles(work: Workspace, postings: DataFrame, tile_docs: int) -> DataFrame:
+def _grid_tiles(work: Workspace, sets: DataFrame, tile_docs: int) -> DataFrame:
     """Cut each list into parts, its largest group last, and pair all parts but those of that group."""
+    postings = _postings(sets, "long_lists")
     weight, outer, inner = F.col("weight"), F.col("outer_parts"), F.col("inner_parts")
     lists = (
         postings.groupBy("list", "component")
@@ -297,5 +297,9 @@ def _resemble(members: np.ndarray, others: list[np.ndarray], rule: Resemblance)
     return rule.reached(shared, len(members) + others.lengths - shared)
 
 
+def _picked(matrix: np.ndarray, chosen: np.ndarray) -> Ragged:
+    return Ragged.of_lengths(matrix[chosen], chosen.sum(axis=1))
+
+
 def _rows_as_binary(matrix: np.ndarray) -> pa.BinaryArray:
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_binary()
