@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.incremental.spans import load_spans
@@ -18,6 +19,8 @@ from payloom.sources.scratch import Workspace
 
 log = logging.getLogger(__name__)
 
+_LOAD = ["source", LOADED_AT, "row_count"]
+
 
 class LoadJob(ABC):
     """A job whose tables start from a full load and then follow the daily loads.
@@ -53,7 +56,7 @@ class LoadJob(ABC):
         """
         pending = _inventory(loads)
         if self._applied.exists():
-            pending = pending.join(self.applied_loads(), pending.columns, "left_anti")
+            pending = pending.join(self.applied_loads(), _LOAD, "left_anti")
         with Workspace(self.state.spark) as work:
             pending = work.store(pending)
             spans = load_spans(pending, batches)
@@ -67,12 +70,32 @@ class LoadJob(ABC):
         return self._applied.read()
 
     def _apply_loads(self, loads: Mapping[str, DataFrame], due: DataFrame) -> None:
-        stamps = {source: due.where(F.col("source") == source).select(LOADED_AT) for source in loads}
-        batch = {source: lookup(loads[source], stamps[source], [LOADED_AT], "left_semi") for source in loads}
-        with self.state.transaction() as state:
-            run_together(state.spark, partial(self.apply, **batch), partial(self._applied.append, due))
+        """Copy the due loads out of the archives once, without opening the files that are older than all."""
+        spark, oldest_file = self.state.spark, due.agg(F.min("oldest_file")).collect()[0][0]
+
+        def due_rows(source: str) -> DataFrame:
+            recent = loads[source].where(_written_at(loads[source]) >= oldest_file)
+            stamps = due.where(F.col("source") == source).select(LOADED_AT)
+            return work.store(lookup(recent, stamps, [LOADED_AT], "left_semi"))
+
+        with Workspace(spark) as work, self.state.transaction():
+            batch = dict(zip(loads, run_together(spark, *(partial(due_rows, source) for source in loads))))
+            note_loads = partial(self._applied.append, due.select(_LOAD))
+            run_together(spark, partial(self.apply, **batch), note_loads)
 
 
 def _inventory(loads: Mapping[str, DataFrame]) -> DataFrame:
-    stamps = (rows.select(F.lit(source).alias("source"), LOADED_AT) for source, rows in loads.items())
-    return union_all(stamps).groupBy("source", LOADED_AT).agg(F.count("*").alias("row_count"))
+    stamps = (
+        rows.select(F.lit(source).alias("source"), LOADED_AT, _written_at(rows).alias("written_at"))
+        for source, rows in loads.items()
+    )
+    measures = F.count("*").alias("row_count"), F.min("written_at").alias("oldest_file")
+    return union_all(stamps).groupBy("source", LOADED_AT).agg(*measures)
+
+
+def _written_at(rows: DataFrame) -> Column:
+    """When each row's file was written; zero if the rows do not come straight from files."""
+    try:
+        return F.unix_micros(rows.metadataColumn("_metadata")["file_modification_time"])
+    except AnalysisException:
+        return F.lit(0).cast("long")

@@ -1,8 +1,10 @@
 """Tables kept current from daily loads: any batching, replays, late loads and stops."""
 
+import os
 import random
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -17,7 +19,7 @@ from payloom.models.marts import PAYROLL_SUMMARY
 from payloom.models.staging import StagedTables
 from payloom.sources.job_state import JobState
 from tests.comparison import assert_rows, physical_plan
-from tests.sample_data import employee, load_stamp, payment, period, write_tables
+from tests.sample_data import arrow_table, employee, load_stamp, payment, period, write_tables
 
 
 def on_day(day, row):
@@ -84,6 +86,21 @@ def test_two_new_rows_cost_two_rows_whatever_lies_between_them(spark, frames, tm
     assert job.result().count() == 9102
 
 
+def test_batch_does_not_open_the_files_of_applied_loads(spark, tmp_path, monkeypatch):
+    (archive := tmp_path / "transaction_loads.parquet").mkdir()
+    job, old = TransactionUpsert(spark, str(tmp_path / "state")), archive / "old.parquet"
+    pq.write_table(arrow_table("transaction_loads", [on_day(1, payment("T1"))]), old)
+    os.utime(old, (1, 1))
+    job.catch_up(transactions=StagedTables(spark, str(tmp_path)).transaction_loads)
+
+    # Once the loads are counted, the old file is overwritten with made-up bytes that no reader accepts.
+    apply_loads = job._apply_loads
+    monkeypatch.setattr(job, "_apply_loads", lambda *given: (old.write_bytes(b"gone"), apply_loads(*given)))
+    pq.write_table(arrow_table("transaction_loads", [on_day(2, payment("T2"))]), archive / "new.parquet")
+    job.catch_up(transactions=StagedTables(spark, str(tmp_path)).transaction_loads)
+    assert job.result().count() == 2
+
+
 def test_one_new_version_rewrites_one_history(spark, frames, tmp_path):
     job = EmployeeHistory(spark, str(tmp_path))
     job.start(employees=frames.employees(*(employee(str(number)) for number in range(100))))
