@@ -80,10 +80,13 @@ def group_similar_vectors(
 
         roots = connected_components(found.select("node", "linked_to"))
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        nodes = work.store(distinct.join(counts, "node", "left").join(roots, "node", "left"))
-        component = F.coalesce("root", "node", "vec_id")
+        nodes = work.store(distinct.drop("vector").join(counts, "node", "left").join(roots, "node", "left"))
+        # Only a copy has to find its node by its vector. Every other vector is a node itself.
+        members = lookup(vectors, distinct.where("copies > 1").drop("copies"), ["vector"])
+        members = work.store(members.select("vec_id", F.coalesce("node", "vec_id").alias("node")))
+        component = F.coalesce("root", "node")
         return materialize(
-            lookup(vectors, nodes, ["vector"]).select(
+            lookup(members, nodes, ["node"]).select(
                 "vec_id",
                 (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
                 component.alias("component_id"),
