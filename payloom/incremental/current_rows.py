@@ -9,7 +9,7 @@ from payloom.functions.columns import any_of
 from payloom.incremental.tiers import TieredTable
 from payloom.operators.joins import union_all
 from payloom.operators.latest import Precedence
-from payloom.operators.skew import broadcast_if_small
+from payloom.operators.skew import is_small
 from payloom.schemas import LOADED_AT
 from payloom.sources.job_state import JobState
 
@@ -49,7 +49,7 @@ class CurrentRows:
         if not self._state.has(self._recent):
             return settled
         recent = self._state.read(self._recent)
-        untouched = settled.join(broadcast_if_small(recent.select(self._key)), self._key, "left_anti")
+        untouched = settled.join(_as_build_side(recent.select(self._key)), self._key, "left_anti")
         return untouched.unionByName(self._precedence.winners(recent)).select(*settled.columns)
 
     def merge(self, rows: DataFrame) -> None:
@@ -91,5 +91,10 @@ class CurrentRows:
         return [] if late.isEmpty() else [self._with_keys_of([self._state.read(self._settled)], late)]
 
     def _with_keys_of(self, stored: Sequence[DataFrame], rows: DataFrame) -> DataFrame:
-        keys = broadcast_if_small(rows.select(self._key).distinct())
+        keys = _as_build_side(rows.select(self._key).distinct())
         return union_all(table.join(keys, self._key, "left_semi") for table in stored)
+
+
+def _as_build_side(keys: DataFrame) -> DataFrame:
+    """Keys too many to broadcast are hashed bucket by bucket, so that the settled rows are never sorted."""
+    return F.broadcast(keys) if is_small(keys) else keys.hint("shuffle_hash")

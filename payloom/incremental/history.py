@@ -10,7 +10,6 @@ from payloom.incremental.upsert import current_transactions
 from payloom.models.staging import StagedTables, successful
 from payloom.operators.joins import lookup
 from payloom.operators.latest import Precedence
-from payloom.operators.skew import broadcast_if_small
 from payloom.schemas import LOADED_AT
 
 TRACKED = ("country_code", "department", "salary_usd", "is_active")
@@ -61,8 +60,8 @@ class EmployeeHistory(LoadJob):
     def apply(self, employees: DataFrame) -> None:
         terms, _ = self._terms.append(terms_by_load(employees))
         if self._histories.exists():
-            touched = broadcast_if_small(terms.select("employee_id").distinct())
-            terms = self._terms.read().join(touched, "employee_id", "left_semi")
+            touched = terms.select("employee_id").distinct()
+            terms = lookup(self._terms.read(), touched, ["employee_id"], "left_semi", keyed_like=terms)
         versions = employee_versions(terms)
         version = F.struct(*versions.drop("employee_id").columns)
         histories = versions.groupBy("employee_id").agg(F.collect_list(version).alias("versions"))

@@ -30,7 +30,8 @@ _PAYMENT_INPUTS = ("employee_id", "period_id", *AMOUNT_COLUMNS, "status")
 _EMPLOYEE_INPUTS = ("country_code", "department")
 
 _MONTH = ("period_year", "period_month")
-_ENTRY = ("employee_id", *_MONTH, *AMOUNT_COLUMNS)
+_ACCOUNT = ("employee_id", *_MONTH)
+_ENTRY = (*_ACCOUNT, *AMOUNT_COLUMNS)
 _MART, _KEYS = PAYROLL_SUMMARY.name, PAYROLL_SUMMARY.keys
 _TOTALS = dict(zip(("total_gross_usd", "total_deductions_usd", "total_net_usd"), AMOUNT_COLUMNS, strict=True))
 
@@ -76,8 +77,12 @@ class SummaryRefresh(LoadJob):
                 partial(work.store_measured, moves.select("employee_id", "new"), F.count("*")),
                 *merges,
             )
-            ledger = self._ledger.read(None if moved_count else months)
-            self._move(work, _shifts(ledger, entries, moved, earlier_staff))
+            accounts = entries.select(*_ACCOUNT)
+            touched = lookup(self._ledger.read(months), accounts, _ACCOUNT, "left_semi", null_safe=True)
+            if moved_count:
+                of_moved = lookup(self._ledger.read(), moved, ["employee_id"], "left_semi")
+                touched = lookup(touched, moved, ["employee_id"], "left_anti").unionByName(of_moved)
+            self._move(work, _shifts(touched, entries, moved, earlier_staff))
 
     def result(self) -> DataFrame:
         return self.state.read(_MART).drop("rows_with_net")
@@ -120,18 +125,11 @@ def _netted(entries: DataFrame, *keys: str) -> DataFrame:
     return entries.groupBy(*_ENTRY, *keys).agg(F.sum("copies").alias("copies")).where("copies != 0")
 
 
-def _shifts(ledger: DataFrame, entries: DataFrame, moved: DataFrame, earlier_staff: DataFrame) -> DataFrame:
-    """The subtotals that a batch touches, as they were (`sign` -1) and as they are (`sign` 1).
+def _shifts(touched: DataFrame, entries: DataFrame, moved: DataFrame, earlier_staff: DataFrame) -> DataFrame:
+    """The subtotals of the `touched` part of the ledger, as they were (`sign` -1) and as they are (`sign` 1).
 
-    `ledger` already holds the batch's `entries`, and `moved` has the `new` terms of transferred employees.
+    That part already holds the batch's `entries`, and `moved` has the `new` terms of transferred employees.
     """
-    reach = (
-        union_all([entries.select("employee_id", _month_label().alias("month")), moved])
-        .groupBy("employee_id")
-        .agg(F.collect_set("month").alias("months"), (F.count("new") > 0).alias("all_months"))
-    )
-    is_reached = F.col("all_months") | F.array_contains("months", _month_label())
-    touched = lookup(ledger, reach, ["employee_id"], "left_semi", null_safe=True, condition=is_reached)
     taken_back = entries.withColumns({"copies": -F.col("copies"), "sign": F.lit(-1)})
     both_sides = touched.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(taken_back)
     has_moved = (F.col("sign") == 1) & F.isnotnull("new")
@@ -148,7 +146,7 @@ def _shifts(ledger: DataFrame, entries: DataFrame, moved: DataFrame, earlier_sta
 def _subtotals(entries: DataFrame, *keys: str) -> DataFrame:
     """The mart's measures for each employee and month."""
     copies = F.col("copies")
-    return entries.groupBy("employee_id", *_MONTH, *keys).agg(
+    return entries.groupBy(*_ACCOUNT, *keys).agg(
         F.isnotnull("employee_id").cast("bigint").alias("headcount"),
         F.sum(copies).alias("transaction_count"),
         *(total(copies * F.col(amount)).alias(name) for name, amount in _TOTALS.items()),

@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.columns import all_of, holds
-from payloom.operators.skew import hot_value_weights, hot_values, is_small, shuffled
+from payloom.operators.skew import broadcast_limit, hot_value_weights, hot_values, is_small, shuffled
 from payloom.session import shuffle_partitions
 
 _SALT = "_salt"
 
+# A row of a bitmap holds 64 bits, and their place.
+_BITMAP_ROW_BYTES = 24
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, by column name. A column is null in the rows of a table that lacks it."""
@@ -56,7 +59,7 @@ def lookup(
 
     A dimension within the broadcast limit is broadcast. Beyond it both sides are shuffled, and hot keys
     are salted: their facts are spread over as many tasks as they need, and only their dimension rows are
-    copied.
+    copied. A semi-join drops most of the facts without a match before it shuffles them.
 
     `how` is "left", "inner", "left_semi" or "left_anti". The dimension has few rows per key, and the keys
     have the same types on both sides. `keyed_like` is a cheaper table in which to look for the hot keys,
@@ -65,8 +68,10 @@ def lookup(
     if is_small(dimension):
         dimension = F.broadcast(dimension)
     else:
+        salts = _salts(facts if keyed_like is None else keyed_like, keys)
+        facts = _narrowed(facts, dimension, keys) if how == "left_semi" else facts
         dimension = shuffled(dimension)
-        if (salts := _salts(facts if keyed_like is None else keyed_like, keys)) is not None:
+        if salts is not None:
             facts, dimension = _salted(facts, dimension, salts)
             keys = [*keys, _SALT]
     return join_on(facts, dimension, keys, how, null_safe=null_safe, condition=condition).drop(_SALT)
@@ -89,6 +94,14 @@ def lookup_every_match(
     return usual.unionByName(lookup(dimension.where(is_repeated), facts.where(is_repeated), [key], "inner"))
 
 
+def fetch_matches(facts: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """An inner join with stored requests that ask for few of the facts, some of them very often."""
+    if is_small(requests):
+        return join_on(facts, F.broadcast(requests), [key])
+    likely, marked = _narrowed(facts, requests, [key]), requests.withColumn("_asked", F.lit(True))
+    return lookup_every_match(likely, marked, key, keyed_like=facts).where("_asked").drop("_asked")
+
+
 def flag_known(
     facts: DataFrame, dimension: DataFrame, key: str, flag: str, keyed_like: DataFrame | None = None
 ) -> DataFrame:
@@ -97,6 +110,19 @@ def flag_known(
     return lookup(facts, known, [key], keyed_like=keyed_like).fillna(False, [flag])
 
 
+def _narrowed(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts that may have a match, by a bitmap of hashed keys that never exceeds the broadcast limit."""
+    words = broadcast_limit(facts) // _BITMAP_ROW_BYTES
+    if words < 1:
+        return facts
+    fingerprint = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(fingerprint, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(fingerprint, F.lit(64)).cast("int"))
+    bitmap = dimension.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return facts.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _salts(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts to split each key, in steps of a factor of four; None if no key is hot."""
     fingerprint, most = F.xxhash64(*keys), shuffle_partitions(facts.sparkSession)

@@ -30,14 +30,18 @@ _SIGHTINGS = 50
 _WORD = 8
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def seems_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate is within the broadcast limit. It goes by file size, so it can be far out."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _limit(rows)
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= broadcast_limit(rows)
 
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the decoded rows are within the broadcast limit. Only rows that seem small are measured."""
-    return seems_small(rows) and decoded_bytes(rows) <= _limit(rows)
+    return seems_small(rows) and decoded_bytes(rows) <= broadcast_limit(rows)
 
 
 def decoded_bytes(rows: DataFrame) -> int:
@@ -122,10 +126,6 @@ def in_one_shuffle(rows: DataFrame, key: str, work: Callable[[DataFrame], DataFr
     return split_hot_keys(rows, [key], ordinary=lambda part: work(part.repartition(key)), hot=work)
 
 
-def _limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def _decoded_size(value: Column, kind: DataType) -> Column | int:
     match kind:
         case StringType() | BinaryType():

@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from payloom.audit.identities import similar_records
 from payloom.operators.asof import with_next_event
 from payloom.operators.components import connected_components
-from payloom.operators.joins import lookup, lookup_every_match
+from payloom.operators.joins import fetch_matches, lookup, lookup_every_match
 from payloom.operators.latest import Precedence
 from payloom.operators.ordered import exact_percentiles, running_total_by_range
 from payloom.operators.similarity import similar_texts
-from payloom.operators.skew import HOT_KEY_ROWS_SETTING, decoded_bytes, hot_values, seems_small
+from payloom.operators.skew import (
+    BROADCAST_BYTES_SETTING,
+    HOT_KEY_ROWS_SETTING,
+    decoded_bytes,
+    hot_values,
+    seems_small,
+)
 from payloom.session import settings
 from tests.comparison import assert_rows, physical_plan
 from tests.sample_data import employee
@@ -108,6 +114,17 @@ def test_key_that_the_dimension_repeats_is_spread_too(spark):
     assert largest_task_share(joined) < 1 / 4
 
 
+@pytest.mark.usefixtures("uncoalesced")
+def test_bitmap_before_a_selective_join_loses_no_match(spark):
+    facts = spark.range(-1, 50_000).select(F.nullif("id", F.lit(-1)).alias("key"), "id")
+    with settings(spark, {BROADCAST_BYTES_SETTING: "2400"}):
+        fetched = fetch_matches(facts, skewed(spark, 0, name="request"), "key")
+        known = lookup(facts, skewed(spark, None, name="request"), ["key"], "left_semi", null_safe=True)
+    assert all("bit_or" in physical_plan(rows) for rows in (fetched, known))
+    assert_rows(fetched, facts.join(skewed(spark, 0, name="request"), "key"))
+    assert_rows(known.select("id"), [(-1,), *((key,) for key in range(1, 901) if key % 3 != 1)])
+
+
 def test_winner_is_a_whole_row_and_nulls_lose_ties(frames):
     rows = frames.of(
         "note string, key string, stamp int",
