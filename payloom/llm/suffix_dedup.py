@@ -36,7 +36,7 @@ _ANCHOR_BYTES, _WINDOWS_PER_ANCHOR = 24, 14
 _FRAGMENT_BYTES, _STRETCH_BYTES = 1 << 16, 1 << 14
 
 # A shard is overfull from this many times the mean size.
-_OVERFULL = 3
+_OVERFULL = 2
 
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
@@ -112,7 +112,7 @@ def _repeated_spans(
         excess = 0
         if shards > _OVERFULL and shrinking:
             sizes = pieces.groupBy("shard").agg(total_bytes.alias("bytes"))
-            overfull = sizes.where(F.col("bytes") > max(_OVERFULL * left / shards, shard_bytes / 4))
+            overfull = sizes.where(F.col("bytes") > max(_OVERFULL * left / shards, shard_bytes / 16))
             overfull, excess = work.store_measured(overfull, F.sum("bytes"))
         if excess:
             fragments = lookup(pieces, overfull, ["shard"], "left_semi").select(*fragments.columns)
