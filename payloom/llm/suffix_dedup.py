@@ -145,11 +145,17 @@ def _route(fragments: DataFrame, blocks: int, window: int, anchor: int) -> DataF
         contents = [data[part] for part in map(slice, starts.tolist(), stops.tolist())]
         ids = block["doc_id"].to_numpy()[owners]
         distinct, kinds, least_ids = _fold(pa.array(contents, pa.binary()), ids)
-        origins = texts.bounds[owners]
+        is_copy = ids > least_ids[kinds]
+
+        # Copies that overlap are lost together, so one row does for them all.
+        goes_on = np.zeros(len(starts), bool)
+        goes_on[1:] = is_copy[1:] & is_copy[:-1] & (starts[1:] < stops[:-1])
+        bounds = run_bounds(np.cumsum(~goes_on))
+        rows, origins = bounds[:-1], texts.bounds[owners[bounds[:-1]]]
         return {
-            **_spans(block, owners, starts - origins, stops - origins),
-            "home": homes[first],
-            "content": distinct.take(pa.array(kinds, mask=ids > least_ids[kinds])),
+            **_spans(block, owners[rows], starts[rows] - origins, stops[bounds[1:] - 1] - origins),
+            "home": homes[first[rows]],
+            "content": distinct.take(pa.array(kinds[rows], mask=is_copy[rows])),
         }
 
     numbered = fragments.withColumn("block", hashed_to(blocks, *_TEXT, "start"))

@@ -79,6 +79,20 @@ def test_passage_in_every_document_is_split_again_and_nothing_is_lost(documents,
     assert anchors[:2] == [24, 50]
 
 
+def test_periodic_texts_do_not_make_a_row_per_byte(documents, monkeypatch):
+    pick, counts, route = random.Random(2), [], suffix_dedup._route
+
+    def counting(*given):
+        counts.append(route(*given).count())
+        return route(*given)
+
+    monkeypatch.setattr(suffix_dedup, "_route", counting)
+    rows = [(number, prose(pick, 3) + "so on " * pick.randrange(100, 300)) for number in range(300)]
+    assert_rows(remove_repeated_bytes(documents(rows), block_bytes=400_000), cut_by_hand(rows))
+    assert len(counts) > 1
+    assert max(counts) < sum(len(text) for _, text in rows) / 10
+
+
 def test_whole_characters_leave_valid_text(documents):
     rows = [(1, f"é{'x' * 49}é"), (2, f"<©{'x' * 49}è>")]
     cut = remove_repeated_bytes(documents(rows), whole_characters=True, carry=["size"])
