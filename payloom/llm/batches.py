@@ -67,9 +67,13 @@ def portions(rows: ArrowRows, sized_by: str, limit: int = PORTION_BYTES) -> Iter
 
 
 def group_count(spark: SparkSession, size: int, most: int) -> int:
-    """Into how many groups to split `size` bytes or rows, so that a group has `most` of them or fewer."""
-    finest = min(shuffle_partitions(spark), math.ceil(size * _FINEST_SPLIT / most))
-    return max(1, math.ceil(size / most), finest)
+    """Into how many groups to split `size` bytes or rows, so that a group has `most` of them or fewer.
+
+    Unless that would make the groups tiny, every partition gets the same number of them.
+    """
+    partitions = shuffle_partitions(spark)
+    turns = math.ceil(size / most / partitions)
+    return max(1, min(turns * partitions, math.ceil(size * _FINEST_SPLIT / most)))
 
 
 def hashed_to(groups: int, *columns: ColumnOrName) -> Column:
