@@ -6,8 +6,9 @@
    Only those lists, the prefix, are merged. The long lists of common phrases are skipped, and probed through
    a sketch of the signature that each posting carries.
 3. A pair with m collisions is retained in the first list where it meets, and confirmed on its full sets.
-4. A long list first tries only its least document against the others, which joins a flood of near copies in
-   linear time. What is then still apart is compared in tiles of bounded size; no pair within a group is.
+4. A long list first tries only its most typical document against the others, which joins a flood of near
+   copies in linear time. What is then still apart is compared in tiles of bounded size; no pair within a
+   group is.
 """
 
 import math
@@ -171,8 +172,7 @@ def _choose_prefixes(signed: DataFrame, count: int, rule: Resemblance, tile_docs
 
 
 def _postings(sets: DataFrame, lists: str) -> DataFrame:
-    each_list = F.explode(lists).alias("list")
-    return sets.select("doc_id", "component", "n_shingles", "sketch", "prefix", each_list)
+    return sets.withColumn("list", F.explode(lists))
 
 
 def _in_tile(postings: DataFrame, side: Column, *place: Column | str) -> DataFrame:
@@ -193,9 +193,13 @@ def _parts(weight: Column, tile_docs: int) -> Column:
 
 
 def _star_tiles(work: Workspace, sets: DataFrame, tile_docs: int) -> DataFrame:
-    """Cut each list into parts, and set its least document against each of them."""
-    postings = _postings(sets, "long_lists")
-    lists = postings.groupBy("list").agg(F.min("doc_id"), _parts(_weight(), tile_docs))
+    """Cut each list into parts, and set its head against each of them.
+
+    The head is the document with the most long lists in its prefix, and so with the fewest words of its own.
+    """
+    postings = _postings(sets.withColumn("oddity", -F.size("long_lists")), "long_lists")
+    head = F.min(F.struct("oddity", "doc_id"))["doc_id"]
+    lists = postings.groupBy("list").agg(head, _parts(_weight(), tile_docs))
     placed = lookup(postings, work.store(lists.toDF("list", "head", "parts")), ["list"], "inner")
     is_head, own_part = F.col("doc_id") == F.col("head"), F.pmod(F.xxhash64("doc_id"), "parts")
     parts = F.when(is_head, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own_part))

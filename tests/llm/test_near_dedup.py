@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from payloom.llm import near_dedup
 from payloom.llm.near_dedup import Resemblance, group_near_copies
 from payloom.llm.queries import NEAR_COPIES_SQL, near_copies
 from payloom.llm.shingles import shingle_sets, signatures
@@ -84,6 +85,22 @@ def test_floods_templates_long_texts_and_odd_rows(spark, documents, width, tile_
     assert_rows(found, grouped_by_hand(rows, width))
 
 
+def test_flood_is_joined_in_linear_work_even_if_its_first_document_is_an_outsider(documents, monkeypatch):
+    pick, posted, confirm = random.Random(0), [], near_dedup._confirmed_links
+    original = words(pick, 200)
+    texts = [edited(pick, original, 16), *(edited(pick, original, 1) for _ in range(600))]
+
+    def counting(work, tiles, *rest):
+        posted.append(tiles.count())
+        return confirm(work, tiles, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
+    rows = documents(list(enumerate(map(" ".join, texts))))
+    found = group_near_copies(rows, Resemblance(shingle_words=2), tile_docs=20)
+    assert_rows(found.groupBy("component_id").count(), [(0, 1), (1, 600)])
+    assert max(posted) < 60 * len(texts)
+
+
 def test_empty_table(documents):
     assert group_near_copies(documents([])).collect() == []
 
