@@ -28,7 +28,7 @@ from payloom.llm.batches import Columns, compute_columns, group_count, hashed_to
 from payloom.llm.shingles import shingle_sets, signatures
 from payloom.llm.tally import LONE, Totals, with_corpus_totals
 from payloom.operators.components import connected_components
-from payloom.operators.joins import lookup, lookup_every_match
+from payloom.operators.joins import fetch_matches, lookup
 from payloom.sources.scratch import Workspace, materialize
 
 _BLOCK_COORDINATES = 1 << 20
@@ -233,7 +233,7 @@ def _confirmed_links(work: Workspace, tiles: DataFrame, texts: DataFrame, rule:
     """Links that span the groups in each tile. A text goes once to each tile in which it has a candidate."""
     schema = "tile long, doc_id long, component long, partners array<long>"
     candidates = work.store(per_small_groups(tiles, "tile", partial(_count_collisions, rule=rule), schema))
-    with_texts = lookup_every_match(texts, candidates, "doc_id").where("tile IS NOT NULL")
+    with_texts = fetch_matches(texts, candidates, "doc_id")
     confirm = partial(_confirm, rule=rule)
     return work.store(per_small_groups(with_texts, "tile", confirm, "one long, other long"))
 
