@@ -1,7 +1,9 @@
 """Streaming jobs across restarts, lost commits, and files that arrive in any order."""
 
 import random
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
@@ -64,18 +66,45 @@ def shuffled_halves(job, data_dir):
     return loads.take(order[0::2]), loads.take(order[1::2])
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_crash_after_a_batch_is_stored_doubles_nothing(spark, messy_tables, tmp_path, name):
-    job = open_job(spark, name, messy_tables, tmp_path)
-    first, second = shuffled_halves(job, messy_tables)
+def crash_after_a_batch_is_stored(spark, name, data_dir, folder):
+    job = open_job(spark, name, data_dir, folder)
+    first, second = shuffled_halves(job, data_dir)
     deliver(job, first)
     job.run()
     lose_first_commit(job)
 
-    restarted = open_job(spark, name, messy_tables, tmp_path)
+    restarted = open_job(spark, name, data_dir, folder)
     deliver(restarted, second)
     restarted.run()
-    assert_matches_sql(restarted.result(), spec_sql(name), messy_tables)
+    return restarted.result()
+
+
+def loads_grow_between_backfills(spark, name, data_dir, folder):
+    job = open_job(spark, name, data_dir, folder / "job")
+    pq.write_table(shuffled_halves(job, data_dir)[0], folder / f"{job.dataset.loads_table}.parquet")
+    for archive in (str(folder), data_dir):
+        job.backfill(StagedTables(spark, archive).raw(job.dataset.loads_table), instalments=1)
+    return job.result()
+
+
+MISHAPS = (crash_after_a_batch_is_stored, loads_grow_between_backfills)
+
+
+@pytest.fixture(scope="module")
+def results_after(spark, messy_tables, tmp_path_factory) -> dict[tuple, Future]:
+    """Each job's result after each mishap. They run side by side, since one leaves most cores idle."""
+    folders = {case: tmp_path_factory.mktemp("job") for case in product(MISHAPS, JOBS)}
+    with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, 8)) as pool:
+        return {
+            (mishap, name): pool.submit(mishap, spark.newSession(), name, messy_tables, folder)
+            for (mishap, name), folder in folders.items()
+        }
+
+
+@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("mishap", MISHAPS)
+def test_nothing_is_lost_or_doubled(results_after, messy_tables, mishap, name):
+    assert_matches_sql(results_after[mishap, name].result(), spec_sql(name), messy_tables)
 
 
 @pytest.mark.parametrize(
@@ -103,15 +132,6 @@ def test_repeated_backfill_adds_nothing(spark, small_tables, tmp_path):
     assert_rows(stream_file_ingest(spark, small_tables, str(tmp_path)), once)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_loads_that_grow_between_backfills_lose_nothing(spark, messy_tables, tmp_path, name):
-    job = open_job(spark, name, messy_tables, tmp_path / "job")
-    pq.write_table(shuffled_halves(job, messy_tables)[0], tmp_path / f"{job.dataset.loads_table}.parquet")
-    for archive in (str(tmp_path), messy_tables):
-        result = job.backfill(StagedTables(spark, archive).raw(job.dataset.loads_table), instalments=1)
-    assert_matches_sql(result, spec_sql(name), messy_tables)
-
-
 def test_folders_that_a_batch_reads_stay_few(spark, frames, tmp_path):
     employees = frames.employees(employee())
     totals = LiveCountryTotals(spark, employees, frames.periods(period()), str(tmp_path / "totals"))
