@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payloom.functions.columns import holds
@@ -39,6 +39,9 @@ FAMILIES = {
 # A feature and its row in a portion share 32 bits.
 _FEATURE_BITS = 18
 
+# The sample is cut off on a log scale of text hashes, which has about 2,000 steps however large the corpus.
+_STEPS_PER_DOUBLING = 32
+
 # The cost of a margin error, and when to stop: at this largest step, or after so many passes.
 _COST, _TOLERANCE, _MOST_PASSES = 4.0, 0.05, 50
 
@@ -102,13 +105,11 @@ def fit_language_model(
     """
     spark = documents.sparkSession
     labelled = documents.where(F.col("lang").isNotNull() & has_letter())
-    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
-    per_language = max(1, max_examples // max(1, documents.select("lang").dropna().distinct().count()))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.select("lang", "draw").distinct().withColumn("place", place)
-    cutoffs = drawn.where(F.col("place") <= per_language).groupBy("lang").agg(F.max("draw")).collect()
+    step = F.floor(F.log2(F.shiftrightunsigned("draw", 1) + 1.0) * _STEPS_PER_DOUBLING)
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("draw")).withColumn("step", step)
+    cutoffs = _cutoffs(labelled, max_examples)
 
-    learned = _by_family(sorted(lang for lang, _ in cutoffs), families)
+    learned = _by_family(sorted(cutoffs), families)
     pairs = [((one,), (other,)) for family in learned for one, other in combinations(family, 2)]
     contests = [*_family_contests(learned), *pairs]
     if not contests:
@@ -120,8 +121,9 @@ def fit_language_model(
         for lang in side
     ]
     roles = small_table(spark, roles, "lang string, machine int, sign int")
-    sample = lookup(labelled, small_table(spark, cutoffs, "lang string, cutoff long"), ["lang"], "inner")
-    examples = lookup(sample.where("draw <= cutoff").distinct(), roles, ["lang"], "inner")
+    cutoffs = small_table(spark, cutoffs.items(), "lang string, cutoff long")
+    sample = lookup(labelled, cutoffs, ["lang"], "left_semi", condition=F.col("step") <= F.col("cutoff"))
+    examples = lookup(sample.distinct(), roles, ["lang"], "inner")
     trained = per_group(deal(examples, "machine", len(contests)), _train, "machine int, weights binary")
     weights = {contests[machine]: np.frombuffer(data, np.float32) for machine, data in trained.collect()}
     return LanguageModel(learned, weights)
@@ -145,6 +147,19 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, carry: Seq
     return compute_columns(texts, identify, "lang_pred string, score double", keep=keep)
 
 
+def _cutoffs(labelled: DataFrame, max_examples: int) -> dict[str, int]:
+    """For each language, the last step of the hash scale up to which its distinct texts fit its share."""
+    histograms, distinct = defaultdict(dict), labelled.drop("text").distinct()
+    for lang, step, count in sorted(distinct.groupBy("lang", "step").count().collect()):
+        histograms[lang][step] = count
+
+    def cutoff(counts: dict[int, int]) -> int:
+        fitting = np.searchsorted(np.cumsum(list(counts.values())), max_examples // len(histograms), "right")
+        return list(counts)[max(fitting - 1, 0)]
+
+    return {lang: cutoff(counts) for lang, counts in histograms.items()}
+
+
 def _by_family(languages: Sequence[str], families: Mapping[str, Sequence[str]]) -> list[tuple[str, ...]]:
     family_of = {lang: name for name, members in families.items() for lang in members}
     grouped = defaultdict(list)
