@@ -17,9 +17,11 @@ from payloom.functions.codes import FAILED, PROCESSED, has_status
 from payloom.functions.columns import holds
 from payloom.functions.money import total, total_or_zero
 from payloom.functions.times import interval
+from payloom.incremental.tiers import TieredTable
 from payloom.models.staging import stage_transactions
 from payloom.schemas import LOADED_AT
 from payloom.session import shuffle_partitions
+from payloom.sources.job_state import JobState
 from payloom.sources.tables import read_table
 from payloom.streaming.inbox import InboxJob
 
@@ -43,8 +45,18 @@ def late_or_untimed(loaded: DataFrame) -> DataFrame:
     return stage_transactions(loaded).where(~_is_timely()).withColumn("reason", reason)
 
 
+def _newest_tallies(slots: DataFrame) -> DataFrame:
+    """A slot only ever gains payments, so its newest tally is the one with the most."""
+    newest = F.max_by(F.struct(*slots.columns), "payments").alias("tally")
+    return slots.groupBy("currency_code", "slot").agg(newest).select("tally.*")
+
+
+def _stored_slots(state: JobState) -> TieredTable:
+    return TieredTable(state, "slots", combine=_newest_tallies)
+
+
 class ActivityJob(InboxJob):
-    """Tallies payments per currency and slot, and stores a summary of all slots after each batch.
+    """Tallies payments per currency and slot. A batch stores only the tallies that it changes.
 
     Lateness is measured against a row's own load stamp, not the progress of the stream, so it does not
     depend on the order of arrival.
@@ -73,23 +85,20 @@ class ActivityJob(InboxJob):
                 total_or_zero("net_pay_usd", has_status(FAILED)).alias("failed_net"),
                 total_or_zero("net_pay_usd", has_status(PROCESSED)).alias("processed_net"),
             )
-            .drop("window")
+            .withColumnRenamed("window", "slot")
         )
         return {
-            "summary": self.commit_batches(slots, "complete", self._store_summary),
+            "slots": self.commit_batches(slots, "update", _stored_slots(self.state).append),
             "set_aside": self.append_to("set_aside", late_or_untimed(arrivals)),
         }
 
     def result(self) -> DataFrame:
-        return self.committed().read("summary")
+        return self.summarise(_newest_tallies(_stored_slots(self.committed()).read()))
 
     def set_aside(self) -> DataFrame:
         """The stored rows that were too late or had no time."""
         return self.read_appended("set_aside", late_or_untimed)
 
-    def _store_summary(self, slots: DataFrame) -> None:
-        self.state.replace("summary", self.summarise(slots))
-
 
 class FailureWindows(ActivityJob):
     """Volume and failure rate per currency over six-hour windows that start every hour."""

@@ -192,6 +192,22 @@ def test_late_payment_unites_two_runs(spark, tmp_path):
     assert_rows(job.result(), [("USD", at(0), at(60), 3, 1, 1600)])
 
 
+@pytest.mark.parametrize("job_type, counted_times", [(FailureWindows, 6), (PaymentRuns, 1)])
+def test_batch_stores_only_the_slots_that_it_changes(spark, tmp_path, job_type, counted_times):
+    job = job_type(spark, str(tmp_path))
+    hourly = [payment(processed_at=(FULL_LOAD - timedelta(hours=hours)).isoformat()) for hours in range(100)]
+    deliver_and_run(job, *hourly)
+    earlier = set(tmp_path.glob("data/*/*.parquet"))
+    deliver_and_run(job, hourly[50])
+    assert sum(len(pq.read_table(file)) for file in set(tmp_path.glob("data/*/*.parquet")) - earlier) == 1
+
+    for _ in range(4):
+        deliver(job, arrow_table("transaction_loads", [hourly[50]]))
+    job.run(files_per_batch=1)
+    assert len(job.committed().folders("slots")) < 4
+    assert sum(row.transaction_count for row in job.result().collect()) == 105 * counted_times
+
+
 def test_late_and_untimed_rows_are_set_aside(spark, tmp_path):
     job, limit = FailureWindows(spark, str(tmp_path)), FULL_LOAD - timedelta(hours=168)
     deliver_and_run(
