@@ -82,7 +82,8 @@ def lookup_every_match(
 ) -> DataFrame:
     """A left `lookup` in a dimension that may itself repeat a key very often.
 
-    For such a key the sides change roles: its dimension rows are spread, and its facts are copied.
+    For such a key the sides change roles: its dimension rows are spread, and its facts are copied. Each of
+    those rows meets many facts, so even the ones that lie in a single input split are dealt out first.
     """
     if is_small(dimension):
         return join_on(facts, F.broadcast(dimension), [key], "left")
@@ -91,7 +92,9 @@ def lookup_every_match(
         return lookup(facts, dimension, [key], keyed_like=keyed_like)
     is_repeated = holds(F.col(key).isin(repeated))
     usual = lookup(facts.where(~is_repeated), dimension.where(~is_repeated), [key], keyed_like=keyed_like)
-    return usual.unionByName(lookup(dimension.where(is_repeated), facts.where(is_repeated), [key], "inner"))
+    spark, copies = facts.sparkSession, dimension.where(is_repeated)
+    dealt = copies.repartition(max(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism))
+    return usual.unionByName(lookup(dealt, facts.where(is_repeated), [key], "inner", keyed_like=copies))
 
 
 def fetch_matches(facts: DataFrame, requests: DataFrame, key: str) -> DataFrame:

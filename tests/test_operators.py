@@ -114,6 +114,17 @@ def test_key_that_the_dimension_repeats_is_spread_too(spark):
     assert largest_task_share(joined) < 1 / 4
 
 
+@pytest.mark.usefixtures("uncoalesced")
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "2400"])
+def test_copies_within_one_split_of_the_dimension_are_spread(spark, broadcast_bytes):
+    facts = spark.range(20).select((F.col("id") % 2).alias("key"), "id")
+    dimension = spark.range(SKEWED_ROWS, numPartitions=1).select((F.col("id") % 1).alias("key"))
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        joined = lookup_every_match(facts, dimension, "key")
+    assert_rows(joined.groupBy("key").count(), [(0, 10 * SKEWED_ROWS), (1, 10)])
+    assert largest_task_share(joined) < 1 / 2
+
+
 @pytest.mark.usefixtures("uncoalesced")
 def test_bitmap_before_a_selective_join_loses_no_match(spark):
     facts = spark.range(-1, 50_000).select(F.nullif("id", F.lit(-1)).alias("key"), "id")
