@@ -9,13 +9,15 @@ blocks alike: a total can be too high, but is never too low, and is the same whe
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from payloom.llm.arrays import Ragged, find_sorted, run_bounds
+from payloom.llm.arrays import find_sorted, run_bounds
 from payloom.llm.batches import Columns, deal, per_group, per_group_pair
+from payloom.llm.packets import Route, receiver_of, route_among
 
 # The total of a key that occurs only once in the corpus.
 LONE = -1
@@ -26,8 +28,6 @@ Totals = Callable[[np.ndarray], np.ndarray]
 # A record holds 32 bits of the key, a 31-bit total, and one bit that says whether the key is repeated.
 _LOW_HALF, _AMOUNT = (1 << 32) - 1, (1 << 31) - 1
 
-_PACKETS = "block int, shard int, records binary"
-
 
 def with_corpus_totals(
     rows: DataFrame,
@@ -41,6 +41,7 @@ def with_corpus_totals(
     `rows` has a column `block` with numbers below `blocks`. `occurrences` gives a block's keys, as 64-bit
     hashes, and the amount that each occurrence adds to its key's total.
     """
+    route = route_among(blocks)
 
     def report(block: pa.Table) -> Columns:
         keys, amounts = occurrences(block)
@@ -50,22 +51,22 @@ def with_corpus_totals(
         addresses = addresses[order[bounds[:-1]]]
         sums = np.add.reduceat(amounts[order].astype(np.uint64), bounds[:-1])
         records = (addresses << 32) | ((sums & _AMOUNT) << 1) | (np.diff(bounds) > 1)
-        shards, packets = _packets(addresses >> 32, records)
-        return {"block": [block["block"][0].as_py()] * len(shards), "shard": shards, "records": packets}
+        return route.pack(block["block"][0].as_py(), addresses >> 32, records)
 
     def resume(block: pa.Table, answers: pa.Table) -> Columns:
-        shards, records = _records(answers.sort_by("shard"), "shard")
+        shards, records = route.unpack(answers)
         addresses, totals = (shards << 32) | (records >> 32), _amounts(records).astype(np.int64)
         return compute(block, lambda keys: find_sorted(addresses, totals, _addresses(keys, blocks), LONE))
 
     dealt = deal(rows, "block", blocks)
-    answers = per_group(deal(per_group(dealt, report, _PACKETS), "shard", blocks), _answer, _PACKETS)
-    return per_group_pair(dealt, deal(answers, "block", blocks), resume, schema)
+    reports = per_group(dealt, report, route.schema)
+    answers = per_group(route.deliver(reports), partial(_answer, route=route), route.schema)
+    return per_group_pair(dealt, route.deliver(answers), resume, schema)
 
 
-def _answer(reports: pa.Table) -> Columns:
+def _answer(reports: pa.Table, route: Route) -> Columns:
     """Add up one shard's reports, and tell each block the totals of its repeated keys."""
-    blocks, records = _records(reports, "block")
+    blocks, records = route.unpack(reports)
     order = np.argsort(records)
     ordered = records[order]
     bounds = run_bounds(ordered >> 32)
@@ -74,8 +75,7 @@ def _answer(reports: pa.Table) -> Columns:
     answers = np.empty_like(records)
     answers[order] = np.repeat((firsts >> 32 << 32) | (totals << 1) | (firsts & 1) | (sizes > 1), sizes)
     repeated = (answers & 1).astype(bool)
-    blocks, packets = _packets(blocks[repeated], answers[repeated])
-    return {"block": blocks, "shard": [reports["shard"][0].as_py()] * len(blocks), "records": packets}
+    return route.pack(receiver_of(reports), blocks[repeated], answers[repeated])
 
 
 def _addresses(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -85,14 +85,3 @@ def _addresses(keys: np.ndarray, shards: int) -> np.ndarray:
 
 def _amounts(records: np.ndarray) -> np.ndarray:
     return (records >> 1) & _AMOUNT
-
-
-def _packets(receivers: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
-    bounds = run_bounds(receivers)
-    return receivers[bounds[:-1]].astype(np.int32), Ragged(records, bounds).to_binary()
-
-
-def _records(packets: pa.Table, sender: str) -> tuple[np.ndarray, np.ndarray]:
-    data = Ragged.of_bytes(packets["records"])
-    senders = np.repeat(packets[sender].to_numpy().astype(np.uint64), data.lengths // 8)
-    return senders, data.values.view(np.uint64)
