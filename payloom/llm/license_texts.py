@@ -1,5 +1,6 @@
 """The standard wording of some public licences and notices, by their SPDX names."""
 
+import re
 from collections.abc import Iterator
 
 _MIT = """
@@ -102,7 +103,9 @@ def known_texts() -> Iterator[tuple[str, str]]:
     """Pairs of a licence and one way to state it."""
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
     for license_id, (text, titles) in _TEXTS.items():
-        yield from ((license_id, title + text) for title in ["", *titles])
+        with_bullets = re.sub(r"(?<=\s)\d\. ", "* ", text)
+        for wording in dict.fromkeys([text, with_bullets]):
+            yield from ((license_id, title + wording) for title in ["", *titles])
     openings = [f"{subject} {verb} under" for subject in _SUBJECTS for verb in _VERBS]
     for license_id, name in _names():
         yield from ((license_id, f"{opening} {name}.") for opening in openings)

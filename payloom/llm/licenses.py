@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payloom.llm.batches import Columns, compute_columns
+from payloom.llm.license_digests import ENTIRE_TEXTS, WITHOUT_APPENDIX
 from payloom.llm.license_texts import known_texts
 from payloom.operators.joins import lookup
 from payloom.sources.scratch import materialize
@@ -31,6 +32,8 @@ EQUIVALENT_SPELLINGS = {
     "https": "http",
     "licence": "license",
     "licenced": "licensed",
+    "licencee": "licensee",
+    "licencees": "licensees",
     "licences": "licenses",
     "non commercial": "noncommercial",
     "non infringement": "noninfringement",
@@ -49,21 +52,36 @@ _OTHER_MARKS = re.compile(r"[^\x00-\x7f](?<!\w)")
 _COPYRIGHT_LINE = re.compile(r"\W*?(?:copyright:?\s*(?:\(c\)|[©\d<\[{])|©|\(c\)\s*\d)")
 _RIGHTS_RESERVED = b"all rights reserved"
 
+# The clause against endorsement has a blank for the holder's name, and any name may fill it.
+_HOLDER_NAME = re.compile(rb" neither the name of (?:\S+ ){1,8}?nor the names of ")
+
+_DIGESTS = "whole binary, parts array<binary>"
+
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
-    """`license` and `text` of common short licences, of standard headers and of one-line notices."""
-    return small_table(spark, known_texts(), "license string, text string")
+    """`license` and `digest` of common licences, of standard headers and of one-line notices."""
+    short = small_table(spark, known_texts(), "license string, text string")
+    listed = [*ENTIRE_TEXTS.items(), *WITHOUT_APPENDIX.items()]
+    long = small_table(spark, listed, "license string, hex string")
+    return digest_licenses(short).union(long.select("license", F.unhex("hex")))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """`license` and `text` from a folder of files named `<license>.txt`, such as the SPDX list."""
+    """`license` and `digest` from a folder of files named `<license>.txt`, such as the SPDX list."""
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
-    return files.select(F.regexp_replace(file_name, r"\.txt$", ""), "value").toDF("license", "text")
+    texts = files.select(F.regexp_replace(file_name, r"\.txt$", ""), "value").toDF("license", "text")
+    return digest_licenses(texts)
+
+
+def digest_licenses(texts: DataFrame) -> DataFrame:
+    """`license` and `digest` for each `license` and `text`. A text that is null or has no words gets none."""
+    digested = compute_columns(texts.select("license", "text"), _digests, _DIGESTS, keep=["license"])
+    return digested.where("size(parts) > 0").select("license", F.col("whole").alias("digest"))
 
 
 def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
-    """One row per `doc_id`, with what it holds of the `known` licences (`license`, `text`).
+    """One row per `doc_id`, with what it holds of the `known` licences (`license`, `digest`).
 
     `license` is the one that the entire text is, or null. `licenses` lists in order all that the text, one of
     its paragraphs or one of its lines is. Of licences with the same canonical text, the first name counts.
@@ -71,12 +89,8 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     A null or empty text holds none, and a long one is read whole. Rows with the same id, or with none, are
     reported together. Other columns are ignored, and an empty table gives an empty one.
     """
-    digests = "whole binary, parts array<binary>"
-    catalogue = compute_columns(known.select("license", "text"), _digests, digests, keep=["license"])
-    catalogue = catalogue.where("size(parts) > 0").groupBy(F.col("whole").alias("digest"))
-    catalogue = materialize(catalogue.agg(F.min("license").alias("license")))
-
-    scanned = compute_columns(documents.select("doc_id", "text"), _digests, digests)
+    catalogue = materialize(known.groupBy("digest").agg(F.min("license").alias("license")))
+    scanned = compute_columns(documents.select("doc_id", "text"), _digests, _DIGESTS)
     parts = scanned.select("doc_id", "whole", F.explode_outer("parts").alias("digest"))
     return (
         lookup(parts, catalogue, ["digest"])
@@ -117,7 +131,7 @@ def _joined(lines: list[bytes]) -> bytes:
 
 
 def _respelt(words: bytes) -> bytes:
-    words = b" %b " % words
+    words = _HOLDER_NAME.sub(b" neither the name of the copyright holder nor the names of ", b" %b " % words)
     for old, new in _RESPELLINGS:
         while old in words:
             words = words.replace(old, new)

@@ -1,6 +1,8 @@
 """Licences are found however they are laid out, and only if every word is theirs. Holders are made up."""
 
+import re
 import textwrap
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +13,7 @@ from tests.comparison import assert_rows, physical_plan
 from tests.llm.corpora import odd_documents, sample_rows
 
 NOTICE = "Released under the MIT License."
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def full_text(name):
@@ -50,6 +53,33 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark, d
     )
 
 
+def test_clauses_may_have_bullets_and_name_the_holder(spark, documents):
+    bulleted = re.sub(r"\d\. ", "\n  - ", full_text("BSD-3-Clause"))
+    rows = [
+        (1, bulleted.replace("the copyright holder", "Vell & Sons, Ltd.")),
+        (2, re.sub(r"\d\. ", "\n\n", full_text("BSD-2-Clause"))),
+        (3, bulleted.replace("Neither", "Either")),
+    ]
+    found = scan_licenses(documents(rows), built_in_licenses(spark))
+    assert_rows(found.select("doc_id", "license"), [(1, "BSD-3-Clause"), (2, "BSD-2-Clause"), (3, None)])
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system carries no licence texts")
+def test_long_licences_are_known_by_their_digests(spark, documents):
+    apache, gpl, mpl = ((SYSTEM_LICENSES / name).read_text() for name in ("Apache-2.0", "GPL-3", "MPL-2.0"))
+    cases = [
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Ana Vell"), "Apache-2.0"),
+        (apache.partition("APPENDIX")[0].replace("http:", "https:"), "Apache-2.0"),
+        (textwrap.indent(gpl.replace("License", "Licence"), "# ").replace("\n", "\r\n"), "GPL-3.0"),
+        (mpl.upper(), "MPL-2.0"),
+        (apache.replace("irrevocable", "revocable"), None),
+        (gpl[: len(gpl) // 2], None),
+    ]
+    texts, expected = zip(*cases, strict=True)
+    found = scan_licenses(documents(list(enumerate(texts))), built_in_licenses(spark))
+    assert_rows(found.select("doc_id", "license"), list(enumerate(expected)))
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, documents):
     rows = [*odd_documents(NOTICE), (1, "filler\n" * 200_000 + NOTICE)]
     stated = [(doc_id, "MIT", ["MIT"]) for doc_id in (None, 10**12, 10**12 + 1)]
