@@ -95,7 +95,7 @@ def group_near_copies(
         signed, count = work.store_measured(signed, F.count("*"))
         comparable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         sets = _choose_prefixes(comparable, count, rule, tile_docs)
-        sets, has_long_lists = work.store_measured(sets, F.bool_or(F.size("long_lists") > 0))
+        sets, has_long_lists = work.store_measured(sets, F.bool_or(F.col("n_long") > 0))
         originals = sets.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
         links = lookup(comparable.select("doc_id", "digest"), originals, ["digest"], "inner").drop("digest")
 
@@ -130,9 +130,9 @@ def _sign(batch: pa.RecordBatch, rule: Resemblance) -> Columns:
 
 
 def _choose_prefixes(signed: DataFrame, count: int, rule: Resemblance, tile_docs: int) -> DataFrame:
-    """One row per distinct set, with the `short_lists` and `long_lists` of its prefix that hold others too.
+    """One row per distinct set, with the `lists` of its prefix that hold others too. A long one's key is odd.
 
-    `sketch` has one byte of every coordinate's value. `prefix` has, for each of the lists, its coordinate in
+    `sketch` has four bits of every coordinate's value. `prefix` has, for each of the lists, its coordinate in
     the lowest byte and more of its value in the other three.
     """
 
@@ -151,12 +151,14 @@ def _choose_prefixes(signed: DataFrame, count: int, rule: Resemblance, tile_docs
         np.put_along_axis(chosen, shortest, True, axis=1)
         chosen &= lengths != LONE
         entries = (keys.astype(np.uint32) >> 8 << 8) | np.arange(rule.coordinates, dtype=np.uint32)
+        upper, lower = np.hsplit(np.pad(keys.astype(np.uint8) >> 4, [(0, 0), (0, rule.coordinates % 2)]), 2)
+        is_long = chosen & (lengths > tile_docs)
         return {
             **{name: block[name] for name in ("doc_id", "digest", "copies", "n_shingles")},
-            "sketch": _rows_as_binary(keys.astype(np.uint8)),
+            "sketch": _rows_as_binary(upper << 4 | lower),
             "prefix": _picked(entries, chosen).to_binary(),
-            "short_lists": _picked(keys.view(np.int64), chosen & (lengths <= tile_docs)).to_lists(),
-            "long_lists": _picked(keys.view(np.int64), chosen & (lengths > tile_docs)).to_lists(),
+            "lists": _picked(keys.view(np.int64) & ~1 | is_long, chosen).to_lists(),
+            "n_long": is_long.sum(axis=1),
         }
 
     blocks = group_count(signed.sparkSession, count * rule.coordinates, _BLOCK_COORDINATES)
@@ -165,14 +167,17 @@ def _choose_prefixes(signed: DataFrame, count: int, rule: Resemblance, tile_docs
     )
     schema = (
         "doc_id long, digest binary, copies long, n_shingles long, "
-        "sketch binary, prefix binary, short_lists array<long>, long_lists array<long>"
+        "sketch binary, prefix binary, lists array<long>, n_long long"
     )
     numbered = distinct.withColumn("block", hashed_to(blocks, "digest"))
     return with_corpus_totals(numbered, blocks, occurrences, prefixes, schema)
 
 
-def _postings(sets: DataFrame, lists: str) -> DataFrame:
-    return sets.withColumn("list", F.explode(lists))
+def _postings(sets: DataFrame, *, long: bool) -> DataFrame:
+    """A row for each long or each short `list` of a set, with the part of its `prefix` before that list."""
+    postings = sets.select("*", F.posexplode("lists").alias("earlier", "list"))
+    postings = postings.where(F.col("list").bitwiseAND(1) == int(long))
+    return postings.withColumn("prefix", F.substring("prefix", 1, 4 * F.col("earlier")))
 
 
 def _in_tile(postings: DataFrame, side: Column, *place: Column | str) -> DataFrame:
@@ -181,7 +186,7 @@ def _in_tile(postings: DataFrame, side: Column, *place: Column | str) -> DataFra
 
 
 def _whole_lists(sets: DataFrame) -> DataFrame:
-    return _in_tile(_postings(sets, "short_lists"), F.lit(_EITHER))
+    return _in_tile(_postings(sets, long=False), F.lit(_EITHER))
 
 
 def _weight() -> Column:
@@ -197,7 +202,7 @@ def _star_tiles(work: Workspace, sets: DataFrame, tile_docs: int) -> DataFrame:
 
     The head is the document with the most long lists in its prefix, and so with the fewest words of its own.
     """
-    postings = _postings(sets.withColumn("oddity", -F.size("long_lists")), "long_lists")
+    postings = _postings(sets.withColumn("oddity", -F.col("n_long")), long=True)
     head = F.min(F.struct("oddity", "doc_id"))["doc_id"]
     lists = postings.groupBy("list").agg(head, _parts(_weight(), tile_docs))
     placed = lookup(postings, work.store(lists.toDF("list", "head", "parts")), ["list"], "inner")
@@ -209,7 +214,7 @@ def _star_tiles(work: Workspace, sets: DataFrame, tile_docs: int) -> DataFrame:
 
 def _grid_tiles(work: Workspace, sets: DataFrame, tile_docs: int) -> DataFrame:
     """Cut each list into parts, its largest group last, and pair all parts but those of that group."""
-    postings = _postings(sets, "long_lists")
+    postings = _postings(sets, long=True)
     weight, outer, inner = F.col("weight"), F.col("outer_parts"), F.col("inner_parts")
     lists = (
         postings.groupBy("list", "component")
@@ -239,11 +244,15 @@ def _confirmed_links(work: Workspace, tiles: DataFrame, texts: DataFrame, rule:
 
 
 def _count_collisions(postings: pa.Table, rule: Resemblance) -> Columns:
-    """For every posting in a pair that reaches the match threshold, its partners later in the tile."""
+    """For every posting in a pair that reaches the match threshold, its partners later in the tile.
+
+    Sketches collide wherever their signatures do, and by chance elsewhere, so they lose no pair.
+    """
     tiles, sides, components, sizes, ids = (
         postings[name].to_numpy() for name in ("tile", "side", "component", "n_shingles", "doc_id")
     )
-    sketches = Ragged.of_bytes(postings["sketch"]).values.reshape(len(postings), -1)
+    packed = Ragged.of_bytes(postings["sketch"]).values.reshape(len(postings), -1)
+    sketches = np.hstack([packed >> 4, packed & 15])[:, : rule.coordinates]
     earlier_lists = _earlier_lists(postings, sketches)
     bounds = run_bounds(tiles)
     following = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(tiles)) - 1
@@ -265,14 +274,13 @@ def _count_collisions(postings: pa.Table, rule: Resemblance) -> Columns:
 
 
 def _earlier_lists(postings: pa.Table, sketches: np.ndarray) -> np.ndarray:
-    """By coordinate, 32 bits of each list that comes before a posting's own in its prefix; elsewhere zero."""
+    """By coordinate, 28 bits of each list that comes before a posting's own in its prefix; elsewhere zero."""
     packed = Ragged.of_bytes(postings["prefix"])
     prefixes = Ragged(packed.values.view(np.uint32), packed.bounds // 4)
     rows, coordinates = prefixes.owners(), prefixes.values & 0xFF
     names = np.zeros(sketches.shape, np.uint32)
     names[rows, coordinates] = (prefixes.values >> 8 << 8) | sketches[rows, coordinates]
-    own = (names == postings["list"].to_numpy().astype(np.uint32)[:, None]).argmax(axis=1)
-    return names * (np.arange(names.shape[1]) < own[:, None])
+    return names
 
 
 def _confirm(candidates: pa.Table, rule: Resemblance) -> Columns:
