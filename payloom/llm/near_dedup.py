@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payloom.llm.arrays import GOLDEN, Forest, Ragged, run_bounds, scramble
+from payloom.llm.arrays import GOLDEN, Forest, Ragged, offsets, run_bounds, scramble
 from payloom.llm.batches import Columns, compute_columns, group_count, hashed_to, per_small_groups, portions
 from payloom.llm.shingles import shingle_sets, signatures
 from payloom.llm.tally import LONE, Totals, with_corpus_totals
@@ -95,7 +95,7 @@ def group_near_copies(
         signed, count = work.store_measured(signed, F.count("*"))
         comparable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
         sets = _choose_prefixes(comparable, count, rule, tile_docs)
-        sets, has_long_lists = work.store_measured(sets, F.bool_or(F.col("n_long") > 0))
+        sets, has_long_lists = work.store_measured(sets, F.bool_or(F.size("long_lists") > 0))
         originals = sets.where("copies > 1").select("digest", F.col("doc_id").alias("original"))
         links = lookup(comparable.select("doc_id", "digest"), originals, ["digest"], "inner").drop("digest")
 
@@ -130,10 +130,10 @@ def _sign(batch: pa.RecordBatch, rule: Resemblance) -> Columns:
 
 
 def _choose_prefixes(signed: DataFrame, count: int, rule: Resemblance, tile_docs: int) -> DataFrame:
-    """One row per distinct set, with the `lists` of its prefix that hold others too. A long one's key is odd.
+    """One row per distinct set, with the `short_lists` and `long_lists` of its prefix that hold others too.
 
     `sketch` has four bits of every coordinate's value. `prefix` has, for each of the lists, its coordinate in
-    the lowest byte and more of its value in the other three.
+    the lowest byte and more of its value in the other three. Each list knows how many are `earlier` there.
     """
 
     def list_keys(block: pa.Table) -> np.ndarray:
@@ -152,31 +152,31 @@ def _choose_prefixes(signed: DataFrame, count: int, rule: Resemblance, tile_docs
         chosen &= lengths != LONE
         entries = (keys.astype(np.uint32) >> 8 << 8) | np.arange(rule.coordinates, dtype=np.uint32)
         upper, lower = np.hsplit(np.pad(keys.astype(np.uint8) >> 4, [(0, 0), (0, rule.coordinates % 2)]), 2)
-        is_long = chosen & (lengths > tile_docs)
+        earlier = np.cumsum(chosen, axis=1, dtype=np.int32) - 1
         return {
             **{name: block[name] for name in ("doc_id", "digest", "copies", "n_shingles")},
             "sketch": _rows_as_binary(upper << 4 | lower),
             "prefix": _picked(entries, chosen).to_binary(),
-            "lists": _picked(keys.view(np.int64) & ~1 | is_long, chosen).to_lists(),
-            "n_long": is_long.sum(axis=1),
+            "short_lists": _picked_lists(keys, earlier, chosen & (lengths <= tile_docs)),
+            "long_lists": _picked_lists(keys, earlier, chosen & (lengths > tile_docs)),
         }
 
     blocks = group_count(signed.sparkSession, count * rule.coordinates, _BLOCK_COORDINATES)
     distinct = signed.groupBy("digest", "n_shingles", "signature").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
+    lists = "array<struct<list: long, earlier: int>>"
     schema = (
         "doc_id long, digest binary, copies long, n_shingles long, "
-        "sketch binary, prefix binary, lists array<long>, n_long long"
+        f"sketch binary, prefix binary, short_lists {lists}, long_lists {lists}"
     )
     numbered = distinct.withColumn("block", hashed_to(blocks, "digest"))
     return with_corpus_totals(numbered, blocks, occurrences, prefixes, schema)
 
 
-def _postings(sets: DataFrame, *, long: bool) -> DataFrame:
-    """A row for each long or each short `list` of a set, with the part of its `prefix` before that list."""
-    postings = sets.select("*", F.posexplode("lists").alias("earlier", "list"))
-    postings = postings.where(F.col("list").bitwiseAND(1) == int(long))
+def _postings(sets: DataFrame, lists: str) -> DataFrame:
+    """A row for each `list` of a set, with just the part of its `prefix` that comes before that list."""
+    postings = sets.select("*", F.inline(lists))
     return postings.withColumn("prefix", F.substring("prefix", 1, 4 * F.col("earlier")))
 
 
@@ -186,7 +186,7 @@ def _in_tile(postings: DataFrame, side: Column, *place: Column | str) -> DataFra
 
 
 def _whole_lists(sets: DataFrame) -> DataFrame:
-    return _in_tile(_postings(sets, long=False), F.lit(_EITHER))
+    return _in_tile(_postings(sets, "short_lists"), F.lit(_EITHER))
 
 
 def _weight() -> Column:
@@ -202,7 +202,7 @@ def _star_tiles(work: Workspace, sets: DataFrame, tile_docs: int) -> DataFrame:
 
     The head is the document with the most long lists in its prefix, and so with the fewest words of its own.
     """
-    postings = _postings(sets.withColumn("oddity", -F.col("n_long")), long=True)
+    postings = _postings(sets.withColumn("oddity", -F.size("long_lists")), "long_lists")
     head = F.min(F.struct("oddity", "doc_id"))["doc_id"]
     lists = postings.groupBy("list").agg(head, _parts(_weight(), tile_docs))
     placed = lookup(postings, work.store(lists.toDF("list", "head", "parts")), ["list"], "inner")
@@ -214,7 +214,7 @@ def _star_tiles(work: Workspace, sets: DataFrame, tile_docs: int) -> DataFrame:
 
 def _grid_tiles(work: Workspace, sets: DataFrame, tile_docs: int) -> DataFrame:
     """Cut each list into parts, its largest group last, and pair all parts but those of that group."""
-    postings = _postings(sets, long=True)
+    postings = _postings(sets, "long_lists")
     weight, outer, inner = F.col("weight"), F.col("outer_parts"), F.col("inner_parts")
     lists = (
         postings.groupBy("list", "component")
@@ -313,5 +313,10 @@ def _picked(matrix: np.ndarray, chosen: np.ndarray) -> Ragged:
     return Ragged.of_lengths(matrix[chosen], chosen.sum(axis=1))
 
 
+def _picked_lists(keys: np.ndarray, earlier: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+    entries = pa.StructArray.from_arrays([keys.view(np.int64)[chosen], earlier[chosen]], ["list", "earlier"])
+    return pa.ListArray.from_arrays(offsets(chosen.sum(axis=1)).astype(np.int32), entries)
+
+
 def _rows_as_binary(matrix: np.ndarray) -> pa.BinaryArray:
     return Ragged(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_binary()

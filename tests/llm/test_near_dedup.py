@@ -107,3 +107,10 @@ def test_empty_table(documents):
 
 def test_query_on_the_samples(spark, small_tables):
     assert_matches_statement(near_copies(spark, small_tables), NEAR_COPIES_SQL, small_tables)
+
+
+def test_sketch_of_an_odd_number_of_coordinates(documents):
+    words = [f"word{number}" for number in range(200)]
+    rows = [(doc_id, " ".join(words[:length])) for doc_id, length in enumerate((200, 197, 100))]
+    groups = group_near_copies(documents(rows), Resemblance(coordinates=127))
+    assert_rows(groups.select("doc_id", "component_id"), [(0, 0), (1, 0), (2, 2)])
