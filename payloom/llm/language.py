@@ -60,7 +60,11 @@ class LanguageModel:
     machines: dict[Contest, np.ndarray]
 
     def predict(self, texts: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
-        """The language of each text in a portion, and the confidence in its family times that within it."""
+        """The language of each text in a portion, and the confidence in its family times that within it.
+
+        For a language without sisters, its family's confidence stands for both. A text that is like nothing
+        learned thus scores about a quarter, whichever family is nearest.
+        """
         features, values = _features(texts)
         chosen, scores = np.zeros(len(features), int), np.ones(len(features))
         if contests := _family_contests(self.families):
@@ -72,7 +76,7 @@ class LanguageModel:
             rows = np.flatnonzero(chosen == number)
             winners, margins = self._vote(family, features.take(rows), values.take(rows))
             languages[rows] = np.array(family, object)[winners]
-            scores[rows] *= _confidence(margins)
+            scores[rows] *= _confidence(margins) if len(family) > 1 else scores[rows]
         return languages, scores
 
     def _vote(self, family: Sequence[str], features: Ragged, values: Ragged) -> tuple[np.ndarray, np.ndarray]:

@@ -64,6 +64,14 @@ def test_odd_rows_and_the_bulk_of_a_long_text(documents, model):
     assert foreign.lang_pred in SYLLABLES and foreign.score < 0.5
 
 
+def test_foreign_text_is_doubted_also_where_no_language_has_a_sister(labelled, documents):
+    pick = random.Random(3)
+    model = fit_language_model(labelled([(None, text_in(pick, lang), lang) for lang in ("da", "es") * 30]))
+    rows = [(1, text_in(pick, "da")), (2, text_in(pick, "es")), (3, "Это написано на другом языке.")]
+    found = identify_languages(documents(rows), model)
+    assert_rows(found.where("score >= 0.5").select("doc_id", "lang_pred"), [(1, "da"), (2, "es")])
+
+
 @pytest.mark.parametrize(("lang", "answer"), [(None, ("und", 0.0)), ("fi", ("fi", 1.0))])
 def test_no_language_or_only_one(labelled, lang, answer):
     rows = labelled([(1, "kissa", lang)])
