@@ -80,9 +80,13 @@ def remove_repeated_sentences(
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list("low").alias("first_for"))
+        .withColumnRenamed("doc_id", "owner")
     )
+    # A row without an id ignores what it is joined with, so it may borrow one that spreads such rows out.
+    borrowed_id = (-1 - F.spark_partition_id()).cast(texts.schema["doc_id"].dataType)
+    keyed = texts.withColumn("owner", F.coalesce("doc_id", borrowed_id))
     cut = compute_columns(
-        texts.join(first_for.hint("merge"), "doc_id", "left"),
+        keyed.join(first_for.hint("merge"), "owner", "left"),
         partial(_cut, rule=rule),
         "n_sentences long, n_removed long, spans array<struct<start: long, stop: long>>, text string",
         keep=["row"],

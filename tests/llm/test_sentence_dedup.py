@@ -1,9 +1,13 @@
 """The removal of repeated runs of sentences against a search through runs of every length."""
 
 import random
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from payloom.llm.queries import repeated_sentences
 from payloom.llm.sentence_dedup import SpanRule, remove_repeated_sentences
+from payloom.session import settings
 from tests.comparison import assert_rows
 from tests.llm.corpora import odd_documents, prose, sample_rows
 
@@ -51,6 +55,15 @@ def test_odd_rows_and_the_end_of_a_long_text(documents):
     assert_rows(remove_repeated_sentences(documents(rows)).select("doc_id", "text"), expected)
 
 
+def test_rows_without_an_id_are_spread_over_tasks(spark):
+    ids = F.when(F.col("id") % 3 > 0, F.col("id") - 100).alias("doc_id")
+    rows = spark.range(3000, numPartitions=16).select(ids, F.lit(PASSAGE).alias("text"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}):
+        found = remove_repeated_sentences(rows).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row.doc_id for row in found if row.text) == {None: 1000, -99: 1}
+    assert max(Counter(row.task for row in found).values()) < 3000 / 4
+
+
 def test_tables_without_sentences(documents):
     assert remove_repeated_sentences(documents([])).collect() == []
     assert_rows(remove_repeated_sentences(documents([(1, None)])), [(1, 0, 0, [], None)])
