@@ -17,7 +17,7 @@ from payloom.llm.mixing import apply_mix
 from payloom.llm.near_dedup import Resemblance, group_near_copies
 from payloom.llm.queries import weighted_mix_plan
 from payloom.llm.suffix_dedup import remove_repeated_bytes
-from payloom.llm.tables import read_documents
+from payloom.llm.tables import read_documents, valid_text
 from payloom.operators.joins import lookup
 from payloom.session import start_session
 from payloom.sources.scratch import materialize
@@ -32,11 +32,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter or are in no learned language, and fill missing labels.
 
-    If no document has a label there is nothing to learn, and only the texts without a letter go.
+    If no document has a label there is nothing to learn, and only the texts without a letter go. Bytes that
+    are not UTF-8 become U+FFFD.
     """
     model = fit_language_model(docs)
     if not model.families:
-        return docs.where(has_letter()).select(*COLUMNS)
+        return docs.where(has_letter()).withColumn("text", valid_text()).select(*COLUMNS)
     accepted = identify_languages(docs, model, carry=COLUMNS[1:]).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return accepted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from payloom.functions.columns import holds
 from payloom.llm.arrays import ArrowColumn, Ragged, run_bounds
 from payloom.llm.batches import Columns, compute_columns, deal, per_group, portions
+from payloom.llm.tables import valid_text
 from payloom.operators.joins import lookup
 from payloom.sources.tables import small_table
 
@@ -127,7 +128,7 @@ def fit_language_model(
     roles = small_table(spark, roles, "lang string, machine int, sign int")
     cutoffs = small_table(spark, cutoffs.items(), "lang string, cutoff long")
     sample = lookup(labelled, cutoffs, ["lang"], "left_semi", condition=F.col("step") <= F.col("cutoff"))
-    examples = lookup(sample.distinct(), roles, ["lang"], "inner")
+    examples = lookup(sample.distinct().withColumn("text", valid_text()), roles, ["lang"], "inner")
     trained = per_group(deal(examples, "machine", len(contests)), _train, "machine int, weights binary")
     weights = {contests[machine]: np.frombuffer(data, np.float32) for machine, data in trained.collect()}
     return LanguageModel(learned, weights)
@@ -138,7 +139,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, carry: Seq
 
     Only the text decides, and all of it is read. If it is null or has no letter, or the model knows no
     language, the answer is `und` with score 0. Exact ties go to the first language in alphabetical order.
-    Other columns are ignored, and an empty table gives an empty one.
+    Bytes that are not UTF-8 become U+FFFD, also in a carried text. Other columns are ignored, and an empty
+    table gives an empty one.
     """
 
     def identify(batch: pa.RecordBatch) -> Columns:
@@ -147,7 +149,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, carry: Seq
         return {"lang_pred": np.where(known, languages, UNDETERMINED), "score": scores * known}
 
     keep = ["doc_id", *carry]
-    texts = documents.select(*dict.fromkeys([*keep, "text"]), has_letter().alias("has_letter"))
+    mended = documents.withColumn("text", valid_text())
+    texts = mended.select(*dict.fromkeys([*keep, "text"]), has_letter().alias("has_letter"))
     return compute_columns(texts, identify, "lang_pred string, score double", keep=keep)
 
 

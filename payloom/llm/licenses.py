@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from payloom.llm.batches import Columns, compute_columns
 from payloom.llm.license_digests import ENTIRE_TEXTS, WITHOUT_APPENDIX
 from payloom.llm.license_texts import known_texts
+from payloom.llm.tables import valid_text
 from payloom.operators.joins import lookup
 from payloom.sources.scratch import materialize
 from payloom.sources.tables import small_table
@@ -76,7 +77,7 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def digest_licenses(texts: DataFrame) -> DataFrame:
     """`license` and `digest` for each `license` and `text`. A text that is null or has no words gets none."""
-    digested = compute_columns(texts.select("license", "text"), _digests, _DIGESTS, keep=["license"])
+    digested = compute_columns(texts.select("license", valid_text()), _digests, _DIGESTS, keep=["license"])
     return digested.where("size(parts) > 0").select("license", F.col("whole").alias("digest"))
 
 
@@ -87,10 +88,11 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     its paragraphs or one of its lines is. Of licences with the same canonical text, the first name counts.
 
     A null or empty text holds none, and a long one is read whole. Rows with the same id, or with none, are
-    reported together. Other columns are ignored, and an empty table gives an empty one.
+    reported together. Bytes that are not UTF-8 count as punctuation. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     catalogue = materialize(known.groupBy("digest").agg(F.min("license").alias("license")))
-    scanned = compute_columns(documents.select("doc_id", "text"), _digests, _DIGESTS)
+    scanned = compute_columns(documents.select("doc_id", valid_text()), _digests, _DIGESTS)
     parts = scanned.select("doc_id", "whole", F.explode_outer("parts").alias("digest"))
     return (
         lookup(parts, catalogue, ["digest"])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from payloom.llm.arrays import GOLDEN, Ragged, offsets, run_bounds, span_lists
 from payloom.llm.batches import Columns, compute_columns
+from payloom.llm.tables import valid_text
 
 # A sentence ends at a line break, at a full-width stop, or at a stop and closing marks before white space.
 _SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=[。！？\n])|["')\]”’»]*\s)\s*""")
@@ -63,10 +64,10 @@ def remove_repeated_sentences(
     the input, and match exactly but for the white space between their sentences.
 
     A null text stays null, and a long one is read whole. Rows with the same id take nothing from each other,
-    and a row without an id loses only its own repeats. Other columns are ignored, and an empty table gives an
-    empty one.
+    and a row without an id loses only its own repeats. Bytes that are not UTF-8 become U+FFFD. Other columns
+    are ignored, and an empty table gives an empty one.
     """
-    texts = documents.select("doc_id", "text", F.struct("doc_id", *carry).alias("row"))
+    texts = documents.select("doc_id", valid_text(), F.struct("doc_id", *carry).alias("row"))
     hashed = compute_columns(
         texts.select("doc_id", "text").where("doc_id IS NOT NULL"),
         partial(_run_hashes, rule=rule),

@@ -1,6 +1,7 @@
 """The Parquet tables of a corpus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -9,6 +10,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
 
 
+def valid_text() -> Column:
+    """`text` with U+FFFD in place of bytes that are not UTF-8, which neither Parquet nor Spark rules out."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """`vec_id` and `embedding`, in single or double precision as stored."""
     return spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding")
