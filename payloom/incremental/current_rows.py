@@ -9,8 +9,9 @@ from payloom.functions.columns import any_of
 from payloom.incremental.tiers import TieredTable
 from payloom.operators.joins import union_all
 from payloom.operators.latest import Precedence
-from payloom.operators.skew import is_small
+from payloom.operators.skew import is_small, seems_small, task_count
 from payloom.schemas import LOADED_AT
+from payloom.session import shuffle_partitions
 from payloom.sources.job_state import JobState
 
 LATEST_TRANSACTION = Precedence("transaction_id", first=(LOADED_AT, "processed_at"))
@@ -56,11 +57,13 @@ class CurrentRows:
         """Within a transaction: insert new keys, and update known ones where the new version wins."""
         state, winners = self._state, self._precedence.winners
         if not self.exists():
-            self._settle(winners(rows))
+            buckets = _bucket_count(rows)
+            self._settle(winners(rows, buckets), buckets)
             return
         recent, settled = (state.size_bytes(state.folders(name)) for name in (self._recent, self._settled))
         if recent > FOLD_SHARE * settled:
-            self._settle(self.read())
+            stored = union_all(map(state.read, (self._settled, self._recent)))
+            self._settle(self.read(), _bucket_count(stored))
         self._tiers.append(winners(union_all([rows, *self._settled_rivals(rows)])))
 
     def changes(self, rows: DataFrame, watched: Sequence[str]) -> DataFrame:
@@ -76,10 +79,10 @@ class CurrentRows:
             .where(F.isnull("old") | any_of(differences(watched).values()))
         )
 
-    def _settle(self, rows: DataFrame) -> None:
+    def _settle(self, rows: DataFrame, buckets: int) -> None:
         """Make the rows the whole table, and note the newest stamp among them."""
         state = self._state
-        state.replace_bucketed(self._settled, rows, self._key)
+        state.replace_bucketed(self._settled, rows, self._key, buckets)
         state.forget(self._recent)
         (newest,) = state.read(self._settled).select(F.max(self._stamp).cast("string")).first()
         state.progress[self._settled_through] = newest
@@ -95,6 +98,12 @@ class CurrentRows:
         return union_all(table.join(keys, self._key, "left_semi") for table in stored)
 
 
+def _bucket_count(rows: DataFrame) -> int:
+    """More buckets for more rows. With fewer than a shuffle has parts, joins would shuffle the table."""
+    least = shuffle_partitions(rows.sparkSession)
+    return least if seems_small(rows) else max(least, task_count(rows))
+
+
 def _as_build_side(keys: DataFrame) -> DataFrame:
     """Keys too many to broadcast are hashed bucket by bucket, so that the settled rows are never sorted."""
     return F.broadcast(keys) if is_small(keys) else keys.hint("shuffle_hash")

@@ -20,7 +20,7 @@ from payloom.incremental.tiers import TieredTable
 from payloom.models.marts import PAYROLL_SUMMARY
 from payloom.models.staging import StagedTables, successful
 from payloom.operators.joins import lookup, lookup_every_match
-from payloom.operators.skew import broadcast_if_small
+from payloom.operators.skew import broadcast_if_small, in_one_shuffle
 from payloom.schemas import AMOUNT_COLUMNS, LOADED_AT
 from payloom.session import run_together
 from payloom.sources.job_state import PART
@@ -58,7 +58,8 @@ class SummaryRefresh(LoadJob):
         self._calendar = periods.select("period_id", *_MONTH)
         self._transactions = CurrentRows(self.state, "transactions", LATEST_TRANSACTION)
         self._employees = CurrentRows(self.state, "employees", LATEST_EMPLOYEE)
-        self._ledger = TieredTable(self.state, "ledger", _month_label(), combine=_netted)
+        net_by_employee = partial(in_one_shuffle, key="employee_id", work=_netted)
+        self._ledger = TieredTable(self.state, "ledger", _month_label(), combine=net_by_employee)
         self._calendar_checksum = str(periods.agg(checksum(self._calendar.columns)).collect()[0][0])
 
     def apply(self, transactions: DataFrame, employees: DataFrame) -> None:
@@ -82,7 +83,7 @@ class SummaryRefresh(LoadJob):
             if moved_count:
                 of_moved = lookup(self._ledger.read(), moved, ["employee_id"], "left_semi")
                 touched = lookup(touched, moved, ["employee_id"], "left_anti").unionByName(of_moved)
-            self._move(work, _shifts(touched, entries, moved, earlier_staff))
+            self._move(work, _shifts(work.store(touched), entries, moved, earlier_staff))
 
     def result(self) -> DataFrame:
         return self.state.read(_MART).drop("rows_with_net")
@@ -95,7 +96,7 @@ class SummaryRefresh(LoadJob):
         for table in ("ledger", _MART):
             self.state.forget(table)
         payments = successful(self._transactions.read()).withColumn("sign", F.lit(1))
-        _, months = self._ledger.append(self._entries(payments))
+        _, months = self._ledger.append(in_one_shuffle(payments, "employee_id", self._entries))
         self._store(self._summed_afresh(months), months)
         self.state.progress["calendar"] = self._calendar_checksum
 
@@ -110,7 +111,11 @@ class SummaryRefresh(LoadJob):
 
     def _summed_afresh(self, months: Collection[str]) -> DataFrame:
         staff = broadcast_if_small(self._employees.read().drop(LOADED_AT))
-        return _summed(_subtotals(_netted(self._ledger.read(months))).join(staff, "employee_id", "left"))
+
+        def with_terms(entries: DataFrame) -> DataFrame:
+            return _subtotals(_netted(entries)).join(staff, "employee_id", "left")
+
+        return _summed(in_one_shuffle(self._ledger.read(months), "employee_id", with_terms))
 
     def _store(self, groups: DataFrame, months: Collection[str]) -> None:
         self.state.replace_parts(_MART, groups.withColumn(PART, _month_label()), months)
@@ -136,7 +141,7 @@ def _shifts(touched: DataFrame, entries: DataFrame, moved: DataFrame, earlier_st
     terms = F.when(has_moved, F.struct(*(f"new.{name}" for name in _EMPLOYEE_INPUTS)))
     terms = terms.otherwise(F.struct(*_EMPLOYEE_INPUTS))
     return (
-        _subtotals(_netted(both_sides, "sign"), "sign")
+        in_one_shuffle(both_sides, "employee_id", lambda part: _subtotals(_netted(part, "sign"), "sign"))
         .join(broadcast_if_small(earlier_staff.drop(LOADED_AT)), "employee_id", "left")
         .join(broadcast_if_small(moved), "employee_id", "left")
         .withColumns({name: terms[name] for name in _EMPLOYEE_INPUTS})

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payloom.operators.skew import in_one_shuffle
+
 
 @dataclass(frozen=True)
 class Precedence:
@@ -17,9 +19,10 @@ class Precedence:
     key: str
     first: tuple[str, ...]
 
-    def winners(self, rows: DataFrame) -> DataFrame:
-        """The winning row of each key."""
-        best = rows.groupBy(self.key).agg(F.max(self._version(rows)).alias("winner"))
+    def winners(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """The winning row of each key. A large table is sorted in `tasks` parts, or as many as it needs."""
+        winner = F.max(self._version(rows)).alias("winner")
+        best = in_one_shuffle(rows, self.key, lambda part: part.groupBy(self.key).agg(winner), tasks)
         return best.select(self.key, "winner.*").select(*rows.columns)
 
     def side_by_side(self, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from payloom.schemas import TABLE_SCHEMAS
 
@@ -76,3 +78,9 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 def physical_plan(rows: DataFrame) -> str:
     """What `explain("formatted")` would print."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def largest_task_rows(rows: DataFrame) -> int:
+    """The most rows that any one task returns."""
+    tasks = [row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()]
+    return max(Counter(tasks).values())

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from payloom.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from payloom.session import settings
 from payloom.sources.warehouse import Warehouse
 from tests.frames import Frames
@@ -58,6 +59,14 @@ def cluster_plans(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def task_rows(spark, cluster_plans) -> Iterator[int]:
+    """The few rows that fill a task. A key with more is hot, and only the calendar can be broadcast."""
+    limits = {TASK_ROWS_SETTING: "100", HOT_KEY_ROWS_SETTING: "100", BROADCAST_BYTES_SETTING: "2400"}
+    with settings(spark, limits):
+        yield 100
+
+
 @pytest.fixture
 def lenient_session(spark) -> Iterator[None]:
     with settings(spark, LENIENT):

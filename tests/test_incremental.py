@@ -18,7 +18,7 @@ from payloom.incremental.upsert import TransactionUpsert, current_transactions
 from payloom.models.marts import PAYROLL_SUMMARY
 from payloom.models.staging import StagedTables
 from payloom.sources.job_state import JobState
-from tests.comparison import assert_rows, physical_plan
+from tests.comparison import assert_rows, largest_task_rows, physical_plan
 from tests.sample_data import arrow_table, employee, load_stamp, payment, period, write_tables
 
 
@@ -63,6 +63,17 @@ def test_merge_neither_rewrites_nor_shuffles_the_settled_rows(spark, frames, tmp
         assert "Bucketed: true" in physical_plan(reader)
 
 
+def test_more_rows_are_settled_in_more_buckets(spark, frames, tmp_path, task_rows):
+    state = JobState(spark, str(tmp_path))
+    table = CurrentRows(state, "transactions", LATEST_TRANSACTION)
+    paid = [payment(f"T{number}") for number in range(12 * task_rows)]
+    resent = [on_day(day, payment("hot")) for day in range(3 * task_rows)]
+    with state.transaction():
+        table.merge(frames.transactions(*paid, *resent))
+    assert_rows(table.read(), frames.transactions(*paid, resent[-1]))
+    assert largest_task_rows(table.read().groupBy("transaction_id").count()) < 2 * task_rows
+
+
 def test_only_new_late_and_grown_loads_are_applied(spark, frames, tmp_path):
     job, loads = TransactionUpsert(spark, str(tmp_path)), [on_day(5, payment(status="FAILED"))]
     job.start(transactions=frames.transactions(payment()))

@@ -83,6 +83,18 @@ def test_decoded_size_counts_nested_values(spark):
     assert 20_000 < decoded_bytes(rows) < 22_000
 
 
+def test_decoded_size_is_not_measured_in_a_single_task(spark):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "measuring")
+    try:
+        assert decoded_bytes(spark.range(100, numPartitions=5)) == 1600
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("measuring"))
+    assert max(tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds) == 5
+
+
 @pytest.mark.usefixtures("uncoalesced")
 def test_only_the_hot_value_is_found(spark):
     assert hot_values(skewed(spark, 0), F.col("key")) == [0]
