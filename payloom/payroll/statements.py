@@ -54,7 +54,7 @@ def year_to_date(transactions: DataFrame, periods: DataFrame) -> DataFrame:
 def yearly_statements(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
     """Per known employee and year: the totals, and one line for each period of the calendar with pay."""
     years = periods.groupBy("period_id").agg(F.min("period_year").alias("period_year")).dropna()
-    names = employees.groupBy("employee_id").agg(F.min("full_name").alias("full_name"))
+    names = broadcast_if_small(employees.groupBy("employee_id").agg(F.min("full_name").alias("full_name")))
     lines = F.sort_array(F.collect_list(F.struct("period_id", "payment_count", "net_usd")))
 
     def draw_up(payments: DataFrame) -> DataFrame:
@@ -62,10 +62,9 @@ def yearly_statements(transactions: DataFrame, employees: DataFrame, periods: Da
             _counted_once(payments, years)
             .groupBy("employee_id", "period_year", "period_id")
             .agg(F.count("*").alias("payment_count"), *_figures())
-            .repartition("employee_id")
             .groupBy("employee_id", "period_year")
             .agg(*(total(figure).alias(figure) for figure in _FIGURES), lines.alias("period_lines"))
-            .join(broadcast_if_small(names), "employee_id")
+            .join(names, "employee_id")
             .select("employee_id", "period_year", "full_name", *_FIGURES, "period_lines")
         )
 

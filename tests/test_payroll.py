@@ -11,8 +11,8 @@ from payloom.payroll.calendar import next_periods
 from payloom.payroll.journal import payroll_journal, post_journal
 from payloom.payroll.payouts import assign_batches, control_totals, payout_batches
 from payloom.payroll.requests import compare_with_paid, find_request_problems
-from payloom.payroll.statements import annual_pay_statements, year_to_date
-from tests.comparison import assert_rows
+from payloom.payroll.statements import annual_pay_statements, year_to_date, yearly_statements
+from tests.comparison import assert_rows, largest_task_rows
 from tests.sample_data import employee, load_stamp, pay_request, payment, period
 
 
@@ -156,3 +156,14 @@ def test_statements_are_filed_by_year(spark, small_tables, warehouse):
     folders = {folder.name for folder in stored.iterdir() if folder.is_dir()}
     assert folders == {f"period_year={year}" for year in years}
     assert len(years) > 1
+
+
+def test_more_statements_are_drawn_up_by_more_tasks(frames, task_rows):
+    staff = [f"E{number}" for number in range(12 * task_rows)]
+    paid = [payment(name, employee_id=name) for name in staff]
+    pooled = [payment(f"T{number // 2}", employee_id="agency") for number in range(4 * task_rows)]
+    employees = frames.employees(*map(employee, [*staff, "agency"]))
+    statements = yearly_statements(frames.transactions(*paid, *pooled), employees, frames.periods(period()))
+    expected = [*((name, 800) for name in staff), ("agency", 800 * 2 * task_rows)]
+    assert_rows(statements.select("employee_id", "net_usd"), expected)
+    assert largest_task_rows(statements) < 2 * task_rows
