@@ -167,3 +167,12 @@ def test_more_statements_are_drawn_up_by_more_tasks(frames, task_rows):
     expected = [*((name, 800) for name in staff), ("agency", 800 * 2 * task_rows)]
     assert_rows(statements.select("employee_id", "net_usd"), expected)
     assert largest_task_rows(statements) < 2 * task_rows
+
+
+def test_year_to_date_of_more_employees_takes_more_tasks(frames, task_rows):
+    staff, periods = [f"E{number}" for number in range(6 * task_rows)], ["PP0001", "PP0003"]
+    paid = [payment(name + slot, employee_id=name, period_id=slot) for name in staff for slot in periods]
+    figures = year_to_date(frames.transactions(*paid), frames.periods(period(1), period(3)))
+    expected = [(name, month, net) for name in staff for month, net in [(1, 800), (3, 1600)]]
+    assert_rows(figures.select("employee_id", "period_month", "ytd_net_usd"), expected)
+    assert largest_task_rows(figures) < 2 * task_rows
