@@ -7,7 +7,7 @@ from payloom.functions.columns import holds, names_where
 from payloom.functions.money import CENT, total, total_or_zero
 from payloom.incremental.upsert import current_transactions
 from payloom.models.staging import StagedTables, successful
-from payloom.operators.joins import flag_known, lookup, union_all
+from payloom.operators.joins import flag_known, lookup, narrowed, union_all
 from payloom.payroll.calculation import (
     HIGHEST_DEDUCTION_RATE,
     LOWEST_DEDUCTION_RATE,
@@ -53,7 +53,8 @@ def compare_with_paid(calculated: DataFrame, current: DataFrame) -> DataFrame:
     'settled'. The source may round a half cent the other way, so a cent per request is let pass.
     """
     requested = calculated.select(*_PAY_SLOT, F.col("gross_pay_usd").alias("requested"))
-    booked = successful(current).dropna(subset=_PAY_SLOT)
+    # Most of the history answers no request, and would only fill the grouping with rows to drop afterwards.
+    booked = narrowed(successful(current).dropna(subset=_PAY_SLOT), requested, _PAY_SLOT)
     paid = booked.select(*_PAY_SLOT, "transaction_id", F.col("gross_pay_usd").alias("paid"))
     difference, slack = F.col("difference_usd"), F.col("request_count") * CENT
     outcome = (

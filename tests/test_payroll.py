@@ -12,7 +12,7 @@ from payloom.payroll.journal import payroll_journal, post_journal
 from payloom.payroll.payouts import assign_batches, control_totals, payout_batches
 from payloom.payroll.requests import compare_with_paid, find_request_problems
 from payloom.payroll.statements import annual_pay_statements, year_to_date, yearly_statements
-from tests.comparison import assert_rows, largest_task_rows
+from tests.comparison import assert_rows, largest_task_rows, physical_plan
 from tests.sample_data import employee, load_stamp, pay_request, payment, period
 
 
@@ -176,3 +176,12 @@ def test_year_to_date_of_more_employees_takes_more_tasks(frames, task_rows):
     expected = [(name, month, net) for name in staff for month, net in [(1, 800), (3, 1600)]]
     assert_rows(figures.select("employee_id", "period_month", "ytd_net_usd"), expected)
     assert largest_task_rows(figures) < 2 * task_rows
+
+
+def test_payments_that_answer_no_request_are_dropped_before_they_are_grouped(frames):
+    history = [payment(f"T{number}", period_id=f"PP{number:04d}") for number in range(1, 500)]
+    requests = frames.requests(pay_request(1, period_id="PP0007"))
+    calculated = calculate_pay(requests, frames.employees(employee()))
+    compared = compare_with_paid(calculated, frames.transactions(*history))
+    assert "LeftSemi" in physical_plan(compared)
+    assert_rows(compared.select("period_id", "payment_count", "outcome"), [("PP0007", 1, "settled")])
