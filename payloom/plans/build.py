@@ -11,6 +11,7 @@ from payloom.models.enriched import ENRICHED_TABLE, enrich, store_enriched
 from payloom.models.marts import MARTS, Mart
 from payloom.models.staging import STAGING_VIEWS, as_view, define_views
 from payloom.operators.joins import union_all
+from payloom.operators.skew import seems_small
 from payloom.plans.load import staging_tables
 from payloom.schemas import DATASETS
 from payloom.session import run_together
@@ -40,6 +41,7 @@ def build_all(
     Returns the models by the names under which SQL can read them.
     """
     views = define_views(_sources(warehouse, data_dir))
+    _require_readable(views["stg_transactions"])
     facts = enrich(views["stg_transactions"], views["stg_employees"], views["stg_pay_periods"])
     enriched = store_enriched(warehouse, facts)
     on_stored(_FACTS)
@@ -62,6 +64,12 @@ def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {**define_views(_sources(warehouse, catalog["data_dir"])), **stored}
 
 
+def _require_readable(staged: DataFrame) -> None:
+    """Have a value that cannot be typed fail one scan, before a large table is shuffled or stored in vain."""
+    if not seems_small(staged):
+        staged.write.format("noop").mode("overwrite").save()
+
+
 def _sources(warehouse: Warehouse, data_dir: str | None) -> dict[str, DataFrame]:
     if data_dir is None:
         return staging_tables(warehouse)

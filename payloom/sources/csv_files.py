@@ -30,6 +30,8 @@ class _Layout(NamedTuple):
     header: str | None
     names: list[str]
     has_open_quotes: bool
+    # A file with an odd number of quotes.
+    unclosed_file: str | None
     # A file that does not start with the header, or that repeats it.
     odd_file: str | None
 
@@ -58,6 +60,8 @@ def read_dataset(
     path = dataset_path(folder, dataset)
     records = _lines(spark, path)
     layout = _inspect(records)
+    if layout.unclosed_file:
+        raise _unclosed_quote(layout.unclosed_file)
     if layout.has_open_quotes:
         records = _whole_records(records)
         layout = _inspect(records, in_order=False)
@@ -104,16 +108,24 @@ def _inspect(lines: DataFrame, in_order: bool = True) -> _Layout:
     header, names = openings.select("record", line_fields("record")).first() or (None, None)
     is_header = F.col("record") == header
     opens_with_header = F.min_by(is_header, F.when(F.col("block") == 0, F.col("number")))
-    ((open_quotes, odd_file),) = (
+    ((open_quotes, unclosed_file, odd_file),) = (
         records.groupBy("file")
         .agg(
             holds(opens_with_header & (F.count_if(is_header) == 1)).alias("well_headed"),
-            F.max(_odd_quotes()).alias("odd"),
+            F.sum(_odd_quotes()).alias("odd"),
+        )
+        .agg(
+            F.max("odd"),
+            F.min(F.when(F.col("odd") % 2 == 1, F.col("file"))),
+            F.min(F.when(~F.col("well_headed"), F.col("file"))),
         )
-        .agg(F.max("odd"), F.min(F.when(~F.col("well_headed"), F.col("file"))))
         .collect()
     )
-    return _Layout(header, names or [], bool(open_quotes), odd_file)
+    return _Layout(header, names or [], bool(open_quotes), unclosed_file, odd_file)
+
+
+def _unclosed_quote(file: str) -> UnreadableFileError:
+    return UnreadableFileError(f"Broken quoting in {file}: a quote is not closed")
 
 
 def _whole_records(lines: DataFrame) -> DataFrame:
@@ -121,15 +133,13 @@ def _whole_records(lines: DataFrame) -> DataFrame:
     place = ["block", "number"]
     with Workspace(lines.sparkSession) as work:
         stored = work.store(lines.withColumn("odd", _odd_quotes()))
-        counted = running_total(stored, ["file"], "number", F.col("block"), "odd")
-        unbalanced_file = F.min(F.when(F.col("group_total") % 2 == 1, F.col("file")))
-        counted, unclosed = work.store_measured(counted, unbalanced_file)
+        counted = work.store(running_total(stored, ["file"], "number", F.col("block"), "odd"))
         is_part = (F.col("odd") == 1) | (F.col("running") % 2 == 1)
         parts = counted.where(is_part).groupBy("file", whole_quotient(F.col("running") - 1, 2))
         sizes = parts.agg(F.sum(F.octet_length("line")).alias("bytes"))
         overlong = sizes.where(F.col("bytes") > MAX_RECORD_BYTES)
-        if broken := unclosed or overlong.agg(F.min("file")).first()[0]:
-            raise UnreadableFileError(f"Broken quoting in {broken}: a quote is not closed")
+        if broken := overlong.agg(F.min("file")).first()[0]:
+            raise _unclosed_quote(broken)
         joined = parts.agg(F.sort_array(F.collect_list(F.struct(*place, "line"))).alias("parts")).select(
             "file", *(F.col("parts")[0][name] for name in place), F.array_join("parts.line", "\n")
         )

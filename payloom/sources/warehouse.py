@@ -44,7 +44,7 @@ class Warehouse:
         commits = self.commits(name)
         earlier = commits.latest()
         table = {"folder": "b" if earlier.get("folder") == "a" else "a", "schema": rows.schema.jsonValue()}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", compression="zstd")
         writer.partitionBy(*partition_by).parquet(f"{self.path(name)}/{table['folder']}")
         commits.add(table, after=earlier)
         return self._open(name, table)

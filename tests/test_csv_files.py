@@ -173,3 +173,10 @@ def test_gate_adds_up_part_files_but_not_hidden_ones(spark, tmp_path):
         (parts / name).write_text("x" * 60)
     verdicts = {row.dataset: row for row in require_complete_input(spark, folder)}
     assert (verdicts["employees"].file_count, verdicts["employees"].size_bytes) == (2, 120)
+
+
+@pytest.mark.usefixtures("any_split")
+def test_unclosed_quote_is_refused_before_any_line_is_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "Workspace", lambda _: pytest.fail("The lines were stored"))
+    with pytest.raises(UnreadableFileError, match="pay_periods.csv: a quote is not closed"):
+        read_periods(spark, tmp_path, PERIOD_HEADER, '"two\nlines"', *["PP0001"] * 100, '"BAD')

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from payloom.models.enriched import ENRICHED_TABLE
 from payloom.models.marts import COUNTRY_TOTALS, PAYROLL_SUMMARY
-from payloom.plans import run_log
+from payloom.plans import build, run_log
 from payloom.plans.build import build_models, model_catalog, open_models
 from payloom.plans.load import describe_staging_tables, load_datasets, staging_tables
 from payloom.plans.refresh import failed_task, open_run_log, refresh
@@ -93,6 +93,15 @@ def test_failed_model_keeps_its_table_and_stops_those_after_it(warehouse, clean_
     assert_rows(warehouse.read(COUNTRY_TOTALS.table), CLEAN_TOTALS)
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_partial_time_fails_a_large_build_before_the_facts_are_joined(warehouse, tmp_path, monkeypatch):
+    # The partial time is made up for the test.
+    tables = clean_payroll() | {"pay_transactions": [payment(processed_at="2024-05")]}
+    monkeypatch.setattr(build, "enrich", lambda *_: pytest.fail("The facts were joined"))
+    with pytest.raises(PySparkException, match="Cannot read processed_at"):
+        build.build_all(warehouse, write_tables(tmp_path / "broken", **tables))
+
+
 @pytest.mark.parametrize("text", ["soon", "2024", "2024-05", "2024-5-1", "2024-05-01 junk", "2024-05-01 10"])
 def test_partial_dates_and_times_cannot_be_staged(frames, text):
     for column in ("hire_date", "created_at"):
