@@ -1,5 +1,7 @@
 """What each employee was paid. Unlike the marts, these figures count a repeated payment once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,14 +22,37 @@ def _figures() -> list[Column]:
     return [total_or_zero(amount).alias(figure) for figure, amount in _FIGURES.items()]
 
 
-def _counted_once(transactions: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct successful payments to an employee, with the labels of their period."""
-    payments = (
+def _payments(transactions: DataFrame) -> DataFrame:
+    """The successful payments to an employee, in the columns that tell one from another."""
+    return (
         successful(transactions)
         .where("employee_id IS NOT NULL")
         .select("transaction_id", "employee_id", "period_id", *AMOUNT_COLUMNS)
     )
-    return lookup(payments.distinct(), labels, ["period_id"], "inner", keyed_like=payments)
+
+
+def _counted_once(transactions: DataFrame) -> DataFrame:
+    return _payments(transactions).distinct()
+
+
+def _per_employee(
+    transactions: DataFrame, labels: DataFrame, work: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Do `work` per employee on the distinct successful payments, with the labels of their period.
+
+    Nearly all payments of a pooled account differ, so combining does not shrink them. They are split into as
+    many tasks as their number needs, by the transaction id that all copies of a payment share.
+    """
+
+    def finish(part: DataFrame, distinct: DataFrame) -> DataFrame:
+        return work(lookup(distinct, labels, ["period_id"], "inner", keyed_like=_payments(part)))
+
+    return in_one_shuffle(
+        transactions,
+        "employee_id",
+        lambda part: finish(part, _counted_once(part)),
+        hot=lambda part: finish(part, in_one_shuffle(part, "transaction_id", _counted_once)),
+    )
 
 
 def year_to_date(transactions: DataFrame, periods: DataFrame) -> DataFrame:
@@ -42,13 +67,12 @@ def year_to_date(transactions: DataFrame, periods: DataFrame) -> DataFrame:
 
     def accumulate(payments: DataFrame) -> DataFrame:
         return (
-            _counted_once(payments, months)
-            .groupBy("employee_id", "period_year", "period_month")
+            payments.groupBy("employee_id", "period_year", "period_month")
             .agg(*_figures())
             .withColumns({f"ytd_{figure}": F.sum(figure).over(so_far).cast(TOTAL) for figure in _FIGURES})
         )
 
-    return in_one_shuffle(transactions, "employee_id", accumulate)
+    return _per_employee(transactions, months, accumulate)
 
 
 def yearly_statements(transactions: DataFrame, employees: DataFrame, periods: DataFrame) -> DataFrame:
@@ -59,8 +83,7 @@ def yearly_statements(transactions: DataFrame, employees: DataFrame, periods: Da
 
     def draw_up(payments: DataFrame) -> DataFrame:
         return (
-            _counted_once(payments, years)
-            .groupBy("employee_id", "period_year", "period_id")
+            payments.groupBy("employee_id", "period_year", "period_id")
             .agg(F.count("*").alias("payment_count"), *_figures())
             .groupBy("employee_id", "period_year")
             .agg(*(total(figure).alias(figure) for figure in _FIGURES), lines.alias("period_lines"))
@@ -68,7 +91,7 @@ def yearly_statements(transactions: DataFrame, employees: DataFrame, periods: Da
             .select("employee_id", "period_year", "full_name", *_FIGURES, "period_lines")
         )
 
-    return in_one_shuffle(transactions, "employee_id", draw_up)
+    return _per_employee(transactions, years, draw_up)
 
 
 def employee_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
+from payloom.operators.joins import lookup
 from payloom.payroll.calculation import calculate_pay, pay_calculation
 from payloom.payroll.calendar import next_periods
 from payloom.payroll.journal import payroll_journal, post_journal
@@ -185,3 +188,20 @@ def test_payments_that_answer_no_request_are_dropped_before_they_are_grouped(fra
     compared = compare_with_paid(calculated, frames.transactions(*history))
     assert "LeftSemi" in physical_plan(compared)
     assert_rows(compared.select("period_id", "payment_count", "outcome"), [("PP0007", 1, "settled")])
+
+
+@pytest.mark.parametrize("report", ["year_to_date", "yearly_statements"])
+def test_pooled_payments_are_counted_once_in_tasks_of_bounded_size(frames, task_rows, report):
+    pooled = [payment(f"T{number}", employee_id="agency") for number in range(12 * task_rows)]
+    resent = [pooled[0]] * (3 * task_rows) + [pooled[1]]
+    other_amounts = [row | {"net_pay_usd": 5.0} for row in pooled[:2]]
+    transactions = frames.transactions(*pooled, *resent, *other_amounts, payment("T0"))
+    employees, periods = frames.employees(employee("E1"), employee("agency")), frames.periods(period())
+    with patch("payloom.payroll.statements.lookup", wraps=lookup) as labelling:
+        if report == "year_to_date":
+            figures = year_to_date(transactions, periods)
+        else:
+            figures = yearly_statements(transactions, employees, periods)
+    assert_rows(figures.select("employee_id", "net_usd"), [("E1", 800), ("agency", 800 * len(pooled) + 10)])
+    distinct_payments = [call.args[0] for call in labelling.call_args_list]
+    assert max(map(largest_task_rows, distinct_payments)) < 2 * task_rows
