incremental_summary_refresh: stop rescanning the stored tables

Symptom: Keeping the monthly mart current read 75.3 million rows for 2.7 million payments and two batches.
Evidence: The full load scanned the settled payments five times and each batch scanned the ledger six times, mostly to count rows, find the newest stamp, or pick out one hot account or the transferred employees.
Fix: Book the full load in one scan, take the stamp and row counts from passes that run anyway, find and net a batch's touched entries once, and sort the ledger by employee so that the hot-account filter skips pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2206 -> 2357 s, shuffle 7.78 -> 6.61 GB, spill 0.00 -> 0.00 GB, read 11.04 -> 8.34 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 378 -> 378 MB; at 6 GB of input CPU 9616 -> 9272 s, shuffle 47.27 -> 36.88 GB, spill 0.10 -> 0.00 GB, read 70.95 -> 48.39 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 2299 -> 2071 s, shuffle 7.94 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 10.88 -> 8.36 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 340 MB.

@@ -81,10 +81,9 @@ class CurrentRows:
 
     def _settle(self, rows: DataFrame, buckets: int) -> None:
         """Make the rows the whole table, and note the newest stamp among them."""
-        state = self._state
-        state.replace_bucketed(self._settled, rows, self._key, buckets)
+        state, newest_stamp = self._state, F.max(self._stamp).cast("string")
+        newest = state.replace_bucketed(self._settled, rows, self._key, buckets, measure=newest_stamp)
         state.forget(self._recent)
-        (newest,) = state.read(self._settled).select(F.max(self._stamp).cast("string")).first()
         state.progress[self._settled_through] = newest
 
     def _settled_rivals(self, rows: DataFrame) -> list[DataFrame]:

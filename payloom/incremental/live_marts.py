@@ -19,8 +19,8 @@ from payloom.incremental.load_job import LoadJob
 from payloom.incremental.tiers import TieredTable
 from payloom.models.marts import PAYROLL_SUMMARY
 from payloom.models.staging import StagedTables, successful
-from payloom.operators.joins import lookup, lookup_every_match
-from payloom.operators.skew import broadcast_if_small, in_one_shuffle
+from payloom.operators.joins import join_on, lookup, lookup_every_match
+from payloom.operators.skew import broadcast_if_small, in_one_shuffle, is_small, task_count
 from payloom.schemas import AMOUNT_COLUMNS, LOADED_AT
 from payloom.session import run_together
 from payloom.sources.job_state import PART
@@ -59,7 +59,7 @@ class SummaryRefresh(LoadJob):
         self._transactions = CurrentRows(self.state, "transactions", LATEST_TRANSACTION)
         self._employees = CurrentRows(self.state, "employees", LATEST_EMPLOYEE)
         net_by_employee = partial(in_one_shuffle, key="employee_id", work=_netted)
-        self._ledger = TieredTable(self.state, "ledger", _month_label(), combine=net_by_employee)
+        self._ledger = TieredTable(self.state, "ledger", _month_label(), net_by_employee, ["employee_id"])
         self._calendar_checksum = str(periods.agg(checksum(self._calendar.columns)).collect()[0][0])
 
     def apply(self, transactions: DataFrame, employees: DataFrame) -> None:
@@ -69,7 +69,7 @@ class SummaryRefresh(LoadJob):
             run_together(state.spark, *merges)
             self._book_all()
             return
-        changes = self._entries(changed_payments(self._transactions, transactions))
+        changes = _netted(self._entries(changed_payments(self._transactions, transactions)))
         earlier_staff, moves = self._employees.read(), self._employees.changes(employees, _EMPLOYEE_INPUTS)
         with Workspace(state.spark) as work:
             (entries, months), (moved, moved_count), *_ = run_together(
@@ -78,25 +78,47 @@ class SummaryRefresh(LoadJob):
                 partial(work.store_measured, moves.select("employee_id", "new"), F.count("*")),
                 *merges,
             )
-            accounts = entries.select(*_ACCOUNT)
-            touched = lookup(self._ledger.read(months), accounts, _ACCOUNT, "left_semi", null_safe=True)
-            if moved_count:
-                of_moved = lookup(self._ledger.read(), moved, ["employee_id"], "left_semi")
-                touched = lookup(touched, moved, ["employee_id"], "left_anti").unionByName(of_moved)
-            self._move(work, _shifts(work.store(touched), entries, moved, earlier_staff))
+            movers = moved.select("employee_id") if moved_count else None
+            touched = self._touched(entries.select(*_ACCOUNT), months, movers)
+            touched, touched_count = work.store_measured(touched, F.count("*"))
+            # Every touched entry goes into two subtotals, the old one and the new.
+            tasks = task_count(touched, 2 * touched_count)
+            self._move(work, _shifts(touched, entries, moved, earlier_staff, tasks))
 
     def result(self) -> DataFrame:
         return self.state.read(_MART).drop("rows_with_net")
 
     def _entries(self, payments: DataFrame) -> DataFrame:
         dated = lookup_every_match(payments, self._calendar, "period_id")
-        return _netted(dated.withColumnRenamed("sign", "copies"))
+        return dated.select(*_ENTRY, F.col("sign").cast("bigint").alias("copies"))
+
+    def _touched(self, accounts: DataFrame, months: Collection[str], movers: DataFrame | None) -> DataFrame:
+        """The ledger's entries in the `accounts`, which lie in `months`, and all entries of the `movers`.
+
+        One scan finds both if their keys can be broadcast. Beyond that they are looked up apart, since only
+        a semi-join drops the other entries before it shuffles them.
+        """
+        if movers is not None and is_small(accounts) and is_small(movers):
+            changed = F.broadcast(accounts.distinct().withColumn("changed", F.lit(True)))
+            moved = F.broadcast(movers.withColumn("moved", F.lit(True)))
+            return (
+                join_on(self._ledger.read(), changed, _ACCOUNT, "left", null_safe=True)
+                .join(moved, "employee_id", "left")
+                .where("changed OR moved")
+                .drop("changed", "moved")
+            )
+        touched = lookup(self._ledger.read(months), accounts, _ACCOUNT, "left_semi", null_safe=True)
+        if movers is None:
+            return touched
+        of_movers = lookup(self._ledger.read(), movers, ["employee_id"], "left_semi")
+        return lookup(touched, movers, ["employee_id"], "left_anti").unionByName(of_movers)
 
     def _book_all(self) -> None:
+        """Start the ledger anew. No entry takes another back yet, so netting is left to its readers."""
         for table in ("ledger", _MART):
             self.state.forget(table)
         payments = successful(self._transactions.read()).withColumn("sign", F.lit(1))
-        _, months = self._ledger.append(in_one_shuffle(payments, "employee_id", self._entries))
+        _, months = self._ledger.append(self._entries(payments))
         self._store(self._summed_afresh(months), months)
         self.state.progress["calendar"] = self._calendar_checksum
 
@@ -125,23 +147,31 @@ def _month_label() -> Column:
     return F.concat_ws("_", *(F.coalesce(F.col(key).cast("string"), F.lit("none")) for key in _MONTH))
 
 
-def _netted(entries: DataFrame, *keys: str) -> DataFrame:
+def _netted(entries: DataFrame) -> DataFrame:
     """One entry for all equal payments, without those that have been taken back."""
-    return entries.groupBy(*_ENTRY, *keys).agg(F.sum("copies").alias("copies")).where("copies != 0")
+    return entries.groupBy(*_ENTRY).agg(F.sum("copies").alias("copies")).where("copies != 0")
 
 
-def _shifts(touched: DataFrame, entries: DataFrame, moved: DataFrame, earlier_staff: DataFrame) -> DataFrame:
+def _shifts(
+    touched: DataFrame, entries: DataFrame, moved: DataFrame, earlier_staff: DataFrame, tasks: int
+) -> DataFrame:
     """The subtotals of the `touched` part of the ledger, as they were (`sign` -1) and as they are (`sign` 1).
 
     That part already holds the batch's `entries`, and `moved` has the `new` terms of transferred employees.
     """
-    taken_back = entries.withColumns({"copies": -F.col("copies"), "sign": F.lit(-1)})
-    both_sides = touched.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(taken_back)
+
+    def subtotals(part: DataFrame) -> DataFrame:
+        netted = part.groupBy(*_ENTRY).agg(F.sum("earlier").alias("earlier"), F.sum("copies").alias("now"))
+        sides = F.stack(F.lit(2), F.lit(-1), "earlier", F.lit(1), "now").alias("sign", "copies")
+        return _subtotals(netted.select(*_ENTRY, sides).where("copies != 0"), "sign")
+
+    taken_back = entries.withColumns({"earlier": -F.col("copies"), "copies": F.lit(0)})
+    both_sides = touched.withColumn("earlier", F.col("copies")).unionByName(taken_back)
     has_moved = (F.col("sign") == 1) & F.isnotnull("new")
     terms = F.when(has_moved, F.struct(*(f"new.{name}" for name in _EMPLOYEE_INPUTS)))
     terms = terms.otherwise(F.struct(*_EMPLOYEE_INPUTS))
     return (
-        in_one_shuffle(both_sides, "employee_id", lambda part: _subtotals(_netted(part, "sign"), "sign"))
+        in_one_shuffle(both_sides, "employee_id", subtotals, tasks)
         .join(broadcast_if_small(earlier_staff.drop(LOADED_AT)), "employee_id", "left")
         .join(broadcast_if_small(moved), "employee_id", "left")
         .withColumns({name: terms[name] for name in _EMPLOYEE_INPUTS})

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from payloom.session import shuffle_partitions
+from payloom.sources.scratch import counted_rows, counting
 
 BROADCAST_BYTES_SETTING = "spark.payloom.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.payloom.hotKeyRows"
@@ -96,8 +97,17 @@ def hot_values(rows: DataFrame, value: Column) -> list:
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the hot values of `keys`, or None if there are none.
 
-    Null is a key like any other, and the condition itself is never null.
+    Null is a key like any other, and the condition itself is never null. A single text key is tested by
+    value, so that a scan can skip the pages without it. Other keys, and broken UTF-8, go by fingerprint.
     """
+    if len(keys) == 1 and rows.schema[keys[0]].dataType == StringType():
+        key = F.col(keys[0])
+        values = [value for (value,) in hot_values(rows, F.struct(key))]
+        if not values:
+            return None
+        texts = [value for value in values if value is not None]
+        if not any("\N{REPLACEMENT CHARACTER}" in text for text in texts):
+            return key.isNull() | key.isin(texts) if None in values else key.isNotNull() & key.isin(texts)
     fingerprint = F.xxhash64(*keys)
     fingerprints = hot_values(rows, fingerprint)
     return fingerprint.isin(fingerprints) if fingerprints else None
@@ -109,21 +119,23 @@ def split_hot_keys(
     *,
     ordinary: Callable[[DataFrame], DataFrame],
     hot: Callable[[DataFrame], DataFrame],
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Do some work per key in two equivalent ways, and put the results together.
 
-    `ordinary` may bring all rows of a key into one task, as a window does. `hot` must not.
+    `ordinary` may bring all rows of a key into one task, as a window does. `hot` must not. The hot keys
+    are looked for in `keyed_like`, if that is given.
     """
-    is_hot = hot_key_condition(rows, keys)
+    is_hot = hot_key_condition(rows if keyed_like is None else keyed_like, keys)
     if is_hot is None:
         return ordinary(rows)
     return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
 
-def task_count(rows: DataFrame) -> int:
+def task_count(rows: DataFrame, row_count: int | None = None) -> int:
     """How many tasks must share the rows, so that each gets a bounded number and no core stays idle."""
-    spark = rows.sparkSession
-    needed = math.ceil(rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    spark, row_count = rows.sparkSession, rows.count() if row_count is None else row_count
+    needed = math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
     return max(needed, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
@@ -148,8 +160,13 @@ def in_one_shuffle(
     """
     if seems_small(rows):
         return work(rows)
-    tasks, hot = tasks or task_count(rows), hot or work
-    return split_hot_keys(rows, [key], ordinary=lambda part: work(part.repartition(tasks, key)), hot=hot)
+    # The scan that looks for hot keys also counts the rows.
+    keys, observation = (rows, None) if tasks else counting(rows.select(key))
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return work(part.repartition(tasks or task_count(rows, counted_rows(observation)), key))
+
+    return split_hot_keys(rows, [key], ordinary=ordinary, hot=hot or work, keyed_like=keys)
 
 
 def _decoded_size(value: Column, kind: DataType) -> Column | int:

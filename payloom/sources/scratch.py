@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from typing import Any, Self
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,14 @@ def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
+def counted_rows(observation: Observation) -> int | None:
+    """The number that `counting` found. None if Spark lost it, as it does when a later shuffle is empty."""
+    try:
+        return observation.get.get("rows")
+    except Py4JJavaError:
+        return None
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into shared storage.
 

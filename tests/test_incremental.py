@@ -18,6 +18,7 @@ from payloom.incremental.upsert import TransactionUpsert, current_transactions
 from payloom.models.marts import PAYROLL_SUMMARY
 from payloom.models.staging import StagedTables
 from payloom.sources.job_state import JobState
+from payloom.sources.scratch import Workspace
 from tests.comparison import assert_rows, largest_task_rows, physical_plan
 from tests.sample_data import arrow_table, employee, load_stamp, payment, period, write_tables
 
@@ -74,6 +75,19 @@ def test_more_rows_are_settled_in_more_buckets(spark, frames, tmp_path, task_row
     assert largest_task_rows(table.read().groupBy("transaction_id").count()) < 2 * task_rows
 
 
+@pytest.mark.parametrize("days", [[], [2, 5]], ids=["empty", "two loads"])
+def test_newest_stamp_is_noted_without_reading_the_settled_rows(spark, frames, tmp_path, monkeypatch, days):
+    state, late = JobState(spark, str(tmp_path)), on_day(3, payment("T5", status="FAILED"))
+    table = CurrentRows(state, "transactions", LATEST_TRANSACTION)
+    first = [on_day(day, payment(f"T{day}")) for day in days]
+    with state.transaction(), monkeypatch.context() as patch:
+        patch.setattr(state, "read", lambda *_: pytest.fail("The table was read back"))
+        table.merge(frames.transactions(*first))
+    with state.transaction():
+        table.merge(frames.transactions(late))
+    assert_rows(table.read(), current_transactions(frames.transactions(*first, late)))
+
+
 def test_only_new_late_and_grown_loads_are_applied(spark, frames, tmp_path):
     job, loads = TransactionUpsert(spark, str(tmp_path)), [on_day(5, payment(status="FAILED"))]
     job.start(transactions=frames.transactions(payment()))
@@ -203,6 +217,38 @@ def test_month_is_summed_afresh_only_when_a_group_loses_an_extreme(spark, frames
     assert afresh == ["2024_1"]
 
 
+def test_full_load_with_a_hot_account_is_booked_in_one_scan(spark, frames, tmp_path, monkeypatch, task_rows):
+    calendar, staff = frames.periods(period(1), period(1)), frames.employees(employee())
+    pooled = [payment(f"T{number}") for number in range(3 * task_rows)]
+    paid = frames.transactions(*pooled, payment("odd", employee_id=None, period_id=None, net_pay_usd=None))
+    job, plans = SummaryRefresh(spark, calendar, str(tmp_path)), []
+    append = job._ledger.append
+    monkeypatch.setattr(job._ledger, "append", lambda rows: plans.append(physical_plan(rows)) or append(rows))
+    job.start(transactions=paid, employees=staff)
+    assert [plan.count("/transactions_settled-") for plan in plans] == [1]
+    assert_rows(job.result(), PAYROLL_SUMMARY.from_staged(paid, staff, calendar))
+
+
+def test_corrections_and_transfers_share_one_scan_of_the_ledger(spark, frames, tmp_path, monkeypatch):
+    calendar, staff = frames.periods(period(1), period(3)), [employee("E1"), employee("E2")]
+    accounts = [(person, month) for person in ("E1", "E2", None) for month in ("PP0001", "PP0003", None)]
+    paid = [payment(str(no), employee_id=who, period_id=when) for no, (who, when) in enumerate(accounts * 2)]
+    job, plans, store = SummaryRefresh(spark, calendar, str(tmp_path)), [], Workspace.store
+    job.start(transactions=frames.transactions(*paid), employees=frames.employees(*staff))
+
+    def recording(work, rows):
+        plans.append(physical_plan(rows))
+        return store(work, rows)
+
+    monkeypatch.setattr(Workspace, "store", recording)
+    corrected = [on_day(1, row | {"gross_pay_usd": 5.0}) for row in paid[: len(accounts) : 2]] * 2
+    moved = on_day(1, employee("E1", department=None))
+    job.catch_up(transactions=frames.transactions(*corrected), employees=frames.employees(moved, moved))
+    assert next(plan for plan in plans if "/ledger-" in plan).count("copies:bigint") == 1
+    current = current_transactions(frames.transactions(*paid, *corrected)), frames.employees(moved, staff[1])
+    assert_rows(job.result(), PAYROLL_SUMMARY.from_staged(*current, calendar))
+
+
 def test_summary_equals_a_fresh_one_after_every_small_batch(spark, frames, tmp_path):
     pick = random.Random(0).choice
     people, amounts = [None, *"abcdefgh"], [None, -1.0, 0.0, 1.0, 1.0, 2.0, 3.0, 5.0]

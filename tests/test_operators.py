@@ -21,11 +21,13 @@ from payloom.operators.skew import (
     BROADCAST_BYTES_SETTING,
     HOT_KEY_ROWS_SETTING,
     decoded_bytes,
+    hot_key_condition,
     hot_values,
+    in_one_shuffle,
     seems_small,
 )
 from payloom.session import settings
-from tests.comparison import assert_rows, physical_plan
+from tests.comparison import assert_rows, largest_task_rows, physical_plan
 from tests.sample_data import employee
 
 SKEWED_ROWS = 24_000
@@ -255,3 +257,37 @@ def test_pairs_of_one_common_name_are_spread_over_tasks(frames):
     pairs = similar_records(frames.employees(*namesakes), 2)
     assert pairs.count() == 2500 * 2499 // 2
     assert largest_task_share(pairs) < 1 / 3
+
+
+def stored_keys(spark, frames, folder, keys):
+    """A Parquet table with the bytes as its text column `key`."""
+    rows = frames.of("key binary", [(key,) for key in keys])
+    rows.select(F.col("key").cast("string")).write.parquet(f"{folder}/keys")
+    return spark.read.parquet(f"{folder}/keys")
+
+
+# The broken UTF-8 is made up for the test.
+@pytest.mark.parametrize("hot", [[b"pool"], [None], [b"", None], [b"pool", b"\xff"]])
+def test_hot_text_keys_are_told_from_all_others(spark, frames, tmp_path, task_rows, hot):
+    others = [key for key in (b"E1", b"", None, b"\xfe") if key not in hot]
+    rows = stored_keys(spark, frames, tmp_path, hot * 3 * task_rows + others)
+    told = rows.groupBy(hot_key_condition(rows, ["key"])).count()
+    assert_rows(told, [(True, len(hot) * 3 * task_rows), (False, len(others))])
+
+
+def test_scan_is_asked_for_just_the_hot_key(spark, frames, tmp_path, task_rows):
+    rows = stored_keys(spark, frames, tmp_path, [b"pool"] * 3 * task_rows + [b"E1", None])
+    assert "EqualTo(key,pool)" in physical_plan(rows.where(hot_key_condition(rows, ["key"])))
+
+
+def test_tasks_are_sized_by_the_scan_for_hot_keys(spark, frames, tmp_path, monkeypatch, task_rows):
+    rows = stored_keys(spark, frames, tmp_path, [b"E%d" % number for number in range(12 * task_rows)])
+    monkeypatch.setattr(type(rows), "count", lambda _: pytest.fail("Counting took a scan of its own"))
+    grouped = in_one_shuffle(rows, "key", lambda part: part.groupBy("key").count())
+    assert largest_task_rows(grouped) < 2 * task_rows
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_large_table_may_turn_out_to_have_no_rows(spark, frames, tmp_path):
+    rows = stored_keys(spark, frames, tmp_path, [b"E1"]).where("key = 'E2'")
+    assert_rows(in_one_shuffle(rows, "key", lambda part: part.groupBy("key").count()), [])

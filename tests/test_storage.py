@@ -129,3 +129,11 @@ def test_bucketed_table_is_joined_without_a_shuffle(spark, tmp_path):
     joined = state.read("numbers").join(state.read("numbers"), "id")
     assert "Exchange" not in physical_plan(joined)
     assert joined.count() == 100
+
+
+def test_files_of_a_part_are_in_the_given_order(spark, tmp_path):
+    state = JobState(spark, str(tmp_path))
+    table = TieredTable(state, "numbers", (F.col("id") % 2).cast("string"), order=["id"])
+    with state.transaction():
+        table.append(spark.range(99, -1, -1))
+    assert [row.id for row in table.read(["1"]).collect()] == list(range(1, 100, 2))
