@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from payloom.models.enriched import ENRICHED_TABLE, enrich, store_enriched
 from payloom.models.marts import MARTS, Mart
-from payloom.models.staging import STAGING_VIEWS, as_view, define_views
+from payloom.models.staging import STAGING_VIEWS, as_view, define_views, stage_transactions
 from payloom.operators.joins import union_all
 from payloom.operators.skew import seems_small
-from payloom.plans.load import staging_tables
+from payloom.plans.load import staging_tables, untypable_transaction
 from payloom.schemas import DATASETS
 from payloom.session import run_together
 from payloom.sources.filesystem import Location
@@ -41,7 +41,8 @@ def build_all(
     Returns the models by the names under which SQL can read them.
     """
     views = define_views(_sources(warehouse, data_dir))
-    _require_readable(views["stg_transactions"])
+    noted = untypable_transaction(warehouse) if data_dir is None else None
+    _require_readable(views["stg_transactions"], noted)
     facts = enrich(views["stg_transactions"], views["stg_employees"], views["stg_pay_periods"])
     enriched = store_enriched(warehouse, facts)
     on_stored(_FACTS)
@@ -64,9 +65,14 @@ def open_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {**define_views(_sources(warehouse, catalog["data_dir"])), **stored}
 
 
-def _require_readable(staged: DataFrame) -> None:
-    """Have a value that cannot be typed fail one scan, before a large table is shuffled or stored in vain."""
-    if not seems_small(staged):
+def _require_readable(staged: DataFrame, noted: DataFrame | None) -> None:
+    """Fail on a value that cannot be typed, before a large table is shuffled or stored in vain.
+
+    What the load has `noted` stands for the whole table. Without that, it takes a scan to find out.
+    """
+    if noted is not None:
+        stage_transactions(noted).collect()
+    elif not seems_small(staged):
         staged.write.format("noop").mode("overwrite").save()
 
 

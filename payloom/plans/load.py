@@ -4,34 +4,54 @@ import logging
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
+from payloom.functions.casts import try_iso_time
+from payloom.functions.columns import any_of
+from payloom.functions.money import overflows_amount
 from payloom.functions.times import time_literal
 from payloom.models.staging import define_views
 from payloom.quality.profile import profile_tables
-from payloom.schemas import DATASETS, LOADED_AT, Dataset
+from payloom.schemas import AMOUNT_COLUMNS, DATASETS, LOADED_AT, TABLE_SCHEMAS, TRANSACTIONS, Dataset
 from payloom.session import run_together
 from payloom.sources.csv_files import read_dataset
 from payloom.sources.scratch import counting
+from payloom.sources.tables import small_table
 from payloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_UNTYPABLE = "untypable_row"
+
 
 def _table(dataset: Dataset) -> str:
     return f"staging/{dataset.name}"
 
 
+def _untypable_row() -> Column:
+    """An aggregate: one of the loaded transactions that `stage_transactions` fails on, or null."""
+    bad_time = F.isnotnull("processed_at") & F.isnull(try_iso_time("processed_at"))
+    fails = F.isnotnull("transaction_id") & any_of([bad_time, *map(overflows_amount, AMOUNT_COLUMNS)])
+    return F.min(F.when(fails, F.struct(*TRANSACTIONS.columns)))
+
+
 def load_datasets(warehouse: Warehouse, input_dir: str) -> dict[str, int]:
     """Replace the staging tables with the datasets of a folder, and return the rows loaded per table.
 
-    The staging views are defined anew, so that queries on them keep working and see the new load.
+    The staging views are defined anew, so that queries on them keep working and see the new load. A
+    transaction that cannot be typed is loaded like any other, and noted so that the build need not seek it.
     """
 
     def load(dataset: Dataset) -> tuple[str, int]:
         rows = read_dataset(warehouse.spark, input_dir, dataset)
         stamped, observation = counting(rows.withColumn(LOADED_AT, time_literal(datetime.now(UTC))))
-        warehouse.replace(_table(dataset), stamped)
+        if dataset is TRANSACTIONS:
+            noted = Observation()
+            warehouse.replace(_table(dataset), stamped.observe(noted, _untypable_row().alias(_UNTYPABLE)))
+            warehouse.annotate(_table(dataset), noted.get)
+        else:
+            warehouse.replace(_table(dataset), stamped)
         loaded = observation.get["rows"]
         log.info("Stored %d rows in %s", loaded, warehouse.path(_table(dataset)))
         return dataset.name, loaded
@@ -46,6 +66,12 @@ def staging_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {dataset.name: warehouse.read(_table(dataset)) for dataset in DATASETS}
 
 
+def untypable_transaction(warehouse: Warehouse) -> DataFrame | None:
+    """The row that the last load noted as failing `stage_transactions`, if it noted one."""
+    row = warehouse.notes(_table(TRANSACTIONS)).get(_UNTYPABLE)
+    return small_table(warehouse.spark, [[*row, None]], TABLE_SCHEMAS[TRANSACTIONS.table]) if row else None
+
+
 def describe_staging_tables(warehouse: Warehouse) -> DataFrame:
     """What the last load stored: rows, nulls and distinct values per table and column."""
     return profile_tables(staging_tables(warehouse)).select(

@@ -58,6 +58,14 @@ class Warehouse:
         """The table with the columns it was given. It stays readable through the next replacement."""
         return self._open(name, self._current(name))
 
+    def annotate(self, name: str, notes: dict) -> None:
+        """Record facts about the table's present rows, as JSON. Its next replacement drops them."""
+        table = self._current(name)
+        self.commits(name).add(table | {"notes": notes}, after=table)
+
+    def notes(self, name: str) -> dict:
+        return self._current(name).get("notes", {})
+
     def commits(self, name: str) -> CommitLog:
         return CommitLog(self.spark, f"{self.path(name)}/_commits")
 

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from payloom.models.enriched import ENRICHED_TABLE
 from payloom.models.marts import COUNTRY_TOTALS, PAYROLL_SUMMARY
@@ -27,6 +28,12 @@ def clean_files(tmp_path) -> str:
     return write_csv_datasets(tmp_path / "clean", clean_payroll())
 
 
+@pytest.fixture
+def no_trial_scan(cluster_plans, monkeypatch) -> None:
+    """Tables count as large, and reading one without storing anything fails the test."""
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *_: pytest.fail("The transactions were scanned"))
+
+
 def outcomes(warehouse, run_id):
     return [(entry["task"], entry["outcome"]) for entry in open_run_log(warehouse, run_id).entries]
 
@@ -102,6 +109,31 @@ def test_partial_time_fails_a_large_build_before_the_facts_are_joined(warehouse,
         build.build_all(warehouse, write_tables(tmp_path / "broken", **tables))
 
 
+# The bad values are made up for the test.
+@pytest.mark.usefixtures("no_trial_scan")
+@pytest.mark.parametrize(
+    ("column", "value"),
+    [("processed_at", "2024-05"), ("net_pay_usd", -9_999_999_999.995), ("gross_pay_usd", float("inf"))],
+)
+def test_build_fails_on_a_loaded_bad_value_without_seeking_it(warehouse, tmp_path, column, value):
+    paid = [payment(), payment(None, processed_at="soon"), *[payment("T2", **{column: value})] * 2]
+    files = write_csv_datasets(tmp_path / "broken", clean_payroll() | {"pay_transactions": paid})
+    with pytest.raises(PySparkException, match=f"Cannot read {column}"):
+        refresh(warehouse, files, run_id="day", retry_delay=0)
+    assert outcomes(warehouse, "day")[1:] == [("load", "succeeded"), *[("build", "failed")] * 2]
+    assert staging_tables(warehouse)["transactions"].count() == 4
+
+
+def test_table_mended_after_its_load_can_be_built(warehouse, tmp_path):
+    tables = clean_payroll()
+    # The partial time is made up for the test.
+    tables["pay_transactions"].append(payment("T9", processed_at="2024-05"))
+    load_datasets(warehouse, write_csv_datasets(tmp_path / "broken", tables))
+    mended = staging_tables(warehouse)["transactions"].where("transaction_id != 'T9'")
+    warehouse.replace("staging/transactions", mended)
+    assert_rows(build.build_all(warehouse)["country_totals"], CLEAN_TOTALS)
+
+
 @pytest.mark.parametrize("text", ["soon", "2024", "2024-05", "2024-5-1", "2024-05-01 junk", "2024-05-01 10"])
 def test_partial_dates_and_times_cannot_be_staged(frames, text):
     for column in ("hire_date", "created_at"):
