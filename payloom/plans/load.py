@@ -67,9 +67,15 @@ def staging_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def untypable_transaction(warehouse: Warehouse) -> DataFrame | None:
-    """The row that the last load noted as failing `stage_transactions`, if it noted one."""
-    row = warehouse.notes(_table(TRANSACTIONS)).get(_UNTYPABLE)
-    return small_table(warehouse.spark, [[*row, None]], TABLE_SCHEMAS[TRANSACTIONS.table]) if row else None
+    """The row that the last load noted as failing `stage_transactions`, or no row if all can be typed.
+
+    None if that is not known, as for a table that has been rewritten since its load.
+    """
+    notes = warehouse.notes(_table(TRANSACTIONS))
+    if _UNTYPABLE not in notes:
+        return None
+    unstamped = [[*row, None]] if (row := notes[_UNTYPABLE]) else []
+    return small_table(warehouse.spark, unstamped, TABLE_SCHEMAS[TRANSACTIONS.table])
 
 
 def describe_staging_tables(warehouse: Warehouse) -> DataFrame:

@@ -215,3 +215,35 @@ def test_stopped_run_resumes_without_loading_again(warehouse, clean_files):
     assert_rows(staging_tables(warehouse)["transactions"], first_load)
     assert warehouse.read(ENRICHED_TABLE).count() == 4
     assert_rows(warehouse.read(COUNTRY_TOTALS.table), CLEAN_TOTALS)
+
+
+@pytest.mark.usefixtures("no_trial_scan")
+def test_neither_attempt_at_the_build_seeks_bad_values_in_a_sound_load(warehouse, tmp_path):
+    # The odd rows are made up for the test. Staging drops the one without an id before typing it.
+    paid = [
+        *[payment("T1")] * 2,
+        payment("T2", employee_id=None, net_pay_usd=None, processed_at=None),
+        payment("T3", gross_pay_usd=9_999_999_999.994, deductions_usd=float("nan")),
+        payment(None, net_pay_usd=1e20, processed_at="soon"),
+    ]
+    files = write_csv_datasets(tmp_path / "odd", clean_payroll() | {"pay_transactions": paid})
+    refresh(warehouse, files, retry_delay=0, on_stored=stop_after_fact_table(times=1))
+    summary = warehouse.read(PAYROLL_SUMMARY.table).select("headcount", "transaction_count", "total_net_usd")
+    assert_rows(summary, [(1, 3, 2400), (0, 1, None)])
+
+
+@pytest.mark.usefixtures("no_trial_scan")
+def test_load_without_transactions_builds_empty_marts(warehouse, tmp_path):
+    files = write_csv_datasets(tmp_path / "unpaid", clean_payroll() | {"pay_transactions": []})
+    assert refresh(warehouse, files, retries=0).loaded_rows["transactions"] == 0
+    assert_rows(warehouse.read(PAYROLL_SUMMARY.table), [])
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_table_spoilt_after_its_load_still_fails_before_the_join(warehouse, frames, clean_files, monkeypatch):
+    load_datasets(warehouse, clean_files)
+    # The partial time is made up for the test.
+    warehouse.replace("staging/transactions", frames.raw("pay_transactions", [payment(processed_at="2024")]))
+    monkeypatch.setattr(build, "enrich", lambda *_: pytest.fail("The facts were joined"))
+    with pytest.raises(PySparkException, match="Cannot read processed_at"):
+        build.build_all(warehouse)
